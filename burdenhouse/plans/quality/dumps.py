@@ -1,0 +1,68 @@
+"""What reading the SQL dumps loses, and what would stop a strict load."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from burdenhouse.operators.constraints import any_true, names_of_true
+from burdenhouse.operators.staging import evaluated_once, materialize
+from burdenhouse.plans.extraction.readability import unreadable_fields
+from burdenhouse.sources.dump_layouts import name_fields
+from burdenhouse.sources.dumps import packed_dump_rows, packed_inserts, row_texts
+from burdenhouse.sources.tables import read_table
+
+log = logging.getLogger(__name__)
+
+
+def fields_to_mend(rows: DataFrame) -> DataFrame:
+    """One row per field on which a strict load stops. Without any, such a load may start."""
+    named = name_fields(rows)
+    checks = unreadable_fields(named)
+    is_bad = {field: F.col(f"bad_{field}") for field in checks}
+    return (
+        named.select("*", evaluated_once(**{f"bad_{field}": checks[field] for field in checks}))
+        .where(any_true(is_bad))
+        .withColumn("field", F.explode(names_of_true(is_bad)))
+        .selectExpr(
+            "file_id",
+            "row_no",
+            "field",
+            "country_code",
+            "table_name",
+            "if(field = 'year', year_text, measure_text) AS raw_text",
+        )
+    )
+
+
+def file_losses(files: DataFrame) -> DataFrame:
+    """Per dump file: bytes that are not UTF-8, inserts ignored or cut off, and rows read."""
+    cut_off = F.filter("inserts", lambda insert: ~insert["body"].endswith(")"))
+    counts = {
+        "size_bytes": F.col("size_bytes"),
+        "invalid_bytes": F.col("size_bytes") - F.col("valid_bytes"),
+        "used_inserts": F.size("inserts"),
+        "ignored_inserts": F.col("ignored_inserts"),
+        "cut_inserts": F.size(cut_off),
+        "parsed_rows": F.aggregate(
+            "inserts", F.lit(0), lambda rows, insert: rows + F.size(row_texts(insert["body"]))
+        ),
+    }
+    return packed_inserts(files).select(
+        "file_id", *[count.cast("bigint").alias(name) for name, count in counts.items()]
+    )
+
+
+def dump_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dump field on which a strict load would stop. The verdict is logged."""
+    fields = materialize(fields_to_mend(packed_dump_rows(read_table(spark, data_dir, "dump_files"))))
+    if count := fields.count():
+        log.warning("a strict load may not start: %d fields are unreadable", count)
+    else:
+        log.info("a strict load may start: every field it needs is readable")
+    return fields
+
+
+def dump_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each dump file silently loses: invalid bytes, ignored inserts, cut-off inserts."""
+    return file_losses(read_table(spark, data_dir, "dump_files"))
