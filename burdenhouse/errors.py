@@ -21,6 +21,10 @@ class ConstraintViolation(BurdenhouseError):
     """Rows break a rule of the warehouse, so nothing was published."""
 
 
+class RefusedLoad(BurdenhouseError, UserWarning):
+    """The warning with which a query gives no rows because its load broke a rule."""
+
+
 class StoreError(BurdenhouseError):
     """A storage location is missing, or not in the state that the job expects."""
 

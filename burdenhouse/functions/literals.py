@@ -1,18 +1,23 @@
 """Constants and code lists as part of the plan, so that using them needs no join."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Codes that can index an array, which is faster than searching a map.
+_SMALL_CODES = range(1024)
 
-def _sql(value: object) -> str:
+
+def sql_literal(value: object) -> str:
+    """Spark SQL for numbers and strings, nested in any lists and dictionaries."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     if isinstance(value, float):
-        return f"double('{value}')"
+        return f"{value}D" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, Mapping):
         return f"map({_sql_list(part for entry in value.items() for part in entry)})"
     if isinstance(value, Iterable):
@@ -21,12 +26,11 @@ def _sql(value: object) -> str:
 
 
 def _sql_list(values: Iterable) -> str:
-    return ", ".join(map(_sql, values))
+    return ", ".join(map(sql_literal, values))
 
 
 def constant(value: object) -> Column:
-    """A literal from numbers and strings, nested in any lists and dictionaries."""
-    return F.expr(_sql(value))
+    return F.expr(sql_literal(value))
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
@@ -38,6 +42,8 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], **types: str)
 
 def look_up(code: Column | str, meanings: Mapping) -> Column:
     """The meaning of a code; null if the code is null or not listed."""
+    if all(key in _SMALL_CODES for key in meanings):
+        return F.get(constant(map(meanings.get, range(max(meanings) + 1))), code)
     return F.try_element_at(constant(meanings), code)
 
 

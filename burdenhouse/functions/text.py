@@ -1,5 +1,7 @@
 """Reading numbers and labels out of untidy text. White space and case are the ASCII ones."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,18 +55,29 @@ def age_group_from_range(text: Column) -> Column:
     return F.coalesce(*[F.when(first_age >= age, code) for code, age in oldest_first])
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def drop_invalid_bytes(raw: Column) -> Column:
     """Decode UTF-8, leaving out every byte that belongs to no valid sequence.
 
-    Spark marks such bytes with U+FFFD. Any U+FFFD that the text really holds is escaped
-    while the marks are removed.
+    Spark marks such bytes with U+FFFD. In the rare text that really holds that character,
+    it is escaped while the marks are removed.
     """
-    text = raw.cast("string")
+
+    def mended(broken: Column) -> Column:
+        return F.concat_ws("", F.split(F.make_valid_utf8(broken), _REPLACEMENT_CHARACTER))
+
+    text = guarded = raw.cast("string")
     escapes = [("\x01", "\x01a"), (_REPLACEMENT_CHARACTER, "\x01b")]
-    mended = text
     for plain, escaped in escapes:
-        mended = F.replace(mended, F.lit(plain), F.lit(escaped))
-    mended = F.replace(F.make_valid_utf8(mended), F.lit(_REPLACEMENT_CHARACTER))
+        guarded = F.replace(guarded, F.lit(plain), F.lit(escaped))
+    guarded = mended(guarded)
     for plain, escaped in reversed(escapes):
-        mended = F.replace(mended, F.lit(escaped), F.lit(plain))
-    return F.when(F.is_valid_utf8(text), text).otherwise(mended)
+        guarded = F.replace(guarded, F.lit(escaped), F.lit(plain))
+    return (
+        F.when(F.is_valid_utf8(text), text)
+        .when(text.contains(_REPLACEMENT_CHARACTER), guarded)
+        .otherwise(mended(text))
+    )

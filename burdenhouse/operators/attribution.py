@@ -24,8 +24,8 @@ def pair_of(
     risks: Mapping[str, object],
 ) -> Column:
     """An estimate's pair, or null: by its cause for a total, else by cause and risk."""
-    pair = label_of(cause, causes)
-    return F.when(is_total | (risk == look_up(pair, risks)), pair)
+    risk_of_cause = label_of(cause, {risks[pair]: codes for pair, codes in causes.items()})
+    return F.when(is_total | (risk == risk_of_cause), label_of(cause, causes))
 
 
 def led_by_attributable(

@@ -1,13 +1,14 @@
 """K-means that gives the same clusters however the points are ordered or partitioned.
 
-Several starts run side by side in each pass over the points, so their number costs no further
-scans. Only centres leave the executors.
+MLlib's version does not promise that, and it tries one start per run. Here several starts
+run side by side in each pass over the points. Only their centres leave the executors.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from burdenhouse.errors import NotConverged
@@ -15,22 +16,22 @@ from burdenhouse.functions.literals import constant
 
 Centres = list[list[float]]
 
-# A start has settled when its next step would move no more than this share of the points.
+# A grouping has settled when no more than this share of points is nearer to another mean.
 _SETTLED_SHARE = 0.01
-# A start that is behind a settled one is given up once a step gains less than this.
+# A start that is behind a settled one is given up once a step gains less than this share.
 _WORTHWHILE_GAIN = 0.02
-# Coordinates are summed as whole multiples of this step, which makes the sums exact.
-_RESOLUTION = 2.0**-28
+# Coordinates are summed as whole multiples of one over this, which makes the sums exact.
+_GRID = 2**28
 
 
 @dataclass(frozen=True)
-class _Step:
-    """How the points fall to some centres."""
+class _Grouping:
+    """The points grouped by the nearest of `centres`, and how many `moved` to get there."""
 
     centres: Centres
     means: Centres
-    cost: float
-    moved_share: float
+    cost: float = math.inf
+    moved: float = 1.0
 
 
 def k_means(
@@ -43,122 +44,120 @@ def k_means(
 ) -> DataFrame:
     """Add each point's `cluster`, from 0. With few distinct points, each is its own cluster.
 
-    Features lie between 0 and 1. The points are read once per pass; pass a written table.
+    Features lie between 0 and 1. Every pass reads the points, so they should be a written table.
     """
     seeds = _seeds(points, key, features, clusters, starts)
-    if not seeds:
+    if not seeds[0]:
         return points.withColumn("cluster", F.lit(0))
-    centres = _best_centres(points, features, seeds, most_passes)
-    return (
-        points.withColumn("centres", constant(centres))
-        .withColumn("cluster", _nearest("centres", features, len(centres)))
-        .drop("centres")
+    centres = _best_grouping(points, features, seeds, most_passes).centres
+    return points.withColumn("centres", constant(centres)).selectExpr(
+        *points.columns, f"{_nearest('centres', features, len(centres))} AS cluster"
     )
 
 
-def _distances(centres: str, features: Sequence[str], count: int) -> Column:
-    """The squared distances from a point to the `count` centres in a column."""
-    gaps = [
-        [f"({name} - {centres}[{index}][{axis}])" for axis, name in enumerate(features)]
-        for index in range(count)
-    ]
-    return F.array(*[F.expr(" + ".join(f"{gap} * {gap}" for gap in to_one)) for to_one in gaps])
+def _distances(centres: str, features: Sequence[str], count: int) -> str:
+    """SQL for a point's squared distances to an array of `count` centres."""
+
+    def distance(index: int) -> str:
+        gaps = (f"{name} - {centres}[{index}][{axis}]" for axis, name in enumerate(features))
+        return " + ".join(f"power({gap}, 2)" for gap in gaps)
 
+    return f"array({', '.join(map(distance, range(count)))})"
 
-def _nearest(centres: str, features: Sequence[str], count: int) -> Column:
+
+def _nearest(centres: str, features: Sequence[str], count: int) -> str:
     distances = _distances(centres, features, count)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
-def _per_start(points: DataFrame, **columns: Mapping[int, Centres]) -> DataFrame:
-    """Each point once per start, with that start's value in each of the columns."""
-    starts = next(iter(columns.values())).keys()
-    return points.withColumn("start", F.explode(constant(starts))).withColumns(
-        {name: F.element_at(constant(values), F.col("start")) for name, values in columns.items()}
-    )
+def _per_start(points: DataFrame, values: Sequence[Sequence[Centres]]) -> DataFrame:
+    """Each point once per `start`, with that start's lists of centres as `own`."""
+    return points.select("*", F.posexplode(constant(values)).alias("start", "own"))
 
 
 def _seeds(
     points: DataFrame, key: str, features: Sequence[str], clusters: int, starts: int
-) -> dict[int, Centres]:
+) -> list[Centres]:
     """K-means++: each further seed is drawn in proportion to its squared distance.
 
     The draw is a race of exponential waiting times, which a plain minimum decides.
     """
-    seeds: dict[int, Centres] = {start: [] for start in range(starts)}
+    seeds: list[Centres] = [[] for _ in range(starts)]
     for drawn in range(clusters):
-        weight = F.array_min(_distances("centres", features, drawn)) if drawn else F.lit(1.0)
-        uniform = (F.shiftrightunsigned(F.xxhash64(key, "start", F.lit(drawn)), 11) + 0.5) / 2**53
+        weight = f"array_min({_distances('own[0]', features, drawn)})" if drawn else "1"
+        uniform = f"(shiftrightunsigned(xxhash64({key}, start, {drawn}), 11) + 0.5D) / {2**53}"
         winners = (
-            _per_start(points, centres=seeds)
-            .withColumn("wait", F.try_divide(-F.log(uniform), weight))
+            _per_start(points, [[centres] for centres in seeds])
+            .withColumn("wait", F.expr(f"try_divide(-ln({uniform}), {weight})"))
             .groupBy("start")
-            .agg(*[F.min_by(name, "wait") for name in features])
+            .agg(*[F.min_by(name, "wait").alias(name) for name in features])
             .dropna()
             .collect()
         )
-        for start, *point in winners:
-            seeds[start].append(point)
         if not winners:
             break
-    return {start: centres for start, centres in seeds.items() if centres}
-
-
-def _best_centres(
-    points: DataFrame, features: Sequence[str], seeds: dict[int, Centres], most_passes: int
-) -> Centres:
-    """Run Lloyd's steps for all starts, and take the settled one of the lowest cost."""
-    running = {start: _Step(centres, centres, float("inf"), 1.0) for start, centres in seeds.items()}
-    best = None
-    for number in range(most_passes):
-        following = _step(points, features, running)
-        unsettled = {}
-        for start, last in running.items():
-            step = following[start]
-            lost_a_cluster = len(step.means) < len(step.centres)
-            if number == 0 or not (lost_a_cluster or step.moved_share <= _SETTLED_SHARE):
-                unsettled[start] = step
-            elif best is None or last.cost < best.cost:
+        for start, *point in winners:
+            seeds[start].append(point)
+    return seeds
+
+
+def _best_grouping(
+    points: DataFrame, features: Sequence[str], seeds: list[Centres], most_passes: int
+) -> _Grouping:
+    """Take Lloyd's steps from all starts, and return the settled grouping of the lowest cost."""
+    running = _regroup(points, features, [_Grouping(centres, centres) for centres in seeds])
+    best = _Grouping([], [])
+    for _ in range(most_passes):
+        unsettled = []
+        for last, following in zip(running, _regroup(points, features, running), strict=True):
+            lost_a_cluster = len(following.means) < len(last.means)
+            if following.moved > _SETTLED_SHARE and not lost_a_cluster:
+                unsettled.append((last, following))
+            elif last.cost < best.cost:
                 best = last
-        running = {
-            start: step
-            for start, step in unsettled.items()
-            if best is None or step.cost < max(best.cost, running[start].cost * (1 - _WORTHWHILE_GAIN))
-        }
+        running = [
+            following
+            for last, following in unsettled
+            if following.cost < max(best.cost, last.cost * (1 - _WORTHWHILE_GAIN))
+        ]
         if not running:
-            return best.centres
+            return best
     raise NotConverged(f"k-means did not settle in {most_passes} passes")
 
 
-def _step(points: DataFrame, features: Sequence[str], last: dict[int, _Step]) -> dict[int, _Step]:
-    """One pass: assign the points to the means of each start's last step."""
-    count = len(next(iter(last.values())).means)
+def _regroup(
+    points: DataFrame, features: Sequence[str], groupings: list[_Grouping]
+) -> list[_Grouping]:
+    """One pass: for each grouping, group the points anew by the nearest of its means."""
+    count = len(groupings[0].means)
     clusters = (
-        _per_start(
-            points,
-            earlier={start: step.centres for start, step in last.items()},
-            centres={start: step.means for start, step in last.items()},
+        _per_start(points, [(grouping.centres, grouping.means) for grouping in groupings])
+        .selectExpr(
+            "*",
+            f"{_nearest('own[0]', features, count)} AS earlier",
+            f"{_nearest('own[1]', features, count)} AS cluster",
         )
-        .withColumn("cluster", _nearest("centres", features, count))
-        .withColumn("moved", F.col("cluster") != _nearest("earlier", features, count))
         .groupBy("start", "cluster")
         .agg(
-            F.count("*").alias("size"),
-            F.count_if("moved").alias("moved"),
-            F.array(*[F.sum(F.floor(F.col(name) / _RESOLUTION)) for name in features]).alias("sums"),
-            sum(F.var_pop(name) for name in features).alias("variance"),
+            F.expr("count(*) AS size"),
+            F.expr("count_if(cluster != earlier) AS moved"),
+            F.array(*[F.expr(f"sum(floor({name} * {_GRID}))") for name in features]).alias("sums"),
+            F.expr(" + ".join(f"var_pop({name})" for name in features)).alias("variance"),
         )
         .collect()
     )
-    steps = {}
-    for start, step in last.items():
-        own = sorted(row for row in clusters if row.start == start)
-        cost = sum(row.size * row.variance for row in own)
-        steps[start] = _Step(
-            centres=step.means,
-            means=[[total * _RESOLUTION / row.size for total in row.sums] for row in own],
-            # Six digits are enough to choose by, and do not depend on the order of additions.
-            cost=float(f"{cost:.6g}"),
-            moved_share=sum(row.moved for row in own) / sum(row.size for row in own),
-        )
-    return steps
+    return [
+        _grouping_of(grouping.means, sorted(row for row in clusters if row.start == start))
+        for start, grouping in enumerate(groupings)
+    ]
+
+
+def _grouping_of(centres: Centres, clusters: list[Row]) -> _Grouping:
+    cost = sum(cluster.size * cluster.variance for cluster in clusters)
+    return _Grouping(
+        centres=centres,
+        means=[[total / _GRID / cluster.size for total in cluster.sums] for cluster in clusters],
+        # Six digits are enough to choose by, and do not depend on the order of additions.
+        cost=float(f"{cost:.6g}"),
+        moved=sum(each.moved for each in clusters) / sum(each.size for each in clusters),
+    )

@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burdenhouse.functions.numbers import sum_where
 from burdenhouse.operators.skew import Lookup
 from burdenhouse.operators.staging import materialize
 
@@ -23,19 +22,9 @@ def roll_up(nodes: DataFrame, key: str, parent: str, amounts: Sequence[str]) ->
     log2(depth) passes; pairs of ancestor and descendant are never listed. Nodes on a cycle
     take the total of everything that leads into that cycle.
     """
-    own = materialize(
-        nodes.select(
-            F.col(key).alias("node"),
-            F.col(parent).alias("ancestor"),
-            F.col(key).alias("lowest"),
-            *[F.col(name).cast(_WIDE_TYPE) for name in amounts],
-        )
-    )
+    own = _linked(nodes, key, parent, amounts)
     size = own.count()
-    state = materialize(_jump(own, size, amounts))
-    while not state.where("reached AND (lowered OR NOT reached_again)").isEmpty():
-        state = materialize(_jump(state, size, amounts))
-
+    state = _settle(own, size, amounts)
     totals = state.where("NOT reached").select("node", *amounts)
     cycle_totals = (
         own.join(state.where("cycle IS NOT NULL").select("node", "cycle"), "node")
@@ -51,6 +40,26 @@ def roll_up(nodes: DataFrame, key: str, parent: str, amounts: Sequence[str]) ->
     )
 
 
+def cycle_members(nodes: DataFrame, key: str, parent: str) -> DataFrame:
+    """The nodes that are their own ancestor, with the lowest key on their `cycle`."""
+    own = _linked(nodes, key, parent, [])
+    return _settle(own, own.count(), []).where("reached").select(F.col("node").alias(key), "cycle")
+
+
+def _linked(nodes: DataFrame, key: str, parent: str, amounts: Sequence[str]) -> DataFrame:
+    wide = [f"CAST({name} AS {_WIDE_TYPE}) AS {name}" for name in amounts]
+    return materialize(
+        nodes.selectExpr(f"{key} AS node", f"{parent} AS ancestor", f"{key} AS lowest", *wide)
+    )
+
+
+def _settle(state: DataFrame, size: int, amounts: Sequence[str]) -> DataFrame:
+    while True:
+        state = materialize(_jump(state, size, amounts))
+        if state.where("reached AND (lowered OR NOT reached_again)").isEmpty():
+            return state
+
+
 def _jump(state: DataFrame, size: int, amounts: Sequence[str]) -> DataFrame:
     """Hand each node's sums to its ancestor, and take that one's ancestor in exchange.
 
@@ -62,24 +71,19 @@ def _jump(state: DataFrame, size: int, amounts: Sequence[str]) -> DataFrame:
     linked = Lookup(above, ["ancestor"], size).join_to(
         state.select("node", "ancestor", "lowest", *amounts), "left"
     )
-    recipients = F.posexplode(F.array("node", "ancestor", "next_ancestor")).alias("hops", "to")
-    hops = F.col("hops")
-
-    def kept(value: str) -> Column:
-        return F.max(F.when(hops == 0, F.expr(value)))
-
+    merged = (
+        "max(next_ancestor) FILTER (WHERE hops = 0) AS ancestor",
+        "max(least(lowest, cycle)) FILTER (WHERE hops = 0) AS lowest",
+        "max(cycle) FILTER (WHERE hops = 0) AS cycle",
+        "bool_or(hops = 0 AND cycle < lowest) AS lowered",
+        "bool_or(hops = 1) AS reached",
+        "bool_or(hops = 2) AS reached_again",
+        *(f"sum({name}) FILTER (WHERE hops < 2) AS {name}" for name in amounts),
+    )
     return (
-        linked.select("*", recipients)
-        .where("to IS NOT NULL")
-        .groupBy(F.col("to").alias("node"))
-        .agg(
-            kept("next_ancestor").alias("ancestor"),
-            kept("least(lowest, cycle)").alias("lowest"),
-            kept("cycle").alias("cycle"),
-            kept("cycle < lowest").alias("lowered"),
-            F.bool_or(hops == 1).alias("reached"),
-            F.bool_or(hops == 2).alias("reached_again"),
-            *[sum_where(hops < 2, name).alias(name) for name in amounts],
-        )
+        linked.selectExpr("*", "posexplode(array(node, ancestor, next_ancestor)) AS (hops, target)")
+        .where("target IS NOT NULL")
+        .groupBy(F.col("target").alias("node"))
+        .agg(*map(F.expr, merged))
         .where("lowest IS NOT NULL")
     )

@@ -10,17 +10,13 @@ from burdenhouse.operators.staging import materialize
 
 
 def number_rows(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    name: str,
-    most_groups: int | None = None,
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Add a bigint that numbers each group's rows from 1, without gaps, in a tie-free order.
 
     A range sort cuts the rows into even slices, wherever the groups end. Each row then
     knows its step within its slice, and a small table says how many rows of its group
-    lie in earlier slices. Knowing `most_groups` saves measuring that table.
+    lie in earlier slices.
     """
     sliced = materialize(
         rows.orderBy(*group, *order).withColumns(
@@ -33,11 +29,11 @@ def number_rows(
         .agg(F.count("*").alias("size"), F.max("_step").alias("last_step"))
         .select("_run", (F.sum("size").over(so_far) - F.col("last_step")).alias("_offset"))
     )
-    if most_groups is None:
-        lookup = Lookup.of(materialize(offsets), "_run")
-    else:
-        lookup = Lookup(offsets, ["_run"], most_groups + len(sliced.inputFiles()))
-    return lookup.join_to(sliced).select(*rows.columns, F.expr("_step + _offset").alias(name))
+    return (
+        Lookup.of(materialize(offsets), "_run")
+        .join_to(sliced)
+        .select(*rows.columns, F.expr("_step + _offset").alias(name))
+    )
 
 
 def chain_rows(

@@ -3,6 +3,7 @@
 import math
 import sys
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Bounds on what a task holds in memory.
-_UNITS_AT_ONCE = 64
+_UNITS_AT_ONCE = 16
 _GROUPS_HELD = 500
 
+_SUMS = ["part", "total", "units"]
+
+# A 64-bit hash gives four draws: each 16 bits of it stand for a Poisson(1) count.
 _DRAWS_PER_HASH = 4
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
 _POISSON_BY_BITS = np.searchsorted(_POISSON_STEPS, (np.arange(2**16) + 0.5) / 2**16).astype("uint8")
@@ -30,53 +34,37 @@ def bootstrap_ratio(
     total: str,
     replicates: int = 1_000,
 ) -> DataFrame:
-    """Per group: its number of `units`, `sum(part) / sum(total)` and the `standard_error`.
+    """Per group: its number of `units`, the `ratio` of two sums, and its `standard_error`.
 
     `units` has one row per group and unit, with amounts of up to two places. In a replicate
     each unit is drawn a Poisson(1) number of times, decided by a hash of its id. Tasks thus
     resample their own rows, and only each replicate's sums are shuffled. Amounts are summed
     in whole hundredths, which makes the result the same in any order of rows.
     """
-    keys = list(group)
-    amounts = units.select(
-        *keys,
-        F.xxhash64(unit).alias("seed"),
-        (F.col(part) * 100).cast("double").alias("part"),
-        (F.col(total) * 100).cast("double").alias("total"),
+    amounts = units.selectExpr(
+        *group,
+        f"xxhash64({unit}) AS seed",
+        f"double({part} * 100) AS part",
+        f"double({total} * 100) AS total",
+        "1D AS units",
     )
-
-    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = {}
-        for batch in batches:
-            seeds = batch["seed"].to_numpy().view(np.uint64)
-            values = batch[["part", "total"]].assign(units=1.0).to_numpy()
-            for key, rows in batch.groupby(keys, dropna=False).indices.items():
-                sums[key] = sums.get(key, 0) + _replicate_sums(seeds[rows], values[rows], replicates)
-            if len(sums) > _GROUPS_HELD:
-                yield _as_rows(sums, keys)
-                sums = {}
-        if sums:
-            yield _as_rows(sums, keys)
-
-    key_columns = ", ".join(f"{name} {kind}" for name, kind in amounts.select(*keys).dtypes)
-    schema = f"{key_columns}, replicate int, part double, total double, units double"
-    is_sample = F.col("replicate") == 0
+    schema = amounts.selectExpr(*group, "0 AS replicate", *_SUMS).schema.simpleString()
     return (
-        amounts.mapInPandas(resample, schema)
-        .groupBy(*keys, "replicate")
-        .agg(F.sum("units").alias("units"), F.expr("try_divide(sum(part), sum(total)) AS ratio"))
-        .groupBy(*keys)
+        amounts.mapInPandas(partial(_resample, group=list(group), replicates=replicates), schema)
+        .groupBy(*group, "replicate")
+        .agg(F.expr("sum(units) AS units"), F.expr("try_divide(sum(part), sum(total)) AS ratio"))
+        .groupBy(*group)
         .agg(
-            F.max(F.when(is_sample, F.col("units"))).cast("bigint").alias("units"),
-            F.max(F.when(is_sample, F.col("ratio"))).alias("ratio"),
-            F.sort_array(F.collect_list(F.when(~is_sample, F.col("ratio")))).alias("ratios"),
+            F.expr("bigint(min_by(units, replicate)) AS units"),
+            F.expr("min_by(ratio, replicate) AS ratio"),
+            F.expr("sort_array(collect_list(ratio) FILTER (WHERE replicate > 0)) AS ratios"),
         )
-        .select(*keys, "units", "ratio", _deviation("ratios").alias("standard_error"))
+        .select(*group, "units", "ratio", _deviation("ratios").alias("standard_error"))
     )
 
 
 def _deviation(values: str) -> Column:
-    """The standard deviation of an array, added up in the array's order around its first value."""
+    """The standard deviation of an array. Unlike an aggregate, it adds in a fixed order."""
     gaps = F.transform(values, lambda value: value - F.get(values, 0))
     count = F.size(values)
     plain = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
@@ -84,26 +72,37 @@ def _deviation(values: str) -> Column:
     return F.sqrt(F.try_divide(squared * count - plain * plain, count * (count - 1.0)))
 
 
-def _as_rows(sums: dict, keys: list[str]) -> pd.DataFrame:
-    frames = {key: pd.DataFrame(rows, columns=["part", "total", "units"]) for key, rows in sums.items()}
-    return pd.concat(frames, names=[*keys, "replicate"]).reset_index()
+def _resample(
+    batches: Iterator[pd.DataFrame], group: list[str], replicates: int
+) -> Iterator[pd.DataFrame]:
+    """A task's sums per group and replicate. Replicate 0 is the sample itself."""
+    held: dict[object, np.ndarray] = {}
+
+    def released() -> pd.DataFrame:
+        frames = {key: pd.DataFrame(held.pop(key), columns=_SUMS) for key in list(held)}
+        return pd.concat(frames, names=[*group, "replicate"]).reset_index()
+
+    for batch in batches:
+        seeds, values = batch["seed"].to_numpy().view(np.uint64), batch[_SUMS].to_numpy()
+        for key, rows in batch.groupby(group, dropna=False).indices.items():
+            held[key] = held.get(key, 0) + _replicate_sums(seeds[rows], values[rows], replicates)
+            if len(held) > _GROUPS_HELD:
+                yield released()
+    if held:
+        yield released()
 
 
 def _replicate_sums(seeds: np.ndarray, values: np.ndarray, replicates: int) -> np.ndarray:
-    """The column sums of the sample itself, then of each replicate."""
-    sums = np.zeros((1 + replicates, values.shape[1]))
-    sums[0] = values.sum(axis=0)
-    for first in range(0, len(seeds), _UNITS_AT_ONCE):
-        some = slice(first, first + _UNITS_AT_ONCE)
-        sums[1:] += (values[some].T @ _draws(seeds[some], replicates)).T
-    return sums
+    blocks = (slice(at, at + _UNITS_AT_ONCE) for at in range(0, len(seeds), _UNITS_AT_ONCE))
+    drawn = sum(values[block].T @ _draws(seeds[block], replicates) for block in blocks)
+    return np.vstack([values.sum(axis=0), drawn.T])
 
 
 def _draws(seeds: np.ndarray, replicates: int) -> np.ndarray:
-    """Poisson(1) counts, one row per seed, from 16 bits each of the SplitMix64 generator."""
+    """One row of Poisson(1) counts per seed. The constants are those of SplitMix64."""
     steps = np.arange(1, math.ceil(replicates / _DRAWS_PER_HASH) + 1, dtype=np.uint64)
     bits = seeds[:, None] + steps * np.uint64(0x9E3779B97F4A7C15)
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
     bits ^= bits >> 31
-    return _POISSON_BY_BITS[bits.view(np.uint16)[:, :replicates]]
+    return _POISSON_BY_BITS.take(bits.view(np.uint16))[:, :replicates].astype(float)

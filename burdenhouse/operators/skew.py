@@ -15,28 +15,37 @@ BROADCAST_ROWS = "spark.burdenhouse.broadcastRows"
 HOT_KEY_ROWS = "spark.burdenhouse.hotKeyRows"
 _DEFAULTS = {BROADCAST_ROWS: 500_000, HOT_KEY_ROWS: 10_000}
 
-_BUCKETS_PER_TASK = 16
+# Keys below one in this many rows are left to adaptive execution, which keeps counting cheap.
+_MOST_HOT_KEYS = 1_024
+_BUCKETS_PER_HOT_KEY = 16
 
 
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The most tasks that read a shuffle in this session."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Over how many tasks each key should be split; None if no key is hot.
 
-    Rows are counted by hash bucket of their key, so the pass shuffles counters only.
-    A bucket is hot if it holds more than one task's fair share of all rows. There are
-    thus fewer hot buckets than shuffle partitions, and only those are fetched.
+    Rows are counted by hash bucket of their key, so the pass shuffles counters only. A bucket
+    is hot if it holds more than one task's fair share of all rows. Only so many buckets can,
+    and only those are fetched.
     """
     spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).cast("int")
+    tasks = shuffle_tasks(spark)
+    most_hot = min(tasks, _MOST_HOT_KEYS)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(most_hot * _BUCKETS_PER_HOT_KEY)).cast("int")
     loads = rows.groupBy(bucket.alias("bucket")).count()
-    heaviest = F.slice(F.sort_array(F.collect_list(F.struct("count", "bucket")), False), 1, tasks)
-    total, candidates = loads.agg(F.sum("count"), heaviest).first()
-    fair_share = max((total or 0) / tasks, _setting(spark, HOT_KEY_ROWS))
-    hot = {key: math.ceil(2 * load / fair_share) for load, key in candidates if load > fair_share}
+    heaviest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)
+    total, heaviest = loads.agg(F.sum("count"), F.slice(heaviest_first, 1, most_hot)).first()
+    limit = max((total or 0) / most_hot, _setting(spark, HOT_KEY_ROWS))
+    hot = {index: math.ceil(2 * tasks * load / total) for load, index in heaviest if load > limit}
     return F.coalesce(look_up(bucket, hot), F.lit(1)) if hot else None
 
 

@@ -57,10 +57,10 @@ def spread(files: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan whose rows are few but costly to parse.
 
     A scan that has two splits per core already is left alone, so large inputs are never
-    shuffled. A stream is always spread, as each of its batches is bounded.
+    shuffled. So is a stream, whose splits are not known beforehand.
     """
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or files.rdd.getNumPartitions() < 2 * tasks:
+    if not files.isStreaming and files.rdd.getNumPartitions() < 2 * tasks:
         return files.repartition(tasks, key)
     return files
 
@@ -69,6 +69,7 @@ def evaluated_once(**columns: Column) -> Column:
     """Columns for a `select` that later filters and lambdas take as values.
 
     Catalyst otherwise pastes a column's expression into each predicate that uses it,
-    which parses the same text again for every test.
+    which parses the same text again for every test. The generated code also starts a new
+    method here, which keeps wide projections small enough for the JVM to compile.
     """
-    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+    return F.inline(F.array(F.struct(*columns.values()))).alias(*columns)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.codebooks import SINGLE_SEX_BY_ID, SWE_FACTORS
 from burdenhouse.functions.dimensions import within
 from burdenhouse.functions.literals import look_up
@@ -53,6 +54,7 @@ def fatality_odds(registry: DataFrame, exposures: DataFrame) -> DataFrame:
     )
 
 
+@query
 def swe_fatality_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How smoking, alcohol and air pollution in SWE regions relate to deaths per case."""
     return fatality_odds(*read_tables(spark, data_dir, "swe_disease_data", "swe_faktor_data"))

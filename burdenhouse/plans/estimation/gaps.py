@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.functions.dimensions import (
     age_group_code,
     known_year,
@@ -90,11 +91,13 @@ def split_all_ages(facts: DataFrame) -> DataFrame:
     )
 
 
+@query
 def fact_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths for the years a region did not report, so that gaps do not bend national trends."""
     return impute_years(*read_tables(spark, data_dir, "fact_burden", "dim_country"))
 
 
+@query
 def all_age_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-age facts split into the four age groups, to compare all countries by age."""
     return split_all_ages(read_table(spark, data_dir, "fact_burden"))

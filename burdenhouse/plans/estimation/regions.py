@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.functions.dimensions import known_pair
 from burdenhouse.functions.numbers import or_zero, ratio, sum_deaths
 from burdenhouse.model import PAIRS
@@ -50,11 +51,13 @@ def profile_clusters(facts: DataFrame, clusters: int = 4) -> DataFrame:
     return k_means(profiles, "region_id", list(shares), clusters)
 
 
+@query
 def region_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trend of every region's deaths for each pair, and its forecast for 2024."""
     return trend_forecast(read_table(spark, data_dir, "fact_burden"))
 
 
+@query
 def region_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions grouped by their mix of the four diseases, to find peers for comparison."""
     return profile_clusters(read_table(spark, data_dir, "fact_burden"))

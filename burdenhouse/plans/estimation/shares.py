@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.functions.dimensions import (
     calendar_year,
     known_year,
@@ -72,7 +73,8 @@ def predict_fractions(facts: DataFrame, last_training_year: int = 2021) -> DataF
 
     trust = F.sum("facts") / (F.sum("facts") + _PRIOR_FACTS)
     raw_level = F.expr("try_divide(sum(labels), sum(facts * mean))")
-    levels = means.join_to(training).groupBy(*place).agg((1 + trust * (raw_level - 1)).alias("level"))
+    level = (1 + trust * (raw_level - 1)).alias("level")
+    levels = means.join_to(training).groupBy(*place).agg(level)
 
     scored = means.join_to(used.where(~is_training), "left")
     scored = Lookup.of(materialize(levels), *place).join_to(scored, "left")
@@ -85,11 +87,13 @@ def predict_fractions(facts: DataFrame, last_training_year: int = 2021) -> DataF
     )
 
 
+@query
 def share_bootstrap_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """A standard error for each pair's yearly attributable share, by resampling regions."""
     return share_errors(read_table(spark, data_dir, "fact_burden"))
 
 
+@query
 def attributable_fraction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributable fractions for 2022 and 2023, learnt from the age-detailed facts before."""
     return predict_fractions(read_table(spark, data_dir, "fact_burden"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenhouse import codebooks
+from burdenhouse.catalog import query
 from burdenhouse.functions.dimensions import within
 from burdenhouse.functions.literals import label_of, look_up
 from burdenhouse.functions.numbers import or_zero
@@ -13,7 +14,7 @@ from burdenhouse.functions.text import contains_any_case
 from burdenhouse.model import RECORD_KEY
 from burdenhouse.operators.attribution import pair_of
 from burdenhouse.operators.staging import materialize
-from burdenhouse.sources.exports import column_position, packed_export_lines, with_columns
+from burdenhouse.sources.exports import has_column, packed_export_lines, with_columns
 from burdenhouse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ def archive_records(lines: DataFrame) -> DataFrame:
         label_of("age_id", codebooks.CHE_ARCHIVE_AGE_IDS).alias("age_group_code"),
         "year",
     )
-    has_risk = column_position("risk_id").isNotNull()
+    has_risk = has_column("risk_id")
     sums = materialize(
         with_columns(lines, *_COLUMNS)
         .groupBy(
@@ -70,6 +71,7 @@ def _log_skipped(paths: DataFrame) -> None:
         log.warning("%d files skipped for lack of a risk column, first: %s", skipped, first)
 
 
+@query
 def che_folder_extract(
     spark: SparkSession, data_dir: str, *, path_like: str = "exports/estimates-%.csv"
 ) -> DataFrame:

@@ -15,5 +15,8 @@ _PARTS = {
 
 def cell_where(counts: Column, **parts: Column) -> Column:
     """A row's cell, or null for a row that does not count. Parts not given are null."""
-    fields = [parts.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _PARTS.items()]
+    fields = [
+        parts[name].alias(name) if name in parts else F.expr(f"CAST(NULL AS {kind}) AS {name}")
+        for name, kind in _PARTS.items()
+    ]
     return F.when(counts, F.struct(*fields))

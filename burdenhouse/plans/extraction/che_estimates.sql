@@ -3,7 +3,8 @@
 SELECT export_kind, location_name, pair, sex_name[1] AS sex_code, age_name, cause_name, year,
        coalesce(val, 0) AS deaths,
        CASE WHEN age_name IN ('<5 years', '5-14 years') THEN '0-14'
-            WHEN regexp_full_match(age_name, '(15-49|15-19|20-24|25-29|30-34|35-39|40-44|45-49) years') THEN '15-49'
+            WHEN regexp_full_match(
+                age_name, '(15-49|15-19|20-24|25-29|30-34|35-39|40-44|45-49) years') THEN '15-49'
             WHEN age_name = '50-69 years' THEN '50-69'
             WHEN regexp_full_match(age_name, '(70\+|70-74|75-79|80\+) years') THEN '70+'
             WHEN age_name ILIKE '%all ages%' THEN 'ALL'

@@ -22,8 +22,8 @@ cells AS (
            CASE WHEN raw IN ('', 'NA', 'NULL') THEN NULL
                 WHEN wanted LIKE '%name' THEN raw
                 WHEN regexp_full_match(raw, '[\s\v]*[+-]?\d{1,9}[\s\v]*') THEN raw
-                WHEN wanted = 'val' AND regexp_full_match(raw, '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*')
-                    THEN raw
+                WHEN wanted = 'val' AND regexp_full_match(
+                    raw, '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*') THEN raw
            END AS text
     FROM fielded AS body
     JOIN (
@@ -42,4 +42,6 @@ SELECT file_id, line_no,
        line['cause_id']::INTEGER AS cause_id, line['cause_name'] AS cause_name,
        line['risk_id']::INTEGER AS risk_id, line['rei_name'] AS rei_name,
        line['year']::INTEGER AS year, line['val']::DOUBLE AS val
-FROM (SELECT file_id, line_no, map_from_entries(list((wanted, text))) AS line FROM cells GROUP BY ALL)
+FROM (
+    SELECT file_id, line_no, map_from_entries(list((wanted, text))) AS line FROM cells GROUP BY ALL
+)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.functions.numbers import or_zero, sum_where
 from burdenhouse.operators.staging import materialize, open_store
 from burdenhouse.sinks.store import TableStore
 from burdenhouse.sources import exports
-from burdenhouse.sources.dump_layouts import LAYOUTS, Layout, name_fields
-from burdenhouse.sources.dumps import clean_field, packed_dump_rows, raw_fields
+from burdenhouse.sources.dump_layouts import LAYOUTS, Layout, source_rows
+from burdenhouse.sources.dumps import all_fields, field_at, packed_dump_rows, split_fields
 from burdenhouse.sources.tables import read_table
 
 EXPORTS_TABLE = "che_exports"
@@ -24,11 +25,11 @@ def land_dumps(rows: DataFrame, store: TableStore) -> DataFrame:
         F.isnotnull("year_text") & F.isnull("year")
     )
     fate = F.when(F.col("is_short"), "short").when(is_unreadable, "unreadable").otherwise("landed")
+    widest = max(len(layout.fields) for layout in LAYOUTS)
+    fields = [field_at(str(index)).alias(f"field_{index}") for index in range(widest)]
+    known = ("file_id", "row_no", "country_code", "table_name", "year", "measure")
     parsed = materialize(
-        name_fields(rows, optional=True)
-        .withColumn("fate", fate)
-        .drop("is_short", "measure_text", "year_text"),
-        split_by="table_name",
+        source_rows(rows).select(*known, fate.alias("fate"), *fields), split_by="table_name"
     )
     is_landed = F.col("fate") == "landed"
     landed = parsed.where(is_landed)
@@ -51,7 +52,10 @@ def _landed_name(layout: Layout) -> str:
 
 
 def _landed(rows: DataFrame, layout: Layout) -> DataFrame:
-    columns = [f"measure AS {name}" if name == layout.measure else name for name in layout.fields]
+    typed = {"year": "year", layout.measure: "measure"}
+    columns = [
+        f"{typed.get(name, f'field_{index}')} AS {name}" for index, name in enumerate(layout.fields)
+    ]
     return rows.where(F.col("table_name") == layout.table_name).selectExpr(
         "file_id", "row_no", *columns
     )
@@ -66,20 +70,21 @@ def land_exports(lines: DataFrame, store: TableStore) -> DataFrame:
         return draft.replace(EXPORTS_TABLE, typed)
 
 
+@query
 def dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every table in the SQL dumps, as an array of text fields."""
-    fields = F.transform(raw_fields(F.col("text")), clean_field)
-    return packed_dump_rows(read_table(spark, data_dir, "dump_files")).select(
-        "file_id", "row_no", "table_name", fields.alias("fields")
-    )
+    rows = split_fields(packed_dump_rows(read_table(spark, data_dir, "dump_files")))
+    return rows.select("file_id", "row_no", "table_name", all_fields().alias("fields"))
 
 
+@query
 def dump_landing(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Land the SQL dumps as one typed table per source table, and account for every row."""
     rows = packed_dump_rows(read_table(spark, data_dir, "dump_files"))
     return land_dumps(rows, open_store(spark, output, "dump_landing"))
 
 
+@query
 def csv_landing(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Land all CSV exports, whatever their headers, in one typed table."""
     lines = exports.packed_export_lines(read_table(spark, data_dir, "csv_files"))

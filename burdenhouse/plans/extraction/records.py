@@ -8,6 +8,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.errors import UnreadableRows
 from burdenhouse.functions.literals import constant_table
 from burdenhouse.model import PAIR_NAMES
@@ -105,26 +106,32 @@ def extract_records(
     return extraction.records
 
 
+@query
 def usa_extract(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Conformed USA records from the SQL dumps, by direct attribution."""
     return extract_records(PackedFiles(spark, data_dir), ["USA"], strict)
 
 
+@query
 def deu_extract(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Conformed DEU records from the SQL dumps: rate times population times a fixed fraction."""
     return extract_records(PackedFiles(spark, data_dir), ["DEU"], strict)
 
 
+@query
 def swe_extract(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Conformed SWE records from the registry dumps: deaths times a fixed fraction."""
     return extract_records(PackedFiles(spark, data_dir), ["SWE"], strict)
 
 
+@query
 def che_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed CHE records from the total and the attributable CSV exports."""
     return extract_records(PackedFiles(spark, data_dir), ["CHE"])
 
 
+@query
 def etl_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extraction's run log: rows parsed, filtered and extracted for each country."""
-    return Extraction.read(PackedFiles(spark, data_dir)).metrics.where("stage != 'set_aside'")
+    files = PackedFiles(spark, data_dir, missing_is_empty=True)
+    return Extraction.read(files).metrics.where("stage != 'set_aside'")

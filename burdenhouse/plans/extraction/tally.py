@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from burdenhouse.functions.text import read_code
 from burdenhouse.operators.constraints import any_true
+from burdenhouse.operators.staging import evaluated_once
 from burdenhouse.plans.extraction import che, deu, swe, usa
 from burdenhouse.plans.extraction.readability import unreadable_fields
-from burdenhouse.sources.dump_layouts import DEU_RATES, SWE_YEARS, name_fields
+from burdenhouse.sources.dump_layouts import DEU_RATES, SWE_YEARS, named_rows
 
 # Each country's rules, in loading order: the `cell` of a source row, and `records` from cells.
 RULES = {"USA": usa, "DEU": deu, "SWE": swe, "CHE": che}
@@ -39,7 +40,7 @@ _SOURCE_ORDER = "CAST(file_id AS decimal(19,0)) * 10000000000000000000 + row_no"
 
 def tally_dumps(rows: DataFrame, countries: Collection[str]) -> DataFrame:
     """The tally of these countries' dump rows, which may be a stream."""
-    named = name_fields(rows, countries)
+    named = named_rows(rows, countries)
     coded = named.withColumns(
         {
             "is_set_aside": any_true(unreadable_fields(named)),
@@ -50,7 +51,7 @@ def tally_dumps(rows: DataFrame, countries: Collection[str]) -> DataFrame:
     readings = coded.select(
         "country_code",
         F.col("table_name").alias("source"),
-        F.when(~F.col("is_short"), F.coalesce(*cells)).alias("cell"),
+        evaluated_once(cell=F.when(~F.col("is_short"), F.coalesce(*cells))),
         "is_set_aside",
         F.nvl2("measure_text", "measure", "year").alias("value"),
         F.when(F.col("table_name").isin(_LAST_ROW_WINS), F.expr(_SOURCE_ORDER)).alias("place"),

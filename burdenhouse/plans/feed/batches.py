@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.functions.numbers import or_zero, sum_where
 from burdenhouse.model import CELL, MEASURES
 from burdenhouse.operators.constraints import any_true
@@ -57,6 +58,7 @@ def _judge(records: DataFrame) -> DataFrame:
     )
 
 
+@query
 def batch_commit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Commit each delivery of the feed whole, or roll it back on a repeated cell or overflow."""
     store = open_store(spark, output, "batch_commit")

@@ -4,8 +4,9 @@ WITH resolved AS (
            g.region_id IS NOT NULL AS region_known,
            list_position(['M', 'F', 'B'], sex_code) AS sex_id,
            list_position(['0-14', '15-49', '50-69', '70+', 'ALL'], age_group_code) AS age_group_id,
-           CASE WHEN regexp_full_match(r.year, '[\s\v]*[+-]?\d{1,9}[\s\v]*') THEN try_cast(r.year AS INTEGER) END
-               AS year,
+           CASE WHEN regexp_full_match(r.year, '[\s\v]*[+-]?\d{1,9}[\s\v]*')
+                THEN try_cast(r.year AS INTEGER)
+           END AS year,
            try_cast(total_deaths::VARCHAR AS DECIMAL(15, 2)) AS total,
            try_cast(attributable_deaths::VARCHAR AS DECIMAL(15, 2)) AS attributable
     FROM burden_records AS r

@@ -1,18 +1,23 @@
 """Every version of every cell with its period of validity, to reproduce earlier reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from burdenhouse.model import CELL
+from burdenhouse.catalog import query
+from burdenhouse.functions.dimensions import calendar_year
+from burdenhouse.functions.numbers import or_zero, sum_deaths
+from burdenhouse.model import SUM_TYPE
 from burdenhouse.operators.ordering import chain_rows
-from burdenhouse.plans.feed.records import VERSION_ORDER, is_valid, read_resolved
+from burdenhouse.plans.feed.records import CELL_BY_REGION, VERSION_ORDER, is_valid, read_resolved
 from burdenhouse.plans.warehouse.resolution import stored_measures
 
 
 def revision_history(resolved: DataFrame) -> DataFrame:
     """One row per valid record. The current version of a cell has no `valid_to`."""
     carried = (*VERSION_ORDER, "total_deaths")
-    versions = resolved.where(is_valid()).withColumns(stored_measures()).select(*CELL, *carried)
-    return chain_rows(versions, CELL, VERSION_ORDER, carried).selectExpr(
+    valid = resolved.where(is_valid()).withColumns(stored_measures())
+    versions = valid.select(*CELL_BY_REGION, *carried)
+    return chain_rows(versions, CELL_BY_REGION, VERSION_ORDER, carried).selectExpr(
         "record_id",
         "CAST(position AS int) AS version",
         "previous.record_id AS previous_record_id",
@@ -22,6 +27,48 @@ def revision_history(resolved: DataFrame) -> DataFrame:
     )
 
 
+def monthly_vintages(resolved: DataFrame) -> DataFrame:
+    """Per pair, country and year: its cells and total deaths at the end of each month of issue.
+
+    Months in which none of its records was issued have no row. `revised_deaths` is the part of
+    a month's change that comes from cells reported before. A missing total counts as 0.
+    Only each cell's last version of a month is kept, so the windows run over months.
+    """
+    report = ["pair", "country_code", "year_id"]
+    last_total = F.max(F.struct(*VERSION_ORDER, "total_deaths"))["total_deaths"]
+    before = F.lag("deaths").over(Window.partitionBy(*CELL_BY_REGION).orderBy("month"))
+    so_far = Window.partitionBy(*report).orderBy("month")
+    return (
+        resolved.where(is_valid())
+        .withColumns({"month": F.trunc("issued_at", "month"), **stored_measures()})
+        .groupBy(*CELL_BY_REGION, "country_code", "month")
+        .agg(or_zero(last_total).alias("deaths"))
+        .withColumn("before", before)
+        .groupBy(*report, "month")
+        .agg(
+            F.count_if(F.isnull("before")).alias("new_cells"),
+            sum_deaths(F.col("deaths") - or_zero("before")).alias("change"),
+            or_zero(sum_deaths(F.col("deaths") - F.col("before"))).alias("revised_deaths"),
+        )
+        .select(
+            "pair",
+            "country_code",
+            calendar_year(),
+            "month",
+            F.sum("new_cells").over(so_far).alias("cells"),
+            F.sum("change").over(so_far).cast(SUM_TYPE).alias("total_deaths"),
+            "revised_deaths",
+        )
+    )
+
+
+@query
+def report_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's yearly deaths as they stood month by month, to see how they get revised."""
+    return monthly_vintages(read_resolved(spark, data_dir))
+
+
+@query
 def record_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each cell, with its period of validity and its change in deaths."""
     return revision_history(read_resolved(spark, data_dir))

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.functions.text import read_integer
-from burdenhouse.model import CELL, MEASURES, PAIRS
+from burdenhouse.model import CELL, MEASURES
 from burdenhouse.operators.constraints import repeated_keys, require_none
 from burdenhouse.operators.ordering import first_rows, number_rows
 from burdenhouse.operators.staging import evaluated_once, open_store
@@ -28,13 +29,9 @@ def load_facts(resolved: DataFrame, store: TableStore) -> DataFrame:
 
     Invalid records go to the reject table of the same version. Returns the facts as written.
     """
-    facts = number_rows(
-        current_records(resolved).drop("issued_at"),
-        group=["pair"],
-        order=["record_id"],
-        name="fact_id",
-        most_groups=len(PAIRS),
-    ).select("fact_id", "record_id", *CELL, *MEASURES)
+    current = current_records(resolved).drop("issued_at")
+    numbered = number_rows(current, group=["pair"], order=["record_id"], name="fact_id")
+    facts = numbered.select("fact_id", "record_id", *CELL, *MEASURES)
     with store.publishing() as draft:
         draft.replace_all({**fact_tables(facts), REJECTS_TABLE: rejected_records(resolved)})
         written = stacked_facts(draft)
@@ -72,11 +69,13 @@ def summarize_load(resolved: DataFrame, failures_shown: int = 3, sampled: int =
     return counts.join(firsts, "pair")
 
 
+@query
 def fact_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the record feed into four fresh fact tables, rejecting what cannot be resolved."""
     return load_facts(read_resolved(spark, data_dir), open_store(spark, output, "fact_load"))
 
 
+@query
 def record_rejects(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the records that cannot be loaded to a reject table, and list their reasons."""
     rejected = rejected_records(read_resolved(spark, data_dir))
@@ -84,6 +83,7 @@ def record_rejects(spark: SparkSession, data_dir: str, *, output: str | None = N
         return draft.replace(REJECTS_TABLE, rejected).select("record_id", "batch_id", "reasons")
 
 
+@query
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's log per pair: record counts, first three failures, years of the first ten."""
     return summarize_load(read_resolved(spark, data_dir))

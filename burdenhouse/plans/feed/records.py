@@ -18,17 +18,16 @@ REJECTS_TABLE = "rejected_records"
 # Of two versions of a cell, the later in this order holds.
 VERSION_ORDER = ("issued_at", "record_id")
 
-_ADDED_COLUMNS = ("country_id", "sex_id", "age_group_id", "year_id", "region_known")
-
+# A cell's columns for sorting: with the most varied first, that one decides most comparisons.
+CELL_BY_REGION = ("region_id", *(name for name in CELL if name != "region_id"))
 
-def resolve_codes(records: DataFrame, countries: DataFrame) -> DataFrame:
-    """The records, which may be a stream, with the dimension ids of their codes."""
-    return with_dimension_ids(records, countries, read_integer(F.col("year")))
+_ADDED_COLUMNS = ("country_id", "sex_id", "age_group_id", "year_id", "region_known")
 
 
 def resolve(records: DataFrame, countries: DataFrame, regions: DataFrame) -> DataFrame:
     """The records with their dimension ids and `region_known`. No row is added or dropped."""
-    return with_region_known(resolve_codes(records, countries), regions)
+    coded = with_dimension_ids(records, countries, year=read_integer(F.col("year")))
+    return with_region_known(coded, regions)
 
 
 def read_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def rejected_records(resolved: DataFrame) -> DataFrame:
 def latest_per_cell(versions: DataFrame) -> DataFrame:
     """Each cell's latest version. Only one version per cell and task reaches the shuffle."""
     latest = F.max(F.struct(*VERSION_ORDER, *MEASURES))
-    return versions.groupBy(*CELL).agg(latest.alias("latest")).select(*CELL, "latest.*")
+    return versions.groupBy(*CELL_BY_REGION).agg(latest.alias("latest")).select(*CELL, "latest.*")
 
 
 def current_records(resolved: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.model import CELL, MEASURES
 from burdenhouse.operators.ordering import number_rows
 from burdenhouse.operators.skew import Lookup
@@ -53,12 +54,13 @@ def _inserted(revised: DataFrame, current: DataFrame) -> DataFrame:
     applied = revised.select("record_id").dropna().distinct()
     new = current.join(applied, "record_id", "left_anti")
     return (
-        number_rows(new, group=[], order=["record_id"], name="number", most_groups=1)
+        number_rows(new, group=[], order=["record_id"], name="number")
         .withColumns({"fact_id": F.col("number") + highest_id, "action": F.lit("inserted")})
         .select(*_COLUMNS)
     )
 
 
+@query
 def fact_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge revised and new records into the existing facts, as a new version of the table."""
     facts = read_table(spark, data_dir, "fact_burden")

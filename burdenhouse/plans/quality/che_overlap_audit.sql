@@ -10,7 +10,8 @@ marked AS (
                WHERE other.scope = own.scope AND other.age_name = own.age_name
                  AND other.cause_name = CASE own.cause_name
                      WHEN 'Ischemic heart disease' THEN 'Cardiovascular diseases'
-                     WHEN 'Chronic obstructive pulmonary disease' THEN 'Chronic respiratory diseases'
+                     WHEN 'Chronic obstructive pulmonary disease'
+                         THEN 'Chronic respiratory diseases'
                  END
            ) AS by_cause,
            EXISTS (

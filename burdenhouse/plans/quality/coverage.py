@@ -1,8 +1,13 @@
 """Where the facts say too little, and where they say the same thing twice."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.functions.dimensions import (
     calendar_year,
     known_age_group,
@@ -11,14 +16,14 @@ from burdenhouse.functions.dimensions import (
     known_year,
 )
 from burdenhouse.functions.literals import constant
-from burdenhouse.functions.numbers import bit, has_bit, or_zero, sum_deaths
+from burdenhouse.functions.numbers import bit, has_bit, or_zero, sum_deaths, sum_where
 from burdenhouse.model import (
     AGE_GROUP_IDS,
     ALL_AGES,
     BOTH_SEXES,
-    CELL,
     PAIR_NAMES,
     SEX_IDS,
+    SUM_TYPE,
     YEAR_IDS,
 )
 from burdenhouse.sources.tables import read_tables
@@ -31,10 +36,13 @@ def coverage_gaps(facts: DataFrame, regions: DataFrame) -> DataFrame:
     in the shuffle, and its runs are read off the bits without a window.
     """
     year_id = F.col("year_id")
+    years_of_pairs = [
+        F.bit_or(F.when(F.col("pair") == name, bit(year_id))).alias(name) for name in PAIR_NAMES
+    ]
     covered = (
         facts.where(known_pair() & known_year() & F.isnotnull("total_deaths"))
         .groupBy("region_id")
-        .agg(*[F.bit_or(F.when(F.col("pair") == name, bit(year_id))).alias(name) for name in PAIR_NAMES])
+        .agg(*years_of_pairs)
     )
     # The years just outside the warehouse's count as covered, so that every run has two ends.
     outside = 1 | 1 << (len(YEAR_IDS) + 1)
@@ -61,47 +69,69 @@ def double_counts(facts: DataFrame, countries: DataFrame) -> DataFrame:
 
     A both-sex fact is counted twice if its region has men's and women's facts of the same
     age group. Failing that, an all-age fact is if that sex has a fact of another age group.
-    Facts are summed per cell first, so the window holds fifteen rows at most.
+    Each region and year is first folded into one row: a set of bits for the sexes and age
+    groups that it has, and the sums of the seven of them that can overlap others.
     """
-    sex, age = F.col("sex_id"), F.col("age_group_id")
-    all_ages = AGE_GROUP_IDS[ALL_AGES]
+    both, all_ages = SEX_IDS[BOTH_SEXES], AGE_GROUP_IDS[ALL_AGES]
+    sexes, ages = SEX_IDS.values(), AGE_GROUP_IDS.values()
 
-    def place(sex_id: Column | int, age_group_id: Column | int) -> Column:
-        return sex_id * len(AGE_GROUP_IDS) + age_group_id
+    def place(sex_id: Column | int, age_group_id: Column | int) -> Column | int:
+        return sex_id * len(ages) + age_group_id
 
-    def exists(sex_id: Column | int, age_group_id: Column | int) -> Column:
-        return has_bit("present", place(sex_id, age_group_id))
+    def has_any(sex_id: int, age_group_ids: Iterable[int]) -> Column:
+        return F.expr(f"present & {sum(1 << place(sex_id, age) for age in age_group_ids)} != 0")
 
-    has_both_sexes = exists(SEX_IDS["M"], age) & exists(SEX_IDS["F"], age)
-    has_age_detail = F.greatest(*[exists(sex, group) for group in range(1, all_ages)])
-    kind = (
-        F.when((sex == SEX_IDS[BOTH_SEXES]) & has_both_sexes, "sex_overlap")
-        .when((age == all_ages) & has_age_detail, "age_overlap")
-        .otherwise("net")
-    )
-    parts = [
-        or_zero(sum_deaths(F.when(F.col("kind") == name, F.col("deaths")))).alias(f"{name}_deaths")
-        for name in ("sex_overlap", "age_overlap", "net")
+    by_sex = {
+        place(both, age): has_any(SEX_IDS["M"], [age]) & has_any(SEX_IDS["F"], [age])
+        for age in ages
+    }
+    by_age = {place(sex, all_ages): has_any(sex, range(1, all_ages)) for sex in sexes}
+    by_age[place(both, all_ages)] &= ~by_sex[place(both, all_ages)]
+    candidates = [
+        sum_where(F.col("place") == at, "total_deaths").alias(f"deaths_{at}")
+        for at in {**by_sex, **by_age}
     ]
-    region_year = Window.partitionBy("pair", "country_id", "region_id", "year_id")
+
+    def overlap(tests: dict[int, Column]) -> Column:
+        parts = [or_zero(sum_where(test, f"deaths_{at}")) for at, test in tests.items()]
+        return reduce(operator.add, parts).cast(SUM_TYPE)
+
     return (
         facts.where(known_sex() & known_age_group() & known_year() & F.isnotnull("region_id"))
-        .groupBy(*CELL)
-        .agg(sum_deaths("total_deaths").alias("deaths"))
-        .withColumn("present", F.bit_or(bit(place(sex, age))).over(region_year))
-        .withColumn("kind", kind)
+        .withColumn("place", place(F.col("sex_id"), F.col("age_group_id")))
+        .groupBy("pair", "country_id", "region_id", "year_id")
+        .agg(
+            F.bit_or(bit(F.col("place"))).alias("present"),
+            F.sum("total_deaths").alias("deaths"),
+            *candidates,
+        )
         .groupBy("pair", "country_id", calendar_year())
-        .agg(F.struct(or_zero(sum_deaths("deaths")).alias("reported_deaths"), *parts).alias("sums"))
+        .agg(
+            or_zero(sum_deaths("deaths")).alias("reported_deaths"),
+            overlap(by_sex).alias("sex_overlap_deaths"),
+            overlap(by_age).alias("age_overlap_deaths"),
+        )
         .join(countries, "country_id")
-        .select("pair", "country_code", "year", "sums.*")
+        .selectExpr(
+            "pair",
+            "country_code",
+            "year",
+            "reported_deaths",
+            "sex_overlap_deaths",
+            "age_overlap_deaths",
+            f"CAST(reported_deaths - sex_overlap_deaths - age_overlap_deaths AS {SUM_TYPE})"
+            " AS net_deaths",
+        )
     )
 
 
+@query
 def fact_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of years for which a region has no total deaths for a pair."""
     return coverage_gaps(*read_tables(spark, data_dir, "fact_burden", "dim_region"))
 
 
+@query
 def fact_double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far both-sex and all-age facts inflate the sums of the reports."""
     return double_counts(*read_tables(spark, data_dir, "fact_burden", "dim_country"))

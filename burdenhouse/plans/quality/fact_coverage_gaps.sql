@@ -9,7 +9,8 @@ WITH expected AS (
 missing AS (
     SELECT * FROM expected
     EXCEPT
-    SELECT region_id, pair, year_id + 2012 FROM fact_burden WHERE total_deaths IS NOT NULL
+    SELECT region_id, pair, year_id + 2012 FROM fact_burden
+    WHERE year_id BETWEEN 1 AND 11 AND total_deaths IS NOT NULL
 )
 SELECT region_id, pair, min(year) AS from_year, max(year) AS to_year,
        count(*)::INTEGER AS missing_years

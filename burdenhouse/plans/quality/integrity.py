@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.model import CELL
 from burdenhouse.operators.constraints import (
     any_true,
@@ -10,6 +11,7 @@ from burdenhouse.operators.constraints import (
     names_of_true,
     repeated_keys,
 )
+from burdenhouse.operators.hierarchy import cycle_members
 from burdenhouse.operators.skew import Lookup
 from burdenhouse.sources.tables import read_table, read_tables
 
@@ -76,25 +78,55 @@ def member_problems(dimension: DataFrame, subject: str, code_length: int) -> Dat
     )
 
 
+def hierarchy_problems(regions: DataFrame) -> DataFrame:
+    """One row per region and `problem`: `unknown_parent`, `foreign_parent` or `cycle`.
+
+    `related_id` is the parent, or the lowest id on the cycle.
+    """
+    parents = regions.selectExpr("region_id AS parent_region_id", "struct(country_id) AS parent")
+    problem = F.when(F.isnull("parent"), "unknown_parent").when(
+        F.col("parent.country_id") != F.col("country_id"), "foreign_parent"
+    )
+    cycles = cycle_members(regions, "region_id", "parent_region_id")
+    return (
+        Lookup.of(parents, "parent_region_id")
+        .join_to(regions.where("parent_region_id IS NOT NULL"), "left")
+        .withColumn("problem", problem)
+        .where("problem IS NOT NULL")
+        .selectExpr("region_id", "problem", "parent_region_id AS related_id")
+        .union(cycles.selectExpr("region_id", "'cycle'", "cycle"))
+    )
+
+
+@query
 def fact_duplicate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the facts' unique key."""
     return duplicate_cells(read_table(spark, data_dir, "fact_burden"))
 
 
+@query
 def fact_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts whose dimension ids are null or point to no dimension member."""
     tables = read_tables(spark, data_dir, "fact_burden", "dim_country", "dim_region")
     return broken_references(*tables).select("fact_id", "column_name", "pair", "problem", "bad_id")
 
 
+@query
 def fact_measure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and pair, whether measures are filled and attributable stays within total."""
     return measure_problems(*read_tables(spark, data_dir, "fact_burden", "dim_country"))
 
 
+@query
 def dimension_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries and regions whose codes or names are missing, repeated or too long."""
     countries, regions = read_tables(spark, data_dir, "dim_country", "dim_region")
     return member_problems(countries, "country", COUNTRY_CODE_LENGTH).union(
         member_problems(regions, "region", REGION_CODE_LENGTH)
     )
+
+
+@query
+def region_hierarchy_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions that report to an unknown region, to another country, or in a circle."""
+    return hierarchy_problems(read_table(spark, data_dir, "dim_region"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.functions.dimensions import calendar_year, known_year
 from burdenhouse.functions.numbers import or_zero, ratio
 from burdenhouse.operators.ordering import first_rows
@@ -28,10 +29,11 @@ _ESTIMATE_KEY = (
 def share_quantiles(facts: DataFrame) -> DataFrame:
     """Per pair and year, approximate quantiles of the single facts' attributable shares."""
     share = ratio(F.col("attributable_deaths"), F.col("total_deaths"))
-    quantiles = F.percentile_approx(share, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("share", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         facts.where(known_year())
         .where("total_deaths > 0 AND attributable_deaths IS NOT NULL")
+        .withColumn("share", share)
         .groupBy("pair", calendar_year())
         .agg(
             F.count("*").alias("facts"),
@@ -47,11 +49,12 @@ def source_profile(attributable: DataFrame) -> DataFrame:
     """
     # The hash passes over nulls, so each part is preceded by whether it is null.
     key = F.xxhash64(*[part for name in _ESTIMATE_KEY for part in (F.isnull(name), name)])
-    risks = attributable.groupBy("risk_id").agg(
+    keyed = attributable.withColumn("key", key)
+    risks = keyed.groupBy("risk_id").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("value")).alias("null_values"),
         F.hll_sketch_agg("location_id", _SKETCH_BITS).alias("locations"),
-        F.hll_sketch_agg(key, _SKETCH_BITS).alias("distinct_keys"),
+        F.hll_sketch_agg("key", _SKETCH_BITS).alias("distinct_keys"),
     )
     counts, sketches = ("row_count", "null_values"), ("locations", "distinct_keys")
     overall = risks.agg(
@@ -92,16 +95,19 @@ def stratified_sample(
     )
 
 
+@query
 def approx_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of attributable fractions, to judge how well one fixed fraction fits."""
+    """The spread of attributable fractions, to see how well one fixed fraction fits."""
     return share_quantiles(read_table(spark, data_dir, "fact_burden"))
 
 
+@query
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the largest source: rows, locations and distinct keys per risk factor."""
     return source_profile(read_table(spark, data_dir, "usa_fact_disease_risk"))
 
 
+@query
 def validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable stratified sample of facts, for checking against official sources."""
     return stratified_sample(*read_tables(spark, data_dir, "fact_burden", "dim_country"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.codebooks import CHE_CAUSES, CHE_WHOLE_GROUP_AGE_NAMES, DEU_RATE_TABLES
 from burdenhouse.functions.dimensions import within
 from burdenhouse.functions.literals import label_of, look_up
@@ -133,26 +134,31 @@ def export_overlaps(lines: DataFrame) -> DataFrame:
     )
 
 
+@query
 def usa_filter_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every USA source row accounted for: kept, or dropped by which filter or missing code."""
     return filter_losses(read_estimates(spark, data_dir))
 
 
+@query
 def usa_attribution_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """USA totals without an attributable estimate, and attributable estimates without a total."""
     return attribution_gaps(read_estimates(spark, data_dir))
 
 
+@query
 def deu_rate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where DEU death rates disagree, so that the last one in source order silently wins."""
     return rate_conflicts(read_indicators(spark, data_dir))
 
 
+@query
 def swe_year_decode_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry's year ids that would drop rows in a load, or collide on one year."""
     return year_decoding(*read_tables(spark, data_dir, "swe_disease_data", "swe_rok"))
 
 
+@query
 def che_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far parent and child causes and overlapping age labels inflate the CHE totals."""
     files = read_table(spark, data_dir, "csv_files").where(F.col("export_kind") == TOTAL_KIND)

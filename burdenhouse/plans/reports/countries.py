@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.codebooks import BENCHMARK_YEAR, PUBLISHED_RANGES, USA_YEARS
 from burdenhouse.functions.dimensions import calendar_year, in_year, known_pair, known_year
 from burdenhouse.functions.literals import constant_table
@@ -118,26 +119,31 @@ def range_check(
     )
 
 
+@query
 def burden_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and attributable deaths of all four pairs per country and year."""
     return wide_report(*read_facts_and_countries(spark, data_dir))
 
 
+@query
 def warehouse_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total deaths of the four facts side by side for the source countries, losing no row."""
     return totals_side_by_side(*read_facts_and_countries(spark, data_dir))
 
 
+@query
 def usa_risk_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deaths of the four pairs in the USA, year by year."""
     return risk_comparison(*read_facts_and_countries(spark, data_dir), "USA", USA_YEARS)
 
 
+@query
 def fact_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each fact table and their grand total."""
     return row_counts(read_table(spark, data_dir, "fact_burden"))
 
 
+@query
 def published_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributable deaths of 2017 against ranges from official sources."""
     return range_check(*read_facts_and_countries(spark, data_dir))

@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.functions.dimensions import (
     age_group_code,
     calendar_year,
@@ -47,6 +48,7 @@ def subtotals(facts: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+@query
 def burden_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths and attributable shares by country, sex, age group and year, with all subtotals."""
     return subtotals(*read_facts_and_countries(spark, data_dir))

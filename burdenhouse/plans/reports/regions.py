@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.codebooks import BENCHMARK_YEAR
 from burdenhouse.functions.dimensions import calendar_year, in_year, known_year, single_sex
 from burdenhouse.functions.numbers import or_zero, ratio, sum_deaths
@@ -60,9 +61,9 @@ def rate_ranking(facts: DataFrame, regions: DataFrame, countries: DataFrame) ->
     )
     ranked = number_rows(rates, league, [F.desc("per_million"), "region_id"], "position")
     country_rate = ratio(sum_deaths(deaths) * _MILLION, F.sum(F.col("population").cast("double")))
-    country_rates = materialize(ranked.groupBy(*league).agg(country_rate.alias("country_per_million")))
+    country_rates = ranked.groupBy(*league).agg(country_rate.alias("country_per_million"))
     return (
-        Lookup.of(country_rates, *league)
+        Lookup.of(materialize(country_rates), *league)
         .join_to(ranked)
         .select(
             "region_id",
@@ -95,16 +96,19 @@ def area_totals(facts: DataFrame, regions: DataFrame, year: int) -> DataFrame:
     return roll_up(own, "region_id", "parent_region_id", amounts)
 
 
+@query
 def region_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly deaths per region and pair, their change on the year before, a three-year mean."""
     return year_on_year(read_table(spark, data_dir, "fact_burden"))
 
 
+@query
 def region_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All regions of each country ranked by attributable deaths per million, per pair and year."""
     return rate_ranking(*read_tables(spark, data_dir, "fact_burden", "dim_region", "dim_country"))
 
 
+@query
 def region_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population and 2017 attributable deaths rolled up the hierarchy of regions."""
     return area_totals(*read_tables(spark, data_dir, "fact_burden", "dim_region"), BENCHMARK_YEAR)

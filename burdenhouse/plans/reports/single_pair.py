@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.codebooks import BENCHMARK_YEAR, POPULATIONS
 from burdenhouse.functions.dimensions import calendar_year, in_year, known_year, single_sex
 from burdenhouse.functions.literals import look_up
@@ -115,6 +116,7 @@ def fact_detail(
     )
 
 
+@query
 def usa_lung_cancer_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly lung cancer deaths in the USA."""
     facts, countries = read_facts_and_countries(spark, data_dir)
@@ -122,27 +124,32 @@ def usa_lung_cancer_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_trend(facts, usa, SMOKING).drop("country_name")
 
 
+@query
 def lung_cancer_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly lung cancer deaths of every country."""
     return yearly_trend(*read_facts_and_countries(spark, data_dir), SMOKING)
 
 
+@query
 def lung_cancer_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and smoking-attributable lung cancer deaths of men and women in each country."""
     return deaths_by_sex(*read_facts_and_countries(spark, data_dir), SMOKING)
 
 
+@query
 def lung_cancer_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source countries ranked by lung cancer deaths per million inhabitants in 2017."""
     facts, countries = read_facts_and_countries(spark, data_dir)
     return deaths_per_million(facts, countries, SMOKING, BENCHMARK_YEAR, POPULATIONS)
 
 
+@query
 def lung_cancer_attributable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of each country's lung cancer deaths in 2017 that is due to smoking."""
     return attributable_share(*read_facts_and_countries(spark, data_dir), SMOKING, BENCHMARK_YEAR)
 
 
+@query
 def lung_cancer_female_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single facts behind women's lung cancer deaths in 2017."""
     return fact_detail(*read_facts_and_countries(spark, data_dir), SMOKING, BENCHMARK_YEAR, "F")

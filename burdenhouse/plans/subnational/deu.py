@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.codebooks import (
     DEU_EXPOSURE_TABLES,
     DEU_FRACTIONS,
@@ -96,7 +97,8 @@ def exposure_correlation(indicators: DataFrame) -> DataFrame:
     def varies(name: str) -> Column:
         return F.max(name) - F.min(name) > F.max(name) * _ROUNDING_NOISE
 
-    pearson = F.expr("try_divide(covar_pop(exposure, rate), stddev_pop(exposure) * stddev_pop(rate))")
+    spreads = F.stddev_pop("exposure") * F.stddev_pop("rate")
+    pearson = F.try_divide(F.covar_pop("exposure", "rate"), spreads)
     is_defined = (F.count("*") >= 3) & varies("exposure") & varies("rate")
     return points.groupBy("pair", "sex_code").agg(
         F.count("*").alias("points"),
@@ -106,21 +108,25 @@ def exposure_correlation(indicators: DataFrame) -> DataFrame:
     )
 
 
+@query
 def deu_population_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each DEU area's population in the warehouse's age groups, from free-text labels."""
     return population_by_age_group(read_indicators(spark, data_dir))
 
 
+@query
 def deu_exposure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DEU tobacco, alcohol and air pollution indicators, summed over ages and areas."""
     return exposure_totals(read_indicators(spark, data_dir))
 
 
+@query
 def deu_area_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and attributable deaths of each DEU area, from its own rates and population."""
     return area_burden(read_indicators(spark, data_dir))
 
 
+@query
 def deu_exposure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each DEU risk indicator goes with its disease's death rate across areas and years."""
     return exposure_correlation(read_indicators(spark, data_dir))

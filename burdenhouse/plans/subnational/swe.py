@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenhouse import codebooks
+from burdenhouse.catalog import query
 from burdenhouse.functions.dimensions import within
 from burdenhouse.functions.literals import look_up
 from burdenhouse.model import YEARS
@@ -52,11 +53,13 @@ def region_burden(registry: DataFrame, year_lookup: DataFrame) -> DataFrame:
     )
 
 
+@query
 def swe_factor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SWE risk factor indicators, summed over all regions."""
     return factor_totals(*read_tables(spark, data_dir, "swe_faktor_data", "swe_rok"))
 
 
+@query
 def swe_region_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributable deaths per SWE region, with the range that the fixed fractions leave open."""
     return region_burden(*read_tables(spark, data_dir, "swe_disease_data", "swe_rok"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.codebooks import USA_CAUSES
 from burdenhouse.functions.dimensions import single_sex
 from burdenhouse.functions.numbers import or_zero
@@ -80,16 +81,19 @@ def uncertainty_ranges(attributable: DataFrame) -> DataFrame:
     )
 
 
+@query
 def usa_location_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct attribution for every USA location instead of the whole country."""
     return location_burden(read_estimates(spark, data_dir))
 
 
+@query
 def usa_leading_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three risk factors with the most attributable deaths per USA location and year."""
     return leading_risks(read_table(spark, data_dir, ATTRIBUTABLE_TABLE))
 
 
+@query
 def usa_uncertainty_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributable deaths with the source's bounds, per USA location, pair and year."""
     return uncertainty_ranges(read_table(spark, data_dir, ATTRIBUTABLE_TABLE))

@@ -1,12 +1,14 @@
 """The main job: from the raw files of four countries to a published warehouse."""
 
 import logging
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burdenhouse.errors import ConstraintViolation
+from burdenhouse.catalog import query
+from burdenhouse.errors import ConstraintViolation, RefusedLoad
 from burdenhouse.functions.literals import constant
 from burdenhouse.model import NATIONAL_CELL, RECORD_COLUMNS
 from burdenhouse.operators.constraints import (
@@ -105,39 +107,39 @@ def _numbered_facts(accepted: DataFrame) -> DataFrame:
     ).select("pair", *star.FACT_COLUMNS)
 
 
-def _load_or_report(
+def _load_or_warn(
     spark: SparkSession, data_dir: str, output: str | None, strict: bool
 ) -> Warehouse:
-    """Load from packed files. Unless `strict`, a refused load gives a warehouse of no facts."""
+    """Load from packed files. A refused load gives a warning and a warehouse of no facts."""
     try:
         store = open_store(spark, output, "warehouse")
         return load_warehouse(PackedFiles(spark, data_dir), store, strict)
     except ConstraintViolation as violation:
-        if strict:
-            raise
-        log.error("nothing was published: %s", violation)
+        warnings.warn(RefusedLoad(f"nothing was published: {violation}"), stacklevel=3)
         return Warehouse(star.no_facts(spark), star.source_countries(spark))
 
 
+@query
 def warehouse_load(
     spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Extract all four countries and publish four fact tables, all or nothing.
 
-    Returns the facts as written; no rows if the load broke a constraint and was refused.
+    Returns the facts as written; no rows, and a `RefusedLoad` warning, if a constraint broke.
     """
-    facts = _load_or_report(spark, data_dir, output, strict).facts
+    facts = _load_or_warn(spark, data_dir, output, strict).facts
     return facts.withColumn("country_id", F.col("country_id").cast("int")).select(
         F.concat(F.lit("fact_"), "pair").alias("fact_table"), *star.FACT_COLUMNS
     )
 
 
+@query
 def warehouse_refresh(
     spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Reload the warehouse from the raw files, log its row counts and give the wide report.
 
     A load that breaks a constraint is refused: the earlier facts stay, the report is empty,
-    and the reason is logged as an error, or raised if `strict`.
+    and the caller gets a `RefusedLoad` warning. `load_warehouse` raises instead.
     """
-    return _load_or_report(spark, data_dir, output, strict).report
+    return _load_or_warn(spark, data_dir, output, strict).report

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenhouse.catalog import query
 from burdenhouse.functions.literals import constant_table
 from burdenhouse.model import AGE_GROUPS, COUNTRIES, MEASURE_TYPE, PAIRS, SEXES, YEAR_IDS
 from burdenhouse.operators.constraints import repeated_keys, require_none
@@ -114,6 +115,7 @@ def create_warehouse(store: TableStore, countries: DataFrame) -> Version:
     return draft
 
 
+@query
 def warehouse_init(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Create the star schema afresh, and list its dimension members as written."""
     countries = read_table(spark, data_dir, "dim_country")

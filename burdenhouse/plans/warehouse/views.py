@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from burdenhouse.catalog import query
 from burdenhouse.plans.warehouse.star import dimension_tables, fact_tables
 from burdenhouse.sinks.store import Version
 from burdenhouse.sources.tables import read_tables
@@ -52,6 +53,7 @@ def query_published(version: Version, statement: str) -> DataFrame:
     return version.store.spark.sql(statement)
 
 
+@query
 def warehouse_adhoc_sql(
     spark: SparkSession, data_dir: str, *, statement: str = DEATHS_BY_DIMENSION_SQL
 ) -> DataFrame:

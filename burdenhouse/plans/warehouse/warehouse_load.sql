@@ -11,7 +11,8 @@ WITH facts AS (
 )
 SELECT fact_table,
        row_number() OVER (
-           PARTITION BY fact_table ORDER BY loading_order, sex_id, age_group_id, year_id) AS fact_id,
+           PARTITION BY fact_table ORDER BY loading_order, sex_id, age_group_id, year_id
+       ) AS fact_id,
        * EXCLUDE (fact_table, loading_order)
 FROM facts
 WHERE NOT EXISTS (

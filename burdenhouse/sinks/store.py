@@ -49,10 +49,11 @@ class Version:
 
 
 class Draft(Version):
-    """The next version while it is being written. Only its writer can read it."""
+    """The version after `base` while it is being written. Only its writer can read it."""
 
     def __init__(self, base: Version, keep_tables: bool):
         super().__init__(base.store, base.number + 1, dict(base.tables) if keep_tables else {})
+        self.base = base
         self.folder = f"data/{self.number:012d}-{uuid.uuid4().hex}"
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:

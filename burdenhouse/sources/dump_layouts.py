@@ -1,16 +1,16 @@
 """The source tables inside the national dumps, and their rows with named, typed fields."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burdenhouse.codebooks import DEU_EXPOSURE_TABLES, DEU_POPULATION_TABLE, DEU_RATE_TABLES
-from burdenhouse.functions.literals import constant, look_up
+from burdenhouse.functions.literals import look_up, sql_literal
 from burdenhouse.functions.text import read_integer, read_number
 from burdenhouse.operators.staging import evaluated_once
-from burdenhouse.sources.dumps import clean_field, leading_raw_fields, raw_fields
+from burdenhouse.sources.dumps import field_at, field_count, split_fields
 
 
 @dataclass(frozen=True)
@@ -82,46 +82,47 @@ DUMP_COUNTRIES = ("USA", "DEU", "SWE")
 _EMPTY_MEANS_ZERO = ("USA", "SWE")
 
 
-def name_fields(
-    rows: DataFrame, countries: Collection[str] = DUMP_COUNTRIES, optional: bool = False
-) -> DataFrame:
-    """The dump rows of these countries' own source tables, with a text column per field.
+def _by_layout(value_of: Callable[[Layout], object]) -> str:
+    """SQL for a property of the row's own layout."""
+    return f"get({sql_literal(map(value_of, LAYOUTS))}, layout)"
 
-    A field is null where the row's table lacks it. The year and the measure come both as
-    text (`year_text`, `measure_text`) and typed (`year`, `measure`; null if unreadable).
-    `is_short` marks rows that lack a required field. `optional` adds the other fields.
-    """
-    layouts = [layout for layout in LAYOUTS if layout.country_code in countries]
-    index_by_table = {layout.table_name: index for index, layout in enumerate(layouts)}
 
-    def of_layout(values: list) -> Column:
-        return F.get(constant(values), "_layout")
+def _field(name: str) -> Column:
+    return field_at(_by_layout(lambda layout: layout.position(name)))
 
-    def field(positions: list[int | None]) -> Column:
-        return clean_field(F.get("_fields", of_layout(positions)))
 
-    names = {name for each in layouts for name in (each.fields if optional else each.required)}
-    names -= {"year", *(layout.measure for layout in layouts)}
-    texts = {name: field([layout.position(name) for layout in layouts]) for name in sorted(names)}
-    texts["year_text"] = field([layout.position("year") for layout in layouts])
-    texts["measure_text"] = field([layout.position(layout.measure) for layout in layouts])
+def source_rows(rows: DataFrame, needed: int | None = None) -> DataFrame:
+    """The rows of the source tables, each from its own country's files, split into fields.
 
-    fewest = [len(layout.required) for layout in layouts]
-    text, measure = F.col("text"), F.col("measure_text")
-    fields = raw_fields(text) if optional else leading_raw_fields(text, max(fewest))
-    is_zero = (measure == "NULL") | (
-        (measure == "") & F.col("country_code").isin(*_EMPTY_MEANS_ZERO)
+    The year and the measure come both as text (`year_text`, `measure_text`; null if the table
+    has none) and typed (`year`, `measure`; also null if unreadable). `is_short` marks rows
+    that lack a required field. Fields after the first `needed` may be left out.
+    """
+    layout_index = look_up("table_name", {each.table_name: at for at, each in enumerate(LAYOUTS)})
+    own_rows = rows.withColumn("layout", layout_index).where(
+        f"country_code = {_by_layout(lambda layout: layout.country_code)}"
     )
-    return (
-        rows.withColumn("_layout", look_up("table_name", index_by_table))
-        .where(F.col("country_code") == of_layout([layout.country_code for layout in layouts]))
-        .select("*", evaluated_once(_fields=fields))
-        .withColumns({**texts, "is_short": F.size("_fields") < of_layout(fewest)})
-        .withColumns(
-            {
-                "year": read_integer(F.col("year_text")),
-                "measure": F.when(is_zero, 0.0).otherwise(read_number(measure)),
-            }
-        )
-        .drop("_layout", "_fields", "text")
+    texts = {
+        "is_short": field_count() < F.expr(_by_layout(lambda layout: len(layout.required))),
+        "year_text": _field("year"),
+        "measure_text": field_at(_by_layout(lambda layout: layout.position(layout.measure))),
+    }
+    measure = F.col("measure_text")
+    is_empty_zero = (measure == "") & F.col("country_code").isin(*_EMPTY_MEANS_ZERO)
+    typed = evaluated_once(
+        year=read_integer(F.col("year_text")),
+        measure=F.when((measure == "NULL") | is_empty_zero, 0.0).otherwise(read_number(measure)),
+    )
+    return split_fields(own_rows, needed).withColumns(texts).select("*", typed)
+
+
+def named_rows(rows: DataFrame, countries: Collection[str] = DUMP_COUNTRIES) -> DataFrame:
+    """`source_rows` with a text column for each other field that these countries require.
+
+    A field is null in the rows of tables that lack it.
+    """
+    layouts = [layout for layout in LAYOUTS if layout.country_code in countries]
+    names = {name for layout in layouts for name in layout.required if name != layout.measure}
+    return source_rows(rows, needed=max(len(layout.required) for layout in layouts)).withColumns(
+        {name: _field(name) for name in sorted(names - {"year"})}
     )

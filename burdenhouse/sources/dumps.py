@@ -1,6 +1,6 @@
 """SQL dumps, in the MySQL or the PostgreSQL dialect, as rows of positional fields.
 
-The format is read the way the national figures have always been read, quirks included:
+The format is fixed by these rules, on which the published figures depend:
 
 * Bytes that are not UTF-8 are dropped. Every `;` ends a statement, even inside quotes.
 * An insert names its table in backticks, or bare after an optional `public.`. A file that
@@ -16,83 +16,57 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burdenhouse.functions.text import WHITE_SPACE, drop_invalid_bytes
+from burdenhouse.functions.literals import sql_literal
+from burdenhouse.functions.text import WHITE_SPACE, ascii_lower, drop_invalid_bytes
 from burdenhouse.operators.skew import Lookup
 from burdenhouse.operators.staging import evaluated_once, materialize, spread
 from burdenhouse.sources import split_text
 from burdenhouse.sources.split_text import FILE, SPLIT
 
-# The groups are atomic or possessive, so that no text takes more than linear time or stack.
-_INSERT_HEAD = r"(?is)\A(?>.*?INSERT INTO (?:public\.(?=\w))?(`\w+`|\w+)).*?VALUES"
-_BETWEEN_ROWS = r"\),[^(]*\("
-_FIELD = r"(?!\z)([^,']*(?:'(?:(?<=\\')|[^']*(?:(?<=\\)'[^']*)*+'?)[^,']*)*+),?"
+# Repeated groups are possessive, so that no text can exhaust the JVM's stack.
+_INSERT_HEAD = r"(?is:\A(?>.*?INSERT INTO (?:public\.(?=\w))?(`\w+`|\w+)).*?VALUES)"
+_ROW = rf"(?>{_INSERT_HEAD}|\G(?!\A))[^(]*\(([^)]*(?:\)(?!,|\s*\z)[^)]*)*+)\)"
+_QUOTED = r"'(?:(?<=\\')|[^']*(?:(?<=\\)'[^']*)*+'?)"
+_FIELD = rf"(?!\z)([^,']*(?:{_QUOTED}[^,']*)*+),?"
+# The whole fields that come before the first quote, tab or line break.
+_PLAIN_FIELDS = r"\A([ (-~]*)(?:,|(?<!,)\z)"
 
 
-def _parse_insert(statement: Column) -> Column:
-    """The table as written (`target`; empty unless this is an insert) and the `body`."""
-    body = F.get(F.split(statement, _INSERT_HEAD, 2), 1)
-    return F.struct(
-        F.lower(F.regexp_extract(statement, _INSERT_HEAD, 1)).alias("target"),
-        F.rtrim(body, F.lit(WHITE_SPACE)).alias("body"),
-    )
-
-
-def _table_name(target: Column) -> Column:
-    return F.btrim(target, F.lit("`"))
-
-
-def row_texts(body: Column) -> Column:
-    """The text between the brackets of each complete row of an insert."""
-    # The padding puts a separator before the first row, and after the last if it is whole.
-    pieces = F.split(F.concat(F.lit("),"), body, F.lit(",(")), _BETWEEN_ROWS)
-    return F.transform(F.array(pieces), lambda cut: F.slice(cut, 2, F.size(cut) - 2))[0]
+def _parse_statement(statement: Column) -> Column:
+    """An insert's `target` as written, the `texts` of its rows, and whether it `is_whole`.
 
-
-def raw_fields(text: Column) -> Column:
-    """A row's fields, still padded and quoted. An empty last field is dropped."""
-    return F.regexp_extract_all(text, F.lit(_FIELD))
-
-
-def leading_raw_fields(text: Column, count: int) -> Column:
-    """Like `raw_fields`, but what follows the first `count` fields may be left out.
-
-    Rows that begin with plain numbers take a split on commas, which is three times as fast.
+    The target is empty for any other statement.
     """
-    head = F.substring_index(text, ",", count)
-    is_plain = ~(head.contains("'") | head.endswith(",") | (head == ""))
-    return F.when(is_plain, F.split(head, ",")).otherwise(raw_fields(text))
-
-
-def clean_field(raw: Column) -> Column:
-    """A field without its outer white space and then without its outer quotes."""
-    return F.btrim(F.btrim(raw, F.lit(WHITE_SPACE)), F.lit("'"))
+    is_whole = statement.endswith(")") | F.rtrim(statement, F.lit(WHITE_SPACE)).endswith(")")
+    return F.struct(
+        ascii_lower(F.regexp_extract(statement, _INSERT_HEAD, 1)).alias("target"),
+        F.regexp_extract_all(statement, F.lit(_ROW), 2).alias("texts"),
+        is_whole.alias("is_whole"),
+    )
 
 
 def packed_inserts(files: DataFrame) -> DataFrame:
     """One row per file of a table of dump files, with the `inserts` that count.
 
-    Also gives `size_bytes`, `valid_bytes` and the number of `ignored_inserts`.
+    Also gives `size_bytes`, `valid_bytes` and the number of `found_inserts`, ignored or not.
     """
-    decoded = spread(files, "file_id").select(
-        "file_id",
-        "country_code",
-        F.octet_length("content").alias("size_bytes"),
-        evaluated_once(text=drop_invalid_bytes(F.col("content"))),
-    )
-    statements = F.transform(F.split("text", ";"), _parse_insert)
-    parsed = decoded.select(
-        "*",
-        F.octet_length("text").alias("valid_bytes"),
-        evaluated_once(found=F.filter(statements, lambda insert: insert["target"] != "")),
-    ).select("*", evaluated_once(targets=F.array_distinct("found.target")))
-
-    def counts(insert: Column) -> Column:
-        return ~F.array_contains("targets", F.concat(F.lit("`"), insert["target"], F.lit("`")))
-
+    statements = F.transform(F.split("text", ";"), _parse_statement)
     return (
-        parsed.withColumn("inserts", F.filter("found", counts))
-        .withColumn("ignored_inserts", F.size("found") - F.size("inserts"))
-        .drop("text", "found", "targets")
+        spread(files, "file_id")
+        .withColumn("text", drop_invalid_bytes(F.col("content")))
+        .select(
+            "file_id",
+            "country_code",
+            F.expr("octet_length(content) AS size_bytes"),
+            F.expr("octet_length(text) AS valid_bytes"),
+            F.filter(statements, lambda statement: statement["target"] != "").alias("found"),
+        )
+        .select("*", evaluated_once(targets=F.array_distinct("found.target")))
+        .selectExpr(
+            "* EXCEPT (found, targets)",
+            "size(found) AS found_inserts",
+            "filter(found, i -> NOT array_contains(targets, '`' || i.target || '`')) AS inserts",
+        )
     )
 
 
@@ -101,22 +75,13 @@ def packed_dump_rows(files: DataFrame) -> DataFrame:
 
     Everything that concerns a file is settled within its row, so no text is shuffled.
     """
-
-    def rows_of(insert: Column) -> Column:
-        return F.transform(
-            row_texts(insert["body"]),
-            lambda text: F.struct(insert["table_name"].alias("table_name"), text.alias("text")),
-        )
-
-    named = F.transform(
-        "inserts", lambda insert: insert.withField("table_name", _table_name(insert["target"]))
-    )
-    rows = F.posexplode(F.flatten(F.transform("named", rows_of))).alias("index", "row")
+    names = "flatten(transform(inserts, i -> array_repeat(btrim(i.target, '`'), size(i.texts))))"
+    rows = f"posexplode(arrays_zip({names}, flatten(inserts.texts))) AS (index, row)"
     return (
         packed_inserts(files)
-        .select("file_id", "country_code", evaluated_once(named=named))
-        .select("file_id", "country_code", rows)
-        .selectExpr("file_id", "country_code", "index + 1L AS row_no", "row.*")
+        .selectExpr("file_id", "country_code", rows)
+        .selectExpr("file_id", "country_code", "index + 1L", "row.*")
+        .toDF("file_id", "country_code", "row_no", "table_name", "text")
     )
 
 
@@ -129,33 +94,29 @@ def read_dump_rows(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """
     inserts = (
         split_text.read_pieces(spark, paths, ";")
-        .select(*SPLIT, "step", drop_invalid_bytes(F.col("text")).alias("statement"))
-        .select(*SPLIT, "step", F.inline(F.array(_parse_insert(F.col("statement")))))
+        .withColumn("statement", drop_invalid_bytes(F.col("text")))
+        .select(*SPLIT, "step", F.inline(F.array(_parse_statement(F.col("statement")))))
         .where("target != ''")
-        .select(*SPLIT, "step", "target", evaluated_once(texts=row_texts(F.col("body"))))
+        .withColumn("table_name", F.expr("btrim(target, '`')"))
+    )
+    sizes = materialize(
+        inserts.groupBy(*SPLIT, "table_name", "target").agg(F.expr("sum(size(texts)) AS size"))
     )
-    sizes = materialize(inserts.groupBy(*SPLIT, "target").agg(F.sum(F.size("texts")).alias("size")))
-    used = Lookup.of(materialize(_used_targets(sizes)), *SPLIT).join_to(inserts)
     return (
-        used.where(F.array_contains("targets", F.col("target")))
+        Lookup.of(materialize(_used_targets(sizes)), *SPLIT)
+        .join_to(inserts)
+        .where("array_contains(targets, target)")
         .withColumn("before", F.col("before") + split_text.before_piece(F.size("texts")))
-        .withColumn("table_name", _table_name(F.col("target")))
-        .select("*", F.posexplode("texts").alias("index", "text"))
-        .selectExpr(
-            "file_id",
-            "source AS country_code",
-            "before + index + 1 AS row_no",
-            "table_name",
-            "text",
-        )
+        .selectExpr("*", "posexplode(texts) AS (index, text)")
+        .selectExpr("file_id", "source", "before + index + 1", "table_name", "text")
+        .toDF("file_id", "country_code", "row_no", "table_name", "text")
     )
 
 
 def _used_targets(sizes: DataFrame) -> DataFrame:
     """Per split: its `file_id`, the `targets` that count, and the rows `before` it."""
-    target = F.col("target")
-    in_backticks = target.startswith("`")
-    has_backticks = F.bool_or(in_backticks).over(Window.partitionBy(*FILE, _table_name(target)))
+    in_backticks = F.col("target").startswith("`")
+    has_backticks = F.bool_or(in_backticks).over(Window.partitionBy(*FILE, "table_name"))
     return (
         sizes.withColumn("counts", in_backticks == has_backticks)
         .where("counts")
@@ -164,3 +125,42 @@ def _used_targets(sizes: DataFrame) -> DataFrame:
         .select(*SPLIT, "targets", split_text.before_split("size").alias("before"))
         .join(split_text.with_file_ids(sizes.select(*FILE).distinct()), list(FILE))
     )
+
+
+def split_fields(rows: DataFrame, needed: int | None = None) -> DataFrame:
+    """Cut each row's text into fields, for `field_count`, `field_at` and `all_fields`.
+
+    An empty last field is dropped, and those after the first `needed` may be left out.
+    Plain leading fields, which are most, are simply split at their commas.
+    """
+    rest = "if(_prefix = '', text, substr(text, octet_length(_prefix) + 2))"
+    others = f"regexp_extract_all({rest}, {sql_literal(_FIELD)})"
+    is_enough = "_prefix = text" + (f" OR size(_plain) >= {needed}" if needed else "")
+    return (
+        rows.withColumn("_prefix", F.regexp_extract("text", _PLAIN_FIELDS, 1))
+        .selectExpr("*", "if(_prefix = '', array(), split(_prefix, ',')) AS _plain")
+        .selectExpr(
+            "* EXCEPT (text, _prefix, _plain)",
+            "size(_plain) AS plain_fields",
+            f"if({is_enough}, _plain, concat(_plain, {others})) AS raw_fields",
+        )
+    )
+
+
+def _cleaned(raw: str, index: str) -> str:
+    """A field without its outer white space, and then without its outer quotes."""
+    unquoted = f"btrim(btrim({raw}, {sql_literal(WHITE_SPACE)}), '\\'')"
+    return f"if({index} < plain_fields, trim({raw}), {unquoted})"
+
+
+def field_count() -> Column:
+    return F.size("raw_fields")
+
+
+def field_at(index: str) -> Column:
+    """The field at an index from 0, given as a SQL expression; null if the row has none."""
+    return F.expr(_cleaned(f"get(raw_fields, {index})", index))
+
+
+def all_fields() -> Column:
+    return F.expr(f"transform(raw_fields, (raw, index) -> {_cleaned('raw', 'index')})")

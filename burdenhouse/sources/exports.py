@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burdenhouse.functions.literals import constant
+from burdenhouse.functions.literals import constant, sql_literal
 from burdenhouse.functions.text import read_integer, read_number
 from burdenhouse.operators.skew import Lookup
 from burdenhouse.operators.staging import evaluated_once, materialize, spread
@@ -45,16 +45,19 @@ _PREFERRED_NAMES = {"risk_id": "rei_id"}
 _NULL_TEXTS = ("", "NA", "NULL")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _IN_QUOTES = r'[^"]*(?:""[^"]*)*+'
+_FIELD_AFTER_COMMA = rf',((?:"{_IN_QUOTES})?[^,]*)'
+_QUOTED_START = rf'\A"({_IN_QUOTES})"?'
 
 
 def _raw_fields(line: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',((?:"{_IN_QUOTES})?[^,]*)'))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _unquote(raw: Column) -> Column:
-    inner = F.regexp_replace(raw, rf'\A"({_IN_QUOTES})"?', "$1")
-    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+def _unquoted(raw: str) -> str:
+    """SQL for a field without its quotes, and with each `""` inside them as one quote."""
+    inner = f"regexp_replace({raw}, {sql_literal(_QUOTED_START)}, '$1')"
+    return f"""if(startswith({raw}, '"'), replace({inner}, '""', '"'), {raw})"""
 
 
 def _with_positions(files: DataFrame, header: Column) -> DataFrame:
@@ -66,20 +69,24 @@ def _with_positions(files: DataFrame, header: Column) -> DataFrame:
 
     wanted = constant([[_PREFERRED_NAMES.get(name, name), name] for name in COLUMNS])
     return (
-        files.select("*", evaluated_once(_names=F.transform(_raw_fields(header), _unquote)))
+        files.withColumn("_raw", _raw_fields(header))
+        .select("*", evaluated_once(_names=F.expr(f"transform(_raw, raw -> {_unquoted('raw')})")))
         .select("*", evaluated_once(positions=F.transform(wanted, position)))
-        .drop("_names")
+        .drop("_raw", "_names")
     )
 
 
 def packed_export_lines(files: DataFrame) -> DataFrame:
     """The lines of a table, or a stream, that holds one whole CSV file per row."""
-    content = F.col("content")
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
-    unix_text = F.replace(text.otherwise(content), F.lit("\r\n"), F.lit("\n"))
+    content, text = F.col("content"), F.col("text")
+    unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
+    # Splitting at a single character is much faster than at a pattern.
+    lines = F.when(text.contains("\r"), F.split(text, "\r?\n")).otherwise(F.split(text, "\n"))
     identity = ("file_id", "export_kind", "path")
-    split = spread(files, "file_id").select(
-        *identity, evaluated_once(lines=F.array_remove(F.split(unix_text, "\n"), ""))
+    split = (
+        spread(files, "file_id")
+        .withColumn("text", unmarked.otherwise(content))
+        .select(*identity, evaluated_once(lines=F.array_remove(lines, "")))
     )
     return _with_positions(split, F.get("lines", 0)).select(
         *identity, "positions", F.posexplode("lines").alias("line_no", "text")
@@ -111,9 +118,13 @@ def read_export_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
     )
 
 
-def column_position(name: str) -> Column:
-    """Where a line's file has one of `COLUMNS`, from 1; null if its header lacks it."""
-    return F.get("positions", list(COLUMNS).index(name))
+def _position(name: str) -> str:
+    return f"positions[{list(COLUMNS).index(name)}]"
+
+
+def has_column(name: str) -> Column:
+    """Whether the header of a line's file has this one of `COLUMNS`."""
+    return F.expr(f"{_position(name)} IS NOT NULL")
 
 
 def with_columns(lines: DataFrame, *names: str) -> DataFrame:
@@ -123,12 +134,10 @@ def with_columns(lines: DataFrame, *names: str) -> DataFrame:
         "int": read_integer,
         "double": read_number,
     }
-    texts = {
-        f"_{name}": _unquote(F.try_element_at("_fields", column_position(name))) for name in names
-    }
+    texts = [f"{_unquoted(f'get(_fields, {_position(name)} - 1)')} AS _{name}" for name in names]
     typed = {name: readers[COLUMNS[name]](F.col(f"_{name}")) for name in names}
     return (
         lines.withColumn("_fields", _raw_fields(F.col("text")))
-        .withColumns(texts)
+        .selectExpr("*", *texts)
         .select(*lines.columns, evaluated_once(**typed))
     )

@@ -23,10 +23,14 @@ class RawFiles(Protocol):
 
 @dataclass(frozen=True)
 class PackedFiles:
-    """Files held one per row in the tables `dump_files` and `csv_files`."""
+    """Files held one per row in the tables `dump_files` and `csv_files`.
+
+    With `missing_is_empty`, a source without files has no rows instead of being an error.
+    """
 
     spark: SparkSession
     data_dir: str
+    missing_is_empty: bool = False
 
     def dump_rows(self, countries: Collection[str]) -> DataFrame:
         return packed_dump_rows(self._files("dump_files", "country_code", countries))
@@ -36,7 +40,8 @@ class PackedFiles:
 
     def _files(self, table: str, column: str, sources: Collection[str]) -> DataFrame:
         files = read_table(self.spark, self.data_dir, table).where(F.col(column).isin(*sources))
-        _require(sources, files.agg(F.collect_set(column)).first()[0])
+        if not self.missing_is_empty:
+            _require(sources, files.agg(F.collect_set(column)).first()[0])
         return files
 
 

@@ -44,7 +44,7 @@ def read_pieces(spark: SparkSession, paths: Mapping[str, str], separator: str) -
 
 def with_file_ids(files: DataFrame) -> DataFrame:
     """Add `file_id` to one row per file: files are read in the order of their paths."""
-    return number_rows(files, [], ["path", "source"], "file_id", most_groups=1)
+    return number_rows(files, [], ["path", "source"], "file_id")
 
 
 def before_split(count: str) -> Column:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from burdenhouse.catalog import query
 from burdenhouse.functions.dimensions import single_sex
-from burdenhouse.functions.numbers import or_zero, sum_where
-from burdenhouse.operators.skew import Lookup
+from burdenhouse.functions.numbers import sum_where
 from burdenhouse.operators.staging import open_store
 from burdenhouse.plans.subnational.usa import (
     ATTRIBUTABLE_TABLE,
@@ -21,28 +21,26 @@ from burdenhouse.plans.subnational.usa import (
 )
 from burdenhouse.sinks.store import Draft, TableStore
 from burdenhouse.sources.tables import stream_table
-from burdenhouse.streaming.batches import KeyedTable, RunningTable, publish_batches
+from burdenhouse.streaming.batches import publish_batches
+from burdenhouse.streaming.tables import KeyedTable, SummedTable
 
 _SCOPE = ("location_id", "cause_id", "year")
 _SLICE = (*_SCOPE, "sex_id", "age_id")
 _MATCH_KEY = ("location_id", "cause_id", "risk_id", "year")
 
-
-def _slice_sums(estimates: DataFrame) -> DataFrame:
-    """`value` per slice and risk. The slice's total has a null `risk_id`."""
-    return estimates.groupBy(*_SLICE, "risk_id").agg(or_zero(F.sum("value")).alias("value"))
-
-
-SLICES = RunningTable("slices", lambda rows: _slice_sums(rows).sortWithinPartitions("location_id"))
+# A slice's total is its row without a risk.
+SLICES = SummedTable("slices", (*_SLICE, "risk_id"), "value")
 MATCHES = KeyedTable("matches", _MATCH_KEY)
 
 
 def _matches(sums: DataFrame) -> DataFrame:
-    """The window holds one row per risk of a slice."""
+    """All in one shuffle: a scope has a few rows per sex, age and risk, however often repeated."""
     total = sum_where(F.isnull("risk_id"), "value").over(Window.partitionBy(*_SLICE))
     fraction = F.expr("if(total_deaths > 0, attributable_deaths / total_deaths, NULL)")
     return (
         sums.repartition(*_SCOPE)
+        .groupBy(*SLICES.key)
+        .agg(F.sum("value").alias("value"))
         .withColumn("total", total)
         .dropna(subset=["risk_id", "total"])
         .groupBy(*_MATCH_KEY)
@@ -55,27 +53,15 @@ def _matches(sums: DataFrame) -> DataFrame:
     )
 
 
-def _touched_by(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The earlier sums that share a location, cause and year with the arrived ones.
-
-    The table is written in the order of locations, so the range skips most of its row groups.
-    """
-    scopes = arrived.select(*_SCOPE).distinct()
-    size, first, last = scopes.agg(F.count("*"), F.min("location_id"), F.max("location_id")).first()
-    nearby = earlier.where(F.col("location_id").between(first, last))
-    return Lookup(scopes, _SCOPE, size).join_to(nearby, "left_semi")
-
-
 def start_attribution_match(
     totals: DataFrame, attributable: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep in `MATCHES` the sums over slices that have both sides, however late either comes."""
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        earlier = draft.read(SLICES.name) if SLICES.name in draft else None
-        sums = SLICES.add(draft, SLICES.merge(batch))
-        if earlier is not None:
-            sums = _slice_sums(sums.unionByName(_touched_by(sums, earlier)))
+        sums = SLICES.add(draft, batch)
+        if SLICES.name in draft.base:
+            sums = sums.unionByName(SLICES.touched_by(draft.base, sums, _SCOPE))
         MATCHES.add(draft, _matches(sums))
 
     estimates = (
@@ -86,6 +72,7 @@ def start_attribution_match(
     return publish_batches(estimates, store, apply, every=every)
 
 
+@query
 def stream_attribution_match(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

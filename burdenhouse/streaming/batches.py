@@ -1,17 +1,21 @@
 """Applying each batch of a stream to a store exactly once."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from burdenhouse.errors import StoreError
-from burdenhouse.sinks.store import Draft, TableStore, Version
+from burdenhouse.sinks.store import Draft, TableStore
 
-# So many parts of one size are merged into one of the next size.
-_PARTS_PER_MERGE = 8
+# State that grows with the data belongs on the executors' disks and not on their heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def publish_batches(
@@ -21,7 +25,7 @@ def publish_batches(
     output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish one version of the store for each batch, which `apply` may read many times.
+    """Publish one version of the store for each batch, with what `apply` writes to the draft.
 
     Batch n becomes version n + 1, and the checkpoint lies inside the store. A batch that is
     delivered again after a stop is therefore recognised, and skipped if it was published.
@@ -33,67 +37,33 @@ def publish_batches(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         published = store.current().number
-        if batch_id == published - 1:
+        if batch_id == published:
+            with store.publishing() as draft:
+                apply(batch, draft)
+        elif batch_id == published - 1:
             # Spark saves a batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-            return
-        if batch_id != published:
+        else:
             raise StoreError(f"{store} is at version {published}, its stream at batch {batch_id}")
-        batch.persist()
-        try:
-            with store.publishing() as draft:
-                apply(batch, draft)
-        finally:
-            batch.unpersist()
-
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint.path)
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
-    )
-
-
-@dataclass(frozen=True)
-class RunningTable:
-    """A table to which each batch adds only its changes; `merge` folds changes together.
-
-    Parts are merged like the digits of a counter, so a row is rewritten a logarithmic number
-    of times and a reader has few parts to fold.
-    """
-
-    name: str
-    merge: Callable[[DataFrame], DataFrame]
-
-    def add(self, draft: Draft, changes: DataFrame) -> DataFrame:
-        """Add one batch's changes, folded among themselves. Returns them as written."""
-        written = draft.append(self.name, changes)
-        batches = draft.number
-        while batches % _PARTS_PER_MERGE == 0:
-            draft.merge_last(self.name, _PARTS_PER_MERGE, self.merge)
-            batches //= _PARTS_PER_MERGE
-        return written
-
-    def read(self, version: Version) -> DataFrame:
-        rows = version.read(self.name)
-        return self.merge(rows) if len(version.parts(self.name)) > 1 else rows
-
-
-class KeyedTable(RunningTable):
-    """A running table in which a row replaces the earlier row of its key."""
-
-    def __init__(self, name: str, key: Sequence[str]):
-        def newest(rows: DataFrame) -> DataFrame:
-            values = [column for column in rows.columns if column not in key]
-            latest = [F.max_by(column, "as_of_version").alias(column) for column in values]
-            return rows.groupBy(*key).agg(*latest)
-
-        super().__init__(name, newest)
-
-    def add(self, draft: Draft, changes: DataFrame) -> DataFrame:
-        dated = changes.withColumn("as_of_version", F.lit(draft.number).cast("bigint"))
-        return super().add(draft, dated)
 
-    def read(self, version: Version) -> DataFrame:
-        return super().read(version).drop("as_of_version")
+    with _state_on_disk(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(publish)
+            .option("checkpointLocation", checkpoint.path)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
+        )
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just while a query starts."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

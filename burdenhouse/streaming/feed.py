@@ -1,34 +1,33 @@
 """Following the record feed as a stream. No record is ever too late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from burdenhouse.catalog import query
 from burdenhouse.functions.dimensions import calendar_year
 from burdenhouse.functions.numbers import sum_measures
-from burdenhouse.operators.constraints import any_true, with_region_known
 from burdenhouse.operators.staging import open_store
 from burdenhouse.plans.feed.records import (
     REJECTS_TABLE,
     current_records,
-    failures,
+    is_valid,
     latest_per_cell,
     rejected_records,
     resolve,
-    resolve_codes,
 )
 from burdenhouse.sinks.store import Draft, TableStore, Version
 from burdenhouse.sources.tables import read_tables, stream_table
-from burdenhouse.streaming.batches import RunningTable, publish_batches
+from burdenhouse.streaming.batches import publish_batches
+from burdenhouse.streaming.tables import RunningTable, SummedTable
 
 FACTS = RunningTable("facts", latest_per_cell)
 REJECTS = RunningTable(REJECTS_TABLE, lambda records: records.distinct())
+SIGHTINGS = SummedTable("sightings", ("issue_day", "record_id", "pair", "rejected", "late"), "rows")
 COUNTS_TABLE = "daily_counts"
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
-_DAY = ("issue_day", "pair")
-
 
 def start_fact_upsert(
     records: DataFrame,
@@ -74,52 +73,47 @@ def start_load_monitor(
 ) -> StreamingQuery:
     """Keep counts of records, copies, rejects and late arrivals per day of issue and pair.
 
-    One aggregation counts each day's rows and notes in which batch each record was first
-    and last seen; a record is new when the two agree. Unlike `dropDuplicates`, that folds
-    copies before the shuffle. Copies may come at any distance, so there is no watermark.
+    Copies may come at any distance, so every record has to be remembered. A Parquet table
+    does that at a fraction of the cost of `dropDuplicates`, and folds copies before they are
+    shuffled. Copies share their day of issue, so a batch looks up its own days only.
     """
-    other_failures = {name: test for name, test in failures().items() if name != "region"}
-    record = ("record_id", "region_id", "is_faulty", "is_late")
-    sightings = (
-        resolve_codes(records, countries)
-        .withColumns(
+    record = ["issue_day", "record_id"]
+
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        sightings = resolve(batch, countries, regions).withColumns(
             {
                 "issue_day": F.col("issued_at").cast("date"),
-                "is_faulty": any_true(other_failures),
-                "is_late": F.expr(f"received_at > issued_at + {LATE_AFTER}"),
-                "batch_time": F.current_timestamp(),
+                "rejected": ~is_valid(),
+                "late": F.expr(f"received_at > issued_at + {LATE_AFTER}"),
+                "rows": F.lit(1),
             }
         )
-        .groupingSets([_DAY, (*_DAY, *record)], *_DAY, *record)
-        .agg(
-            F.count("*").alias("rows"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-
-    def apply(changed: DataFrame, draft: Draft) -> None:
-        new = with_region_known(changed.where("is_new AND record_id IS NOT NULL"), regions)
-        counts = new.selectExpr(
-            *_DAY,
-            "1L AS records",
-            "0L AS rows",
-            "bigint(is_faulty OR NOT region_known) AS rejected",
-            "bigint(is_late) AS late",
-        ).union(changed.where("record_id IS NULL").selectExpr(*_DAY, "0", "rows", "0", "0"))
+        arrived = SIGHTINGS.add(draft, sightings)
         if COUNTS_TABLE in draft:
-            so_far = draft.read(COUNTS_TABLE).withColumn("rows", F.expr("records + copies"))
-            counts = counts.union(so_far.select(*counts.columns))
-        updated = counts.groupBy(*_DAY).agg(
-            F.sum("records").alias("records"),
-            (F.max("rows") - F.sum("records")).alias("copies"),
-            F.sum("rejected").alias("rejected"),
-            F.sum("late").alias("late"),
-        )
-        draft.replace(COUNTS_TABLE, updated)
+            known = SIGHTINGS.touched_by(draft.base, arrived, record).select(*record).distinct()
+            marked = arrived.join(known.withColumn("known", F.lit(True)), record, "left")
+            counts = _counts(marked, is_new=F.isnull("known")).union(draft.read(COUNTS_TABLE))
+        else:
+            counts = _counts(arrived, is_new=F.lit(True))
+        sums = [F.sum(name).alias(name) for name in ("records", "copies", "rejected", "late")]
+        draft.replace(COUNTS_TABLE, counts.groupBy("issue_day", "pair").agg(*sums))
+
+    return publish_batches(records, store, apply, every=every)
 
-    return publish_batches(sightings, store, apply, "update", every)
+
+def _counts(sightings: DataFrame, is_new: Column) -> DataFrame:
+    """What each record's rows in a batch add to the daily counts."""
+    return sightings.withColumn("records", is_new.cast("bigint")).selectExpr(
+        "issue_day",
+        "pair",
+        "records",
+        "rows - records AS copies",
+        "if(rejected, records, 0) AS rejected",
+        "if(late, records, 0) AS late",
+    )
 
 
+@query
 def stream_fact_upsert(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -131,6 +125,7 @@ def stream_fact_upsert(
     return country_report(store.current(), countries)
 
 
+@query
 def stream_load_monitor(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

@@ -1,9 +1,13 @@
-"""Keeping conformed records up to date as dump files and CSV exports arrive."""
+"""Keeping conformed records up to date as dump files and CSV exports arrive.
+
+A `file_id` that is delivered again is passed over; equal content under a new id counts again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from burdenhouse.catalog import query
 from burdenhouse.model import MEASURES, RECORD_KEY
 from burdenhouse.operators.attribution import led_by_totals
 from burdenhouse.operators.staging import open_store
@@ -14,7 +18,8 @@ from burdenhouse.sources.dump_layouts import DUMP_COUNTRIES
 from burdenhouse.sources.dumps import packed_dump_rows
 from burdenhouse.sources.exports import ESTIMATE_KINDS, packed_export_lines
 from burdenhouse.sources.tables import stream_table
-from burdenhouse.streaming.batches import KeyedTable, publish_batches
+from burdenhouse.streaming.batches import publish_batches
+from burdenhouse.streaming.tables import KeyedTable
 
 _LOCATION_KEY = ("location_name", "pair", "sex_code", "age_group_code", "year")
 
@@ -33,9 +38,13 @@ def start_dump_ingest(
 
     def apply(tally: DataFrame, draft: Draft) -> None:
         sums = [F.sum(name).alias(name) for name in MEASURES]
-        draft.replace(RECORDS_TABLE, records_of(tally, DUMP_COUNTRIES).groupBy(*RECORD_KEY).agg(*sums))
+        records = records_of(tally.persist(), DUMP_COUNTRIES)
+        try:
+            draft.replace(RECORDS_TABLE, records.groupBy(*RECORD_KEY).agg(*sums))
+        finally:
+            tally.unpersist()
 
-    tally = tally_dumps(packed_dump_rows(files), DUMP_COUNTRIES)
+    tally = tally_dumps(packed_dump_rows(files.dropDuplicates(["file_id"])), DUMP_COUNTRIES)
     return publish_batches(tally, store, apply, "complete", every)
 
 
@@ -43,7 +52,8 @@ def start_export_ingest(
     files: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep deaths per CHE location summed up. Attributable deaths wait for their total."""
-    lines = packed_export_lines(files.where(F.col("export_kind").isin(*ESTIMATE_KINDS)))
+    used = files.where(F.col("export_kind").isin(*ESTIMATE_KINDS))
+    lines = packed_export_lines(used.dropDuplicates(["file_id"]))
     estimates = che.death_counts(lines).where(che.is_mapped() & F.isnotnull("location_name"))
     sums = led_by_totals(estimates.withColumnRenamed("val", "deaths"), _LOCATION_KEY)
     return publish_batches(
@@ -51,6 +61,7 @@ def start_export_ingest(
     )
 
 
+@query
 def stream_dump_ingest(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -60,6 +71,7 @@ def stream_dump_ingest(
     return store.current().read(RECORDS_TABLE)
 
 
+@query
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
