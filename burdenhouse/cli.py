@@ -64,6 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", metavar="DIR", help="where a job that writes keeps its tables")
     run.add_argument("--strict", action="store_true", help="stop on unreadable rows")
 
+    stale = add("stale", _stale)
+    stale.add_argument("store", help="the folder of a warehouse, or of any job's output")
+    stale.add_argument("--keep", type=int, default=10, help="how many versions to keep readable")
+
     add("list", _list)
     for options in (refresh, sql, run):
         options.add_argument("--rows", type=int, default=50, help="how many rows to print")
@@ -107,6 +111,12 @@ def _run(arguments: argparse.Namespace) -> None:
     _deliver(named(build_session(), arguments.data, **options), arguments)
 
 
+def _stale(arguments: argparse.Namespace) -> None:
+    """Print the paths that the newest versions of a store do not need. Removes nothing."""
+    for path in TableStore(build_session(), arguments.store).stale_paths(arguments.keep):
+        print(path)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the named queries."""
     for name, named in all_queries().items():

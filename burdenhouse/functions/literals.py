@@ -37,7 +37,9 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], **types: str)
     """A table of one or more literal rows; the keywords give column names and types."""
     values = ", ".join(f"({_sql_list(row)})" for row in rows)
     columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
-    return spark.sql(f"SELECT {columns} FROM VALUES {values} AS t({', '.join(types)})")
+    table = spark.sql(f"SELECT {columns} FROM VALUES {values} AS t({', '.join(types)})")
+    # Spark would give each of these few rows a task, and when writing them a file, of its own.
+    return table.coalesce(1)
 
 
 def look_up(code: Column | str, meanings: Mapping) -> Column:

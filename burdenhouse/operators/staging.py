@@ -1,4 +1,4 @@
-"""Where intermediate results live, and how often and how widely they are computed."""
+"""Where intermediate results live, and making sure that they are computed only once."""
 
 import atexit
 import shutil
@@ -53,18 +53,6 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(scratch.path)
 
 
-def spread(files: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan whose rows are few but costly to parse.
-
-    A scan that has two splits per core already is left alone, so large inputs are never
-    shuffled. So is a stream, whose splits are not known beforehand.
-    """
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    if not files.isStreaming and files.rdd.getNumPartitions() < 2 * tasks:
-        return files.repartition(tasks, key)
-    return files
-
-
 def evaluated_once(**columns: Column) -> Column:
     """Columns for a `select` that later filters and lambdas take as values.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from burdenhouse.catalog import query
 from burdenhouse.functions.dimensions import known_pair
-from burdenhouse.functions.numbers import or_zero, ratio, sum_deaths
+from burdenhouse.functions.numbers import or_zero, ratio, sum_where
 from burdenhouse.model import PAIRS
 from burdenhouse.operators.clustering import k_means
 from burdenhouse.operators.staging import materialize
@@ -35,13 +35,14 @@ def trend_forecast(facts: DataFrame, year: int = 2024, fewest_years: int = 5) ->
 
 def profile_clusters(facts: DataFrame, clusters: int = 4) -> DataFrame:
     """Each region's shares of the four diseases in its deaths, and its cluster by those shares."""
-    deaths = F.col("total_deaths")
-    shares = {
-        f"share_{pair.report_suffix}": ratio(
-            or_zero(sum_deaths(F.when(F.col("pair") == pair.name, deaths))), sum_deaths(deaths)
+    # Whole hundredths are exact as doubles, so regions of the same mix get the same shares.
+    hundredths = {
+        f"share_{pair.report_suffix}": (
+            100 * or_zero(sum_where(F.col("pair") == pair.name, "total_deaths"))
         )
         for pair in PAIRS
     }
+    shares = {name: ratio(part, sum(hundredths.values())) for name, part in hundredths.items()}
     profiles = materialize(
         positive_regional_facts(facts)
         .where(known_pair())

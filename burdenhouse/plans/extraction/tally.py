@@ -34,8 +34,8 @@ _CODES = (
 )
 _LAST_ROW_WINS = [layout.table_name for layout in (*DEU_RATES, SWE_YEARS)]
 
-# File and row as one number. A struct would do too, but would turn the aggregation into a sort.
-_SOURCE_ORDER = "CAST(file_id AS decimal(19,0)) * 10000000000000000000 + row_no"
+# A row's place as one number. Ordering by the struct would turn the aggregation into a sort.
+_SOURCE_ORDER = f"CAST(place.major AS decimal(19,0)) * {10**19} + place.minor"
 
 
 def tally_dumps(rows: DataFrame, countries: Collection[str]) -> DataFrame:

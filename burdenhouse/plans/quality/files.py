@@ -12,6 +12,7 @@ from burdenhouse.operators.staging import evaluated_once, materialize
 from burdenhouse.plans.extraction.readability import unreadable_fields
 from burdenhouse.sources.dump_layouts import named_rows
 from burdenhouse.sources.dumps import packed_dump_rows, packed_inserts
+from burdenhouse.sources.packed import unpack_evenly
 from burdenhouse.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,7 @@ def fields_to_mend(rows: DataFrame) -> DataFrame:
 
 def file_losses(files: DataFrame) -> DataFrame:
     """Per dump file: bytes that are not UTF-8, inserts ignored or cut off, and rows read."""
-    return packed_inserts(files).selectExpr(
+    return unpack_evenly(files, packed_inserts).selectExpr(
         "file_id",
         "bigint(size_bytes) AS size_bytes",
         "bigint(size_bytes - valid_bytes) AS invalid_bytes",

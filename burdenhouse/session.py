@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

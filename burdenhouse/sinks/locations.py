@@ -20,6 +20,12 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob, relative to it."""
+        levels = pattern.count("/") + 1
+        found = self._files.globStatus((self / pattern)._path) or []
+        return ["/".join(status.getPath().toString().split("/")[-levels:]) for status in found]
+
     def last_match(self, pattern: str) -> "Location | None":
         """The entry of this folder whose name sorts last among those matching a glob."""
         matches = self._files.globStatus((self / pattern)._path)

@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 from burdenhouse.errors import StoreError
 from burdenhouse.sinks.locations import Location
 
+_ANY_NUMBER = "[0-9]" * 12
+
 
 class Version:
     """The tables of a store at one moment. Version 0 is the store before any load."""
@@ -95,7 +97,7 @@ class TableStore:
         return self.root.path
 
     def current(self) -> Version:
-        newest = (self.root / "versions").last_match("*.json")
+        newest = (self.root / "versions").last_match(f"{_ANY_NUMBER}.json")
         return self._open(newest) if newest else Version(self, 0, {})
 
     def version(self, number: int) -> Version:
@@ -105,6 +107,24 @@ class TableStore:
             raise StoreError(f"{self} has no version {number}")
         return self._open(listing)
 
+    def stale_paths(self, versions_kept: int) -> list[str]:
+        """What only older versions and stopped runs use, for the store's owner to clear away."""
+        current = self.current().number
+        kept = [
+            self.version(number)
+            for number in range(max(current - max(versions_kept, 1), 0) + 1, current + 1)
+            if self._listing(number).exists()
+        ]
+        if not kept:
+            return []
+        used = {part for each in kept for table in each.tables for part in each.parts(table)}
+        # Names begin with their version's number. Those past the current one are being written.
+        data = self.root.matches(f"data/{_ANY_NUMBER}-*/*")
+        listings = self.root.matches(f"versions/{_ANY_NUMBER}.json")
+        stale = [part for part in data if part not in used and part < f"data/{current + 1:012d}"]
+        stale += [name for name in listings if name < f"versions/{kept[0].number:012d}"]
+        return [f"{self}/{path}" for path in stale]
+
     @contextmanager
     def publishing(self, keep_tables: bool = True) -> Iterator[Draft]:
         """Publish all that the block writes as one version, or nothing if it raises.

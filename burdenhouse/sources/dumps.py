@@ -8,20 +8,21 @@ The format is fixed by these rules, on which the published figures depend:
 * A row runs from `(` to the first `)` before a comma or the end, even inside quotes.
 * Commas outside single quotes separate fields. Nothing is unescaped and `NULL` stays text.
 
-Both readers give `file_id`, `country_code`, `row_no`, `table_name` and the row's `text`.
+Both readers give `file_id`, `country_code`, `row_no`, `table_name`, the row's `text`, and its
+`place`: two numbers, `major` and `minor`, that sort all rows in the order of reading.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenhouse.functions.literals import sql_literal
 from burdenhouse.functions.text import WHITE_SPACE, ascii_lower, drop_invalid_bytes
-from burdenhouse.operators.skew import Lookup
-from burdenhouse.operators.staging import evaluated_once, materialize, spread
-from burdenhouse.sources import split_text
-from burdenhouse.sources.split_text import FILE, SPLIT
+from burdenhouse.operators.ordering import number_rows
+from burdenhouse.operators.staging import evaluated_once
+from burdenhouse.sources.packed import unpack_evenly
+from burdenhouse.sources.split_text import FILE, file_lookup, read_pieces
 
 # Repeated groups are possessive, so that no text can exhaust the JVM's stack.
 _INSERT_HEAD = r"(?is:\A(?>.*?INSERT INTO (?:public\.(?=\w))?(`\w+`|\w+)).*?VALUES)"
@@ -31,20 +32,34 @@ _FIELD = rf"(?!\z)([^,']*(?:{_QUOTED}[^,']*)*+),?"
 # The whole fields that come before the first quote, tab or line break.
 _PLAIN_FIELDS = r"\A([ (-~]*)(?:,|(?<!,)\z)"
 
+# The file and the kilobyte at which a split starts; the statement within its task, and the row.
+_SPLIT_PLACE = f"file_id * {2**40} + split_start DIV 1024"
+_PLACE_IN_SPLIT = f"step % {2**33} * {2**30} + index"
 
-def _parse_statement(statement: Column) -> Column:
-    """An insert's `target` as written, the `texts` of its rows, and whether it `is_whole`.
 
-    The target is empty for any other statement.
-    """
-    is_whole = statement.endswith(")") | F.rtrim(statement, F.lit(WHITE_SPACE)).endswith(")")
+def _target(statement: Column) -> Column:
+    """An insert's table in lower case, with its backticks if any; empty for other statements."""
+    return ascii_lower(F.regexp_extract(statement, _INSERT_HEAD, 1))
+
+
+def _row_texts(statement: Column) -> Column:
+    return F.regexp_extract_all(statement, F.lit(_ROW), 2)
+
+
+def _parse_statement(statement: Column) -> Column:
+    is_whole = statement.endswith(")") | F.btrim(statement, F.lit(WHITE_SPACE)).endswith(")")
     return F.struct(
-        ascii_lower(F.regexp_extract(statement, _INSERT_HEAD, 1)).alias("target"),
-        F.regexp_extract_all(statement, F.lit(_ROW), 2).alias("texts"),
+        _target(statement).alias("target"),
+        _row_texts(statement).alias("texts"),
         is_whole.alias("is_whole"),
     )
 
 
+def _counts(target: str) -> str:
+    """SQL for whether an insert counts, given all the `targets` of its file."""
+    return f"NOT array_contains(targets, '`' || {target} || '`')"
+
+
 def packed_inserts(files: DataFrame) -> DataFrame:
     """One row per file of a table of dump files, with the `inserts` that count.
 
@@ -52,8 +67,7 @@ def packed_inserts(files: DataFrame) -> DataFrame:
     """
     statements = F.transform(F.split("text", ";"), _parse_statement)
     return (
-        spread(files, "file_id")
-        .withColumn("text", drop_invalid_bytes(F.col("content")))
+        files.withColumn("text", drop_invalid_bytes(F.col("content")))
         .select(
             "file_id",
             "country_code",
@@ -65,7 +79,7 @@ def packed_inserts(files: DataFrame) -> DataFrame:
         .selectExpr(
             "* EXCEPT (found, targets)",
             "size(found) AS found_inserts",
-            "filter(found, i -> NOT array_contains(targets, '`' || i.target || '`')) AS inserts",
+            f"filter(found, i -> {_counts('i.target')}) AS inserts",
         )
     )
 
@@ -73,58 +87,59 @@ def packed_inserts(files: DataFrame) -> DataFrame:
 def packed_dump_rows(files: DataFrame) -> DataFrame:
     """The rows of a table, or a stream, that holds one whole dump file per row.
 
-    Everything that concerns a file is settled within its row, so no text is shuffled.
+    Everything that concerns a file is settled within its row, without a window or a join.
     """
+    return unpack_evenly(files, _unpack_rows, position="row_no")
+
+
+def _unpack_rows(files: DataFrame) -> DataFrame:
     names = "flatten(transform(inserts, i -> array_repeat(btrim(i.target, '`'), size(i.texts))))"
     rows = f"posexplode(arrays_zip({names}, flatten(inserts.texts))) AS (index, row)"
     return (
         packed_inserts(files)
         .selectExpr("file_id", "country_code", rows)
-        .selectExpr("file_id", "country_code", "index + 1L", "row.*")
-        .toDF("file_id", "country_code", "row_no", "table_name", "text")
+        .selectExpr(
+            "file_id",
+            "country_code",
+            "index + 1L AS row_no",
+            "row.`0` AS table_name",
+            "row.`1` AS text",
+            "named_struct('major', file_id, 'minor', bigint(index)) AS place",
+        )
     )
 
 
-def read_dump_rows(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_dump_rows(
+    spark: SparkSession, paths: Mapping[str, str], numbered: bool = True
+) -> DataFrame:
     """The rows of dump files of any size; `paths` has a file, folder or glob per country.
 
     Files are split between statements, so a single dump is read by many tasks. A first pass
-    notes which inserts count and how many rows each split has. Text is shuffled, split by
-    split, only if `row_no` is used.
+    notes which tables each file names. `row_no` costs a sort; without `numbered` it is left
+    out and no text is shuffled.
     """
     inserts = (
-        split_text.read_pieces(spark, paths, ";")
-        .withColumn("statement", drop_invalid_bytes(F.col("text")))
-        .select(*SPLIT, "step", F.inline(F.array(_parse_statement(F.col("statement")))))
+        read_pieces(spark, paths, ";")
+        .select("*", evaluated_once(statement=drop_invalid_bytes(F.col("text"))))
+        .select("*", evaluated_once(target=_target(F.col("statement"))))
         .where("target != ''")
-        .withColumn("table_name", F.expr("btrim(target, '`')"))
     )
-    sizes = materialize(
-        inserts.groupBy(*SPLIT, "table_name", "target").agg(F.expr("sum(size(texts)) AS size"))
-    )
-    return (
-        Lookup.of(materialize(_used_targets(sizes)), *SPLIT)
+    named = inserts.select(*FILE, "target").distinct()
+    files = named.groupBy(*FILE).agg(F.collect_list("target").alias("targets"))
+    rows = (
+        file_lookup(files)
         .join_to(inserts)
-        .where("array_contains(targets, target)")
-        .withColumn("before", F.col("before") + split_text.before_piece(F.size("texts")))
-        .selectExpr("*", "posexplode(texts) AS (index, text)")
-        .selectExpr("file_id", "source", "before + index + 1", "table_name", "text")
-        .toDF("file_id", "country_code", "row_no", "table_name", "text")
-    )
-
-
-def _used_targets(sizes: DataFrame) -> DataFrame:
-    """Per split: its `file_id`, the `targets` that count, and the rows `before` it."""
-    in_backticks = F.col("target").startswith("`")
-    has_backticks = F.bool_or(in_backticks).over(Window.partitionBy(*FILE, "table_name"))
-    return (
-        sizes.withColumn("counts", in_backticks == has_backticks)
-        .where("counts")
-        .groupBy(*SPLIT)
-        .agg(F.collect_list("target").alias("targets"), F.sum("size").alias("size"))
-        .select(*SPLIT, "targets", split_text.before_split("size").alias("before"))
-        .join(split_text.with_file_ids(sizes.select(*FILE).distinct()), list(FILE))
+        .where(_counts("target"))
+        .select("*", F.posexplode(_row_texts(F.col("statement"))).alias("index", "row"))
+        .selectExpr(
+            "file_id",
+            "source AS country_code",
+            "btrim(target, '`') AS table_name",
+            "row AS text",
+            f"named_struct('major', {_SPLIT_PLACE}, 'minor', {_PLACE_IN_SPLIT}) AS place",
+        )
     )
+    return number_rows(rows, ["file_id"], ["place"], "row_no") if numbered else rows
 
 
 def split_fields(rows: DataFrame, needed: int | None = None) -> DataFrame:

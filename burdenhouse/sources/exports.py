@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from burdenhouse.functions.literals import constant, sql_literal
 from burdenhouse.functions.text import read_integer, read_number
-from burdenhouse.operators.skew import Lookup
-from burdenhouse.operators.staging import evaluated_once, materialize, spread
-from burdenhouse.sources import split_text
-from burdenhouse.sources.split_text import FILE, SPLIT
+from burdenhouse.operators.ordering import number_rows
+from burdenhouse.operators.staging import evaluated_once
+from burdenhouse.sources.packed import unpack_evenly
+from burdenhouse.sources.split_text import FILE, PIECE_ORDER, file_lookup, read_pieces
 
 TOTAL_KIND = "total"
 ATTRIBUTABLE_KIND = "attributable"
@@ -78,44 +78,41 @@ def _with_positions(files: DataFrame, header: Column) -> DataFrame:
 
 def packed_export_lines(files: DataFrame) -> DataFrame:
     """The lines of a table, or a stream, that holds one whole CSV file per row."""
+    return unpack_evenly(files, _unpack_lines, position="line_no")
+
+
+def _unpack_lines(files: DataFrame) -> DataFrame:
     content, text = F.col("content"), F.col("text")
     unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
     # Splitting at a single character is much faster than at a pattern.
     lines = F.when(text.contains("\r"), F.split(text, "\r?\n")).otherwise(F.split(text, "\n"))
     identity = ("file_id", "export_kind", "path")
-    split = (
-        spread(files, "file_id")
-        .withColumn("text", unmarked.otherwise(content))
-        .select(*identity, evaluated_once(lines=F.array_remove(lines, "")))
+    split = files.withColumn("text", unmarked.otherwise(content)).select(
+        *identity, evaluated_once(lines=F.array_remove(lines, ""))
     )
     return _with_positions(split, F.get("lines", 0)).select(
         *identity, "positions", F.posexplode("lines").alias("line_no", "text")
     )
 
 
-def read_export_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_export_lines(
+    spark: SparkSession, paths: Mapping[str, str], numbered: bool = True
+) -> DataFrame:
     """The lines of CSV files of any size; `paths` has a file, folder or glob per export kind.
 
-    A first pass finds each file's header and the number of lines in each of its splits.
-    Text is shuffled, split by split, only if `line_no` is used.
+    A first pass finds each file's header. `line_no` costs a sort; without `numbered` it is
+    left out and no text is shuffled.
     """
     text = F.col("text")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    lines = split_text.read_pieces(spark, paths, "\n").withColumn("text", bare).where("text != ''")
-    sizes = materialize(
-        lines.groupBy(*SPLIT).agg(
-            F.count("*").alias("size"), F.min_by("text", "step").alias("first_line")
-        )
-    )
-    headers = sizes.groupBy(*FILE).agg(F.min_by("first_line", "split_start").alias("header"))
-    files = split_text.with_file_ids(_with_positions(headers, F.col("header")).drop("header"))
-    splits = sizes.select(*SPLIT, split_text.before_split("size").alias("before"))
-    return (
-        Lookup.of(materialize(splits.join(files, list(FILE))), *SPLIT)
-        .join_to(lines)
-        .withColumn("line_no", F.col("before") + split_text.before_piece(F.lit(1)))
-        .selectExpr("file_id", "source AS export_kind", "path", "positions", "line_no", "text")
-    )
+    lines = read_pieces(spark, paths, "\n").where(~text.isin("", "\r")).withColumn("text", bare)
+    headers = lines.groupBy(*FILE).agg(F.min_by(text, F.struct(*PIECE_ORDER)).alias("header"))
+    files = _with_positions(headers, F.col("header")).drop("header")
+    located = file_lookup(files).join_to(lines).withColumnRenamed("source", "export_kind")
+    if numbered:
+        located = number_rows(located, ["file_id"], PIECE_ORDER, "line_no")
+        located = located.withColumn("line_no", F.col("line_no") - 1)
+    return located.drop(*PIECE_ORDER)
 
 
 def _position(name: str) -> str:

@@ -14,7 +14,10 @@ from burdenhouse.sources.tables import read_table
 
 
 class RawFiles(Protocol):
-    """Both methods raise `MissingSource` at once if a source asked for has no file."""
+    """What the extraction reads; rows and lines need not be numbered.
+
+    Both methods raise `MissingSource` at once if a source asked for has no file.
+    """
 
     def dump_rows(self, countries: Collection[str]) -> DataFrame: ...
 
@@ -53,10 +56,10 @@ class LooseFiles:
     paths: Mapping[str, str]
 
     def dump_rows(self, countries: Collection[str]) -> DataFrame:
-        return read_dump_rows(self.spark, self._paths(countries))
+        return read_dump_rows(self.spark, self._paths(countries), numbered=False)
 
     def export_lines(self, kinds: Collection[str]) -> DataFrame:
-        return read_export_lines(self.spark, self._paths(kinds))
+        return read_export_lines(self.spark, self._paths(kinds), numbered=False)
 
     def _paths(self, sources: Collection[str]) -> dict[str, str]:
         _require(sources, self.paths)

@@ -4,21 +4,23 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenhouse.errors import MissingSource
 from burdenhouse.operators.ordering import number_rows
+from burdenhouse.operators.skew import Lookup
 
 FILE = ("source", "path")
-SPLIT = (*FILE, "split_start")
+PIECE_ORDER = ("split_start", "step")
 
 
 def read_pieces(spark: SparkSession, paths: Mapping[str, str], separator: str) -> DataFrame:
     """One row per piece of text between separators, from a file, folder or glob per source.
 
     Columns: `source`, `path`, `split_start`, `step` and `text`. Spark cuts a large file into
-    splits; `step` rises through each of them.
+    splits, and `step` rises through each of them. The cuts depend on the size of the cluster,
+    so these two columns order the pieces of one reading but must not be joined across two.
     """
     frames = []
     for source, path in paths.items():
@@ -42,16 +44,6 @@ def read_pieces(spark: SparkSession, paths: Mapping[str, str], separator: str) -
     return reduce(DataFrame.unionByName, frames)
 
 
-def with_file_ids(files: DataFrame) -> DataFrame:
-    """Add `file_id` to one row per file: files are read in the order of their paths."""
-    return number_rows(files, [], ["path", "source"], "file_id")
-
-
-def before_split(count: str) -> Column:
-    """For one row per split: the sum of a count over the earlier splits of its file."""
-    return F.sum(count).over(Window.partitionBy(*FILE).orderBy("split_start")) - F.col(count)
-
-
-def before_piece(count: Column) -> Column:
-    """The sum of a count over the earlier pieces of the split, which is bounded in size."""
-    return F.sum(count).over(Window.partitionBy(*SPLIT).orderBy("step")) - count
+def file_lookup(files: DataFrame) -> Lookup:
+    """One row per file as a lookup, with a `file_id`: files are read in the order of paths."""
+    return Lookup.of(number_rows(files, [], ["path", "source"], "file_id"), *FILE)

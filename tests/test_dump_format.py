@@ -154,6 +154,15 @@ def test_files_read_in_splits_give_the_same_rows(spark, random_dumps, tmp_path,
         assert parsed(read_dump_rows(spark, {"USA": str(tmp_path)})) == expected_rows(random_dumps)
 
 
+def test_splits_may_change_between_the_two_passes(spark, random_dumps, tmp_path):
+    content = b";".join(random_dumps)
+    (tmp_path / "dump.sql").write_bytes(content)
+    rows = read_dump_rows(spark, {"USA": str(tmp_path)}, numbered=False)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        found = tuples_of(split_fields(rows), "place", "table_name", all_fields())
+    assert [row[1:] for row in found] == rows_by_scanning(content)
+
+
 @pytest.mark.parametrize("path", ["absent.sql", "*.sql", ""])
 def test_a_path_without_files_is_a_missing_source(spark, tmp_path, path):
     with pytest.raises(MissingSource, match="DEU"):

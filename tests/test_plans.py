@@ -82,8 +82,8 @@ def test_a_scan_of_many_splits_is_parsed_without_a_shuffle(spark, small_dir, tab
 
 def test_loose_dumps_are_shuffled_only_for_their_row_numbers(spark, tmp_path):
     (tmp_path / "dump.sql").write_text("INSERT INTO t VALUES (1);")
-    rows = read_dump_rows(spark, {"USA": str(tmp_path)})
-    assert "hashpartitioning" not in final_plan(rows.drop("row_no"))
+    rows = read_dump_rows(spark, {"USA": str(tmp_path)}, numbered=False)
+    assert "partitioning" not in final_plan(rows)
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from burdenhouse.operators.ordering import chain_rows, first_rows, number_rows
 from burdenhouse.operators.skew import Lookup, tasks_per_key
-from tests.support import final_plan, tuples_of
+from burdenhouse.sources.dumps import packed_dump_rows
+from burdenhouse.sources.tables import read_table
+from tests.support import add_file, final_plan, tuples_of
 
 ROWS = 6000
 
@@ -70,6 +72,14 @@ def test_neighbours_equal_those_of_a_window(as_if_large, skewed):
     assert found == tuples_of(skewed, "id", *links)
 
 
+def test_the_rows_of_an_outsized_file_are_shared_out(spark, tmp_path):
+    for file_id, rows in enumerate([1, 200_000]):
+        content = b"INSERT INTO t VALUES (1, 2);" * rows
+        add_file(tmp_path, "dump_files", [dict(file_id=file_id, content=content)])
+    parsed = packed_dump_rows(read_table(spark, str(tmp_path), "dump_files"))
+    assert busiest_task_share(parsed) < 1.1 / spark.sparkContext.defaultParallelism
+
+
 def test_first_rows_are_limited_before_the_shuffle(skewed):
     plan = final_plan(first_rows(skewed, ["key"], ["rank"], 3))
     assert "Partial" in plan[plan.index("Exchange") :]

@@ -42,6 +42,17 @@ def test_of_two_writers_the_later_is_refused(spark, store):
     assert store.current().read("a").count() == 2
 
 
+def test_stale_paths_spare_kept_versions_and_a_run_in_progress(spark, store):
+    assert store.stale_paths(1) == []
+    publish(store, a=1, b=1)
+    publish(store, a=2)
+    with store.publishing() as draft:
+        draft.replace("a", spark.range(3))
+        assert store.stale_paths(2) == []
+        stale = [*store.version(1).parts("a"), "versions/000000000001.json"]
+        assert store.stale_paths(1) == [f"{store}/{path}" for path in stale]
+
+
 def test_what_was_never_published_cannot_be_read(store):
     with pytest.raises(StoreError, match="no table"):
         store.current().read("a")
