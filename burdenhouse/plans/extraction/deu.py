@@ -13,6 +13,7 @@ from burdenhouse.plans.extraction.cells import cell_where
 
 
 def cell() -> Column:
+    """Rates and populations of men or women, whatever their area and age."""
     sex_code = sex_from_text(F.col("sex"))
     counts = (
         F.col("table_name").isin(DEU_POPULATION_TABLE, *DEU_RATE_TABLES.values())
@@ -30,10 +31,8 @@ def cell() -> Column:
 
 
 def records(cells: DataFrame) -> DataFrame:
-    """A cell holds the last rate of its pair already, so no order is left to respect."""
-    readings = cells.withColumns(
-        {"value": F.nvl2("pair", "last_value", "value_sum"), "source_order": F.lit(0)}
-    )
+    """A pair's cell gives its last rate; the cell without a pair gives the summed population."""
+    readings = cells.withColumn("value", F.nvl2("pair", "last_value", "value_sum"))
     return (
         deaths_from_rates(readings, ["country_code", "sex_code", "age_group_code", "year"])
         .withColumn("attributable_deaths", fraction_of_total(DEU_FRACTIONS))

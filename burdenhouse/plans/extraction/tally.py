@@ -9,7 +9,7 @@ shuffle, and across the batches of a stream.
 from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burdenhouse.functions.text import read_code
@@ -39,7 +39,7 @@ _SOURCE_ORDER = f"CAST(place.major AS decimal(19,0)) * {10**19} + place.minor"
 
 
 def tally_dumps(rows: DataFrame, countries: Collection[str]) -> DataFrame:
-    """The tally of these countries' dump rows, which may be a stream."""
+    """The tally of these countries' dump rows."""
     named = named_rows(rows, countries)
     coded = named.withColumns(
         {
@@ -48,43 +48,56 @@ def tally_dumps(rows: DataFrame, countries: Collection[str]) -> DataFrame:
         }
     )
     cells = [F.when(F.col("country_code") == code, RULES[code].cell()) for code in countries]
-    readings = coded.select(
-        "country_code",
-        F.col("table_name").alias("source"),
-        evaluated_once(cell=F.when(~F.col("is_short"), F.coalesce(*cells))),
-        "is_set_aside",
-        F.nvl2("measure_text", "measure", "year").alias("value"),
-        F.when(F.col("table_name").isin(_LAST_ROW_WINS), F.expr(_SOURCE_ORDER)).alias("place"),
+    return _tally(
+        coded,
+        source=F.col("table_name"),
+        cell=F.when(~F.col("is_short"), F.coalesce(*cells)),
+        value=F.nvl2("measure_text", "measure", "year"),
+        place=F.when(F.col("table_name").isin(_LAST_ROW_WINS), F.expr(_SOURCE_ORDER)),
     )
-    return _tally(readings)
 
 
 def tally_exports(lines: DataFrame) -> DataFrame:
     """The tally of the CHE export lines that give death counts."""
-    readings = che.death_counts(lines).select(
-        F.lit("CHE").alias("country_code"),
-        F.col("export_kind").alias("source"),
-        che.cell().alias("cell"),
-        F.lit(False).alias("is_set_aside"),
-        F.col("val").alias("value"),
-        F.lit(None).cast("decimal(38,0)").alias("place"),
+    return _tally(
+        che.death_counts(lines).selectExpr("*", "'CHE' AS country_code", "false AS is_set_aside"),
+        source=F.col("export_kind"),
+        cell=che.cell(),
+        value=F.col("val"),
+        place=F.lit(None).cast("decimal(38,0)"),
+    )
+
+
+def _tally(
+    rows: DataFrame, *, source: Column, cell: Column, value: Column, place: Column
+) -> DataFrame:
+    """Each row is a tally of one."""
+    singles = rows.select(
+        "country_code",
+        source.alias("source"),
+        evaluated_once(cell=cell),
+        F.lit(1).alias("row_count"),
+        F.expr("if(is_set_aside, 1, 0) AS set_aside"),
+        value.alias("value_sum"),
+        value.alias("last_value"),
+        place.alias("source_order"),
     )
-    return _tally(readings)
+    return combine_tallies(singles)
 
 
-def _tally(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("country_code", "source", "cell").agg(
-        F.count("*").alias("row_count"),
-        F.count_if("is_set_aside").alias("set_aside"),
-        F.sum("value").alias("value_sum"),
-        F.max_by("value", "place").alias("last_value"),
+def combine_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally from several that are stacked."""
+    return tallies.groupBy("country_code", "source", "cell").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("set_aside").alias("set_aside"),
+        F.sum("value_sum").alias("value_sum"),
+        F.max_by("last_value", "source_order").alias("last_value"),
+        F.max("source_order").alias("source_order"),
     )
 
 
 def records_of(tally: DataFrame, countries: Collection[str]) -> DataFrame:
     """The conformed records of these countries; with SWE among them, also `source_year_id`."""
-    cells = tally.where("cell IS NOT NULL").select(
-        "country_code", "source", "cell.*", "value_sum", "last_value"
-    )
+    cells = tally.where("cell IS NOT NULL").select("*", "cell.*")
     parts = [RULES[code].records(cells.where(F.col("country_code") == code)) for code in countries]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

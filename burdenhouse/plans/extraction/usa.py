@@ -43,6 +43,7 @@ def is_death_count() -> Column:
 
 
 def cell() -> Column:
+    """Causes stay apart, since a total counts only if its own cause has attributable deaths."""
     codes = conformed_codes(F.col("table_name") == USA_TOTALS.table_name)
     counts = is_death_count() & codes["pair"].isNotNull() & F.isnotnull("measure")
     return cell_where(counts, cause_id=F.col("cause_id"), year=F.col("year"), **codes)

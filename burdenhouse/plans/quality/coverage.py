@@ -46,6 +46,7 @@ def coverage_gaps(facts: DataFrame, regions: DataFrame) -> DataFrame:
     )
     # The years just outside the warehouse's count as covered, so that every run has two ends.
     outside = 1 | 1 << (len(YEAR_IDS) + 1)
+    # A run's length is the number of zero bits from its first year on.
     later_years = F.expr("shiftright(covered, year_id)")
     run_length = F.bit_count(later_years.bitwiseXOR(later_years - 1)) - 1
     return (

@@ -20,6 +20,12 @@ def read_facts_and_countries(spark: SparkSession, data_dir: str) -> list[DataFra
     return read_tables(spark, data_dir, "fact_burden", "dim_country")
 
 
+def facts_of_country(facts: DataFrame, countries: DataFrame, code: str) -> DataFrame:
+    """One country's facts. Its id is fetched first, so that the filter reaches the scan."""
+    country = countries.where(F.col("country_code") == code).first()
+    return facts.where(F.col("country_id") == (country.country_id if country else None))
+
+
 def _yearly_sums(facts: DataFrame, countries: DataFrame) -> DataFrame:
     """At most one row per pair, country and year, with the country's columns."""
     return (
@@ -71,7 +77,12 @@ def risk_comparison(
 ) -> DataFrame:
     """One country's total deaths per pair, for each of the years; null where it has none."""
     totals = [_of_pair(pair, "total_deaths").alias(pair.report_label) for pair in PAIRS]
-    sums = _yearly_sums(facts, countries.where(F.col("country_code") == code))
+    sums = (
+        facts_of_country(facts, countries, code)
+        .where(known_pair() & known_year())
+        .groupBy("pair", calendar_year())
+        .agg(*sum_measures())
+    )
     return (
         constant_table(facts.sparkSession, [(year,) for year in years], year="int")
         .join(sums, "year", "left")

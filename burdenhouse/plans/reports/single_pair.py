@@ -14,7 +14,7 @@ from burdenhouse.functions.dimensions import calendar_year, in_year, known_year,
 from burdenhouse.functions.literals import look_up
 from burdenhouse.functions.numbers import rounded_quotient, sum_deaths, sum_measures, whole
 from burdenhouse.model import SEX_IDS, SEXES, SMOKING, Pair
-from burdenhouse.plans.reports.countries import read_facts_and_countries
+from burdenhouse.plans.reports.countries import facts_of_country, read_facts_and_countries
 
 
 def _country_sums(facts: DataFrame, countries: DataFrame, pair: Pair, *ids: str) -> DataFrame:
@@ -44,6 +44,17 @@ def yearly_trend(facts: DataFrame, countries: DataFrame, pair: Pair) -> DataFram
     )
 
 
+def country_trend(facts: DataFrame, countries: DataFrame, pair: Pair, code: str) -> DataFrame:
+    """One country's whole deaths per year, sorted."""
+    return (
+        facts_of_country(facts, countries, code)
+        .where((F.col("pair") == pair.name) & known_year())
+        .groupBy(calendar_year())
+        .agg(whole(sum_deaths("total_deaths")).alias(f"{pair.report_suffix}_deaths"))
+        .orderBy("year")
+    )
+
+
 def deaths_by_sex(facts: DataFrame, countries: DataFrame, pair: Pair) -> DataFrame:
     """Deaths of men and of women per country name; `position` 1 has the higher total."""
     sex_name = look_up("sex_id", {sex_id: name for sex_id, _, name in SEXES})
@@ -119,9 +130,7 @@ def fact_detail(
 @query
 def usa_lung_cancer_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly lung cancer deaths in the USA."""
-    facts, countries = read_facts_and_countries(spark, data_dir)
-    usa = countries.where(F.col("country_code") == "USA")
-    return yearly_trend(facts, usa, SMOKING).drop("country_name")
+    return country_trend(*read_facts_and_countries(spark, data_dir), SMOKING, "USA")
 
 
 @query

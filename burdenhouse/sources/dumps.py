@@ -24,9 +24,14 @@ from burdenhouse.operators.staging import evaluated_once
 from burdenhouse.sources.packed import unpack_evenly
 from burdenhouse.sources.split_text import FILE, file_lookup, read_pieces
 
-# Repeated groups are possessive, so that no text can exhaust the JVM's stack.
+# In these patterns repeated groups are possessive, so that no text can exhaust the JVM's stack.
+
+# A statement up to the VALUES of its first insert. Group 1 is the table as written.
 _INSERT_HEAD = r"(?is:\A(?>.*?INSERT INTO (?:public\.(?=\w))?(`\w+`|\w+)).*?VALUES)"
-_ROW = rf"(?>{_INSERT_HEAD}|\G(?!\A))[^(]*\(([^)]*(?:\)(?!,|\s*\z)[^)]*)*+)\)"
+# The next row after the head, or after the row before. Group 2 is the text within its brackets.
+_INNER_BRACKET = r"\)(?!,|\s*\z)"
+_ROW = rf"(?>{_INSERT_HEAD}|\G(?!\A))[^(]*\(([^)]*(?:{_INNER_BRACKET}[^)]*)*+)\)"
+# An escaped quote by itself, or a quote with all up to the next unescaped one or the row's end.
 _QUOTED = r"'(?:(?<=\\')|[^']*(?:(?<=\\)'[^']*)*+'?)"
 _FIELD = rf"(?!\z)([^,']*(?:{_QUOTED}[^,']*)*+),?"
 # The whole fields that come before the first quote, tab or line break.
@@ -94,16 +99,15 @@ def packed_dump_rows(files: DataFrame) -> DataFrame:
 
 def _unpack_rows(files: DataFrame) -> DataFrame:
     names = "flatten(transform(inserts, i -> array_repeat(btrim(i.target, '`'), size(i.texts))))"
-    rows = f"posexplode(arrays_zip({names}, flatten(inserts.texts))) AS (index, row)"
+    rows = F.arrays_zip(F.expr(names).alias("table_name"), F.flatten("inserts.texts").alias("text"))
     return (
         packed_inserts(files)
-        .selectExpr("file_id", "country_code", rows)
+        .select("file_id", "country_code", F.posexplode(rows).alias("index", "row"))
         .selectExpr(
             "file_id",
             "country_code",
             "index + 1L AS row_no",
-            "row.`0` AS table_name",
-            "row.`1` AS text",
+            "row.*",
             "named_struct('major', file_id, 'minor', bigint(index)) AS place",
         )
     )

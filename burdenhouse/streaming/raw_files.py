@@ -1,6 +1,6 @@
 """Keeping conformed records up to date as dump files and CSV exports arrive.
 
-A `file_id` that is delivered again is passed over; equal content under a new id counts again.
+Each file arrives once, whole and under an id of its own; equal content under a new id counts again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from burdenhouse.model import MEASURES, RECORD_KEY
 from burdenhouse.operators.attribution import led_by_totals
 from burdenhouse.operators.staging import open_store
 from burdenhouse.plans.extraction import che
-from burdenhouse.plans.extraction.tally import records_of, tally_dumps
+from burdenhouse.plans.extraction.tally import combine_tallies, records_of, tally_dumps
 from burdenhouse.sinks.store import Draft, TableStore
 from burdenhouse.sources.dump_layouts import DUMP_COUNTRIES
 from burdenhouse.sources.dumps import packed_dump_rows
@@ -23,6 +23,7 @@ from burdenhouse.streaming.tables import KeyedTable
 
 _LOCATION_KEY = ("location_name", "pair", "sex_code", "age_group_code", "year")
 
+TALLY_TABLE = "tally"
 RECORDS_TABLE = "records"
 LOCATION_DEATHS = KeyedTable("location_deaths", _LOCATION_KEY)
 
@@ -32,28 +33,27 @@ def start_dump_ingest(
 ) -> StreamingQuery:
     """Keep the records of USA, DEU and SWE right, whatever order their dump files come in.
 
-    The stream's state is the small tally of the batch extraction. Records are worked out
-    from it afresh, so a late total, population or year lookup corrects them.
+    All that has to be remembered is the small tally of the batch extraction, which is published
+    with the records. These are worked out from it afresh, so a late total, population or year
+    lookup corrects them.
     """
 
-    def apply(tally: DataFrame, draft: Draft) -> None:
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        tally = tally_dumps(packed_dump_rows(batch), DUMP_COUNTRIES)
+        if TALLY_TABLE in draft:
+            tally = combine_tallies(tally.unionByName(draft.read(TALLY_TABLE)))
+        records = records_of(draft.replace(TALLY_TABLE, tally), DUMP_COUNTRIES)
         sums = [F.sum(name).alias(name) for name in MEASURES]
-        records = records_of(tally.persist(), DUMP_COUNTRIES)
-        try:
-            draft.replace(RECORDS_TABLE, records.groupBy(*RECORD_KEY).agg(*sums))
-        finally:
-            tally.unpersist()
+        draft.replace(RECORDS_TABLE, records.groupBy(*RECORD_KEY).agg(*sums))
 
-    tally = tally_dumps(packed_dump_rows(files.dropDuplicates(["file_id"])), DUMP_COUNTRIES)
-    return publish_batches(tally, store, apply, "complete", every)
+    return publish_batches(files, store, apply, every=every)
 
 
 def start_export_ingest(
     files: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep deaths per CHE location summed up. Attributable deaths wait for their total."""
-    used = files.where(F.col("export_kind").isin(*ESTIMATE_KINDS))
-    lines = packed_export_lines(used.dropDuplicates(["file_id"]))
+    lines = packed_export_lines(files.where(F.col("export_kind").isin(*ESTIMATE_KINDS)))
     estimates = che.death_counts(lines).where(che.is_mapped() & F.isnotnull("location_name"))
     sums = led_by_totals(estimates.withColumnRenamed("val", "deaths"), _LOCATION_KEY)
     return publish_batches(

@@ -1,11 +1,16 @@
-"""Every query that SQL can state gives the rows of its SQL definition."""
+"""Every query that SQL can state gives the rows of its SQL definition.
+
+On tables this small a query mostly waits for its plan, so several are run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from burdenhouse.catalog import all_queries
 from burdenhouse.definitions import has_sql_definition
 from burdenhouse.errors import MissingSource
-from tests.support import assert_matches_definition
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_definition
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if has_sql_definition(name)]
@@ -17,27 +22,47 @@ NEED_SOURCES = [
     "warehouse_load",
     "warehouse_refresh",
 ]
+CASES = [
+    *(("sample", name) for name in DEFINED),
+    *(("odd_without_broadcasts", name) for name in DEFINED),
+    *(("empty", name) for name in QUERIES),
+]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_definition(QUERIES[name](spark, sample_dir), name, sample_dir)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_tables_without_broadcasts(spark, odd_dir, as_if_large, name):
-    rows = assert_matches_definition(QUERIES[name](spark, odd_dir), name, odd_dir)
-    assert rows > 0
+def check_filled(spark, data_dir, name):
+    assert assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir) > 0
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def check_empty(spark, data_dir, name):
     if name in NEED_SOURCES:
         with pytest.raises(MissingSource):
-            QUERIES[name](spark, empty_dir)
+            QUERIES[name](spark, data_dir)
     elif name in DEFINED:
-        assert_matches_definition(QUERIES[name](spark, empty_dir), name, empty_dir)
+        assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)
     elif name == "approx_source_profile":
-        assert QUERIES[name](spark, empty_dir).collect() == [("all", 0, 0, 0, 0)]
+        assert QUERIES[name](spark, data_dir).collect() == [("all", 0, 0, 0, 0)]
     else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+        assert QUERIES[name](spark, data_dir).collect() == []
+
+
+@pytest.fixture(scope="module")
+def running_checks(request, spark, sample_dir, odd_dir, empty_dir):
+    """The checks of all selected cases, started in the order in which they are awaited."""
+    as_if_large = spark.newSession()
+    for setting, value in LARGE_DATA_SETTINGS.items():
+        as_if_large.conf.set(setting, value)
+    checks = {
+        "sample": (check_filled, spark.newSession(), sample_dir),
+        "odd_without_broadcasts": (check_filled, as_if_large, odd_dir),
+        "empty": (check_empty, spark.newSession(), empty_dir),
+    }
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in own_tests]
+    pool = ThreadPoolExecutor(4)
+    yield {(tables, name): pool.submit(*checks[tables], name) for tables, name in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(running_checks, tables, name):
+    running_checks[tables, name].result()

@@ -56,6 +56,11 @@ def test_facts_are_read_once_filtered_and_pruned(spark, small_dir, name):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_one_country_is_picked_in_the_scan(spark, small_dir):
+    (scan,) = scans(final_plan(QUERIES["usa_lung_cancer_trend"](spark, small_dir)), "fact_burden")
+    assert "EqualTo(country_id,4)" in scan
+
+
 def test_a_drill_down_filters_in_the_scan(spark, small_dir):
     plan = final_plan(QUERIES["lung_cancer_female_detail"](spark, small_dir))
     (scan,) = scans(plan, "fact_burden")
