@@ -1,6 +1,8 @@
 """How exposure in the SWE regions goes with each disease's deaths per case."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenhouse.catalog import query
@@ -14,6 +16,11 @@ from burdenhouse.plans.extraction.swe import conformed_codes, is_pair_count
 from burdenhouse.sources.tables import read_tables
 
 
+def _is_positive(column: str) -> Column:
+    """Above 0 and finite. Spark sorts NaN above all numbers, and one would spoil the whole fit."""
+    return (F.col(column) > 0) & (F.col(column) < math.inf)
+
+
 def fatality_odds(registry: DataFrame, exposures: DataFrame) -> DataFrame:
     """Per pair, the odds of dying without exposure, and their ratio per point of each exposure.
 
@@ -27,14 +34,14 @@ def fatality_odds(registry: DataFrame, exposures: DataFrame) -> DataFrame:
     ]
     exposed = (
         exposures.withColumnRenamed("country_region", "region_id")
-        .where(within("gender_id", SINGLE_SEX_BY_ID) & (F.col("value_pct") > 0))
+        .where(within("gender_id", SINGLE_SEX_BY_ID) & _is_positive("value_pct"))
         .groupBy(*cohort)
         .agg(*means)
         .dropna()
     )
     cohorts = materialize(
-        registry.where(is_pair_count())
-        .where("total_cases > 0 AND death_cases >= 0 AND death_cases <= total_cases")
+        registry.where(is_pair_count() & _is_positive("total_cases"))
+        .where("death_cases >= 0 AND death_cases <= total_cases")
         .groupBy(conformed_codes()["pair"].alias("pair"), *cohort)
         .agg(
             F.count("*").alias("observations"),

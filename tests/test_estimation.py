@@ -15,7 +15,7 @@ from burdenhouse.operators.clustering import k_means
 from burdenhouse.operators.raking import rake
 from burdenhouse.operators.regression import fit_binomial
 from burdenhouse.operators.resampling import bootstrap_ratio
-from burdenhouse.plans.estimation.fatality import swe_fatality_regression
+from burdenhouse.plans.estimation.fatality import fatality_odds, swe_fatality_regression
 from burdenhouse.plans.estimation.gaps import fact_gap_imputation
 from burdenhouse.plans.estimation.regions import profile_clusters, region_profile_clusters
 from burdenhouse.plans.estimation.shares import (
@@ -24,8 +24,15 @@ from burdenhouse.plans.estimation.shares import (
     share_bootstrap_error,
     share_errors,
 )
-from burdenhouse.sources.tables import read_table
-from tests.support import LARGE_DATA_SETTINGS, rows_of, run_sql, settings, tuples_of
+from burdenhouse.sources.tables import read_table, read_tables
+from tests.support import (
+    LARGE_DATA_SETTINGS,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    settings,
+    tuples_of,
+)
 
 POSITIVE_FACTS = """
     (SELECT *, year_id + 2012 AS year FROM fact_burden WHERE sex_id IN (1, 2)
@@ -206,6 +213,15 @@ def test_fatality_odds_maximise_the_penalised_likelihood(spark, data_dir):
         assert remaining_newton_step(np.log(odds), rows[:, :3], *rows[:, 3:].T) < 1e-9
 
 
+def test_values_that_are_not_finite_do_not_enter_the_fit(spark, small_dir):
+    registry, exposures = read_tables(spark, small_dir, "swe_disease_data", "swe_faktor_data")
+    spoilt = fatality_odds(
+        registry.union(registry.withColumn("total_cases", F.lit(np.inf))),
+        exposures.union(exposures.withColumn("value_pct", F.lit(np.nan))),
+    )
+    assert_same_rows(spoilt, rows_of(fatality_odds(registry, exposures)))
+
+
 def test_regression_copes_with_separated_constant_and_single_observations(spark):
     groups = {
         "separated": [(1.0, 0.0, 1e6), (2.0, 0.0, 1e6), (80.0, 1e6, 1e6)],

@@ -6,9 +6,11 @@ from pyspark.errors import StreamingQueryException
 from burdenhouse.catalog import all_queries
 from burdenhouse.errors import StoreError
 from burdenhouse.sinks.locations import Location
+from burdenhouse.sources.tables import SCHEMAS, read_tables
+from burdenhouse.streaming.feed import FACTS, REJECTS, country_report, start_fact_upsert
 from burdenhouse.streaming.tables import KeyedTable
 from tests.odd_tables import odd_tables
-from tests.support import add_file, assert_matches_definition, tuples_of
+from tests.support import add_file, assert_matches_definition, tuples_of, write_tables
 
 STREAMED_TABLES = {
     "stream_dump_ingest": ["dump_files"],
@@ -49,6 +51,28 @@ def test_stops_before_and_after_publishing(spark, tmp_path, store, monkeypatch,
     assert store.current().number == published == 1 + 2 * len(streamed)
 
 
+def test_a_query_that_keeps_running_merges_its_parts(spark, tmp_path, store):
+    tables, data = odd_tables(seed=4), str(tmp_path / "data")
+    records = tables.pop("burden_records")
+    write_tables(data, **tables)
+    for delivery in range(8):
+        add_file(data, "burden_records", records[delivery::8])
+    countries, regions = read_tables(spark, data, "dim_country", "dim_region")
+    files = spark.readStream.schema(SCHEMAS["burden_records"]).option("maxFilesPerTrigger", 1)
+    stream = files.parquet(f"{data}/burden_records.parquet")
+    running = start_fact_upsert(stream, countries, regions, store, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert running.isActive
+    finally:
+        running.stop()
+    version = store.current()
+    assert (version.number, len(version.parts(FACTS.name))) == (9, 2)
+    assert_matches_definition(country_report(version, countries), "stream_fact_upsert", data)
+    rejects = REJECTS.read(version).select("record_id", "batch_id", "reasons")
+    assert_matches_definition(rejects, "record_rejects", data)
+
+
 def test_a_running_table_keeps_few_parts(spark, store):
     table = KeyedTable("latest", ["key"])
     expected = {}
