@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame
 from burdenhouse.catalog import all_queries
 from burdenhouse.errors import BurdenhouseError, RefusedLoad
 from burdenhouse.plans.warehouse.load import load_warehouse
-from burdenhouse.plans.warehouse.views import query_published
+from burdenhouse.plans.warehouse.views import query_published, register_views
 from burdenhouse.session import build_session
 from burdenhouse.sinks.store import TableStore
 from burdenhouse.sources.dump_layouts import DUMP_COUNTRIES
 from burdenhouse.sources.exports import ESTIMATE_KINDS
 from burdenhouse.sources.raw_files import LooseFiles, PackedFiles
+from burdenhouse.streaming.attribution import MATCHES
+from burdenhouse.streaming.feed import FACTS, REJECTS
+from burdenhouse.streaming.raw_files import LOCATION_DEATHS
 
 log = logging.getLogger(__name__)
 
+# Results that streams keep as changes, and that SQL is to see folded.
+_RUNNING = (FACTS, REJECTS, LOCATION_DEATHS, MATCHES)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
@@ -47,12 +53,17 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add("refresh", _refresh)
     refresh.add_argument("warehouse", help="the warehouse's folder; created if absent")
     refresh.add_argument("--packed", metavar="DIR", help="folder with dump_files and csv_files")
-    for code in DUMP_COUNTRIES:
-        refresh.add_argument(f"--{code.lower()}", dest=code, metavar="PATH", help="SQL dumps")
-    for kind in ESTIMATE_KINDS:
-        refresh.add_argument(f"--che-{kind}", dest=kind, metavar="PATH", help="CSV exports")
     refresh.add_argument("--strict", action="store_true", help="stop on unreadable rows")
 
+    pack = add("pack", _pack)
+    pack.add_argument("data", help="the folder in which to create dump_files and csv_files")
+
+    for options in (refresh, pack):
+        for code in DUMP_COUNTRIES:
+            options.add_argument(f"--{code.lower()}", dest=code, metavar="PATH", help="SQL dumps")
+        for kind in ESTIMATE_KINDS:
+            options.add_argument(f"--che-{kind}", dest=kind, metavar="PATH", help="CSV exports")
+
     sql = add("sql", _sql)
     sql.add_argument("warehouse", help="the folder of a warehouse, or of any job's output")
     sql.add_argument("statement")
@@ -82,11 +93,14 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
         result.show(arguments.rows, truncate=False)
 
 
+def _source_paths(arguments: argparse.Namespace) -> dict[str, str]:
+    given = vars(arguments)
+    return {name: given[name] for name in (*DUMP_COUNTRIES, *ESTIMATE_KINDS) if given[name]}
+
+
 def _refresh(arguments: argparse.Namespace) -> None:
     """Reload the warehouse from the raw files, then print its report and row counts."""
-    spark = build_session()
-    given = vars(arguments)
-    paths = {name: given[name] for name in (*DUMP_COUNTRIES, *ESTIMATE_KINDS) if given[name]}
+    spark, paths = build_session(), _source_paths(arguments)
     if arguments.packed and paths:
         raise BurdenhouseError("give either --packed or the paths of the single sources")
     files = PackedFiles(spark, arguments.packed) if arguments.packed else LooseFiles(spark, paths)
@@ -95,10 +109,16 @@ def _refresh(arguments: argparse.Namespace) -> None:
     warehouse.row_counts.show(truncate=False)
 
 
+def _pack(arguments: argparse.Namespace) -> None:
+    """Copy many small raw files into the two tables that the named queries read."""
+    LooseFiles(build_session(), _source_paths(arguments)).pack(arguments.data)
+
+
 def _sql(arguments: argparse.Namespace) -> None:
     """Answer a SQL statement over published tables."""
     store = TableStore(build_session(), arguments.warehouse)
     version = store.version(arguments.version) if arguments.version else store.current()
+    register_views({each.name: each.read(version) for each in _RUNNING if each.changes in version})
     _deliver(query_published(version, arguments.statement), arguments)
 
 

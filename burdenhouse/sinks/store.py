@@ -139,7 +139,6 @@ class TableStore:
             raise
         listing = json.dumps({"number": draft.number, "tables": draft.tables})
         if not self._listing(draft.number).create_text(listing):
-            (self.root / draft.folder).remove()
             raise StoreError(f"another run published version {draft.number} of {self}")
 
     def _listing(self, number: int) -> Location:

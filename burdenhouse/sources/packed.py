@@ -1,13 +1,21 @@
-"""Sharing out the work on tables that hold one whole file per row."""
+"""Tables that hold one whole file per row: making them, and sharing out the work on them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from burdenhouse.sources.split_text import FILE, file_lookup, read_sources
 
 # A file up to this size is never worth splitting.
 _SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
+def read_whole_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """`file_id`, `source`, `path` and binary `content` of each file that is not empty."""
+    files = read_sources(paths, spark.read.format("binaryFile").load)
+    return file_lookup(files.select(*FILE)).join_to(files).select("file_id", *FILE, "content")
+
+
 def unpack_evenly(
     files: DataFrame, unpack: Callable[[DataFrame], DataFrame], position: str | None = None
 ) -> DataFrame:

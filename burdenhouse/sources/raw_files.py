@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenhouse.errors import MissingSource
+from burdenhouse.sources.dump_layouts import DUMP_COUNTRIES
 from burdenhouse.sources.dumps import packed_dump_rows, read_dump_rows
-from burdenhouse.sources.exports import packed_export_lines, read_export_lines
+from burdenhouse.sources.exports import ESTIMATE_KINDS, packed_export_lines, read_export_lines
+from burdenhouse.sources.packed import read_whole_files
 from burdenhouse.sources.tables import read_table
 
 
@@ -61,6 +63,20 @@ class LooseFiles:
     def export_lines(self, kinds: Collection[str]) -> DataFrame:
         return read_export_lines(self.spark, self._paths(kinds), numbered=False)
 
+    def pack(self, data_dir: str) -> PackedFiles:
+        """Copy the files into new tables `dump_files` and `csv_files`. Meant for small files."""
+        dumps = read_whole_files(self.spark, self._paths(DUMP_COUNTRIES))
+        exports = read_whole_files(self.spark, self._paths(ESTIMATE_KINDS))
+        tables = {
+            "dump_files": dumps.withColumnRenamed("source", "country_code"),
+            "csv_files": exports.withColumnRenamed("source", "export_kind").withColumn(
+                "content", F.make_valid_utf8(F.col("content").cast("string"))
+            ),
+        }
+        for name, files in tables.items():
+            files.write.parquet(f"{data_dir}/{name}.parquet")
+        return PackedFiles(self.spark, data_dir)
+
     def _paths(self, sources: Collection[str]) -> dict[str, str]:
         _require(sources, self.paths)
         return {source: self.paths[source] for source in sources}

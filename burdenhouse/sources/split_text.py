@@ -1,6 +1,6 @@
 """Reading text files of any size in parallel, without losing the order of their pieces."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -15,35 +15,41 @@ FILE = ("source", "path")
 PIECE_ORDER = ("split_start", "step")
 
 
-def read_pieces(spark: SparkSession, paths: Mapping[str, str], separator: str) -> DataFrame:
-    """One row per piece of text between separators, from a file, folder or glob per source.
-
-    Columns: `source`, `path`, `split_start`, `step` and `text`. Spark cuts a large file into
-    splits, and `step` rises through each of them. The cuts depend on the size of the cluster,
-    so these two columns order the pieces of one reading but must not be joined across two.
-    """
+def read_sources(paths: Mapping[str, str], read: Callable[[str], DataFrame]) -> DataFrame:
+    """Stack what `read` gives for each source's file, folder or glob, and add the `source`."""
     frames = []
     for source, path in paths.items():
         try:
-            text = spark.read.text(path, lineSep=separator)
+            rows = read(path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             raise MissingSource(f"no {source} files at {path}") from error
-        if not text.inputFiles():
+        if not rows.inputFiles():
             raise MissingSource(f"no {source} files at {path}")
-        frames.append(
-            text.select(
-                F.lit(source).alias("source"),
-                F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.monotonically_increasing_id().alias("step"),
-                F.col("value").alias("text"),
-            )
-        )
+        frames.append(rows.withColumn("source", F.lit(source)))
     return reduce(DataFrame.unionByName, frames)
 
 
+def read_pieces(spark: SparkSession, paths: Mapping[str, str], separator: str) -> DataFrame:
+    """One row per piece of text between separators.
+
+    Columns: `source`, `path`, `split_start`, `step` and `text`. Spark cuts a large file into
+    splits, and `step` rises through each of them. The cuts depend on the size of the cluster,
+    so these two columns order the pieces of one reading but must not be joined across two.
+    """
+
+    def read(path: str) -> DataFrame:
+        return spark.read.text(path, lineSep=separator).selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS step",
+            "value AS text",
+        )
+
+    return read_sources(paths, read)
+
+
 def file_lookup(files: DataFrame) -> Lookup:
     """One row per file as a lookup, with a `file_id`: files are read in the order of paths."""
     return Lookup.of(number_rows(files, [], ["path", "source"], "file_id"), *FILE)

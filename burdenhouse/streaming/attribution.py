@@ -60,7 +60,7 @@ def start_attribution_match(
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         sums = SLICES.add(draft, batch)
-        if SLICES.name in draft.base:
+        if SLICES.changes in draft.base:
             sums = sums.unionByName(SLICES.touched_by(draft.base, sums, _SCOPE))
         MATCHES.add(draft, _matches(sums))
 

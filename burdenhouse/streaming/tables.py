@@ -16,25 +16,27 @@ class RunningTable:
     """A table that gains a part with every version; `merge` folds the rows of several parts.
 
     Parts are merged like the digits of a counter, so a row is rewritten a logarithmic number
-    of times and a reader has few parts to fold.
+    of times and a reader has few parts to fold. The store knows the parts as `<name>_changes`,
+    so that nobody takes them for the folded table.
     """
 
     def __init__(self, name: str, merge: Callable[[DataFrame], DataFrame]):
         self.name = name
+        self.changes = f"{name}_changes"
         self.merge = merge
 
     def add(self, draft: Draft, changes: DataFrame) -> DataFrame:
         """Add one batch's changes, folded among themselves. Returns them as written."""
-        written = draft.append(self.name, changes)
+        written = draft.append(self.changes, changes)
         batches = draft.number
         while batches % _PARTS_PER_MERGE == 0:
-            draft.merge_last(self.name, _PARTS_PER_MERGE, self.merge)
+            draft.merge_last(self.changes, _PARTS_PER_MERGE, self.merge)
             batches //= _PARTS_PER_MERGE
         return written
 
     def read(self, version: Version) -> DataFrame:
-        rows = version.read(self.name)
-        return self.merge(rows) if len(version.parts(self.name)) > 1 else rows
+        rows = version.read(self.changes)
+        return self.merge(rows) if len(version.parts(self.changes)) > 1 else rows
 
 
 class KeyedTable(RunningTable):
@@ -77,7 +79,7 @@ class SummedTable(RunningTable):
         leading = self.key[0]
         scopes = arrived.select(*scope).distinct()
         size, first, last = scopes.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-        nearby = version.read(self.name).where(F.col(leading).between(first, last))
+        nearby = version.read(self.changes).where(F.col(leading).between(first, last))
         return Lookup(scopes, scope, size).join_to(nearby, "left_semi")
 
     def _summed(self, rows: DataFrame) -> DataFrame:

@@ -1,15 +1,25 @@
+import pytest
+
 from burdenhouse.catalog import all_queries
 from burdenhouse.cli import main
+from burdenhouse.sources.tables import read_checked_table
 from tests.raw_examples import DUMPS, EXPORTS
+from tests.support import add_file, tuples_of
 
 
-def test_refresh_from_loose_files_then_ask_by_sql(spark, tmp_path, capsys):
-    warehouse, options = str(tmp_path / "warehouse"), []
+@pytest.fixture
+def source_options(tmp_path):
+    options = []
     for source, text in {**DUMPS, **EXPORTS}.items():
         (tmp_path / source).write_text(text)
-        options += [f"--{source.lower()}" if source in DUMPS else f"--che-{source}"]
-        options += [str(tmp_path / source)]
-    assert main(["refresh", warehouse, *options]) == 0
+        flag = f"--{source.lower()}" if source in DUMPS else f"--che-{source}"
+        options += [flag, str(tmp_path / source)]
+    return options
+
+
+def test_refresh_from_loose_files_then_ask_by_sql(spark, tmp_path, source_options, capsys):
+    warehouse = str(tmp_path / "warehouse")
+    assert main(["refresh", warehouse, *source_options]) == 0
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|Germany|2017|21165|16932|" in printed and "|TOTAL|7|" in printed
 
@@ -17,6 +27,27 @@ def test_refresh_from_loose_files_then_ask_by_sql(spark, tmp_path, capsys):
     assert "United States" in capsys.readouterr().out
 
 
+def test_packing_keeps_every_file_whole(spark, tmp_path, source_options):
+    data = str(tmp_path / "tables")
+    assert main(["pack", data, *source_options]) == 0
+    dumps = tuples_of(read_checked_table(spark, data, "dump_files"), "country_code", "content")
+    assert {code: content.decode() for code, content in dumps} == DUMPS
+    exports = tuples_of(read_checked_table(spark, data, "csv_files"), "export_kind", "content")
+    assert dict(exports) == EXPORTS
+
+
+def test_sql_sees_a_streamed_table_with_its_changes_folded(spark, tmp_path, store):
+    header, line = EXPORTS["total"].splitlines()[:2]
+    content = f"location_name,{header}\nBern,{line}"
+    for number in range(2):
+        file = dict(file_id=number, export_kind="total", content=content)
+        add_file(tmp_path, "csv_files", [file])
+        assert main(["run", "stream_csv_ingest", str(tmp_path), "--output", str(store)]) == 0
+    statement = "SELECT total_deaths FROM location_deaths"
+    assert main(["sql", str(store), statement, "--save", f"{tmp_path}/answer"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/answer").collect() == [(60,)]
+
+
 def test_a_failure_is_the_exit_status(spark, tmp_path, empty_dir, caplog):
     assert main(["refresh", str(tmp_path), "--packed", empty_dir]) == 1
     assert "MissingSource" in caplog.text

@@ -67,7 +67,7 @@ def test_a_query_that_keeps_running_merges_its_parts(spark, tmp_path, store):
     finally:
         running.stop()
     version = store.current()
-    assert (version.number, len(version.parts(FACTS.name))) == (9, 2)
+    assert (version.number, len(version.parts(FACTS.changes))) == (9, 2)
     assert_matches_definition(country_report(version, countries), "stream_fact_upsert", data)
     rejects = REJECTS.read(version).select("record_id", "batch_id", "reasons")
     assert_matches_definition(rejects, "record_rejects", data)
@@ -81,7 +81,7 @@ def test_a_running_table_keeps_few_parts(spark, store):
         expected[key] = value
         with store.publishing() as draft:
             table.add(draft, spark.sql("SELECT int(?) AS key, int(?) AS value", [key, value]))
-    assert len(store.current().parts("latest")) == 4
+    assert len(store.current().parts(table.changes)) == 4
     assert tuples_of(table.read(store.current())) == sorted(expected.items())
 
 
