@@ -5,6 +5,8 @@ import re
 import pytest
 
 from burdenhouse.catalog import all_queries
+from burdenhouse.plans.extraction.tally import tally_dumps
+from burdenhouse.sources.dump_layouts import DUMP_COUNTRIES
 from burdenhouse.sources.dumps import packed_dump_rows, read_dump_rows
 from burdenhouse.sources.exports import packed_export_lines
 from burdenhouse.sources.tables import read_table
@@ -85,6 +87,15 @@ def test_a_scan_of_many_splits_is_parsed_without_a_shuffle(spark, small_dir, tab
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_all_dumps_are_scanned_and_parsed_once_and_hash_aggregated(spark, small_dir):
+    rows = packed_dump_rows(read_table(spark, small_dir, "dump_files"))
+    plan = final_plan(tally_dumps(rows, DUMP_COUNTRIES))
+    assert len(scans(plan, "dump_files")) == 1
+    # Once for the rows of a statement, and once for the fields of a row.
+    assert plan.count("regexp_extract_all(") == 2
+    assert "Sort" not in plan and "Python" not in plan
+
+
 def test_loose_dumps_are_shuffled_only_for_their_row_numbers(spark, tmp_path):
     (tmp_path / "dump.sql").write_text("INSERT INTO t VALUES (1);")
     rows = read_dump_rows(spark, {"USA": str(tmp_path)}, numbered=False)
