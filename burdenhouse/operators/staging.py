@@ -4,14 +4,21 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenhouse.errors import StoreError
+from burdenhouse.session import session_settings
 from burdenhouse.sinks.locations import Location
 from burdenhouse.sinks.store import TableStore
 
+# Once a table is written, nothing can need the shuffle files behind it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_SCRATCH: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach: the session's `spark.checkpoint.dir`.
@@ -41,16 +48,26 @@ def open_store(spark: SparkSession, root: str | None, job: str) -> TableStore:
 
 
 def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
-    """Compute the rows once, into a scratch table that lasts until the application ends.
+    """Compute the rows once, into a scratch table that lasts until released or the run ends.
 
     The table cuts the lineage and outlives any executor. Being Parquet, it also lets each
     later reader skip the columns, and the values of `split_by`, that it does not need.
     """
     spark = rows.sparkSession
     scratch = Location(spark, fresh_folder(spark, "scratch"))
-    rows.write.parquet(scratch.path, partitionBy=split_by)
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(scratch.path, partitionBy=split_by)
     scratch.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+    table = spark.read.schema(rows.schema).parquet(scratch.path)
+    _SCRATCH[table] = scratch
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if scratch := _SCRATCH.pop(table, None):
+            scratch.remove()
 
 
 def evaluated_once(**columns: Column) -> Column:
