@@ -28,6 +28,7 @@ _WIDEST_PAIR = 4
 # Knuth's multiplier for hashing 32-bit values.
 _SPREAD = np.uint32(2_654_435_761)
 
+_MOST_EPOCHS = 30
 _OUTPUT_RATE = 0.01
 _FIRST_SQUARE = 0.01
 
@@ -142,7 +143,8 @@ def _descend(sample: pa.Table, width: int, steps: int, rate: float) -> QualityMo
         for label, buckets, shares in zip(sample["label"], sample["buckets"], sample["shares"])
     ]
     order = np.argsort(sample["draw"].to_numpy())
-    for step in range(steps if examples else 0):
+    steps = min(steps, _MOST_EPOCHS * len(examples))
+    for step in range(steps):
         if step % len(order) == 0:
             random.shuffle(order)
         label, buckets, shares = examples[order[step % len(order)]]
