@@ -104,25 +104,29 @@ def _seeds(
 def _best_grouping(
     points: DataFrame, features: Sequence[str], seeds: list[Centres], most_passes: int
 ) -> _Grouping:
-    """Take Lloyd's steps from all starts, and return the settled grouping of the lowest cost."""
+    """Take Lloyd's steps from all starts, and return the settled grouping of the lowest cost.
+
+    A start that loses a cluster before it has settled is given up.
+    """
     running = _regroup(points, features, [_Grouping(centres, centres) for centres in seeds])
     best = _Grouping([], [])
     for _ in range(most_passes):
         unsettled = []
         for last, following in zip(running, _regroup(points, features, running), strict=True):
-            lost_a_cluster = len(following.means) < len(last.means)
-            if following.moved > _SETTLED_SHARE and not lost_a_cluster:
+            if following.moved <= _SETTLED_SHARE:
+                best = last if last.cost < best.cost else best
+            elif len(following.means) == len(last.means):
                 unsettled.append((last, following))
-            elif last.cost < best.cost:
-                best = last
         running = [
             following
             for last, following in unsettled
             if following.cost < max(best.cost, last.cost * (1 - _WORTHWHILE_GAIN))
         ]
         if not running:
-            return best
-    raise NotConverged(f"k-means did not settle in {most_passes} passes")
+            break
+    if not best.centres:
+        raise NotConverged(f"no start of k-means settled in {most_passes} passes")
+    return best
 
 
 def _regroup(

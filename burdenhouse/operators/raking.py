@@ -9,32 +9,34 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from burdenhouse.errors import NotConverged
 from burdenhouse.operators.skew import Lookup
 from burdenhouse.operators.staging import materialize
 
 # The helpers below travel with their tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MOST_STEPS = 500
 _LAST_STEP = 1e-10
+_SOLUTION = "factors array<double>, components array<int>, column_seen array<boolean>, fits boolean"
 
 
-def rake(rows: DataFrame, table: Sequence[str], observed: str, width: int) -> DataFrame:
+def rake(
+    rows: DataFrame, table: Sequence[str], observed: str, width: int, most_steps: int = 500
+) -> DataFrame:
     """Add `fitted` to rows that each have an array of `width` positive or null values.
 
     Within each `table`, fitted and observed values have the same sums over the observed places
     of every row and every column. A fitted value is null where no chain of observations links
     its row to its column; `column_seen` tells which columns have any observation in the table.
-    `rows` is read twice, so it should be a written table.
+    `rows` is read twice, so it should be a written table. Raises `NotConverged` if a table's
+    factors have not settled after `most_steps`.
 
     Rows that are observed in the same columns act as one, so Spark first sums them. That
     leaves at most 2**width rows per table from which to find the column factors.
     """
     values = [f"double({observed}[{index}])" for index in range(width)]
     pattern = " + ".join(f"nvl2({value}, {1 << index}, 0)" for index, value in enumerate(values))
-    solve = F.pandas_udf(
-        _solve_tables, "factors array<double>, components array<int>, column_seen array<boolean>"
-    )
+    solve = F.pandas_udf(lambda patterns: _solve_tables(patterns, most_steps), _SOLUTION)
     columns = materialize(
         rows.groupBy(*table, F.expr(pattern))
         .agg(F.array(*[F.expr(f"coalesce(sum({value}), 0)") for value in values]).alias("sums"))
@@ -43,6 +45,9 @@ def rake(rows: DataFrame, table: Sequence[str], observed: str, width: int) -> Da
         .select(*table, solve("patterns").alias("solution"))
         .select(*table, "solution.*")
     )
+    tables, unsettled = columns.selectExpr("count(*)", "count_if(NOT fits)").first()
+    if unsettled:
+        raise NotConverged(f"{unsettled} of {tables} tables did not settle in {most_steps} steps")
     places = list(enumerate(values))
     total = " + ".join(f"coalesce({value}, 0)" for value in values)
     exposure = " + ".join(f"nvl2({value}, factors[{index}], 0)" for index, value in places)
@@ -52,33 +57,37 @@ def rake(rows: DataFrame, table: Sequence[str], observed: str, width: int) -> Da
         for index in range(width)
     ]
     return (
-        Lookup.of(columns, *table)
+        Lookup(columns, table, tables)
         .join_to(rows)
         .selectExpr("*", f"({total}) / ({exposure}) AS factor", f"coalesce({component}) component")
         .select(*rows.columns, F.array(*fitted).alias("fitted"), "column_seen")
     )
 
 
-def _solve_tables(patterns: pd.Series) -> pd.DataFrame:
-    solutions = [_solve(np.stack(table)) for table in patterns]
-    return pd.DataFrame(solutions, columns=["factors", "components", "column_seen"])
+def _solve_tables(patterns: pd.Series, most_steps: int) -> pd.DataFrame:
+    solutions = [_solve(np.stack(table), most_steps) for table in patterns]
+    return pd.DataFrame(solutions, columns=["factors", "components", "column_seen", "fits"])
+
 
+def _solve(sums: np.ndarray, most_steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+    """Per column: its factor, the first column it is linked to, and whether it is observed.
 
-def _solve(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per column: its factor, the first column it is linked to, and whether it is observed."""
+    Last comes whether all factors have settled.
+    """
     seen = sums > 0
     width = sums.shape[1]
     linked = np.linalg.matrix_power((seen.T @ seen) | np.eye(width, dtype=bool), width)
     components = linked.argmax(axis=1)
-    factors = np.ones(width)
+    factors, settled = np.ones(width), np.ones(width, bool)
     for component in np.unique(components):
         columns = components == component
         if columns.sum() > 1:
-            factors[columns] = _column_factors(sums[seen[:, columns].any(axis=1)][:, columns])
-    return factors, components.astype(np.int32), seen.any(axis=0)
+            own = sums[seen[:, columns].any(axis=1)][:, columns]
+            factors[columns], settled[columns] = _column_factors(own, most_steps)
+    return factors, components.astype(np.int32), seen.any(axis=0), bool(settled.all())
 
 
-def _column_factors(sums: np.ndarray) -> np.ndarray:
+def _column_factors(sums: np.ndarray, most_steps: int) -> tuple[np.ndarray, bool]:
     """Newton's method on the log factors of linked columns, the largest column held at 1.
 
     Plain alternate scaling can take millions of steps where columns are barely linked.
@@ -87,7 +96,7 @@ def _column_factors(sums: np.ndarray) -> np.ndarray:
     row_sums = sums.sum(axis=1, keepdims=True)
     free = np.arange(sums.shape[1]) != sums.sum(axis=0).argmax()
     logs = np.zeros(sums.shape[1])
-    for _ in range(_MOST_STEPS):
+    for _ in range(most_steps):
         shares = seen * np.exp(logs)
         shares /= shares.sum(axis=1, keepdims=True)
         coupling = shares.T @ (row_sums * shares)
@@ -99,7 +108,7 @@ def _column_factors(sums: np.ndarray) -> np.ndarray:
         step = np.linalg.solve(curvature[free][:, free], misfit[free])
         reach = np.ptp(np.append(step, 0))
         if reach < _LAST_STEP:
-            break
+            return np.exp(logs), True
         # Shortening a long step like this is sure to improve the fit.
         logs[free] += step * np.log1p(reach) / reach
-    return np.exp(logs)
+    return np.exp(logs), False
