@@ -1,6 +1,6 @@
 """How certain the attributable shares are, and how they differ by sex, age and region."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenhouse.catalog import query
@@ -21,8 +21,11 @@ from burdenhouse.sources.tables import read_table
 # With fewer regions than this, resampling them says too little.
 FEWEST_REGIONS = 20
 
-# A region starts out as if it had this many facts that match their groups' means exactly.
-_PRIOR_FACTS = 5
+# A region starts out as if it had so many facts that match their groups' means exactly.
+_PRIOR_FACTS = (5, 20, 80, 320)
+
+_GROUP = ["pair", "sex_id", "age_group_id"]
+_PLACE = ["pair", "region_id"]
 
 
 def share_errors(facts: DataFrame) -> DataFrame:
@@ -50,41 +53,70 @@ def predict_fractions(facts: DataFrame, last_training_year: int = 2021) -> DataF
 
     The prediction is the mean fraction of the fact's pair, sex and age group in the training
     years, times the level at which its region lay against those means for that pair. A
-    region's level is drawn towards 1 the fewer facts it has.
+    region's level is drawn towards 1 the fewer facts it has. How strongly is tried out on the
+    last training year; if levels gain nothing there, or it is the only one, the means stand alone.
     """
-    group, place = ["pair", "sex_id", "age_group_id"], ["pair", "region_id"]
     total, attributable = F.col("total_deaths"), F.col("attributable_deaths")
     used = facts.where(single_sex() & single_age_group() & known_year() & (total >= 1)).withColumn(
         "label", F.when(attributable.between(0, total), ratio(attributable, total))
     )
     is_training = F.col("year_id") <= YEAR_IDS[last_training_year]
+    labelled = used.where(is_training & attributable.between(0, total))
+    in_trial_year = F.col("year_id") == labelled.agg(F.max("year_id")).first()[0]
     training = materialize(
-        used.where(is_training & attributable.between(0, total))
-        .groupBy(*group, "region_id")
-        .agg(F.count("*").alias("facts"), F.sum("label").alias("labels"))
+        labelled.groupBy(*_GROUP, "region_id", in_trial_year.alias("in_trial_year")).agg(
+            F.count("*").alias("facts"), F.sum("label").alias("labels")
+        )
     )
+    trial = _with_experience(labelled.where(in_trial_year), training.where("NOT in_trial_year"))
+    return _with_experience(used.where(~is_training), training).select(
+        "fact_id",
+        "pair",
+        F.col("label").alias("observed_fraction"),
+        _prediction(_best_prior(trial)).alias("predicted_fraction"),
+    )
+
+
+def _with_experience(facts: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the `mean` of each fact's group, and its region's `level` over so many `facts`."""
     groups = materialize(
-        training.groupBy(*group).agg(
+        training.groupBy(*_GROUP).agg(
             F.sum("facts").alias("weight"), F.expr("sum(labels) / sum(facts) AS mean")
         )
     )
     size, overall_mean = groups.selectExpr("count(*)", "sum(mean * weight) / sum(weight)").first()
-    means = Lookup(groups, group, size)
+    means = Lookup(groups, _GROUP, size)
+    level = F.expr("try_divide(sum(labels), sum(facts * mean)) AS level")
+    levels = means.join_to(training).groupBy(*_PLACE).agg(level, F.sum("facts").alias("facts"))
+    placed = Lookup.of(materialize(levels), *_PLACE).join_to(means.join_to(facts, "left"), "left")
+    return placed.withColumn("mean", F.coalesce("mean", F.lit(overall_mean)))
 
-    trust = F.sum("facts") / (F.sum("facts") + _PRIOR_FACTS)
-    raw_level = F.expr("try_divide(sum(labels), sum(facts * mean))")
-    level = (1 + trust * (raw_level - 1)).alias("level")
-    levels = means.join_to(training).groupBy(*place).agg(level)
 
-    scored = means.join_to(used.where(~is_training), "left")
-    scored = Lookup.of(materialize(levels), *place).join_to(scored, "left")
-    guess = F.coalesce("mean", F.lit(overall_mean)) * F.coalesce("level", F.lit(1.0))
-    return scored.select(
-        "fact_id",
-        "pair",
-        F.col("label").alias("observed_fraction"),
-        F.when(guess > 1, 1.0).otherwise(guess).alias("predicted_fraction"),
+def _prediction(prior_facts: int | None) -> Column:
+    if prior_facts is None:
+        return F.col("mean")
+    guess = F.expr(f"mean * (1 + coalesce((level - 1) * facts / (facts + {prior_facts}), 0))")
+    return F.when(guess > 1, 1.0).otherwise(guess)
+
+
+def _best_prior(trial: DataFrame) -> int | None:
+    """The prior that lowers the absolute error most, if any does so by two standard errors.
+
+    The facts of a region share its good and bad years, so regions are the independent units.
+    """
+
+    def error(prior_facts: int | None) -> Column:
+        return F.abs(F.col("label") - _prediction(prior_facts))
+
+    gains = {f"gain_{prior}": F.sum(error(None) - error(prior)) for prior in _PRIOR_FACTS}
+    sure_gains = (
+        trial.groupBy("region_id")
+        .agg(*(gain.alias(name) for name, gain in gains.items()))
+        .selectExpr(*(f"sum({name}) - 2 * stddev({name}) * sqrt(count(*))" for name in gains))
+        .first()
     )
+    gain, prior = max(zip((gain or 0 for gain in sure_gains), _PRIOR_FACTS, strict=True))
+    return prior if gain > 0 else None
 
 
 @query

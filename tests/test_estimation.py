@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from burdenhouse.errors import NotConverged
 from burdenhouse.model import PAIR_NAMES
-from burdenhouse.operators.clustering import k_means
+from burdenhouse.operators.clustering import _best_grouping, k_means
 from burdenhouse.operators.raking import rake
 from burdenhouse.operators.regression import fit_binomial
 from burdenhouse.operators.resampling import bootstrap_ratio
@@ -175,6 +175,28 @@ def test_fractions_beat_the_group_means_on_held_out_years(spark, sample_dir):
     assert own_error < 0.7 * (later.label - later.guess).abs().mean()
 
 
+@pytest.mark.parametrize("first_year_id", [9, 7])
+def test_regions_that_differ_by_chance_alone_do_not_spoil_the_fractions(spark, first_year_id):
+    chance = random.Random(9)
+    shocks = itertools.product(range(200), range(first_year_id, 12))
+    fractions = {key: 0.5 + chance.gauss(0, 0.08) for key in shocks}
+    cells = itertools.product(fractions.items(), (1, 2), range(1, 5))
+    facts = pd.DataFrame(
+        [(*key, sex, age, 100 * fraction) for (key, fraction), sex, age in cells],
+        columns=["region_id", "year_id", "sex_id", "age_group_id", "attributable_deaths"],
+    ).assign(pair="any", total_deaths=100.0, fact_id=lambda rows: rows.index)
+    error = F.avg(F.abs(F.col("observed_fraction") - F.col("predicted_fraction")))
+    own_error = predict_fractions(spark.createDataFrame(facts)).agg(error).first()[0]
+    labels, is_later = facts.attributable_deaths / 100, facts.year_id > 9
+    assert own_error <= 1.01 * (labels[is_later] - labels[~is_later].mean()).abs().mean()
+
+
+def test_raking_that_has_not_settled_is_an_error(spark):
+    rows = spark.sql("SELECT 1 AS name, explode(array(array(1, 5, NULL), array(2, 3, 9))) AS seen")
+    with pytest.raises(NotConverged):
+        rake(rows, ["name"], "seen", 3, most_steps=2)
+
+
 def test_fractions_do_not_look_at_the_years_they_predict(spark, small_dir):
     facts = read_table(spark, small_dir, "fact_burden")
     hidden = F.expr("if(year_id > 9, NULL, attributable_deaths)")
@@ -290,6 +312,15 @@ def test_k_means_finds_the_best_of_all_groupings_despite_an_outlier(spark):
     assert grouping_cost(values[:, None], found) == pytest.approx(best)
 
 
+def test_k_means_gives_a_settled_grouping_or_none(spark):
+    points = spark.sql("SELECT explode(array(0D, 0.28D, 0.3D, 0.31D, 0.69D, 0.7D, 0.72D)) AS x")
+    losing_one, settled = [[0.2], [0.41], [0.98]], [[0.0], [0.3], [0.7]]
+    slow = [[0.69], [0.7], [0.72]]
+    with pytest.raises(NotConverged):
+        _best_grouping(points, ["x"], [losing_one], most_passes=9)
+    assert _best_grouping(points, ["x"], [slow, settled], most_passes=1).centres == settled
+
+
 def test_fewer_distinct_points_than_clusters(spark):
     labels = clustered(spark, [0.1, 0.7, 0.1, 0.7, 0.1], 4)
     assert list(labels) in ([0, 1, 0, 1, 0], [1, 0, 1, 0, 1])
