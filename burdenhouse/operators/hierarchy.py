@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burdenhouse.operators.skew import Lookup
-from burdenhouse.operators.staging import materialize
+from burdenhouse.operators.staging import materialize, release
 
 # Amounts circle a cycle many times before it is recognised, so they need room.
 _WIDE_TYPE = "decimal(38,2)"
@@ -53,11 +53,12 @@ def _linked(nodes: DataFrame, key: str, parent: str, amounts: Sequence[str]) ->
     )
 
 
-def _settle(state: DataFrame, size: int, amounts: Sequence[str]) -> DataFrame:
-    while True:
-        state = materialize(_jump(state, size, amounts))
-        if state.where("reached AND (lowered OR NOT reached_again)").isEmpty():
-            return state
+def _settle(own: DataFrame, size: int, amounts: Sequence[str]) -> DataFrame:
+    state = materialize(_jump(own, size, amounts))
+    while not state.where("reached AND (lowered OR NOT reached_again)").isEmpty():
+        earlier, state = state, materialize(_jump(state, size, amounts))
+        release(earlier)
+    return state
 
 
 def _jump(state: DataFrame, size: int, amounts: Sequence[str]) -> DataFrame:

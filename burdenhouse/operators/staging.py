@@ -4,6 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +21,7 @@ from burdenhouse.sinks.store import TableStore
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _SCRATCH: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,6 +64,8 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     scratch.remove_at_exit()
     table = spark.read.schema(rows.schema).parquet(scratch.path)
     _SCRATCH[table] = scratch
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(table)
     return table
 
 
@@ -70,6 +76,18 @@ def release(*tables: DataFrame) -> None:
             scratch.remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Free the scratch tables that a block or function makes, but for those taken off the list."""
+    made: list[DataFrame] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield made
+    finally:
+        _SCOPE.reset(outer)
+        release(*made)
+
+
 def evaluated_once(**columns: Column) -> Column:
     """Columns for a `select` that later filters and lambdas take as values.
 

@@ -5,7 +5,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from burdenhouse.errors import StoreError
-from burdenhouse.operators.staging import materialize, shared_folder
+from burdenhouse.operators.hierarchy import roll_up
+from burdenhouse.operators.staging import materialize, release, scratch_scope, shared_folder
 from burdenhouse.sinks.store import TableStore
 
 
@@ -72,6 +73,20 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_scratch_tables_are_freed_and_loops_free_their_own(spark, store):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.iterdir())
+    chain = spark.range(9).selectExpr("id", "id - 1 AS parent", "1 AS amount")
+    with scratch_scope():
+        roll_up(chain, "id", "parent", ["amount"])
+        assert len(set(folder.iterdir()) - before) == 2
+    assert set(folder.iterdir()) == before
+    publish(store, a=2)
+    published = store.current().read("a")
+    release(published)
+    assert published.count() == 2
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StoreError, match="spark.checkpoint.dir"):
