@@ -3,11 +3,14 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from burdenhouse.operators.skew import shuffle_tasks
 from burdenhouse.sources.split_text import FILE, file_lookup, read_sources
 
-# A file up to this size is never worth splitting.
-_SMALL_FILE_BYTES = 4 * 1024 * 1024
+# The session setting for the size beyond which one task should not parse a file alone.
+OUTSIZED_FILE_BYTES = "spark.burdenhouse.outsizedFileBytes"
+_OUTSIZED_BY_DEFAULT = 16 * 1024 * 1024
 
 
 def read_whole_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -21,20 +24,24 @@ def unpack_evenly(
 ) -> DataFrame:
     """Apply `unpack` to the files, with the result spread over all cores for further parsing.
 
-    A scan of several splits per core evens out by itself, so large inputs are never shuffled;
-    nor are streams. A smaller scan is shuffled by file. If one of its files is more than a
-    core's share, the unpacked rows are dealt out again by their `position` in the file.
+    The rows of an outsized file are dealt out by their `position` in it, in a table of any size
+    and in a stream. Other files are parsed where they are read. Telling the two apart takes a
+    second scan, which costs far less than parsing, or than shuffling all rows would.
     """
+    spark = files.sparkSession
+    limit = int(spark.conf.get(OUTSIZED_FILE_BYTES, str(_OUTSIZED_BY_DEFAULT)))
+    is_outsized = F.zeroifnull(F.octet_length("content")) > limit
+    outsized = files.where(is_outsized)
+    if position is None or (not files.isStreaming and outsized.isEmpty()):
+        return unpack(_on_all_cores(files))
+    tasks = max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    dealt_out = unpack(outsized).repartition(tasks, "file_id", position)
+    return unpack(_on_all_cores(files.where(~is_outsized))).unionByName(dealt_out)
+
+
+def _on_all_cores(files: DataFrame) -> DataFrame:
+    """Deal whole files out if the scan has too few splits to keep the cores busy."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or (splits := files.rdd.getNumPartitions()) >= 2 * cores:
-        return unpack(files)
-    rows = unpack(files.repartition(cores, "file_id"))
-    if position and splits > 1 and _has_outsized_file(files, cores):
-        return rows.repartition(cores, "file_id", position)
-    return rows
-
-
-def _has_outsized_file(files: DataFrame, cores: int) -> bool:
-    sizes = files.selectExpr("octet_length(content) AS size")
-    limit = f"greatest(sum(size) / {cores}, {_SMALL_FILE_BYTES})"
-    return bool(sizes.selectExpr(f"max(size) > {limit}").first()[0])
+    if files.isStreaming or files.rdd.getNumPartitions() >= 2 * cores:
+        return files
+    return files.repartition(cores, "file_id")

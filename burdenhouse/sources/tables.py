@@ -1,9 +1,17 @@
-"""The input tables and their declared schemas. Each is `<data_dir>/<name>.parquet`."""
+"""The input tables and their declared schemas. Each is `<data_dir>/<name>.parquet`.
+
+The folder may also be a published warehouse, whose facts and dimensions then go by the same names.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from burdenhouse.errors import SchemaMismatch
+from burdenhouse.model import PAIRS
+from burdenhouse.sinks.store import TableStore, Version
 
 SCHEMAS = {
     "dump_files": "file_id bigint, country_code string, path string, content binary",
@@ -47,16 +55,70 @@ SCHEMAS = {
     ),
 }
 
+# Where a warehouse keeps facts that it took over unchecked, and that belong to none of the pairs.
+OTHER_FACTS = "other_facts"
+
+_WAREHOUSE_TABLES = {"fact_burden", "dim_country", "dim_region"}
+_FILE_TABLES = {"dump_files", "csv_files"}
+
 # A stream takes about this much input per core into one batch.
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_tables(spark, data_dir, name)[0]
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    """The tables of a folder. Those of a warehouse all come from its current version."""
+    if _WAREHOUSE_TABLES.issuperset(names):
+        version = TableStore(spark, data_dir).current()
+        if version.number:
+            return [_published(version, name) for name in names]
+    return [_scan(spark, data_dir, name) for name in names]
+
+
+def stacked_facts(warehouse: Version) -> DataFrame:
+    """Read the fact tables as one frame; a filter on `pair` skips the other tables."""
+    tables = [
+        warehouse.read(pair.fact_table)
+        .withColumnRenamed(pair.deaths_column, "total_deaths")
+        .select(F.lit(pair.name).alias("pair"), "*")
+        for pair in PAIRS
+    ]
+    others = [warehouse.read(OTHER_FACTS)] if OTHER_FACTS in warehouse else []
+    return reduce(DataFrame.unionByName, tables + others)
+
+
+def _published(warehouse: Version, name: str) -> DataFrame:
+    """A warehouse's table in its declared shape. A national warehouse has no regions."""
+    declared = warehouse.store.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+    if name == "dim_region" and name not in warehouse:
+        return declared
+    rows = stacked_facts(warehouse) if name == "fact_burden" else warehouse.read(name)
+    return declared.unionByName(rows, allowMissingColumns=True).select(*declared.columns)
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    reader = _reading_session(spark, name)
+    rows = reader.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if reader is spark:
+        return rows
+    # A union belongs to the session of its first part, which Catalyst then drops as empty.
+    return spark.range(0).selectExpr(*(f"NULL {each}" for each in rows.columns)).limit(0).union(rows)
+
+
+def _reading_session(spark: SparkSession, name: str) -> SparkSession:
+    """For a table of whole files, a copy of the session that decodes one row at a time.
+
+    Spark's usual batch of 4,096 rows would not fit a task. A scan keeps the settings of the
+    session that declared it, whenever it runs, so the caller's other scans stay as they are.
+    """
+    if name not in _FILE_TABLES:
+        return spark
+    reader = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    reader.conf.set("spark.sql.parquet.columnarReaderBatchSize", 1)
+    return reader
 
 
 def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,7 +145,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # The braces make the path a pattern, which may match a single file as well as a folder.
     return (
-        spark.readStream.schema(SCHEMAS[name])
+        _reading_session(spark, name)
+        .readStream.schema(SCHEMAS[name])
         .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{data_dir}/{{{name}}}.parquet")
     )

@@ -3,7 +3,7 @@
 import io
 import math
 import uuid
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 
 from burdenhouse.definitions import sql_definition
 from burdenhouse.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
+from burdenhouse.session import session_settings as settings
+from burdenhouse.sources.packed import OUTSIZED_FILE_BYTES
 from burdenhouse.sources.tables import SCHEMAS
 
 LARGE_DATA_SETTINGS = {
@@ -19,6 +21,7 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     BROADCAST_ROWS: 0,
     HOT_KEY_ROWS: 1,
+    OUTSIZED_FILE_BYTES: 2_000,
 }
 
 _ARROW_TYPES = {
@@ -101,18 +104,3 @@ def final_plan(frame) -> str:
         with redirect_stdout(io.StringIO()) as printed:
             frame.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
-
-
-@contextmanager
-def settings(spark, values: dict):
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
