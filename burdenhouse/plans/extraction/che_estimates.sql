@@ -1,7 +1,7 @@
 -- The export lines that count for a pair, with conformed codes.
 -- uses: csv_landing
 SELECT export_kind, location_name, pair, sex_name[1] AS sex_code, age_name, cause_name, year,
-       coalesce(val, 0) AS deaths,
+       file_id, coalesce(val, 0) AS deaths,
        CASE WHEN age_name IN ('<5 years', '5-14 years') THEN '0-14'
             WHEN regexp_full_match(
                 age_name, '(15-49|15-19|20-24|25-29|30-34|35-39|40-44|45-49) years') THEN '15-49'

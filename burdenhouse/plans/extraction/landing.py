@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from burdenhouse.catalog import query
 from burdenhouse.functions.numbers import or_zero, sum_where
 from burdenhouse.operators.staging import materialize, open_store
+from burdenhouse.plans.extraction.readability import is_unreadable
 from burdenhouse.sinks.store import TableStore
 from burdenhouse.sources import exports
 from burdenhouse.sources.dump_layouts import LAYOUTS, Layout, source_rows
@@ -21,10 +22,8 @@ def land_dumps(rows: DataFrame, store: TableStore) -> DataFrame:
     Landed rows keep `file_id` and `row_no`, and with them the source's order. Returns an
     account of every table's rows: parsed, short, unreadable and landed.
     """
-    is_unreadable = (F.isnotnull("measure_text") & F.isnull("measure")) | (
-        F.isnotnull("year_text") & F.isnull("year")
-    )
-    fate = F.when(F.col("is_short"), "short").when(is_unreadable, "unreadable").otherwise("landed")
+    lost = F.when(F.col("is_short"), "short").when(is_unreadable(), "unreadable")
+    fate = lost.otherwise("landed")
     widest = max(len(layout.fields) for layout in LAYOUTS)
     fields = [field_at(str(index)).alias(f"field_{index}") for index in range(widest)]
     known = ("file_id", "row_no", "country_code", "table_name", "year", "measure")

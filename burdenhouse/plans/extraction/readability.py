@@ -1,4 +1,4 @@
-"""Which unreadable dump fields matter: those that a load would have to read."""
+"""Which dump rows are unreadable, and which of their fields a strict load would have to read."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,12 @@ from burdenhouse.functions.text import sex_from_text
 from burdenhouse.model import BOTH_SEXES
 
 
+def is_unreadable() -> Column:
+    """Whether a row is long enough, but has a measure or a year that cannot be read."""
+    bad_measure = F.isnotnull("measure_text") & F.isnull("measure")
+    return ~F.col("is_short") & (bad_measure | (F.isnotnull("year_text") & F.isnull("year")))
+
+
 def unreadable_fields(rows: DataFrame) -> dict[str, Column]:
     """For rows with named fields: whether the `measure` and the `year` are needed but bad.
 

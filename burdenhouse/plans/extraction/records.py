@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 ALL_COUNTRIES = tuple(RULES)
 
+_UNREADABLE_STAGES = ("set_aside", "stops_strict")
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -37,30 +39,33 @@ class Extraction:
             tallies.append(tally_dumps(files.dump_rows(dumped), dumped))
         if "CHE" in countries:
             tallies.append(tally_exports(files.export_lines(ESTIMATE_KINDS)))
-        return cls(materialize(reduce(DataFrame.unionByName, tallies)), countries)
+        # The code lists bound the tally. In one partition, nothing that follows needs a shuffle.
+        return cls(materialize(reduce(DataFrame.unionByName, tallies)).coalesce(1), countries)
 
     @cached_property
     def records(self) -> DataFrame:
-        return records_of(self.tally, self.countries)
+        return materialize(records_of(self.tally, self.countries).coalesce(1))
 
     @cached_property
     def metrics(self) -> DataFrame:
         """`row_count` per country, stage and subject; 0 where nothing was found.
 
-        The stages are `parsed` and `set_aside` per dumped table, `filtered` per export kind,
-        and `extracted` per pair.
+        The stages are `parsed`, `set_aside` and `stops_strict` per dumped table, `filtered` per
+        export kind, and `extracted` per pair.
         """
-        read = "if(country_code = 'CHE', 'filtered', 'parsed')"
+        stages = (
+            "stack(3, if(country_code = 'CHE', 'filtered', 'parsed'), source, row_count,"
+            " 'set_aside', source, set_aside, 'stops_strict', source, stops_strict)"
+            " AS (stage, subject, row_count)"
+        )
         counts = [
             self._zero_counts(),
-            self.tally.selectExpr("country_code", read, "source", "row_count"),
-            self.tally.where("set_aside > 0").selectExpr(
-                "country_code", "'set_aside'", "source", "set_aside"
-            ),
+            self.tally.selectExpr("country_code", stages).where("row_count > 0"),
             self.records.selectExpr("country_code", "'extracted'", "pair", "1L"),
         ]
         return (
             reduce(DataFrame.union, counts)
+            .coalesce(1)
             .groupBy("country_code", "stage", "subject")
             .agg(F.sum("row_count").alias("row_count"))
         )
@@ -70,7 +75,7 @@ class Extraction:
             *(
                 (layout.country_code, stage, layout.table_name)
                 for layout in LAYOUTS
-                for stage in ("parsed", "set_aside")
+                for stage in ("parsed", *_UNREADABLE_STAGES)
             ),
             *(("CHE", "filtered", kind) for kind in ESTIMATE_KINDS),
             *((code, "extracted", pair) for code in ALL_COUNTRIES for pair in PAIR_NAMES),
@@ -90,19 +95,22 @@ def extract_records(
 ) -> DataFrame:
     """The conformed records of these countries. The row counts of each stage are logged.
 
-    Rows whose measure or year is unreadable are set aside with a warning. With `strict`
-    they raise `UnreadableRows` instead. A source without files raises `MissingSource`.
+    Rows whose measure or year is unreadable are set aside with a warning. With `strict`, those
+    that their codes do not rule out anyway raise `UnreadableRows`. A source without files
+    raises `MissingSource`.
     """
     extraction = Extraction.read(files, countries)
-    set_aside = []
+    unreadable = {stage: [] for stage in _UNREADABLE_STAGES}
     for country, stage, subject, row_count in sorted(extraction.metrics.collect()):
         log.info("%s %s %s: %d", country, stage, subject, row_count)
-        if stage == "set_aside" and row_count:
-            set_aside.append(f"{row_count} in {country} {subject}")
-    if set_aside and strict:
-        raise UnreadableRows(f"unreadable rows: {', '.join(set_aside)}")
+        if stage in unreadable and row_count:
+            unreadable[stage].append(f"{row_count} in {country} {subject}")
+    set_aside, stopping = (", ".join(counts) for counts in unreadable.values())
     if set_aside:
-        log.warning("rows set aside as unreadable: %s", ", ".join(set_aside))
+        log.warning("rows set aside as unreadable: %s", set_aside)
+        log.warning("rows that would stop a strict load: %s", stopping or "none")
+    if stopping and strict:
+        raise UnreadableRows(f"unreadable rows: {stopping}")
     return extraction.records
 
 
@@ -134,4 +142,4 @@ def che_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extraction's run log: rows parsed, filtered and extracted for each country."""
     files = PackedFiles(spark, data_dir, missing_is_empty=True)
-    return Extraction.read(files).metrics.where("stage != 'set_aside'")
+    return Extraction.read(files).metrics.where(~F.col("stage").isin(*_UNREADABLE_STAGES))

@@ -33,18 +33,22 @@ def cell() -> Column:
     )
 
 
-def records(cells: DataFrame) -> DataFrame:
-    """Records with their `source_year_id`. Two ids of one year give two records."""
+def dated_counts(cells: DataFrame) -> DataFrame:
+    """The registry's cells whose year id decodes to one of the warehouse's years."""
     years = (
         cells.where(F.col("source") == SWE_YEARS.table_name)
         .select("year_id", F.col("last_value").cast("int").alias("year"))
         .where(within("year", YEARS))
     )
+    counts = cells.where(F.col("source") == SWE_REGISTRY.table_name)
+    return counts.drop("year").join(years, "year_id").withColumn("age_group_code", F.lit(ALL_AGES))
+
+
+def records(cells: DataFrame) -> DataFrame:
+    """Records with their `source_year_id`. Two ids of one year give two records."""
     return (
-        cells.where(F.col("source") == SWE_REGISTRY.table_name)
-        .drop("year")
-        .join(years, "year_id")
-        .withColumns({"age_group_code": F.lit(ALL_AGES), "total_deaths": F.col("value_sum")})
+        dated_counts(cells)
+        .withColumn("total_deaths", F.col("value_sum"))
         .withColumn("attributable_deaths", fraction_of_total(SWE_FRACTIONS))
         .select(*RECORD_COLUMNS, F.col("year_id").alias("source_year_id"))
     )

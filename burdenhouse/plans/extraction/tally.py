@@ -6,7 +6,7 @@ go under a null cell. Every figure can be combined in any order: map-side before
 shuffle, and across the batches of a stream.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from burdenhouse.functions.text import read_code
 from burdenhouse.operators.constraints import any_true
 from burdenhouse.operators.staging import evaluated_once
 from burdenhouse.plans.extraction import che, deu, swe, usa
-from burdenhouse.plans.extraction.readability import unreadable_fields
+from burdenhouse.plans.extraction.readability import is_unreadable, unreadable_fields
 from burdenhouse.sources.dump_layouts import DEU_RATES, SWE_YEARS, named_rows
 
 # Each country's rules, in loading order: the `cell` of a source row, and `records` from cells.
@@ -38,18 +38,20 @@ _LAST_ROW_WINS = [layout.table_name for layout in (*DEU_RATES, SWE_YEARS)]
 _SOURCE_ORDER = f"CAST(place.major AS decimal(19,0)) * {10**19} + place.minor"
 
 
-def tally_dumps(rows: DataFrame, countries: Collection[str]) -> DataFrame:
-    """The tally of these countries' dump rows."""
+def tally_dumps(rows: DataFrame, countries: Collection[str], by: Sequence[str] = ()) -> DataFrame:
+    """The tally of these countries' dump rows, kept apart `by` further columns."""
     named = named_rows(rows, countries)
     coded = named.withColumns(
         {
-            "is_set_aside": any_true(unreadable_fields(named)),
+            "is_set_aside": is_unreadable(),
+            "stops_strict": any_true(unreadable_fields(named)),
             **{name: read_code(F.col(name)) for name in _CODES if name in named.columns},
         }
     )
     cells = [F.when(F.col("country_code") == code, RULES[code].cell()) for code in countries]
     return _tally(
         coded,
+        by,
         source=F.col("table_name"),
         cell=F.when(~F.col("is_short"), F.coalesce(*cells)),
         value=F.nvl2("measure_text", "measure", "year"),
@@ -57,10 +59,12 @@ def tally_dumps(rows: DataFrame, countries: Collection[str]) -> DataFrame:
     )
 
 
-def tally_exports(lines: DataFrame) -> DataFrame:
+def tally_exports(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The tally of the CHE export lines that give death counts."""
+    constants = ("'CHE' AS country_code", "false AS is_set_aside", "false AS stops_strict")
     return _tally(
-        che.death_counts(lines).selectExpr("*", "'CHE' AS country_code", "false AS is_set_aside"),
+        che.death_counts(lines).selectExpr("*", *constants),
+        by,
         source=F.col("export_kind"),
         cell=che.cell(),
         value=F.col("val"),
@@ -69,27 +73,30 @@ def tally_exports(lines: DataFrame) -> DataFrame:
 
 
 def _tally(
-    rows: DataFrame, *, source: Column, cell: Column, value: Column, place: Column
+    rows: DataFrame, by: Sequence[str], source: Column, cell: Column, value: Column, place: Column
 ) -> DataFrame:
     """Each row is a tally of one."""
     singles = rows.select(
+        *by,
         "country_code",
         source.alias("source"),
         evaluated_once(cell=cell),
         F.lit(1).alias("row_count"),
         F.expr("if(is_set_aside, 1, 0) AS set_aside"),
+        F.expr("if(stops_strict, 1, 0) AS stops_strict"),
         value.alias("value_sum"),
         value.alias("last_value"),
         place.alias("source_order"),
     )
-    return combine_tallies(singles)
+    return combine_tallies(singles, by)
 
 
-def combine_tallies(tallies: DataFrame) -> DataFrame:
+def combine_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One tally from several that are stacked."""
-    return tallies.groupBy("country_code", "source", "cell").agg(
+    return tallies.groupBy(*by, "country_code", "source", "cell").agg(
         F.sum("row_count").alias("row_count"),
         F.sum("set_aside").alias("set_aside"),
+        F.sum("stops_strict").alias("stops_strict"),
         F.sum("value_sum").alias("value_sum"),
         F.max_by("last_value", "source_order").alias("last_value"),
         F.max("source_order").alias("source_order"),

@@ -41,7 +41,8 @@ def start_dump_ingest(
     def apply(batch: DataFrame, draft: Draft) -> None:
         tally = tally_dumps(packed_dump_rows(batch), DUMP_COUNTRIES)
         if TALLY_TABLE in draft:
-            tally = combine_tallies(tally.unionByName(draft.read(TALLY_TABLE)))
+            earlier = draft.read(TALLY_TABLE)
+            tally = combine_tallies(tally.unionByName(earlier, allowMissingColumns=True))
         records = records_of(draft.replace(TALLY_TABLE, tally), DUMP_COUNTRIES)
         sums = [F.sum(name).alias(name) for name in MEASURES]
         draft.replace(RECORDS_TABLE, records.groupBy(*RECORD_KEY).agg(*sums))

@@ -6,7 +6,9 @@ from burdenhouse.errors import MissingSource, UnreadableRows
 from burdenhouse.model import RECORD_COLUMNS
 from burdenhouse.plans.extraction.archive import che_folder_extract
 from burdenhouse.plans.extraction.landing import dump_landing
+from burdenhouse.plans.extraction.lineage import record_lineage
 from burdenhouse.plans.extraction.records import (
+    Extraction,
     che_extract,
     deu_extract,
     extract_records,
@@ -61,6 +63,35 @@ def test_strict_passes_over_fields_that_no_record_needs(spark, tmp_path):
     assert usa_extract(spark, data, strict=True).count() == 2
 
 
+def test_rows_set_aside_and_rows_that_stop_a_strict_load_are_counted_apart(spark, odd_dir):
+    metrics = Extraction.read(PackedFiles(spark, odd_dir)).metrics.where("row_count > 0")
+    set_aside, stopping = (
+        tuples_of(metrics.where(metrics.stage == stage).drop("stage"))
+        for stage in ("set_aside", "stops_strict")
+    )
+    table = ("country_code", "table_name")
+    landing = dump_landing(spark, odd_dir).where("unreadable_rows > 0")
+    to_mend = dump_strict_check(spark, odd_dir).dropDuplicates(["file_id", "row_no"])
+    assert set_aside == tuples_of(landing, *table, "unreadable_rows")
+    assert stopping == tuples_of(to_mend.groupBy(*table).count()) != set_aside
+
+
+def test_lineage_lists_just_the_rows_that_a_record_uses(spark, tmp_path):
+    lineage = record_lineage(spark, write_raw_files(tmp_path))
+    assert tuples_of(lineage, "path", "sex_code", "role", "source_rows", "value_sum") == [
+        ("DEU", "F", "population", 2, 83e6),
+        ("DEU", "F", "rate", 1, 25.5),
+        ("DEU", "M", "rate", 1, 5),
+        ("SWE", "F", "total", 2, 3742),
+        ("USA", "B", "attributable", 1, 0),
+        ("USA", "M", "attributable", 2, 12.125),
+        ("USA", "M", "total", 2, 120),
+        ("attributable", "M", "attributable", 1, 4.5),
+        ("total", "F", "total", 1, 0),
+        ("total", "M", "total", 2, 42),
+    ]
+
+
 def test_either_kind_of_export_is_required(spark, tmp_path):
     with pytest.raises(MissingSource, match="attributable"):
         che_extract(spark, write_raw_files(tmp_path, without="attributable"))
