@@ -10,7 +10,7 @@ from burdenhouse.codebooks import BENCHMARK_YEAR, PUBLISHED_RANGES, USA_YEARS
 from burdenhouse.functions.dimensions import calendar_year, in_year, known_pair, known_year
 from burdenhouse.functions.literals import constant_table
 from burdenhouse.functions.numbers import or_zero, sum_deaths, sum_measures, sum_where, whole
-from burdenhouse.model import COUNTRIES, PAIRS, SUM_TYPE, Pair
+from burdenhouse.model import COUNTRIES, PAIRS, SUM_TYPE, YEARS, Pair
 from burdenhouse.sources.tables import read_table, read_tables
 
 SOURCE_COUNTRIES = tuple(code for _, code, _ in COUNTRIES)
@@ -20,10 +20,10 @@ def read_facts_and_countries(spark: SparkSession, data_dir: str) -> list[DataFra
     return read_tables(spark, data_dir, "fact_burden", "dim_country")
 
 
-def facts_of_country(facts: DataFrame, countries: DataFrame, code: str) -> DataFrame:
-    """One country's facts. Its id is fetched first, so that the filter reaches the scan."""
-    country = countries.where(F.col("country_code") == code).first()
-    return facts.where(F.col("country_id") == (country.country_id if country else None))
+def facts_of_countries(facts: DataFrame, countries: DataFrame, *codes: str) -> DataFrame:
+    """These countries' facts. Their ids are fetched first, so that the filter reaches the scan."""
+    wanted = countries.where(F.col("country_code").isin(*codes)).select("country_id").collect()
+    return facts.where(F.col("country_id").isin([country.country_id for country in wanted]))
 
 
 def _yearly_sums(facts: DataFrame, countries: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def totals_side_by_side(
         whole(or_zero(_of_pair(pair, "total_deaths"))).alias(pair.report_label) for pair in PAIRS
     ]
     return (
-        _yearly_sums(facts, countries.where(F.col("country_code").isin(*codes)))
+        _yearly_sums(facts_of_countries(facts, countries, *codes), countries)
         .groupBy("country_name", "year")
         .agg(*totals)
         .orderBy("country_name", "year")
@@ -78,7 +78,7 @@ def risk_comparison(
     """One country's total deaths per pair, for each of the years; null where it has none."""
     totals = [_of_pair(pair, "total_deaths").alias(pair.report_label) for pair in PAIRS]
     sums = (
-        facts_of_country(facts, countries, code)
+        facts_of_countries(facts, countries, code)
         .where(known_pair() & known_year())
         .groupBy("pair", calendar_year())
         .agg(*sum_measures())
@@ -113,7 +113,8 @@ def range_check(
         facts.sparkSession, ranges, country_code="string", pair="string", low="long", high="long"
     )
     sums = (
-        facts.where(in_year(year) & F.col("pair").isin([pair for _, pair, _, _ in ranges]))
+        facts_of_countries(facts, countries, *(code for code, _, _, _ in ranges))
+        .where(in_year(year) & F.col("pair").isin([pair for _, pair, _, _ in ranges]))
         .groupBy("country_id", "pair")
         .agg(sum_deaths("attributable_deaths").alias("attributable_deaths"))
         .join(countries, "country_id")
@@ -143,9 +144,10 @@ def warehouse_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def usa_risk_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def usa_risk_comparison(spark: SparkSession, data_dir: str, *, country: str = "USA") -> DataFrame:
     """The deaths of the four pairs in the USA, year by year."""
-    return risk_comparison(*read_facts_and_countries(spark, data_dir), "USA", USA_YEARS)
+    years = USA_YEARS if country == "USA" else YEARS
+    return risk_comparison(*read_facts_and_countries(spark, data_dir), country, years)
 
 
 @query

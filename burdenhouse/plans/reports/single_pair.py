@@ -1,6 +1,6 @@
 """Questions about one pair: its trend, its split by sex, its rate and its attributable share.
 
-The named queries ask them about smoking and lung cancer.
+The named queries ask them about smoking and lung cancer, unless given another pair.
 """
 
 from collections.abc import Mapping
@@ -14,7 +14,7 @@ from burdenhouse.functions.dimensions import calendar_year, in_year, known_year,
 from burdenhouse.functions.literals import look_up
 from burdenhouse.functions.numbers import rounded_quotient, sum_deaths, sum_measures, whole
 from burdenhouse.model import SEX_IDS, SEXES, SMOKING, Pair
-from burdenhouse.plans.reports.countries import facts_of_country, read_facts_and_countries
+from burdenhouse.plans.reports.countries import facts_of_countries, read_facts_and_countries
 
 
 def _country_sums(facts: DataFrame, countries: DataFrame, pair: Pair, *ids: str) -> DataFrame:
@@ -47,7 +47,7 @@ def yearly_trend(facts: DataFrame, countries: DataFrame, pair: Pair) -> DataFram
 def country_trend(facts: DataFrame, countries: DataFrame, pair: Pair, code: str) -> DataFrame:
     """One country's whole deaths per year, sorted."""
     return (
-        facts_of_country(facts, countries, code)
+        facts_of_countries(facts, countries, code)
         .where((F.col("pair") == pair.name) & known_year())
         .groupBy(calendar_year())
         .agg(whole(sum_deaths("total_deaths")).alias(f"{pair.report_suffix}_deaths"))
@@ -80,9 +80,9 @@ def deaths_per_million(
     ranking = Window.partitionBy("year_id").orderBy(
         F.desc_nulls_first("deaths_per_million"), "country_code"
     )
-    ranked_countries = countries.where(population.isNotNull())
+    ranked = facts_of_countries(facts, countries, *populations)
     return (
-        _country_sums(facts.where(in_year(year)), ranked_countries, pair, "year_id")
+        _country_sums(ranked.where(in_year(year)), countries, pair, "year_id")
         .withColumn("deaths_per_million", rate.cast("bigint"))
         .select(
             "country_code",
@@ -128,37 +128,46 @@ def fact_detail(
 
 
 @query
-def usa_lung_cancer_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def usa_lung_cancer_trend(
+    spark: SparkSession, data_dir: str, *, pair: Pair = SMOKING, country: str = "USA"
+) -> DataFrame:
     """Yearly lung cancer deaths in the USA."""
-    return country_trend(*read_facts_and_countries(spark, data_dir), SMOKING, "USA")
+    return country_trend(*read_facts_and_countries(spark, data_dir), pair, country)
 
 
 @query
-def lung_cancer_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def lung_cancer_trend_by_country(
+    spark: SparkSession, data_dir: str, *, pair: Pair = SMOKING
+) -> DataFrame:
     """Yearly lung cancer deaths of every country."""
-    return yearly_trend(*read_facts_and_countries(spark, data_dir), SMOKING)
+    return yearly_trend(*read_facts_and_countries(spark, data_dir), pair)
 
 
 @query
-def lung_cancer_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+def lung_cancer_by_sex(spark: SparkSession, data_dir: str, *, pair: Pair = SMOKING) -> DataFrame:
     """Total and smoking-attributable lung cancer deaths of men and women in each country."""
-    return deaths_by_sex(*read_facts_and_countries(spark, data_dir), SMOKING)
+    return deaths_by_sex(*read_facts_and_countries(spark, data_dir), pair)
 
 
 @query
-def lung_cancer_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
+def lung_cancer_per_million(
+    spark: SparkSession, data_dir: str, *, pair: Pair = SMOKING, year: int = BENCHMARK_YEAR
+) -> DataFrame:
     """The source countries ranked by lung cancer deaths per million inhabitants in 2017."""
-    facts, countries = read_facts_and_countries(spark, data_dir)
-    return deaths_per_million(facts, countries, SMOKING, BENCHMARK_YEAR, POPULATIONS)
+    return deaths_per_million(*read_facts_and_countries(spark, data_dir), pair, year, POPULATIONS)
 
 
 @query
-def lung_cancer_attributable_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def lung_cancer_attributable_share(
+    spark: SparkSession, data_dir: str, *, pair: Pair = SMOKING, year: int = BENCHMARK_YEAR
+) -> DataFrame:
     """The percentage of each country's lung cancer deaths in 2017 that is due to smoking."""
-    return attributable_share(*read_facts_and_countries(spark, data_dir), SMOKING, BENCHMARK_YEAR)
+    return attributable_share(*read_facts_and_countries(spark, data_dir), pair, year)
 
 
 @query
-def lung_cancer_female_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def lung_cancer_female_detail(
+    spark: SparkSession, data_dir: str, *, pair: Pair = SMOKING, year: int = BENCHMARK_YEAR
+) -> DataFrame:
     """The single facts behind women's lung cancer deaths in 2017."""
-    return fact_detail(*read_facts_and_countries(spark, data_dir), SMOKING, BENCHMARK_YEAR, "F")
+    return fact_detail(*read_facts_and_countries(spark, data_dir), pair, year, "F")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenhouse.catalog import query
-from burdenhouse.codebooks import USA_CAUSES
+from burdenhouse.codebooks import USA_CAUSES, USA_RISKS
 from burdenhouse.functions.dimensions import single_sex
-from burdenhouse.functions.numbers import or_zero
+from burdenhouse.functions.numbers import or_zero, sum_where
 from burdenhouse.operators.attribution import led_by_attributable
 from burdenhouse.operators.ordering import first_rows
 from burdenhouse.plans.extraction.usa import conformed_codes, is_death_count
@@ -15,6 +15,10 @@ from burdenhouse.sources.tables import read_table, read_tables
 TOTALS_TABLE = "usa_fact_disease"
 ATTRIBUTABLE_TABLE = "usa_fact_disease_risk"
 
+# Totals and attributable estimates meet in a slice, and are reported by scope.
+SCOPE = ("location_id", "cause_id", "year")
+SLICE = (*SCOPE, "sex_id", "age_id")
+
 
 def stack_estimates(totals: DataFrame, attributable: DataFrame) -> DataFrame:
     """Both tables, or streams, as one; `is_total` tells them apart."""
@@ -31,10 +35,26 @@ def located_death_counts(estimates: DataFrame) -> DataFrame:
     return estimates.where(is_death_count() & F.isnotnull("location_id"))
 
 
+def sliced_estimates(estimates: DataFrame) -> DataFrame:
+    """The death counts that belong to a slice: its totals, and its shares of any known risk."""
+    is_coded = F.isnotnull("cause_id") & (F.col("is_total") | F.isnotnull("risk_id"))
+    return located_death_counts(estimates).where(single_sex() & is_coded)
+
+
 def pair_estimates(estimates: DataFrame) -> DataFrame:
     """Located death counts of the four pairs, with conformed codes."""
-    codes = conformed_codes(F.col("is_total"))
-    return located_death_counts(estimates).withColumns(codes).where("pair IS NOT NULL")
+    is_total = F.col("is_total")
+    causes = [cause for own in USA_CAUSES.values() for cause in own]
+    # The lookup implies these two tests, but only they can reach the scan.
+    may_pair = F.col("cause_id").isin(causes) & (
+        is_total | F.col("risk_id").isin(*USA_RISKS.values())
+    )
+    return (
+        located_death_counts(estimates)
+        .where(may_pair)
+        .withColumns(conformed_codes(is_total))
+        .where("pair IS NOT NULL")
+    )
 
 
 def location_burden(estimates: DataFrame) -> DataFrame:
@@ -64,6 +84,39 @@ def leading_risks(attributable: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
+def joint_attribution(estimates: DataFrame) -> DataFrame:
+    """Deaths due to any risk per location, cause and year: simply added, and each counted once.
+
+    Risks are taken to act independently within a slice, so the share that escapes them all is
+    the product of the shares that escape each. Only values above 0 count, and a risk's fraction
+    stops at 1. Repeats are summed first, so a slice has one value per risk.
+    """
+    fractions = "transform(shares, share -> least(share.value / total, 1D)) AS fractions"
+    added = "aggregate(fractions, 0D, (sum, fraction) -> sum + fraction)"
+    joint = "aggregate(fractions, 0D, (joint, fraction) -> joint + (1 - joint) * fraction)"
+    share = F.when(F.isnotnull("risk_id"), F.struct("risk_id", "value"))
+    return (
+        sliced_estimates(estimates.where("value > 0"))
+        .groupBy(*SLICE, "risk_id")
+        .agg(F.sum("value").alias("value"))
+        .repartition(*SCOPE)
+        .groupBy(*SLICE)
+        .agg(
+            sum_where(F.isnull("risk_id"), "value").alias("total"),
+            F.collect_list(share).alias("shares"),
+        )
+        .where("total IS NOT NULL")
+        .selectExpr("*", fractions)
+        .groupBy(*SCOPE)
+        .agg(
+            F.expr("bigint(size(array_distinct(flatten(collect_list(shares.risk_id))))) AS risks"),
+            F.expr("sum(total) AS total_deaths"),
+            F.expr(f"sum(total * {added}) AS added_deaths"),
+            F.expr(f"sum(total * {joint}) AS joint_deaths"),
+        )
+    )
+
+
 def uncertainty_ranges(attributable: DataFrame) -> DataFrame:
     """Attributable deaths with summed bounds. A value stands in for bounds that miss it."""
     usable = "coalesce(lower <= value AND value <= upper, false)"
@@ -97,3 +150,9 @@ def usa_leading_risks(spark: SparkSession, data_dir: str) -> DataFrame:
 def usa_uncertainty_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributable deaths with the source's bounds, per USA location, pair and year."""
     return uncertainty_ranges(read_table(spark, data_dir, ATTRIBUTABLE_TABLE))
+
+
+@query
+def usa_joint_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths due to all risks together per USA location, cause and year, none counted twice."""
+    return joint_attribution(read_estimates(spark, data_dir))
