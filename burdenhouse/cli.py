@@ -10,21 +10,28 @@ from pyspark.sql import DataFrame
 
 from burdenhouse.catalog import all_queries
 from burdenhouse.errors import BurdenhouseError, RefusedLoad
-from burdenhouse.plans.warehouse.load import load_warehouse
+from burdenhouse.model import PAIR_NAMES, PAIRS, Pair
+from burdenhouse.plans.feed.upsert import RUNS_TABLE, merge_delivery
+from burdenhouse.plans.warehouse.analysis import analyse
+from burdenhouse.plans.warehouse.load import Warehouse, load_warehouse
 from burdenhouse.plans.warehouse.views import query_published, register_views
 from burdenhouse.session import build_session
 from burdenhouse.sinks.store import TableStore
 from burdenhouse.sources.dump_layouts import DUMP_COUNTRIES
 from burdenhouse.sources.exports import ESTIMATE_KINDS
 from burdenhouse.sources.raw_files import LooseFiles, PackedFiles
+from burdenhouse.sources.tables import read_checked_table
 from burdenhouse.streaming.attribution import MATCHES
-from burdenhouse.streaming.feed import FACTS, REJECTS
+from burdenhouse.streaming.feed import FACTS
 from burdenhouse.streaming.raw_files import LOCATION_DEATHS
 
 log = logging.getLogger(__name__)
 
 # Results that streams keep as changes, and that SQL is to see folded.
-_RUNNING = (FACTS, REJECTS, LOCATION_DEATHS, MATCHES)
+_RUNNING = (FACTS, LOCATION_DEATHS, MATCHES)
+
+# The options that `run` hands on to a query that has a parameter of their name.
+_QUERY_OPTIONS = ("output", "strict", "pair", "country", "year", "statement")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -71,21 +78,39 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run)
     run.add_argument("name", choices=all_queries(), metavar="name", help="as given by `list`")
-    run.add_argument("data", help="the folder of the input tables")
+    run.add_argument("data", help="the folder of the input tables, or of a warehouse")
     run.add_argument("--output", metavar="DIR", help="where a job that writes keeps its tables")
-    run.add_argument("--strict", action="store_true", help="stop on unreadable rows")
+    run.add_argument("--strict", action="store_const", const=True, help="stop on unreadable rows")
+    run.add_argument("--statement", metavar="SQL", help="what warehouse_adhoc_sql is to answer")
+
+    analysis = add("analyse", _analyse)
+    analysis.add_argument("warehouse", help="the warehouse's folder")
+
+    for options in (run, analysis):
+        options.add_argument("--pair", type=_pair, help=f"one of {', '.join(PAIR_NAMES)}")
+        options.add_argument("--country", metavar="CODE")
+        options.add_argument("--year", type=int)
+
+    merge = add("merge", _merge)
+    merge.add_argument("warehouse", help="the folder of a warehouse that is kept by region")
+    merge.add_argument("delivery", help="a folder with burden_records")
+    merge.add_argument("--run", required=True, help="the name under which the run is listed")
 
     stale = add("stale", _stale)
     stale.add_argument("store", help="the folder of a warehouse, or of any job's output")
     stale.add_argument("--keep", type=int, default=10, help="how many versions to keep readable")
 
     add("list", _list)
-    for options in (refresh, sql, run):
+    for options in (refresh, sql, run, analysis, merge):
         options.add_argument("--rows", type=int, default=50, help="how many rows to print")
         options.add_argument("--save", metavar="DIR", help="write the whole result as Parquet")
     return parser
 
 
+def _pair(name: str) -> Pair:
+    return PAIRS[PAIR_NAMES.index(name)]
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -125,12 +150,29 @@ def _sql(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run one of the named queries."""
     named = all_queries()[arguments.name]
-    options = {name: value for name in ("output", "strict") if (value := vars(arguments)[name])}
-    if unknown := options.keys() - inspect.signature(named).parameters.keys():
+    given, parameters = vars(arguments), inspect.signature(named).parameters
+    options = {name: given[name] for name in _QUERY_OPTIONS if given[name] is not None}
+    if unknown := options.keys() - parameters.keys():
         raise BurdenhouseError(f"{arguments.name} takes no --{min(unknown)}")
+    if "output" in parameters and not arguments.output:
+        raise BurdenhouseError(f"{arguments.name} writes tables: say where with --output")
     _deliver(named(build_session(), arguments.data, **options), arguments)
 
 
+def _analyse(arguments: argparse.Namespace) -> None:
+    """Analyse a warehouse as it stands, by pair, country and year."""
+    warehouse = Warehouse.of(TableStore(build_session(), arguments.warehouse).current())
+    _deliver(analyse(warehouse, arguments.pair, arguments.country, arguments.year), arguments)
+
+
+def _merge(arguments: argparse.Namespace) -> None:
+    """Merge a delivery of records into a warehouse, then print what each run has done."""
+    spark = build_session()
+    records = read_checked_table(spark, arguments.delivery, "burden_records")
+    version = merge_delivery(records, TableStore(spark, arguments.warehouse), arguments.run)
+    _deliver(version.read(RUNS_TABLE).orderBy("run", "pair"), arguments)
+
+
 def _stale(arguments: argparse.Namespace) -> None:
     """Print the paths that the newest versions of a store do not need. Removes nothing."""
     for path in TableStore(build_session(), arguments.store).stale_paths(arguments.keep):

@@ -54,6 +54,10 @@ SEX_IDS = {code: sex_id for sex_id, code, _ in SEXES}
 AGE_GROUP_IDS = {code: age_group_id for age_group_id, code, *_ in AGE_GROUPS}
 YEAR_IDS = {year: year_id for year_id, year in enumerate(YEARS, start=1)}
 
+# The longest codes and names that the dimensions allow, in characters.
+CODE_LENGTHS = {"country": 3, "region": 20}
+NAME_LENGTH = 100
+
 BOTH_SEXES = "B"
 ALL_AGES = "ALL"
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from burdenhouse.errors import ConstraintViolation
 from burdenhouse.functions.dimensions import known_age_group, known_sex, known_year
+from burdenhouse.model import CODE_LENGTHS, NAME_LENGTH
 from burdenhouse.operators.skew import Lookup
 
 _EXAMPLES_SHOWN = 3
@@ -23,6 +24,22 @@ def any_true(conditions: Mapping[str, Column]) -> Column:
     return reduce(operator.or_, conditions.values())
 
 
+def first_true(conditions: Mapping[str, Column]) -> Column:
+    """The name of the first condition that holds, or null."""
+    return F.coalesce(*[F.when(holds, name) for name, holds in conditions.items()])
+
+
+def member_rules(subject: str) -> dict[str, Column]:
+    """How the `<subject>_code` and `<subject>_name` of a country or a region can be wrong."""
+    code, name = f"{subject}_code", f"{subject}_name"
+    return {
+        "code_null": F.isnull(code),
+        "name_null": F.isnull(name),
+        "code_too_long": F.length(code) > CODE_LENGTHS[subject],
+        "name_too_long": F.length(name) > NAME_LENGTH,
+    }
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
     """Keys that several rows have, with `holders` and further aggregates.
 

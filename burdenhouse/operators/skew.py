@@ -18,6 +18,8 @@ _DEFAULTS = {BROADCAST_ROWS: 500_000, HOT_KEY_ROWS: 10_000}
 # Keys below one in this many rows are left to adaptive execution, which keeps counting cheap.
 _MOST_HOT_KEYS = 1_024
 _BUCKETS_PER_HOT_KEY = 16
+# A stream's keys cannot be counted beforehand, so each is split over this many tasks.
+_TASKS_PER_STREAMED_KEY = 16
 
 
 def _setting(spark: SparkSession, name: str) -> int:
@@ -72,7 +74,7 @@ class Lookup:
         keys = list(self.keys)
         if self.size <= _setting(rows.sparkSession, BROADCAST_ROWS):
             return rows.join(F.broadcast(self.table), keys, how)
-        tasks = tasks_per_key(rows, keys)
+        tasks = F.lit(_TASKS_PER_STREAMED_KEY) if rows.isStreaming else tasks_per_key(rows, keys)
         if tasks is None:
             return rows.join(self.table, keys, how)
         # Salting by input partition also parts identical rows, and repeats on a retry.

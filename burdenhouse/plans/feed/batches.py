@@ -1,5 +1,7 @@
 """Each delivery of the feed as one transaction: committed whole, or not at all."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,40 +10,60 @@ from burdenhouse.functions.numbers import or_zero, sum_where
 from burdenhouse.model import CELL, MEASURES
 from burdenhouse.operators.constraints import any_true
 from burdenhouse.operators.skew import Lookup
-from burdenhouse.operators.staging import evaluated_once, materialize, open_store
+from burdenhouse.operators.staging import evaluated_once, materialize, open_store, release
 from burdenhouse.plans.feed.records import failed_lookups, read_resolved
 from burdenhouse.plans.warehouse.resolution import overflows, stored_measures
-from burdenhouse.sinks.store import TableStore
+from burdenhouse.sinks.store import Draft, TableStore
+
+log = logging.getLogger(__name__)
 
 RECORDS_TABLE = "committed_records"
 LEDGER_TABLE = "committed_batches"
 
+_ENTRY = ["batch_id", "inserted", "digest"]
+
 
 def commit_batches(resolved: DataFrame, store: TableStore) -> DataFrame:
     """Append the resolved records of every sound batch, and return the verdict on each batch.
 
     A repeated cell or a measure that does not fit rolls its batch back; records with an
     unknown code are merely skipped. The ledger of committed batches is published together
-    with their records, so running again adds no batch twice.
+    with their records, so running again adds no batch twice. It has a digest of each batch's
+    record ids: a batch that has grown since is judged anew, and its rows are replaced or removed.
     """
     flags = evaluated_once(is_resolved=~any_true(failed_lookups()), is_overflow=overflows())
     columns = ("record_id", "batch_id", "issued_at", *CELL, *MEASURES)
     records = materialize(resolved.select(*columns, flags).distinct())
     verdicts = materialize(_judge(records))
+    new = verdicts.where("status = 'committed'").select(*_ENTRY)
     with store.publishing() as draft:
-        new = verdicts.where("status = 'committed'").select("batch_id", "inserted")
         if LEDGER_TABLE in draft:
+            _withdraw_changed(draft, verdicts)
             new = new.join(draft.read(LEDGER_TABLE), "batch_id", "left_anti")
         entered = Lookup.of(draft.append(LEDGER_TABLE, new), "batch_id")
         accepted = entered.join_to(records.where("is_resolved").select(*columns), "left_semi")
         draft.append(RECORDS_TABLE, accepted.withColumns(stored_measures()))
-    return verdicts
+    release(records)
+    return verdicts.drop("digest")
+
+
+def _withdraw_changed(draft: Draft, verdicts: DataFrame) -> None:
+    """Take out the batches that the feed no longer has as they were committed."""
+    ledger = draft.read(LEDGER_TABLE)
+    sent_again = ledger.join(verdicts, "batch_id", "left_semi")
+    changed = Lookup.of(sent_again.join(verdicts, _ENTRY, "left_anti"), "batch_id")
+    if changed.size:
+        log.warning("%d committed batches have changed and are judged anew", changed.size)
+        tables = (LEDGER_TABLE, RECORDS_TABLE)
+        draft.replace_all({name: changed.join_to(draft.read(name), "left_anti") for name in tables})
 
 
 def _judge(records: DataFrame) -> DataFrame:
     is_resolved = F.col("is_resolved")
     cells = records.groupBy("batch_id", "is_resolved", *CELL).agg(
-        F.count("*").alias("in_cell"), F.count_if("is_overflow").alias("too_large")
+        F.count("*").alias("in_cell"),
+        F.count_if("is_overflow").alias("too_large"),
+        F.bit_xor(F.when(is_resolved, F.xxhash64("record_id")).otherwise(0)).alias("digest"),
     )
     is_sound = F.col("overflows") + F.col("repeated_cells") == 0
     inserted = F.col("records") - F.col("unresolved")
@@ -52,6 +74,7 @@ def _judge(records: DataFrame) -> DataFrame:
             or_zero(sum_where(~is_resolved, "in_cell")).alias("unresolved"),
             or_zero(sum_where(is_resolved, "too_large")).alias("overflows"),
             F.count_if(is_resolved & (F.col("in_cell") > 1)).alias("repeated_cells"),
+            F.bit_xor("digest").alias("digest"),
         )
         .withColumn("status", F.when(is_sound, "committed").otherwise("rolled_back"))
         .withColumn("inserted", F.when(is_sound, inserted).otherwise(0))

@@ -8,7 +8,13 @@ from burdenhouse.functions.dimensions import calendar_year
 from burdenhouse.functions.numbers import or_zero, sum_deaths
 from burdenhouse.model import SUM_TYPE
 from burdenhouse.operators.ordering import chain_rows
-from burdenhouse.plans.feed.records import CELL_BY_REGION, VERSION_ORDER, is_valid, read_resolved
+from burdenhouse.plans.feed.records import (
+    CELL_BY_REGION,
+    VERSION_ORDER,
+    is_valid,
+    latest,
+    read_resolved,
+)
 from burdenhouse.plans.warehouse.resolution import stored_measures
 
 
@@ -35,14 +41,13 @@ def monthly_vintages(resolved: DataFrame) -> DataFrame:
     Only each cell's last version of a month is kept, so the windows run over months.
     """
     report = ["pair", "country_code", "year_id"]
-    last_total = F.max(F.struct(*VERSION_ORDER, "total_deaths"))["total_deaths"]
     before = F.lag("deaths").over(Window.partitionBy(*CELL_BY_REGION).orderBy("month"))
     so_far = Window.partitionBy(*report).orderBy("month")
     return (
         resolved.where(is_valid())
         .withColumns({"month": F.trunc("issued_at", "month"), **stored_measures()})
         .groupBy(*CELL_BY_REGION, "country_code", "month")
-        .agg(or_zero(last_total).alias("deaths"))
+        .agg(or_zero(latest("total_deaths")).alias("deaths"))
         .withColumn("before", before)
         .groupBy(*report, "month")
         .agg(

@@ -10,30 +10,39 @@ from burdenhouse.functions.text import read_integer
 from burdenhouse.model import CELL, MEASURES
 from burdenhouse.operators.constraints import repeated_keys, require_none
 from burdenhouse.operators.ordering import first_rows, number_rows
-from burdenhouse.operators.staging import evaluated_once, open_store
+from burdenhouse.operators.staging import evaluated_once, open_store, scratch_scope
 from burdenhouse.plans.feed.records import (
     REJECTS_TABLE,
-    current_records,
+    current_and_rejected,
     is_valid,
     read_resolved,
     rejected_records,
+    resolve,
+    sift,
 )
-from burdenhouse.plans.warehouse.star import fact_tables, stacked_facts
+from burdenhouse.plans.warehouse.star import dimension_tables, replace_facts
 from burdenhouse.sinks.store import TableStore, Version
+from burdenhouse.sources.tables import read_checked_table, read_tables, stacked_facts
 
 log = logging.getLogger(__name__)
 
 
-def load_facts(resolved: DataFrame, store: TableStore) -> DataFrame:
-    """Publish each cell's current record in four fact tables, in place of earlier ones.
+@scratch_scope()
+def load_facts(
+    records: DataFrame, countries: DataFrame, regions: DataFrame, store: TableStore
+) -> DataFrame:
+    """Publish a warehouse whose facts are each cell's current record, in place of earlier ones.
 
     Invalid records go to the reject table of the same version. Returns the facts as written.
     """
-    current = current_records(resolved).drop("issued_at")
-    numbered = number_rows(current, group=["pair"], order=["record_id"], name="fact_id")
-    facts = numbered.select("fact_id", "record_id", *CELL, *MEASURES)
+    sifted = sift(resolve(records, countries, regions))
+    sorted_out = sifted.withColumn("pair", F.when(F.isnull("rejected"), F.col("pair")))
+    numbered = number_rows(sorted_out, group=["pair"], order=["record_id"], name="fact_id")
+    current, rejected = current_and_rejected(numbered)
+    facts = current.select("fact_id", "record_id", *CELL, *MEASURES, "issued_at")
     with store.publishing() as draft:
-        draft.replace_all({**fact_tables(facts), REJECTS_TABLE: rejected_records(resolved)})
+        dimensions = dimension_tables(countries, regions)
+        replace_facts(draft, facts, {**dimensions, REJECTS_TABLE: rejected})
         written = stacked_facts(draft)
         require_none({"repeated cell": repeated_keys(written, CELL)})
     log_rejects(draft)
@@ -72,7 +81,10 @@ def summarize_load(resolved: DataFrame, failures_shown: int = 3, sampled: int =
 @query
 def fact_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the record feed into four fresh fact tables, rejecting what cannot be resolved."""
-    return load_facts(read_resolved(spark, data_dir), open_store(spark, output, "fact_load"))
+    records = read_checked_table(spark, data_dir, "burden_records")
+    dimensions = read_tables(spark, data_dir, "dim_country", "dim_region")
+    store = open_store(spark, output, "fact_load")
+    return load_facts(records, *dimensions, store).drop("issued_at")
 
 
 @query

@@ -10,6 +10,7 @@ from burdenhouse.functions.dimensions import known_pair
 from burdenhouse.functions.text import read_integer
 from burdenhouse.model import CELL, MEASURES
 from burdenhouse.operators.constraints import any_true, names_of_true, with_region_known
+from burdenhouse.operators.staging import evaluated_once
 from burdenhouse.plans.warehouse.resolution import overflows, stored_measures, with_dimension_ids
 from burdenhouse.sources.tables import read_checked_table, read_tables
 
@@ -18,6 +19,12 @@ REJECTS_TABLE = "rejected_records"
 # Of two versions of a cell, the later in this order holds.
 VERSION_ORDER = ("issued_at", "record_id")
 
+# The same order as one number. Ordering by a struct would turn an aggregation into a sort.
+_VERSION_NUMBER = (
+    "CAST(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', issued_at)"
+    f" AS decimal(18,0)) * {2**64} + record_id"
+)
+
 # A cell's columns for sorting: with the most varied first, that one decides most comparisons.
 CELL_BY_REGION = ("region_id", *(name for name in CELL if name != "region_id"))
 
@@ -67,12 +74,34 @@ def rejected_records(resolved: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_cell(versions: DataFrame) -> DataFrame:
+def latest(column: str) -> Column:
+    """The aggregate that gives a column of the latest version."""
+    return F.max_by(column, F.expr(_VERSION_NUMBER))
+
+
+def latest_per_cell(versions: DataFrame, *apart: str) -> DataFrame:
     """Each cell's latest version. Only one version per cell and task reaches the shuffle."""
-    latest = F.max(F.struct(*VERSION_ORDER, *MEASURES))
-    return versions.groupBy(*CELL_BY_REGION).agg(latest.alias("latest")).select(*CELL, "latest.*")
+    values = [latest(name).alias(name) for name in (*VERSION_ORDER, *MEASURES)]
+    return versions.groupBy(*CELL, *apart).agg(*values)
 
 
 def current_records(resolved: DataFrame) -> DataFrame:
     """One row per cell: its latest valid record, with measures as facts store them."""
     return latest_per_cell(resolved.where(is_valid())).withColumns(stored_measures())
+
+
+def sift(resolved: DataFrame) -> DataFrame:
+    """The current and the rejected records together, from one scan and one shuffle of the feed.
+
+    Write the result, then take it apart with `current_and_rejected`.
+    """
+    failed = failures()
+    given = [name for name in resolved.columns if name not in _ADDED_COLUMNS]
+    rejected = F.when(any_true(failed), F.struct(*given, names_of_true(failed).alias("reasons")))
+    marked = resolved.select("*", evaluated_once(rejected=rejected))
+    return latest_per_cell(marked, "rejected").withColumns(stored_measures())
+
+
+def current_and_rejected(sifted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    current = sifted.where("rejected IS NULL").drop("rejected")
+    return current, sifted.where("rejected IS NOT NULL").select("rejected.*")

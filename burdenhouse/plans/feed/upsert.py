@@ -1,58 +1,106 @@
-"""Merging the feed into existing facts, instead of loading everything again."""
+"""Merging the feed into a warehouse, instead of loading everything again.
+
+A merged fact remembers the `issued_at` and `record_id` of the record that it holds. An older
+version, or the same one, therefore changes nothing whenever it arrives.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenhouse.catalog import query
-from burdenhouse.model import CELL, MEASURES
+from burdenhouse.errors import StoreError
+from burdenhouse.functions.dimensions import known_pair
+from burdenhouse.functions.literals import constant_table
+from burdenhouse.functions.numbers import or_zero, sum_deaths
+from burdenhouse.model import CELL, MEASURES, PAIR_NAMES, SMOKING
 from burdenhouse.operators.ordering import number_rows
 from burdenhouse.operators.skew import Lookup
-from burdenhouse.operators.staging import materialize, open_store
+from burdenhouse.operators.staging import materialize, open_store, scratch_scope
 from burdenhouse.plans.feed.records import (
     REJECTS_TABLE,
-    current_records,
-    read_resolved,
-    rejected_records,
+    VERSION_ORDER,
+    current_and_rejected,
+    resolve,
+    sift,
 )
-from burdenhouse.sinks.store import TableStore
-from burdenhouse.sources.tables import read_table
+from burdenhouse.plans.warehouse.star import dimension_tables, replace_facts
+from burdenhouse.sinks.store import Draft, TableStore, Version
+from burdenhouse.sources.tables import OTHER_FACTS, read_checked_table, read_tables, stacked_facts
+
+RUNS_TABLE = "load_runs"
+FIRST_RUN = "initial"
+
+_HELD = (*MEASURES, *VERSION_ORDER)
+_COLUMNS = ("fact_id", *CELL, *_HELD, "action")
+
+
+def has_facts(warehouse: Version) -> bool:
+    return SMOKING.fact_table in warehouse
 
-FACTS_TABLE = "fact_burden"
 
-_COLUMNS = ("fact_id", *CELL, *MEASURES, "action", "record_id")
+def start_warehouse(
+    facts: DataFrame, countries: DataFrame, regions: DataFrame, store: TableStore
+) -> None:
+    """Publish the facts of the four pairs as they are, unless the store has facts already."""
+    if not has_facts(store.current()):
+        taken = _with_versions(facts).withColumn("action", F.lit("inserted")).select(*_COLUMNS)
+        with store.publishing() as draft:
+            replace_facts(draft, taken, dimension_tables(countries, regions))
+            _log_run(draft, FIRST_RUN)
 
 
-def merge_facts(facts: DataFrame, resolved: DataFrame, store: TableStore) -> DataFrame:
-    """Publish the facts, revised and added to by the feed, as a new version; returns it.
+def merge_delivery(records: DataFrame, store: TableStore, run: str) -> Version:
+    """Merge records into the store's warehouse, as one new version of all its tables.
 
-    Every fact carries its `action` and the `record_id` that it now agrees with, if any.
-    The facts pass through one join: which records are new is read off the rows written.
+    The table `load_runs` gains what the run did, unless a run of that name is listed already.
     """
-    current = materialize(current_records(resolved).drop("issued_at"))
     with store.publishing() as draft:
-        draft.replace_all(
-            {FACTS_TABLE: _revised(facts, current), REJECTS_TABLE: rejected_records(resolved)}
-        )
-        draft.append(FACTS_TABLE, _inserted(draft.read(FACTS_TABLE), current))
-    return draft.read(FACTS_TABLE)
+        _merge(draft, stacked_facts(draft), records)
+        _log_run(draft, run)
+    return draft
 
 
-def _revised(facts: DataFrame, current: DataFrame) -> DataFrame:
-    revisions = current.select(*CELL, "record_id", F.struct(*MEASURES).alias("revision"))
-    revision, measures = F.col("revision"), F.struct(*MEASURES)
-    return (
-        Lookup.of(revisions, *CELL)
-        .join_to(facts.select("fact_id", *CELL, *MEASURES), "left")
-        .withColumn("action", F.when(revision != measures, "updated").otherwise("unchanged"))
-        .withColumns({name: F.coalesce(revision, measures)[name] for name in MEASURES})
-        .select(*_COLUMNS)
+@scratch_scope()
+def _merge(draft: Draft, facts: DataFrame, records: DataFrame) -> None:
+    """Write the merged facts, each with the `action` of this merge, and the new rejects."""
+    if "region_id" not in facts.columns:
+        raise StoreError(f"{draft.store} holds national facts, but the feed is by region")
+    resolved = resolve(records, draft.read("dim_country"), draft.read("dim_region"))
+    current, rejected = current_and_rejected(materialize(sift(resolved)))
+    revisions = Lookup.of(current.select(*CELL, F.struct(*_HELD).alias("revision")), *CELL)
+    matched = revisions.join_to(_with_versions(facts), "left")
+    highest_id, has_others = facts.agg(F.max("fact_id"), F.bool_or(~known_pair())).first()
+    revised = _revised(matched)
+    others = {OTHER_FACTS: revised.where(~known_pair())} if has_others else {}
+    replace_facts(draft, revised.union(_inserted(current, matched, highest_id or 0)), others)
+    if REJECTS_TABLE in draft:
+        rejected = rejected.join(draft.read(REJECTS_TABLE), "record_id", "left_anti")
+    draft.append(REJECTS_TABLE, rejected)
+
+
+def _with_versions(facts: DataFrame) -> DataFrame:
+    """Facts that never held a record get a null version, which is older than any."""
+    kinds = {"issued_at": "timestamp_ntz", "record_id": "bigint"}
+    missing = [name for name in kinds if name not in facts.columns]
+    return facts.withColumns({name: F.lit(None).cast(kinds[name]) for name in missing})
+
+
+def _revised(matched: DataFrame) -> DataFrame:
+    def offered(names: tuple[str, ...]):
+        return F.struct(*(f"revision.{name}" for name in names))
+
+    is_newer = F.isnotnull("revision") & (offered(VERSION_ORDER) > F.struct(*VERSION_ORDER))
+    differs = offered(MEASURES) != F.struct(*MEASURES)
+    held = F.when(is_newer, F.col("revision")).otherwise(F.struct(*_HELD))
+    action = F.when(is_newer & differs, "updated").otherwise("unchanged")
+    return matched.withColumns({"held": held, "action": action}).select(
+        "fact_id", *CELL, "held.*", "action"
     )
 
 
-def _inserted(revised: DataFrame, current: DataFrame) -> DataFrame:
-    highest_id = revised.agg(F.max("fact_id")).first()[0] or 0
-    applied = revised.select("record_id").dropna().distinct()
-    new = current.join(applied, "record_id", "left_anti")
+def _inserted(current: DataFrame, matched: DataFrame, highest_id: int) -> DataFrame:
+    placed = matched.select("revision.record_id").where("record_id IS NOT NULL").distinct()
+    new = current.join(placed, "record_id", "left_anti")
     return (
         number_rows(new, group=[], order=["record_id"], name="number")
         .withColumns({"fact_id": F.col("number") + highest_id, "action": F.lit("inserted")})
@@ -60,9 +108,46 @@ def _inserted(revised: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def _log_run(draft: Draft, run: str) -> None:
+    pairs = constant_table(
+        draft.store.spark, [(run, name) for name in PAIR_NAMES], run="string", pair="string"
+    )
+    if RUNS_TABLE in draft:
+        pairs = pairs.join(draft.read(RUNS_TABLE), "run", "left_anti")
+    figures = {
+        "facts": F.count("*"),
+        **{action: F.count_if(F.col("action") == action) for action in ("inserted", "updated")},
+        **{name: sum_deaths(name) for name in MEASURES},
+    }
+    sums = stacked_facts(draft).groupBy("pair").agg(*(v.alias(n) for n, v in figures.items()))
+    filled = [or_zero(name).alias(name) for name in figures]
+    draft.append(RUNS_TABLE, pairs.join(sums, "pair", "left").select("run", "pair", *filled))
+
+
 @query
 def fact_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Merge revised and new records into the existing facts, as a new version of the table."""
-    facts = read_table(spark, data_dir, "fact_burden")
-    store = open_store(spark, output, "fact_upsert")
-    return merge_facts(facts, read_resolved(spark, data_dir), store).drop("record_id")
+    """Merge revised and new records into the existing facts, as a new version of a warehouse.
+
+    The existing facts are those of the warehouse at `output`, or `fact_burden` if it has none.
+    """
+    records = read_checked_table(spark, data_dir, "burden_records")
+    facts, *dimensions = read_tables(spark, data_dir, "fact_burden", "dim_country", "dim_region")
+    with open_store(spark, output, "fact_upsert").publishing() as draft:
+        draft.replace_all(dimension_tables(*dimensions))
+        _merge(draft, stacked_facts(draft) if has_facts(draft) else facts, records)
+    return stacked_facts(draft).select("fact_id", *CELL, *MEASURES, "action")
+
+
+@query
+def warehouse_incremental_load(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Start a warehouse, merge each month's deliveries in a run of its own, and list the runs."""
+    records = read_checked_table(spark, data_dir, "burden_records")
+    store = open_store(spark, output, "warehouse")
+    start_warehouse(*read_tables(spark, data_dir, "fact_burden", "dim_country", "dim_region"), store)
+    for (month,) in sorted(records.select(F.trunc("received_at", "month")).distinct().collect()):
+        start, received = F.lit(month).cast("timestamp_ntz"), F.col("received_at")
+        own = (received >= start) & (received < start + F.expr("INTERVAL 1 MONTH"))
+        merge_delivery(records.where(own), store, month.isoformat()[:7])
+    return store.current().read(RUNS_TABLE)

@@ -8,6 +8,7 @@ from burdenhouse.model import CELL
 from burdenhouse.operators.constraints import (
     any_true,
     broken_references,
+    member_rules,
     names_of_true,
     repeated_keys,
 )
@@ -15,11 +16,6 @@ from burdenhouse.operators.hierarchy import cycle_members
 from burdenhouse.operators.skew import Lookup
 from burdenhouse.sources.tables import read_table, read_tables
 
-# The longest codes and names that the dimensions allow, in characters.
-COUNTRY_CODE_LENGTH = 3
-REGION_CODE_LENGTH = 20
-NAME_LENGTH = 100
-
 
 def duplicate_cells(facts: DataFrame) -> DataFrame:
     """Cells with several facts, and whether those facts disagree on a measure."""
@@ -55,24 +51,16 @@ def measure_problems(facts: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def member_problems(dimension: DataFrame, subject: str, code_length: int) -> DataFrame:
+def member_problems(dimension: DataFrame, subject: str) -> DataFrame:
     """One row per member and broken rule, for `<subject>_id`, `_code` and `_name` columns."""
-    members = dimension.selectExpr(
-        f"{subject}_id AS member_id", f"{subject}_code AS code", f"{subject}_name AS name"
-    )
-    rules = {
-        "code_null": F.isnull("code"),
-        "name_null": F.isnull("name"),
-        "code_repeated": F.isnotnull("holders"),
-        "code_too_long": F.length("code") > code_length,
-        "name_too_long": F.length("name") > NAME_LENGTH,
-    }
+    code = f"{subject}_code"
+    rules = {**member_rules(subject), "code_repeated": F.isnotnull("holders")}
     return (
-        Lookup.of(repeated_keys(members, ["code"]), "code")
-        .join_to(members, "left")
+        Lookup.of(repeated_keys(dimension, [code]), code)
+        .join_to(dimension, "left")
         .select(
             F.lit(f"dim_{subject}").alias("dimension"),
-            "member_id",
+            F.col(f"{subject}_id").alias("member_id"),
             F.explode(names_of_true(rules)).alias("rule"),
         )
     )
@@ -121,8 +109,8 @@ def fact_measure_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries and regions whose codes or names are missing, repeated or too long."""
     countries, regions = read_tables(spark, data_dir, "dim_country", "dim_region")
-    return member_problems(countries, "country", COUNTRY_CODE_LENGTH).union(
-        member_problems(regions, "region", REGION_CODE_LENGTH)
+    return member_problems(countries, "country").union(
+        member_problems(regions, "region")
     )
 
 

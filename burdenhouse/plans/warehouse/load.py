@@ -4,13 +4,14 @@ import logging
 import warnings
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burdenhouse.catalog import query
 from burdenhouse.errors import ConstraintViolation, RefusedLoad
+from burdenhouse.functions.dimensions import known_age_group, known_pair, known_sex, known_year
 from burdenhouse.functions.literals import constant
-from burdenhouse.model import NATIONAL_CELL, RECORD_COLUMNS
+from burdenhouse.model import NATIONAL_CELL, PAIRS, RECORD_COLUMNS
 from burdenhouse.operators.constraints import (
     any_true,
     broken_references,
@@ -18,13 +19,14 @@ from burdenhouse.operators.constraints import (
     repeated_keys,
     require_none,
 )
-from burdenhouse.operators.staging import materialize, open_store
+from burdenhouse.operators.staging import materialize, open_store, scratch_scope
 from burdenhouse.plans.extraction.records import ALL_COUNTRIES, extract_records
-from burdenhouse.plans.reports.countries import row_counts, wide_report
+from burdenhouse.plans.reports.countries import row_counts, totals_side_by_side, wide_report
 from burdenhouse.plans.warehouse import star
 from burdenhouse.plans.warehouse.resolution import overflows, stored_measures, with_dimension_ids
 from burdenhouse.sinks.store import TableStore, Version
 from burdenhouse.sources.raw_files import PackedFiles, RawFiles
+from burdenhouse.sources.tables import stacked_facts
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +42,7 @@ class Warehouse:
 
     @classmethod
     def of(cls, version: Version) -> "Warehouse":
-        return cls(star.stacked_facts(version), version.read("dim_country"))
+        return cls(stacked_facts(version), version.read("dim_country"))
 
     @property
     def report(self) -> DataFrame:
@@ -50,7 +52,12 @@ class Warehouse:
     def row_counts(self) -> DataFrame:
         return row_counts(self.facts)
 
+    @property
+    def verification(self) -> DataFrame:
+        return totals_side_by_side(self.facts, self.countries)
+
 
+@scratch_scope()
 def load_warehouse(files: RawFiles, store: TableStore, strict: bool = False) -> Warehouse:
     """Replace all facts by those of the raw files, creating the warehouse if it is absent.
 
@@ -60,6 +67,7 @@ def load_warehouse(files: RawFiles, store: TableStore, strict: bool = False) ->
     return publish_records(extract_records(files, strict=strict), store)
 
 
+@scratch_scope()
 def publish_records(records: DataFrame, store: TableStore) -> Warehouse:
     """Make national records the warehouse's facts, all four tables together.
 
@@ -72,30 +80,50 @@ def publish_records(records: DataFrame, store: TableStore) -> Warehouse:
         dimensions = star.dimension_tables(countries) if is_new else {}
         resolved = materialize(
             with_dimension_ids(records.select(*RECORD_COLUMNS), countries, F.col("year"))
-        )
-        accepted = _without_rejects(resolved)
-        require_none(
-            {
-                "repeated cell": repeated_keys(accepted, NATIONAL_CELL),
-                "measure does not fit": accepted.where(overflows()),
-                "null or unknown id": broken_references(accepted, countries),
-            }
-        )
-        draft.replace_all({**dimensions, **star.fact_tables(_numbered_facts(accepted))})
-    warehouse = Warehouse.of(draft)
-    for table, count in warehouse.row_counts.collect():
+        ).coalesce(1)
+        accepted, review = resolved.where(~any_true(_unknown_codes())), _review(resolved)
+        if review.rejected:
+            _log_rejects(resolved, review.rejected)
+        if review.offending:
+            require_none(
+                {
+                    "repeated cell": repeated_keys(accepted, NATIONAL_CELL),
+                    "measure does not fit": accepted.where(overflows()),
+                    "null or unknown id": broken_references(accepted, countries),
+                }
+            )
+        star.replace_facts(draft, _numbered_facts(accepted), dimensions)
+    inserted = {pair.fact_table: review[pair.name] for pair in PAIRS}
+    for table, count in {**inserted, "TOTAL": sum(inserted.values())}.items():
         log.info("inserted %d rows: %s", count, table)
-    return warehouse
+    return Warehouse.of(draft)
+
+
+def _unknown_codes() -> dict[str, Column]:
+    ids = {name: F.isnull(name) for name in NATIONAL_CELL[1:]}
+    return {"pair": ~known_pair().eqNullSafe(True), **ids}
+
+
+def _review(resolved: DataFrame) -> Row:
+    """From one aggregation: the records `rejected`, the cells `offending`, and cells per pair."""
+    is_rejected = any_true(_unknown_codes())
+    is_sound = F.expr("records = 1 AND fits") & known_sex() & known_age_group() & known_year()
+    cells = resolved.groupBy(*NATIONAL_CELL).agg(
+        F.count("*").alias("records"), F.bool_and(~overflows()).alias("fits")
+    )
+    return cells.agg(
+        F.sum(F.when(is_rejected, F.col("records"))).alias("rejected"),
+        F.count_if(~is_rejected & ~is_sound).alias("offending"),
+        *[F.count_if(~is_rejected & (F.col("pair") == p.name)).alias(p.name) for p in PAIRS],
+    ).first()
 
 
-def _without_rejects(resolved: DataFrame) -> DataFrame:
-    unknown = {name: F.isnull(name) for name in NATIONAL_CELL[1:]}
+def _log_rejects(resolved: DataFrame, count: int) -> None:
+    unknown = _unknown_codes()
     rejected = resolved.where(any_true(unknown))
-    if count := rejected.count():
-        examples = rejected.select(*RECORD_COLUMNS, names_of_true(unknown).alias("unresolved"))
-        first = examples.orderBy(*RECORD_COLUMNS).take(_REJECTS_SHOWN)
-        log.warning("%d records rejected, first: %s", count, [row.asDict() for row in first])
-    return resolved.where(~any_true(unknown))
+    examples = rejected.select(*RECORD_COLUMNS, names_of_true(unknown).alias("unresolved"))
+    first = examples.orderBy(*RECORD_COLUMNS).take(_REJECTS_SHOWN)
+    log.warning("%d records rejected, first: %s", count, [row.asDict() for row in first])
 
 
 def _numbered_facts(accepted: DataFrame) -> DataFrame:
@@ -107,7 +135,7 @@ def _numbered_facts(accepted: DataFrame) -> DataFrame:
     ).select("pair", *star.FACT_COLUMNS)
 
 
-def _load_or_warn(
+def load_or_warn(
     spark: SparkSession, data_dir: str, output: str | None, strict: bool
 ) -> Warehouse:
     """Load from packed files. A refused load gives a warning and a warehouse of no facts."""
@@ -115,7 +143,10 @@ def _load_or_warn(
         store = open_store(spark, output, "warehouse")
         return load_warehouse(PackedFiles(spark, data_dir), store, strict)
     except ConstraintViolation as violation:
-        warnings.warn(RefusedLoad(f"nothing was published: {violation}"), stacklevel=3)
+        refusal = RefusedLoad(f"nothing was published: {violation}")
+        log.error("%s", refusal)
+        # Unlike `warn`, this keeps no record of earlier warnings, so every refusal is shown.
+        warnings.warn_explicit(refusal, RefusedLoad, __file__, 0, __name__)
         return Warehouse(star.no_facts(spark), star.source_countries(spark))
 
 
@@ -127,7 +158,7 @@ def warehouse_load(
 
     Returns the facts as written; no rows, and a `RefusedLoad` warning, if a constraint broke.
     """
-    facts = _load_or_warn(spark, data_dir, output, strict).facts
+    facts = load_or_warn(spark, data_dir, output, strict).facts
     return facts.withColumn("country_id", F.col("country_id").cast("int")).select(
         F.concat(F.lit("fact_"), "pair").alias("fact_table"), *star.FACT_COLUMNS
     )
@@ -142,4 +173,4 @@ def warehouse_refresh(
     A load that breaks a constraint is refused: the earlier facts stay, the report is empty,
     and the caller gets a `RefusedLoad` warning. `load_warehouse` raises instead.
     """
-    return _load_or_warn(spark, data_dir, output, strict).report
+    return load_or_warn(spark, data_dir, output, strict).report

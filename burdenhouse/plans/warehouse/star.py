@@ -3,6 +3,7 @@
 Jobs work on all facts at once, stacked into one frame with a `pair` column.
 """
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 from burdenhouse.catalog import query
 from burdenhouse.functions.literals import constant_table
 from burdenhouse.model import AGE_GROUPS, COUNTRIES, MEASURE_TYPE, PAIRS, SEXES, YEAR_IDS
-from burdenhouse.operators.constraints import repeated_keys, require_none
+from burdenhouse.operators.constraints import member_rules, repeated_keys, require_none
 from burdenhouse.operators.staging import open_store
-from burdenhouse.sinks.store import TableStore, Version
-from burdenhouse.sources.tables import read_table
+from burdenhouse.sinks.store import Draft, TableStore, Version
+from burdenhouse.sources.tables import OTHER_FACTS, read_table
+
+log = logging.getLogger(__name__)
 
 DIMENSIONS = ("dim_country", "dim_sex", "dim_age_group", "dim_year")
 
@@ -37,10 +40,13 @@ def source_countries(spark: SparkSession) -> DataFrame:
     )
 
 
-def dimension_tables(countries: DataFrame) -> dict[str, DataFrame]:
-    """The four dimensions: the given countries, and the three that never change."""
+def dimension_tables(
+    countries: DataFrame, regions: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The given countries, the three dimensions that never change, and any regions."""
     spark = countries.sparkSession
     return {
+        **({} if regions is None else {"dim_region": regions}),
         "dim_country": countries,
         "dim_sex": constant_table(spark, SEXES, sex_id="int", sex_code="string", sex_name="string"),
         "dim_age_group": constant_table(
@@ -88,24 +94,31 @@ def fact_tables(facts: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def stacked_facts(warehouse: Version) -> DataFrame:
-    """Read the four fact tables as one frame; a filter on `pair` skips the other tables."""
-    tables = [
-        warehouse.read(pair.fact_table)
-        .withColumnRenamed(pair.deaths_column, "total_deaths")
-        .select(F.lit(pair.name).alias("pair"), "*")
-        for pair in PAIRS
-    ]
-    return reduce(DataFrame.unionByName, tables)
+def replace_facts(draft: Draft, facts: DataFrame, beside: dict[str, DataFrame]) -> None:
+    """Write stacked facts in place of all earlier ones, side by side with some other tables.
+
+    Each file is ordered by year and country, so that filters on them skip most of it.
+    """
+    ordered = facts.sortWithinPartitions("year_id", "country_id")
+    draft.drop(OTHER_FACTS)
+    draft.replace_all({**fact_tables(ordered), **beside})
 
 
 def create_warehouse(store: TableStore, countries: DataFrame) -> Version:
-    """Publish filled dimensions and empty fact tables in place of any earlier warehouse."""
+    """Publish filled dimensions and empty fact tables in place of any earlier warehouse.
+
+    Ids, codes and names must be filled, and ids and codes unique. Countries with an overlong
+    code or name are reported but taken as given; `migrate` sets such members aside.
+    """
+    broken = member_rules("country")
+    if overlong := countries.where(broken["code_too_long"] | broken["name_too_long"]).count():
+        log.warning("%d countries have an overlong code or name, see dimension_check", overlong)
     dimensions = dimension_tables(countries)
     members = list_members(dimensions)
     require_none(
         {
             "member without id or code": members.where("member_id IS NULL OR code IS NULL"),
+            "country without name": countries.where(broken["name_null"]),
             "repeated code": repeated_keys(members, ["dimension", "code"]),
             "repeated id": repeated_keys(members, ["dimension", "member_id"]),
         }

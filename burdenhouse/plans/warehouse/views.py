@@ -61,5 +61,5 @@ def warehouse_adhoc_sql(
     facts, countries, regions = read_tables(
         spark, data_dir, "fact_burden", "dim_country", "dim_region"
     )
-    register_views({**dimension_tables(countries), "dim_region": regions, **fact_tables(facts)})
+    register_views({**dimension_tables(countries, regions), **fact_tables(facts)})
     return spark.sql(statement)

@@ -74,6 +74,10 @@ class Draft(Version):
         for write in writes:
             write.result()
 
+    def drop(self, table: str) -> None:
+        """Leave a table out of this version. Earlier versions keep it."""
+        self.tables.pop(table, None)
+
     def merge_last(self, table: str, count: int, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the table's newest parts as one."""
         parts = self.parts(table)

@@ -1,75 +1,110 @@
 """Matching USA totals and attributable estimates that arrive on two separate streams.
 
 A slice is one location, cause, year, sex and age. A join of the two streams would keep every
-row as state and pair each repeat on one side with each on the other. Here each side is summed
-per slice into a table instead, and only what a batch touches is matched again.
+row as state and pair each repeat on one side with each on the other. Here Spark's state holds
+each side's sums per slice instead, for one location, cause and year at a time. A batch looks up
+only the scopes that it touches, so its work does not grow with what came before.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from burdenhouse.catalog import query
-from burdenhouse.functions.dimensions import single_sex
-from burdenhouse.functions.numbers import sum_where
 from burdenhouse.operators.staging import open_store
 from burdenhouse.plans.subnational.usa import (
     ATTRIBUTABLE_TABLE,
+    SCOPE,
     TOTALS_TABLE,
-    located_death_counts,
+    sliced_estimates,
     stack_estimates,
 )
-from burdenhouse.sinks.store import Draft, TableStore
+from burdenhouse.sinks.store import TableStore
 from burdenhouse.sources.tables import stream_table
 from burdenhouse.streaming.batches import publish_batches
-from burdenhouse.streaming.tables import KeyedTable, SummedTable
-
-_SCOPE = ("location_id", "cause_id", "year")
-_SLICE = (*_SCOPE, "sex_id", "age_id")
-_MATCH_KEY = ("location_id", "cause_id", "risk_id", "year")
-
-# A slice's total is its row without a risk.
-SLICES = SummedTable("slices", (*_SLICE, "risk_id"), "value")
-MATCHES = KeyedTable("matches", _MATCH_KEY)
-
-
-def _matches(sums: DataFrame) -> DataFrame:
-    """All in one shuffle: a scope has a few rows per sex, age and risk, however often repeated."""
-    total = sum_where(F.isnull("risk_id"), "value").over(Window.partitionBy(*_SLICE))
-    fraction = F.expr("if(total_deaths > 0, attributable_deaths / total_deaths, NULL)")
-    return (
-        sums.repartition(*_SCOPE)
-        .groupBy(*SLICES.key)
-        .agg(F.sum("value").alias("value"))
-        .withColumn("total", total)
-        .dropna(subset=["risk_id", "total"])
-        .groupBy(*_MATCH_KEY)
-        .agg(
-            F.count("*").alias("slices"),
-            F.sum("total").alias("total_deaths"),
-            F.sum("value").alias("attributable_deaths"),
-        )
-        .withColumn("fraction", fraction)
-    )
+from burdenhouse.streaming.tables import KeyedTable
+
+# The helpers below travel with their tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MATCHES = KeyedTable("matches", ("location_id", "cause_id", "risk_id", "year"))
+
+# What tells the sums of one scope apart.
+_SIDE = ["sex_id", "age_id", "is_total", "risk_id"]
+_STATE = "sides array<array<int>>, sums array<double>"
+_MATCH = {
+    "location_id": "bigint",
+    "cause_id": "int",
+    "year": "int",
+    "risk_id": "int",
+    "slices": "bigint",
+    "total_deaths": "double",
+    "attributable_deaths": "double",
+}
+_ROWS_SUMMED_AT_ONCE = 1_000_000
 
 
 def start_attribution_match(
     totals: DataFrame, attributable: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep in `MATCHES` the sums over slices that have both sides, however late either comes."""
+    estimates = sliced_estimates(stack_estimates(totals, attributable)).fillna(0)
+    rows = estimates.select(*SCOPE, *(F.col(name).cast("int") for name in _SIDE), "value")
+    fraction = F.expr("if(total_deaths > 0, attributable_deaths / total_deaths, NULL) AS fraction")
+    schema = ", ".join(map(" ".join, _MATCH.items()))
+    matches = (
+        rows.mapInArrow(_sum_repeats, rows.schema)
+        .groupBy(*SCOPE)
+        .applyInPandasWithState(_match, schema, _STATE, "update", GroupStateTimeout.NoTimeout)
+        .select(*MATCHES.key, "slices", "total_deaths", "attributable_deaths", fraction)
+    )
+    return publish_batches(
+        matches, store, lambda changed, draft: MATCHES.add(draft, changed), "update", every
+    )
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
-        sums = SLICES.add(draft, batch)
-        if SLICES.changes in draft.base:
-            sums = sums.unionByName(SLICES.touched_by(draft.base, sums, _SCOPE))
-        MATCHES.add(draft, _matches(sums))
 
-    estimates = (
-        located_death_counts(stack_estimates(totals, attributable.where("risk_id IS NOT NULL")))
-        .where(single_sex() & F.isnotnull("cause_id"))
-        .select(*_SLICE, "risk_id", "value")
-    )
-    return publish_batches(estimates, store, apply, every=every)
+def _sum_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum within each task, so that a pooled location sends few rows to the task with its state."""
+
+    def summed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held)
+        sums = rows.group_by([*SCOPE, *_SIDE], use_threads=False).aggregate([("value", "sum")])
+        return sums.rename_columns({"value_sum": "value"}).cast(rows.schema).to_batches()
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _ROWS_SUMMED_AT_ONCE:
+            yield from summed(held)
+            held = []
+    yield from summed(held) if held else ()
+
+
+def _match(
+    scope: tuple, arrived: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Add a batch's rows to the sums of one scope, and give all its matches afresh."""
+    sides, values = state.get if state.exists else ([], [])
+    sums = defaultdict(float, zip(map(tuple, sides), values, strict=True))
+    for rows in arrived:
+        for *side, value in zip(*(rows[name].tolist() for name in (*_SIDE, "value")), strict=True):
+            sums[tuple(side)] += value
+    state.update(([*map(list, sums)], [*sums.values()]))
+    matched = defaultdict(list)
+    for (sex, age, is_total, risk), value in sums.items():
+        if not is_total and (total := sums.get((sex, age, 1, 0))) is not None:
+            matched[risk].append((1, total, value))
+    if matched:
+        lines = [(*scope, risk, *map(sum, zip(*own))) for risk, own in matched.items()]
+        yield pd.DataFrame(lines, columns=list(_MATCH))
 
 
 @query

@@ -1,13 +1,13 @@
 """Following the record feed as a stream. No record is ever too late."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from burdenhouse.catalog import query
 from burdenhouse.functions.dimensions import calendar_year
 from burdenhouse.functions.numbers import sum_measures
-from burdenhouse.operators.staging import open_store
+from burdenhouse.operators.staging import evaluated_once, open_store
 from burdenhouse.plans.feed.records import (
     REJECTS_TABLE,
     current_records,
@@ -19,11 +19,9 @@ from burdenhouse.plans.feed.records import (
 from burdenhouse.sinks.store import Draft, TableStore, Version
 from burdenhouse.sources.tables import read_tables, stream_table
 from burdenhouse.streaming.batches import publish_batches
-from burdenhouse.streaming.tables import RunningTable, SummedTable
+from burdenhouse.streaming.tables import RunningTable
 
 FACTS = RunningTable("facts", latest_per_cell)
-REJECTS = RunningTable(REJECTS_TABLE, lambda records: records.distinct())
-SIGHTINGS = SummedTable("sightings", ("issue_day", "record_id", "pair", "rejected", "late"), "rows")
 COUNTS_TABLE = "daily_counts"
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -36,18 +34,24 @@ def start_fact_upsert(
     store: TableStore,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each cell's current record in `FACTS`, and each invalid record once in `REJECTS`.
+    """Keep each cell's current record in `FACTS`, and each invalid one once in the reject table.
 
-    The latest issue wins wherever it stands, so copies and late arrivals change nothing.
-    The written table is all the state there is, and a batch does not have to read it.
+    The latest issue wins wherever it stands, so copies and late arrivals change nothing and
+    valid records need no state. Spark's state holds just the ids of the rejected ones.
     """
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        resolved = resolve(batch, countries, regions)
-        FACTS.add(draft, current_records(resolved))
-        REJECTS.add(draft, rejected_records(resolved))
+        batch.persist()
+        try:
+            FACTS.add(draft, current_records(batch))
+            draft.append(REJECTS_TABLE, rejected_records(batch))
+        finally:
+            batch.unpersist()
 
-    return publish_batches(records, store, apply, every=every)
+    resolved = resolve(records, countries, regions)
+    newly_rejected = resolved.where(~is_valid()).dropDuplicates(["record_id"])
+    wanted = resolved.where(is_valid()).unionByName(newly_rejected)
+    return publish_batches(wanted, store, apply, every=every)
 
 
 def country_report(version: Version, countries: DataFrame) -> DataFrame:
@@ -73,43 +77,31 @@ def start_load_monitor(
 ) -> StreamingQuery:
     """Keep counts of records, copies, rejects and late arrivals per day of issue and pair.
 
-    Copies may come at any distance, so every record has to be remembered. A Parquet table
-    does that at a fraction of the cost of `dropDuplicates`, and folds copies before they are
-    shuffled. Copies share their day of issue, so a batch looks up its own days only.
+    Copies may come at any distance, so Spark's state remembers every record's id. Each row
+    counts as a copy, and each record's first sighting takes one of those back.
     """
-    record = ["issue_day", "record_id"]
-
-    def apply(batch: DataFrame, draft: Draft) -> None:
-        sightings = resolve(batch, countries, regions).withColumns(
-            {
-                "issue_day": F.col("issued_at").cast("date"),
-                "rejected": ~is_valid(),
-                "late": F.expr(f"received_at > issued_at + {LATE_AFTER}"),
-                "rows": F.lit(1),
-            }
-        )
-        arrived = SIGHTINGS.add(draft, sightings)
-        if COUNTS_TABLE in draft:
-            known = SIGHTINGS.touched_by(draft.base, arrived, record).select(*record).distinct()
-            marked = arrived.join(known.withColumn("known", F.lit(True)), record, "left")
-            counts = _counts(marked, is_new=F.isnull("known")).union(draft.read(COUNTS_TABLE))
-        else:
-            counts = _counts(arrived, is_new=F.lit(True))
-        sums = [F.sum(name).alias(name) for name in ("records", "copies", "rejected", "late")]
-        draft.replace(COUNTS_TABLE, counts.groupBy("issue_day", "pair").agg(*sums))
-
-    return publish_batches(records, store, apply, every=every)
-
-
-def _counts(sightings: DataFrame, is_new: Column) -> DataFrame:
-    """What each record's rows in a batch add to the daily counts."""
-    return sightings.withColumn("records", is_new.cast("bigint")).selectExpr(
-        "issue_day",
+    sightings = resolve(records, countries, regions).select(
+        "record_id",
+        F.col("issued_at").cast("date").alias("issue_day"),
         "pair",
-        "records",
-        "rows - records AS copies",
-        "if(rejected, records, 0) AS rejected",
-        "if(late, records, 0) AS late",
+        F.expr(f"received_at > issued_at + {LATE_AFTER} AS late"),
+        evaluated_once(rejected=~is_valid()),
+    )
+    firsts = sightings.dropDuplicates(["record_id"])
+    rows = records.select(F.col("issued_at").cast("date").alias("issue_day"), "pair")
+    counts = (
+        firsts.withColumn("is_first", F.lit(True))
+        .unionByName(rows, allowMissingColumns=True)
+        .groupBy("issue_day", "pair")
+        .agg(
+            F.count("is_first").alias("records"),
+            F.expr("sum(if(is_first, -1, 1)) AS copies"),
+            F.count_if("rejected").alias("rejected"),
+            F.count_if("late").alias("late"),
+        )
+    )
+    return publish_batches(
+        counts, store, lambda batch, draft: draft.replace(COUNTS_TABLE, batch), "complete", every
     )
 
 

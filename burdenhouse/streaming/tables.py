@@ -1,11 +1,10 @@
-"""Tables to which each batch of a stream adds only its changes."""
+"""Output tables to which each batch of a stream adds only its changes. No job looks into them."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burdenhouse.operators.skew import Lookup
 from burdenhouse.sinks.store import Draft, Version
 
 # So many parts of one size are merged into one of the next size.
@@ -57,31 +56,3 @@ class KeyedTable(RunningTable):
         values = [column for column in rows.columns if column not in self.key]
         latest = [F.max_by(column, "as_of_version").alias(column) for column in values]
         return rows.groupBy(*self.key).agg(*latest)
-
-
-class SummedTable(RunningTable):
-    """A running table in which the `amount` of the rows of one key adds up.
-
-    Parts are written in the order of the key's first column, which lets `touched_by` skip the
-    row groups that lie outside a batch's range.
-    """
-
-    def __init__(self, name: str, key: Sequence[str], amount: str):
-        super().__init__(name, self._summed)
-        self.key = key
-        self.amount = amount
-
-    def add(self, draft: Draft, changes: DataFrame) -> DataFrame:
-        return super().add(draft, self._summed(changes))
-
-    def touched_by(self, version: Version, arrived: DataFrame, scope: Sequence[str]) -> DataFrame:
-        """The version's rows, not yet folded, that agree with an arrived row on the scope."""
-        leading = self.key[0]
-        scopes = arrived.select(*scope).distinct()
-        size, first, last = scopes.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-        nearby = version.read(self.changes).where(F.col(leading).between(first, last))
-        return Lookup(scopes, scope, size).join_to(nearby, "left_semi")
-
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        total = F.coalesce(F.sum(self.amount), F.lit(0)).alias(self.amount)
-        return rows.groupBy(*self.key).agg(total).sortWithinPartitions(self.key[0])

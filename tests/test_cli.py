@@ -27,6 +27,31 @@ def test_refresh_from_loose_files_then_ask_by_sql(spark, tmp_path, source_option
     assert "United States" in capsys.readouterr().out
 
 
+def test_reports_run_on_the_warehouse_that_a_refresh_built(spark, tmp_path, source_options, capsys):
+    warehouse = str(tmp_path / "warehouse")
+
+    def printed(*arguments):
+        assert main(arguments) == 0
+        return capsys.readouterr().out.replace(" ", "")
+
+    printed("refresh", warehouse, *source_options)
+    assert "|Germany|2017|21165|0|0|0|" in printed("run", "warehouse_verify", warehouse)
+    assert "|SWE|NULL|5|3742.00|2806.50|" in printed("run", "lung_cancer_female_detail", warehouse)
+    choice = ("--pair", "bmi_cardiovascular", "--country", "CHE")
+    assert "|2017|42|" in printed("run", "usa_lung_cancer_trend", warehouse, *choice)
+    assert "DEU" not in printed("run", "lung_cancer_per_million", warehouse, "--year", "2018")
+    statement = ("--statement", "SELECT sum(cvd_deaths) FROM fact_bmi_cardiovascular")
+    assert "|162.00|" in printed("run", "warehouse_adhoc_sql", warehouse, *statement)
+    analysis = printed("analyse", warehouse, "--country", "DEU", "--year", "2017")
+    assert "|DEU|2017|21165.00|16932.00|0.00|21165.00|80.0|255|2|" in analysis
+    assert "SWE" not in analysis
+
+
+def test_a_job_that_writes_must_be_told_where(spark, small_dir, caplog):
+    assert main(["run", "warehouse_load", small_dir]) == 1
+    assert "--output" in caplog.text
+
+
 def test_packing_keeps_every_file_whole(spark, tmp_path, source_options):
     data = str(tmp_path / "tables")
     assert main(["pack", data, *source_options]) == 0

@@ -21,6 +21,7 @@ NEED_SOURCES = [
     "che_extract",
     "warehouse_load",
     "warehouse_refresh",
+    "warehouse_analysis",
 ]
 CASES = [
     *(("sample", name) for name in DEFINED),

@@ -7,7 +7,8 @@ from burdenhouse.errors import SchemaMismatch
 from burdenhouse.plans.feed.batches import LEDGER_TABLE, RECORDS_TABLE, batch_commit
 from burdenhouse.plans.feed.load import fact_load
 from burdenhouse.plans.feed.records import REJECTS_TABLE, read_resolved
-from burdenhouse.plans.feed.upsert import FACTS_TABLE, fact_upsert, merge_facts
+from burdenhouse.plans.feed.upsert import fact_upsert, merge_delivery, warehouse_incremental_load
+from burdenhouse.plans.reports.countries import warehouse_verify
 from burdenhouse.sources.tables import read_table
 from tests.support import add_file, rows_of, tuples_of, write_tables
 
@@ -49,6 +50,7 @@ def test_a_load_keeps_the_latest_valid_record_and_the_rejects_whole(spark, tmp_p
     assert loaded == [(1, 2, Decimal("1.01"))]
     rejects = rows_of(store.current().read(REJECTS_TABLE))
     assert rejects == [{**invalid, "reasons": ["country", "year", "measure"]}]
+    assert warehouse_verify(spark, str(store)).collect() == [("United States", 2017, 1, 0, 0, 0)]
 
 
 def test_a_feed_with_other_columns_is_refused(spark, small_dir, tmp_path):
@@ -80,13 +82,64 @@ def test_batches_are_written_whole_and_once(spark, tmp_path, store):
     assert batch_commit(spark, data, output=str(store)).count() == 4
     written = tuples_of(store.current().read(RECORDS_TABLE), "batch_id", "record_id")
     assert written == [(1, 1), (1, 2), (4, 8)]
-    assert tuples_of(store.current().read(LEDGER_TABLE)) == [(1, 2), (4, 1)]
+    assert tuples_of(store.current().read(LEDGER_TABLE), "batch_id", "inserted") == [(1, 2), (4, 1)]
+
+
+def test_a_batch_that_grows_after_its_commit_is_judged_anew(spark, tmp_path, store):
+    data = write_feed(tmp_path, record(9, batch_id=2))
+    arrivals = [
+        (record(1), "committed", [1]),
+        (record(2, sex_code="F"), "committed", [1, 2]),
+        (record(3), "rolled_back", []),
+    ]
+    for arrived, status, ids in arrivals:
+        add_file(data, "burden_records", [arrived])
+        verdicts = batch_commit(spark, data, output=str(store))
+        assert tuples_of(verdicts, "batch_id", "status", "inserted")[0] == (1, status, len(ids))
+        written = tuples_of(store.current().read(RECORDS_TABLE), "record_id")
+        assert [record_id for (record_id,) in written] == [*ids, 9]
 
 
 def test_merging_the_same_records_again_changes_nothing(spark, odd_dir, store):
     first = fact_upsert(spark, odd_dir, output=str(store))
     assert {"inserted", "updated"} < {row.action for row in first.collect()}
-    again = merge_facts(store.current().read(FACTS_TABLE), read_resolved(spark, odd_dir), store)
-    assert tuples_of(again.drop("action", "record_id")) == tuples_of(first.drop("action"))
+    again = fact_upsert(spark, odd_dir, output=str(store))
+    assert tuples_of(again.drop("action")) == tuples_of(first.drop("action"))
     assert {row.action for row in again.collect()} == {"unchanged"}
     assert not store.current().read(REJECTS_TABLE).isEmpty()
+
+
+def lung_cancer_facts(store):
+    facts = store.current().read("fact_smoking_lung_cancer")
+    return tuples_of(facts, "fact_id", "sex_id", "lung_cancer_deaths")
+
+
+def test_two_upserts_add_up_in_the_fact_tables(spark, tmp_path, store):
+    first = write_feed(tmp_path / "first", record(1, day=5, total_deaths=10.0))
+    second = write_feed(tmp_path / "second", record(2, day=4), record(3, sex_code="F"))
+    for data in (first, second):
+        fact_upsert(spark, data, output=str(store))
+    assert lung_cancer_facts(store) == [(1, 1, 10), (2, 2, Decimal("1.01"))]
+    assert warehouse_verify(spark, str(store)).collect() == [("United States", 2017, 11, 0, 0, 0)]
+
+
+def test_repeating_an_earlier_run_doubles_and_undoes_nothing(spark, tmp_path, store):
+    february = datetime(2024, 2, 1)
+    data = write_feed(
+        tmp_path,
+        record(1, day=2),
+        record(2, sex_code="?"),
+        record(3, day=9, received_at=february, total_deaths=7.0),
+        record(4, day=1, received_at=february, total_deaths=99.0),
+    )
+    runs = warehouse_incremental_load(spark, data, output=str(store))
+    assert tuples_of(runs.where("pair = 'smoking_lung_cancer'").drop("pair")) == [
+        ("2024-01", 1, 1, 0, Decimal("1.01"), 0),
+        ("2024-02", 1, 0, 1, 7, 0),
+        ("initial", 0, 0, 0, 0, 0),
+    ]
+    january = read_table(spark, data, "burden_records").where("record_id < 3")
+    version = merge_delivery(january, store, "2024-01")
+    assert lung_cancer_facts(store) == [(1, 1, 7)]
+    assert tuples_of(version.read(REJECTS_TABLE), "record_id") == [(2,)]
+    assert tuples_of(version.read("load_runs")) == tuples_of(runs)

@@ -6,6 +6,7 @@ import pytest
 
 from burdenhouse.catalog import all_queries
 from burdenhouse.plans.extraction.tally import tally_dumps
+from burdenhouse.plans.feed.records import current_records, read_resolved, sift
 from burdenhouse.sources.dump_layouts import DUMP_COUNTRIES
 from burdenhouse.sources.dumps import packed_dump_rows, read_dump_rows
 from burdenhouse.sources.exports import packed_export_lines
@@ -63,6 +64,28 @@ def test_one_country_is_picked_in_the_scan(spark, small_dir):
     assert "EqualTo(country_id,4)" in scan
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "columns"),
+    [
+        ("warehouse_verify", "fact_burden", ["country_id"]),
+        ("published_range_check", "fact_burden", ["country_id"]),
+        ("lung_cancer_per_million", "fact_burden", ["country_id"]),
+        ("usa_location_burden", "usa_fact_disease", ["cause_id"]),
+        ("usa_attribution_gaps", "usa_fact_disease_risk", ["cause_id", "risk_id"]),
+        ("usa_uncertainty_ranges", "usa_fact_disease_risk", ["cause_id", "risk_id"]),
+    ],
+)
+def test_the_wanted_codes_are_picked_in_the_scan(spark, small_dir, name, table, columns):
+    (scan,) = scans(final_plan(QUERIES[name](spark, small_dir)), table)
+    assert all(f"In({column}," in scan.split("PushedFilters")[1] for column in columns)
+
+
+@pytest.mark.parametrize("settle", [current_records, sift])
+def test_the_feed_is_read_once_and_not_sorted(spark, small_dir, settle):
+    plan = final_plan(settle(read_resolved(spark, small_dir)))
+    assert len(scans(plan, "burden_records")) == 1 and "Sort" not in plan
+
+
 def test_a_drill_down_filters_in_the_scan(spark, small_dir):
     plan = final_plan(QUERIES["lung_cancer_female_detail"](spark, small_dir))
     (scan,) = scans(plan, "fact_burden")
@@ -81,7 +104,7 @@ def test_two_branches_share_one_shuffle(spark, small_dir, name, table):
 @pytest.mark.parametrize(
     ("table", "parse"), [("dump_files", packed_dump_rows), ("csv_files", packed_export_lines)]
 )
-def test_a_scan_of_many_splits_is_parsed_without_a_shuffle(spark, small_dir, table, parse):
+def test_ordinary_files_are_parsed_where_they_are_read(spark, small_dir, table, parse):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 64}):
         plan = final_plan(parse(read_table(spark, small_dir, table)))
     assert "Exchange" not in plan and "Python" not in plan

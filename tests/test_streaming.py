@@ -5,9 +5,10 @@ from pyspark.errors import StreamingQueryException
 
 from burdenhouse.catalog import all_queries
 from burdenhouse.errors import StoreError
+from burdenhouse.plans.feed.records import REJECTS_TABLE
 from burdenhouse.sinks.locations import Location
 from burdenhouse.sources.tables import SCHEMAS, read_tables
-from burdenhouse.streaming.feed import FACTS, REJECTS, country_report, start_fact_upsert
+from burdenhouse.streaming.feed import FACTS, country_report, start_fact_upsert
 from burdenhouse.streaming.tables import KeyedTable
 from tests.odd_tables import odd_tables
 from tests.support import add_file, assert_matches_definition, tuples_of, write_tables
@@ -69,10 +70,21 @@ def test_a_query_that_keeps_running_merges_its_parts(spark, tmp_path, store):
     version = store.current()
     assert (version.number, len(version.parts(FACTS.changes))) == (9, 2)
     assert_matches_definition(country_report(version, countries), "stream_fact_upsert", data)
-    rejects = REJECTS.read(version).select("record_id", "batch_id", "reasons")
+    rejects = version.read(REJECTS_TABLE).select("record_id", "batch_id", "reasons")
     assert_matches_definition(rejects, "record_rejects", data)
 
 
+def test_a_reject_that_arrives_again_is_written_once(spark, tmp_path, store):
+    tables = odd_tables(seed=5)
+    data = write_tables(tmp_path / "data", **tables)
+    for _ in range(2):
+        all_queries()["stream_fact_upsert"](spark, data, output=str(store))
+        add_file(data, "burden_records", tables["burden_records"])
+    written = spark.read.parquet(f"{store}/data/*/{REJECTS_TABLE}-*")
+    rejects = written.select("record_id", "batch_id", "reasons")
+    assert assert_matches_definition(rejects, "record_rejects", data) > 0
+
+
 def test_a_running_table_keeps_few_parts(spark, store):
     table = KeyedTable("latest", ["key"])
     expected = {}

@@ -1,3 +1,4 @@
+import warnings
 from decimal import Decimal
 
 import pytest
@@ -11,13 +12,14 @@ from burdenhouse.plans.warehouse.load import (
     publish_records,
     warehouse_refresh,
 )
+from burdenhouse.plans.warehouse.migration import warehouse_migration
 from burdenhouse.plans.warehouse.star import DIMENSIONS, create_warehouse, source_countries
 from burdenhouse.plans.warehouse.views import query_published, warehouse_adhoc_sql
 from burdenhouse.sinks.locations import Location
 from burdenhouse.sources.raw_files import PackedFiles
 from burdenhouse.sources.tables import SCHEMAS
 from tests.raw_examples import write_raw_files
-from tests.support import assert_same_rows, run_sql, tuples_of
+from tests.support import assert_same_rows, run_sql, tuples_of, write_tables
 
 RECORD_SCHEMA = (
     "pair string, country_code string, sex_code string, age_group_code string, year int, "
@@ -83,8 +85,12 @@ def test_a_broken_constraint_publishes_nothing(spark, loaded, rows, rule):
 
 def test_two_registry_ids_for_one_year_refuse_the_refresh(spark, tmp_path, loaded):
     second = "INSERT INTO rok VALUES (2,2017); INSERT INTO disease_data VALUES (4,2,12,1,2,0,1)"
-    with pytest.warns(RefusedLoad, match="repeated cell"):
-        report = warehouse_refresh(spark, write_raw_files(tmp_path, SWE=second), output=str(loaded))
+    data = write_raw_files(tmp_path, SWE=second)
+    with pytest.warns(RefusedLoad, match="repeated cell") as shown:
+        warnings.simplefilter("default")
+        for _ in range(2):
+            report = warehouse_refresh(spark, data, output=str(loaded))
+    assert [each.category for each in shown].count(RefusedLoad) == 2
     assert report.isEmpty() and len(report.columns) == 10
     assert totals(loaded) == [(1, 7)]
 
@@ -118,14 +124,46 @@ def test_creating_the_warehouse_again_empties_its_facts(spark, loaded):
         assert (pair.deaths_column, "decimal(15,2)") in on_disk.dtypes
 
 
-@pytest.mark.parametrize("second", [(2, "USA", "b"), (2, None, "b"), (1, "DEU", "b")])
-def test_countries_need_filled_and_unique_codes_and_ids(spark, store, second):
+@pytest.mark.parametrize(
+    "second", [(2, "USA", "b"), (2, None, "b"), (1, "DEU", "b"), (2, "DEU", None)]
+)
+def test_countries_need_names_and_filled_and_unique_codes_and_ids(spark, store, second):
     countries = spark.createDataFrame([(1, "USA", "a"), second], SCHEMAS["dim_country"])
     with pytest.raises(ConstraintViolation):
         create_warehouse(store, countries)
     assert store.current().number == 0
 
 
+def test_an_overlong_code_is_reported(spark, store, caplog):
+    create_warehouse(store, spark.createDataFrame([(1, "USAX", "a")], SCHEMAS["dim_country"]))
+    assert "1 countries have an overlong code or name" in caplog.text
+
+
+def test_a_migration_quarantines_offenders_and_what_depends_on_them(spark, tmp_path, store):
+    countries = [(1, "USA", None), (2, "USA", ""), (3, "USA", "c"), (4, "ÄÖÜ ", "d")]
+    regions = [(1, 1, "R"), (2, 2, "R"), (3, 2, "R"), (4, None, "R" * 21)]
+    cell = dict(pair=SMOKING.name, country_id=2, region_id=2, sex_id=1, age_group_id=5, year_id=1)
+    changes = [{"pair": "x"}, {"country_id": 3}, {"region_id": 3}, {"year_id": None}, {}, {}]
+    data = write_tables(
+        tmp_path,
+        dim_country=[dict(country_id=n, country_code=c, country_name=m) for n, c, m in countries],
+        dim_region=[
+            dict(region_id=n, country_id=country, region_code=code, region_name="r")
+            for n, country, code in regions
+        ],
+        fact_burden=[{**cell, "fact_id": n, **change} for n, change in enumerate(changes)],
+    )
+    fates = tuples_of(warehouse_migration(spark, data, output=str(store)))
+    assert [reason for _, _, reason in fates] == [
+        *("name_null", None, "code_repeated", "code_too_long"),
+        *("country", None, "code_repeated", "code_too_long"),
+        *("pair", "country", "region", "year", None, "cell_repeated"),
+    ]
+    assert totals(store) == [(4, None)]
+    held = tuples_of(store.current().read("quarantined_dim_country"))
+    assert held[0] == (*countries[0], "name_null")
+
+
 def test_outer_joins_over_the_views_agree_with_the_verification(spark, small_dir):
     sums = [
         f"(SELECT country_id, year_id, sum({pair.deaths_column}) AS {pair.report_suffix}"
