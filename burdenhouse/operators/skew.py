@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from burdenhouse.functions.literals import look_up
 
@@ -14,6 +15,7 @@ from burdenhouse.functions.literals import look_up
 BROADCAST_ROWS = "spark.burdenhouse.broadcastRows"
 HOT_KEY_ROWS = "spark.burdenhouse.hotKeyRows"
 _DEFAULTS = {BROADCAST_ROWS: 500_000, HOT_KEY_ROWS: 10_000}
+_MOST_BROADCAST_TEXT_BYTES = 64 * 1024 * 1024
 
 # Keys below one in this many rows are left to adaptive execution, which keeps counting cheap.
 _MOST_HOT_KEYS = 1_024
@@ -51,6 +53,12 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(look_up(bucket, hot), F.lit(1)) if hot else None
 
 
+def _text_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum(_text_bytes(value[field.name], field.dataType) for field in kind)
+    return F.zeroifnull(F.octet_length(value)) if isinstance(kind, StringType | BinaryType) else 0
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key and a known size, to be joined to many rows."""
@@ -58,11 +66,14 @@ class Lookup:
     table: DataFrame
     keys: Sequence[str]
     size: int
+    text_bytes: int = 0
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> "Lookup":
-        """Count a table to make a lookup of it; a written table counts from its footers."""
-        return cls(table, keys, table.count())
+        """Measure a table's rows and texts to make a lookup of it."""
+        lengths = [_text_bytes(F.col(field.name), field.dataType) for field in table.schema]
+        size, text_bytes = table.agg(F.count("*"), F.sum(sum(lengths, F.lit(0)))).first()
+        return cls(table, keys, size, text_bytes or 0)
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Inner, left, semi or anti join with `rows` on the left, whatever their skew.
@@ -72,7 +83,8 @@ class Lookup:
         Key columns must have the same types on both sides.
         """
         keys = list(self.keys)
-        if self.size <= _setting(rows.sparkSession, BROADCAST_ROWS):
+        most_rows = _setting(rows.sparkSession, BROADCAST_ROWS)
+        if self.size <= most_rows and self.text_bytes <= _MOST_BROADCAST_TEXT_BYTES:
             return rows.join(F.broadcast(self.table), keys, how)
         tasks = F.lit(_TASKS_PER_STREAMED_KEY) if rows.isStreaming else tasks_per_key(rows, keys)
         if tasks is None:

@@ -8,7 +8,7 @@ from burdenhouse.operators.ordering import chain_rows, first_rows, number_rows
 from burdenhouse.operators.skew import Lookup, tasks_per_key
 from burdenhouse.sources.dumps import packed_dump_rows
 from burdenhouse.sources.tables import read_table
-from tests.support import add_file, final_plan, tuples_of
+from tests.support import add_file, final_plan, settings, tuples_of
 
 ROWS = 6000
 
@@ -42,6 +42,13 @@ def test_a_salted_join_parts_even_identical_rows(as_if_large, skewed, labels):
     assert busiest_task_share(Lookup.of(labels, "key").join_to(copies, "left")) < 1 / 4
 
 
+def test_a_lookup_of_few_but_long_texts_is_not_broadcast(spark, skewed):
+    texts = spark.range(70).selectExpr("id AS key", "struct(repeat('x', 1000000)) AS nested")
+    lookup = Lookup.of(texts, "key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Broadcast" not in final_plan(lookup.join_to(skewed).select("id"))
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(as_if_large, skewed, labels):
     assert "Broadcast" not in final_plan(Lookup.of(labels, "key").join_to(skewed))
     skewed.sparkSession.conf.set("spark.burdenhouse.broadcastRows", 400)
