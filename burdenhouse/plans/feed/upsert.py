@@ -4,7 +4,7 @@ A merged fact remembers the `issued_at` and `record_id` of the record that it ho
 version, or the same one, therefore changes nothing whenever it arrives.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenhouse.catalog import query
@@ -86,7 +86,7 @@ def _with_versions(facts: DataFrame) -> DataFrame:
 
 
 def _revised(matched: DataFrame) -> DataFrame:
-    def offered(names: tuple[str, ...]):
+    def offered(names: tuple[str, ...]) -> Column:
         return F.struct(*(f"revision.{name}" for name in names))
 
     is_newer = F.isnotnull("revision") & (offered(VERSION_ORDER) > F.struct(*VERSION_ORDER))
@@ -145,7 +145,8 @@ def warehouse_incremental_load(
     """Start a warehouse, merge each month's deliveries in a run of its own, and list the runs."""
     records = read_checked_table(spark, data_dir, "burden_records")
     store = open_store(spark, output, "warehouse")
-    start_warehouse(*read_tables(spark, data_dir, "fact_burden", "dim_country", "dim_region"), store)
+    tables = read_tables(spark, data_dir, "fact_burden", "dim_country", "dim_region")
+    start_warehouse(*tables, store)
     for (month,) in sorted(records.select(F.trunc("received_at", "month")).distinct().collect()):
         start, received = F.lit(month).cast("timestamp_ntz"), F.col("received_at")
         own = (received >= start) & (received < start + F.expr("INTERVAL 1 MONTH"))

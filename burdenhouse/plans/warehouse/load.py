@@ -81,10 +81,10 @@ def publish_records(records: DataFrame, store: TableStore) -> Warehouse:
         resolved = materialize(
             with_dimension_ids(records.select(*RECORD_COLUMNS), countries, F.col("year"))
         ).coalesce(1)
-        accepted, review = resolved.where(~any_true(_unknown_codes())), _review(resolved)
-        if review.rejected:
-            _log_rejects(resolved, review.rejected)
-        if review.offending:
+        accepted, stock = resolved.where(~any_true(_unknown_codes())), _take_stock(resolved)
+        if stock.rejected:
+            _log_rejects(resolved, stock.rejected)
+        if stock.offending:
             require_none(
                 {
                     "repeated cell": repeated_keys(accepted, NATIONAL_CELL),
@@ -93,7 +93,7 @@ def publish_records(records: DataFrame, store: TableStore) -> Warehouse:
                 }
             )
         star.replace_facts(draft, _numbered_facts(accepted), dimensions)
-    inserted = {pair.fact_table: review[pair.name] for pair in PAIRS}
+    inserted = {pair.fact_table: stock[pair.name] for pair in PAIRS}
     for table, count in {**inserted, "TOTAL": sum(inserted.values())}.items():
         log.info("inserted %d rows: %s", count, table)
     return Warehouse.of(draft)
@@ -104,7 +104,7 @@ def _unknown_codes() -> dict[str, Column]:
     return {"pair": ~known_pair().eqNullSafe(True), **ids}
 
 
-def _review(resolved: DataFrame) -> Row:
+def _take_stock(resolved: DataFrame) -> Row:
     """From one aggregation: the records `rejected`, the cells `offending`, and cells per pair."""
     is_rejected = any_true(_unknown_codes())
     is_sound = F.expr("records = 1 AND fits") & known_sex() & known_age_group() & known_year()

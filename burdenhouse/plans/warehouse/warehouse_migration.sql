@@ -7,7 +7,7 @@ WITH country_faults AS (
 ),
 countries AS (
     SELECT country_id, coalesce(fault, CASE WHEN row_number() OVER (
-        PARTITION BY fault, country_code ORDER BY country_id) > 1 THEN 'code_repeated' END) AS reason
+        PARTITION BY fault, country_code ORDER BY country_id) > 1 THEN 'code_repeated' END) reason
     FROM country_faults
 ),
 region_faults AS (

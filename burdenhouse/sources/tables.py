@@ -105,7 +105,8 @@ def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if reader is spark:
         return rows
     # A union belongs to the session of its first part, which Catalyst then drops as empty.
-    return spark.range(0).selectExpr(*(f"NULL {each}" for each in rows.columns)).limit(0).union(rows)
+    nothing = spark.range(0).selectExpr(*(f"NULL AS {name}" for name in rows.columns)).limit(0)
+    return nothing.union(rows)
 
 
 def _reading_session(spark: SparkSession, name: str) -> SparkSession:

@@ -5,6 +5,7 @@ from burdenhouse.cli import main
 from burdenhouse.sources.tables import read_checked_table
 from tests.raw_examples import DUMPS, EXPORTS
 from tests.support import add_file, tuples_of
+from tests.test_feed import record, write_feed
 
 
 @pytest.fixture
@@ -47,6 +48,14 @@ def test_reports_run_on_the_warehouse_that_a_refresh_built(spark, tmp_path, sour
     assert "SWE" not in analysis
 
 
+def test_a_delivery_is_merged_into_a_loaded_warehouse(spark, tmp_path, store, capsys):
+    first = write_feed(tmp_path / "first", record(1, day=5))
+    later = write_feed(tmp_path / "later", record(2, total_deaths=9.0), record(3, sex_code="F"))
+    assert main(["run", "fact_load", first, "--output", str(store)]) == 0
+    assert main(["merge", str(store), later, "--run", "late"]) == 0
+    assert "|late|smoking_lung_cancer|2|1|0|2.02|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_job_that_writes_must_be_told_where(spark, small_dir, caplog):
     assert main(["run", "warehouse_load", small_dir]) == 1
     assert "--output" in caplog.text

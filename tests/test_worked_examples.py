@@ -107,12 +107,12 @@ def test_the_cube_keeps_all_ages_apart_from_the_sum_over_ages(run):
 
 
 def test_regions_rank_in_their_own_country_and_ties_go_to_the_lower_id(run):
-    populations = {1: 2_000, 2: 1_000, 3: 1_000, 4: 0, 5: 1_000}
+    people = {1: 2_000, 2: 1_000, 3: 1_000, 4: 0, 5: 1_000}
     ranking = run(
         "region_rate_ranking",
         *(fact(9, 1), fact(9, 1, sex=WOMEN), fact(9, 50, sex=BOTH), fact(9, 1, region=2)),
         *(fact(9, 5, region=3), fact(9, 9, region=4), fact(9, region=5)),
-        dim_region=[dict(region_id=n, country_id=SWE, population=p) for n, p in populations.items()],
+        dim_region=[dict(region_id=n, country_id=SWE, population=p) for n, p in people.items()],
     )
     assert tuples_of(ranking.drop("pair", "year")) == [
         (1, "SWE", 2, 1_000, 2, 2_000),
@@ -164,7 +164,7 @@ def test_shares_merge_countries_of_one_name_and_round_half_away_from_zero(run):
 
 def test_a_file_is_resent_only_within_its_source_and_if_it_is_not_empty(run):
     sent = [("USA", b"a"), ("DEU", b"a"), ("USA", b"a"), ("USA", b""), ("USA", b""), ("USA", b"a")]
-    files = [dict(file_id=n, country_code=code, content=text) for n, (code, text) in enumerate(sent)]
+    files = [dict(file_id=n, country_code=code, content=raw) for n, (code, raw) in enumerate(sent)]
     resent = run("resent_files", dump_files=files)
     assert tuples_of(resent, "file_id", "first_file_id") == [(2, 0), (5, 0)]
 
