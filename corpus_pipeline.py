@@ -17,7 +17,7 @@ from burdenhouse.llm.mixing import take_mix
 from burdenhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from burdenhouse.llm.quality_classifier import keep_good
 from burdenhouse.llm.queries import QUALITY_THRESHOLD, quality_model, weighted_mix
-from burdenhouse.operators.staging import materialize, release
+from burdenhouse.operators.staging import materialize, release, scratch_scope
 from burdenhouse.session import build_session
 
 # What the stages hand on. They ignore any other column, and an empty table stays empty.
@@ -72,7 +72,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet for the next."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        kept = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope() as scratch:
+            kept = materialize(stage(spark, docs, sf_dir))
+            scratch.remove(kept)
         release(docs)
         docs = kept
     return docs
