@@ -122,11 +122,12 @@ class _Block:
         parts = [part for item in items for part in (item.text, item.answer)]
         words = split_words(as_bytes(parts), NOT_ALPHANUMERIC)
         self.vocabulary = words.values.unique()
-        terms = [t.tolist() for t in np.split(words.numbered(self.vocabulary) + 1, words.bounds[1:])]
+        numbers = words.numbered(self.vocabulary) + 1
+        terms = [own.tolist() for own in np.split(numbers, words.bounds[1:-1])]
         self._rules, self._ids = rules, [item.item_id for item in items]
         self._kind = to_arrow_type(DataType.fromDDL(_LEAKS))
-        self._texts = terms[0:-1:2]
-        self._answers = [own or text[-_CLOSING_WORDS:] for text, own in zip(terms[::2], terms[1::2])]
+        self._texts, answers = terms[::2], terms[1::2]
+        self._answers = [own or text[-_CLOSING_WORDS:] for text, own in zip(self._texts, answers)]
         self._pieces = [
             (item, piece.tolist())
             for item, text in enumerate(self._texts)
@@ -158,7 +159,9 @@ class _Block:
             for at, _, _ in hits
             for start in range(max(at - span, 0) // stride * stride, at + 2 * SEGMENT, stride)
         }
-        common, start = max((common_length(wanted, terms[s : s + span].tolist()), s) for s in starts)
+        common, start = max(
+            (common_length(wanted, terms[at : at + span].tolist()), at) for at in starts
+        )
         nearby = terms[start : start + span + SEGMENT + len(answer)].tolist()
         has_answer = any(nearby[at : at + len(answer)] == answer for at in range(len(nearby)))
         overlap = common / len(wanted)

@@ -17,6 +17,7 @@ TOO_SHORT, REPETITIVE = "too_short", "repetitive"
 
 # The prior counts for at least and at most so many documents.
 _PRIOR_STRENGTH = (2.0, 1_000.0)
+_WINDOW = ("first", "second", "third")
 
 
 @dataclass(frozen=True)
@@ -107,14 +108,14 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
 def _sorted_windows(words: Column) -> Column:
     """The three-word windows with their starts, sorted so that equal ones are neighbours."""
     count = F.size(words) - 2
-    parts = [F.slice(words, start, count).alias(f"word{start}") for start in (1, 2, 3)]
+    parts = [F.slice(words, start, count).alias(name) for start, name in enumerate(_WINDOW, 1)]
     starts = F.sequence(F.lit(1), count).alias("start")
     return F.when(count > 0, F.sort_array(F.arrays_zip(*parts, starts)))
 
 
 def _repeated_words(windows: Column) -> Column:
     def is_repeat(at: Column) -> Column:
-        third, second, first = (windows[at][f"word{n}"] == windows[at - 1][f"word{n}"] for n in "321")
+        first, second, third = (windows[at][word] == windows[at - 1][word] for word in _WINDOW)
         return third & second & first
 
     def covered(at: Column) -> Column:

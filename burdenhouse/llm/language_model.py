@@ -61,14 +61,14 @@ def train_language_model(
     width: int = 16,
     shortlist: int = 2_048,
     held_counts: int = 250_000,
-    rounds: int = 3,
+    phases: int = 3,
     epochs: int = 1,
     rate: float = 0.02,
 ) -> LanguageModel:
     """Count all tokens of the documents, and train a network of this `width` on all of them.
 
     The network knows `shortlist` tokens, and tasks hold the counts of `held_counts`. An epoch
-    deals the documents into `rounds`. In each, every task trains on its own share, starting from
+    deals the documents into `phases`. In each, every task trains on its own share, starting from
     the common weights, and the results are averaged by their numbers of tokens.
 
     A null or empty text is just an end, repeated rows each count, and tokens with equal counts
@@ -94,14 +94,14 @@ def train_language_model(
     network = GatedNetwork(vocabulary.symbol_counts, vocabulary.end, width)
     encoded = materialize(
         documents.select(
-            F.pmod(F.xxhash64("doc_id"), F.lit(rounds)).alias("round"),
+            F.pmod(F.xxhash64("doc_id"), F.lit(phases)).alias("phase"),
             text_function(vocabulary.packed_symbols, "binary", _SLICE_BYTES)("text").alias("run"),
         ),
-        split_by="round",
+        split_by="phase",
     )
-    for turn in range(epochs * rounds):
-        runs = encoded.where(F.col("round") == turn % rounds).select("run")
-        _train_round(network, runs, rate * (1 - turn / (epochs * rounds)))
+    for turn in range(epochs * phases):
+        runs = encoded.where(F.col("phase") == turn % phases).select("run")
+        _train_phase(network, runs, rate * (1 - turn / (epochs * phases)))
     release(encoded)
     return LanguageModel(counts, total, distinct, vocabulary, network)
 
@@ -189,7 +189,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(columns, ["token", "family", "count"])
 
 
-def _train_round(network: GatedNetwork, runs: DataFrame, rate: float) -> None:
+def _train_phase(network: GatedNetwork, runs: DataFrame, rate: float) -> None:
     symbol_type = np.min_scalar_type(len(network.class_of))
 
     def train(batches: Iterator[pa.Array]) -> np.ndarray:

@@ -8,7 +8,7 @@ but a few are 0 or 1. The landing phase rounds those few together.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burdenhouse.llm.corpus import WORD, apply_decisions, document_key, whole_text
@@ -53,11 +53,11 @@ def plan_mix(
         .withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
         .withColumn("most", F.col("source_size") * float(most_copies))
     )
-    total, largest, count = sources.agg(F.sum("source_size"), F.max("members"), F.count("*")).first()
+    total, largest = sources.agg(F.sum("source_size"), F.max("members")).first()
     target = F.least("most", F.col("weight") * _words_per_weight(sources, volume * (total or 0)))
     due = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     units = (
-        Lookup(sources.withColumn("target", target), ["origin"], count)
+        Lookup.of(sources.withColumn("target", target), "origin")
         .join_to(sized)
         .select(
             *("key", "size", "source_size", "target"),
@@ -70,7 +70,9 @@ def plan_mix(
     decided = _decide(units, -(-(largest or 1) // group_size), group_size // LANDING)
     release(sized, sources)
     copies = (F.col("whole") + F.col("chance")).cast("int").alias("copies")
-    return decided.select("key.doc_id", "key.source", "size", "source_size", "target", copies, "key")
+    return decided.select(
+        "key.doc_id", "key.source", "size", "source_size", "target", copies, "key"
+    )
 
 
 def take_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def take_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     A column of that name is replaced. The copies of repeated rows are numbered together.
     """
 
-    def repeat(rows: DataFrame, copies) -> DataFrame:
+    def repeat(rows: DataFrame, copies: Column) -> DataFrame:
         return rows.where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
 
     decisions = plan.groupBy("key").agg(F.sum("copies").alias("decision"))

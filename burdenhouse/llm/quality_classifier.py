@@ -59,8 +59,8 @@ class QualityModel:
 def train_quality_model(
     documents: DataFrame,
     labels: DataFrame,
-    most_examples: int = 8_000,
-    most_bytes: int = 32 << 20,
+    most_examples: int = 4_000,
+    most_bytes: int = 8 << 20,
     width: int = 8,
     steps: int = 10_000,
     rate: float = 20.0,

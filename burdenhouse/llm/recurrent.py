@@ -107,7 +107,8 @@ class GatedNetwork:
         states, before, gates, recalled, embedded = self._run(inputs, state)
         wanted = targets >= 0
         errors = np.zeros((*inputs.shape, width), states.dtype)
-        _, errors[wanted] = self._predict(states.transpose(0, 2, 1)[wanted], targets[wanted], slopes)
+        asked = states.transpose(0, 2, 1)[wanted]
+        _, errors[wanted] = self._predict(asked, targets[wanted], slopes)
         into_gates, carried = np.empty_like(gates), 0
         for step in reversed(range(len(inputs))):
             update, reset, candidate = gates[step].reshape(3, width, -1)

@@ -177,13 +177,13 @@ def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.select(
         F.col("host").alias("ending"), F.col("path").alias("beginning"), "verdict"
     ).dropna()
-    count, depth = rules.agg(F.count("*"), F.max(F.size(F.split("ending", r"\.")))).first()
-    endings = [F.substring_index("host", ".", -labels) for labels in range(1, (depth or 1) + 1)]
-    probes = urls.select("row", "path", F.explode(F.array_distinct(F.array(*endings))).alias("ending"))
+    depth = rules.agg(F.max(F.size(F.split("ending", r"\.")))).first()[0] or 1
+    endings = F.array(*(F.substring_index("host", ".", -1 - labels) for labels in range(depth)))
+    probes = urls.select("row", "path", F.explode(F.array_distinct(endings)).alias("ending"))
     rule = F.concat("ending", "beginning").alias("rule")
     ranked = F.struct(F.length(rule).alias("length"), F.length("ending"), "verdict", rule)
     return (
-        Lookup(rules, ["ending"], count)
+        Lookup.of(rules, "ending")
         .join_to(probes)
         .where(F.col("path").startswith(F.col("beginning")))
         .groupBy("row")

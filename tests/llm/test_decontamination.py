@@ -73,7 +73,7 @@ def test_rewording_needs_the_answer_and_a_long_item_may_be_quoted_in_part(spark)
         f"{prose(3, 20_000)} {' '.join(story.split()[100:170]).upper()}",
         "yes it is",
     ]
-    items = [(1, question, "forty two"), (1, question, "forty two"), (2, story, None), (3, "yes", "")]
+    items = [(1, question, "forty two")] * 2 + [(2, story, None), (3, "yes", "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
     frame = documents(spark, texts, clashing=True)
     leaks = find_leaks(frame, benchmark, block_chars=100)

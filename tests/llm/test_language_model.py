@@ -83,7 +83,7 @@ def test_word_order_is_learnt_and_rare_words_are_counted_by_the_join(spark):
     chance, cycle = random.Random(3), prose("cycle", 12).split()
     texts = [" ".join((cycle * 5)[chance.randrange(12) :][:40]) for _ in range(120)]
     training = documents(spark, [*texts, "seldom seldom once"], clashing=True)
-    model = train_language_model(training, shortlist=13, held_counts=13, rounds=2, epochs=2)
+    model = train_language_model(training, shortlist=13, held_counts=13, phases=2, epochs=2)
     probes = [texts[0], " ".join(reversed(texts[0].split())), "SELDOM", "seldon"]
     scores = score_texts(documents(spark, probes, clashing=True), model).orderBy("doc_id")
     ordered, backwards, rare, unseen = scores.collect()

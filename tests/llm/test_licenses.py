@@ -20,7 +20,7 @@ def test_the_filters_lose_no_block_that_holds_enough(spark, containment):
     texts = [chance.choices("abcdefx", range(1, 8), k=size) for size in range(0, 120, 3)]
     templates = [Template(str(n), " ".join(words)) for n, words in enumerate(wordings)]
     frame = documents(spark, map(" ".join, texts), clashing=True)
-    found = {row.doc_id: row.matches for row in find_licenses(frame, templates, containment).collect()}
+    found = dict(find_licenses(frame, templates, containment).drop("n_words").collect())
     for doc_id, words in enumerate(texts):
         expected = []
         for start in range(0, len(words), stride):

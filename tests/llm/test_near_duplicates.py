@@ -37,7 +37,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, small_dir):
         texts.append(edited(texts[-1] if step else prose("chain", 200), ("chain", step), 3))
     first = components([*map(weighted_set, texts)], lambda a, b: len(a & b) >= 0.8 * len(a | b))
     classes = near_duplicate_classes(documents(spark, texts)).drop("key")
-    assert tuples_of(classes) == [(n, own, first.count(own), n == own) for n, own in enumerate(first)]
+    expected = [(n, own, first.count(own), n == own) for n, own in enumerate(first)]
+    assert tuples_of(classes) == expected
     assert len(set(first[-8:])) == 1 and len(set(first[200:-8])) > 5
 
 

@@ -54,7 +54,8 @@ def test_hosts_paths_and_the_longest_rule(spark, tmp_path):
 
 def test_unwanted_hosts_of_the_sample_are_blocked_without_a_rule(spark, sample_dir):
     unruled = url_verdicts(spark, sample_dir).where("rule IS NULL").collect()
-    assert {("-" in row.host, row.verdict) for row in unruled} == {(True, "block"), (False, "allow")}
+    verdicts = {("-" in row.host, row.verdict) for row in unruled}
+    assert verdicts == {(True, "block"), (False, "allow")}
 
 
 def test_glued_names_are_judged_by_the_company_their_words_keep(spark, as_if_large):
