@@ -10,7 +10,7 @@ from burdenhouse.sources.split_text import FILE, file_lookup, read_sources
 
 # The session setting for the size beyond which one task should not parse a file alone.
 OUTSIZED_FILE_BYTES = "spark.burdenhouse.outsizedFileBytes"
-_OUTSIZED_BY_DEFAULT = 16 * 1024 * 1024
+_OUTSIZED_BY_DEFAULT = 4 * 1024 * 1024
 
 
 def read_whole_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
