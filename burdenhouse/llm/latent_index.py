@@ -82,14 +82,17 @@ class LatentIndex:
         has_next = np.append(text[1:] == text[:-1], False)
         segments = np.pad(passages.segments, ((0, 1), (0, 0)))
         for start in range(0, len(text), _ROWS_AT_ONCE):
-            halves = _project(segments[start : start + _ROWS_AT_ONCE + 1], self._term_vectors)
-            latent = halves[:-1] + halves[1:] * has_next[start : start + _ROWS_AT_ONCE, None]
+            own = segments[start : start + _ROWS_AT_ONCE + 1]
+            joined = has_next[start : start + _ROWS_AT_ONCE, None]
+            halves = _project(own, self._term_vectors)
+            latent = halves[:-1] + halves[1:] * joined
             along = latent @ self._directions.T
             row, query = np.nonzero(along >= _LATENT_SLACK * least_share * self._lengths)
             cosine = along[row, query] / np.linalg.norm(latent[row], axis=1)
+            held = np.zeros((len(latent), len(self._term_vectors)), bool)
+            np.put_along_axis(held, np.hstack([own[:-1], own[1:] * joined]), True, axis=1)
+            shared = held[row[:, None], self._queries[query]]
             row += start
-            held = np.hstack([segments[row], segments[row + 1] * has_next[row, None]])
-            shared = (self._queries[query][:, :, None] == held[:, None, :]).any(axis=2)
             share = (shared * self._energies[query]).sum(axis=1)
             for at in np.flatnonzero((cosine >= least_cosine) & (share >= least_share)):
                 yield text[row[at]], place[row[at]] * SEGMENT, query[at], min(float(cosine[at]), 1)
