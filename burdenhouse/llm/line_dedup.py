@@ -82,10 +82,10 @@ def _signatures(lines: DataFrame, shingle_chars: int, bands: int, band_size: int
     bins = (
         lines.select("id", _code_units(F.col("content")).alias("units"))
         .select("id", "units", F.explode(_starts(units, shingle_chars)).alias("start"))
-        .select("id", _shingle(units, F.col("start"), shingle_chars).alias("hash"))
-        .selectExpr("id", "hash >>> 32 AS value", f"(hash & 65535) % {size} AS bin")
+        .select("id", "start", _shingle(units, F.col("start"), shingle_chars).alias("hash"))
+        .selectExpr("*", "hash >>> 32 AS value", f"(hash & 65535) % {size} AS bin")
         .groupBy("id")
-        .agg(F.array(*lowest).alias("bins"))
+        .agg(F.expr("count_if(start = 1) AS copies"), F.array(*lowest).alias("bins"))
     )
     # An empty bin borrows from the next filled one, so a band takes bins that lie far apart.
     borrowed = f"array_compact(slice(concat(bins, bins), place + 1, {size}))[0]"
@@ -95,9 +95,9 @@ def _signatures(lines: DataFrame, shingle_chars: int, bands: int, band_size: int
         for band in range(bands)
     ]
     return (
-        bins.select("id", evaluated_once(bins=F.col("bins")))
-        .select("id", evaluated_once(filled=filled))
-        .select("id", F.array(*buckets).alias("buckets"))
+        bins.select("id", "copies", evaluated_once(bins=F.col("bins")))
+        .select("id", "copies", evaluated_once(filled=filled))
+        .select("id", "copies", F.array(*buckets).alias("buckets"))
     )
 
 

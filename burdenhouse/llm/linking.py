@@ -7,8 +7,9 @@ only while its two sets may still be in different classes:
 1. Every set is compared with the centre of each of its buckets. That joins a group of near
    copies with work in proportion to its size.
 2. In buckets that still hold several classes, the sets outside the largest one are compared
-   with the sets of other classes. In crowded buckets an exact bound first rules out those with
-   too many elements that no other set has, such as texts that merely share boilerplate.
+   with the sets of other classes. Two exact bounds come first. In crowded buckets, one rules
+   out every set with too many elements that no other has, such as a text that merely shares
+   boilerplate. The other rules out pairs whose parity bitmaps differ in too many bits.
 
 No bucket is gathered, capped or sampled, and no link or class leaves the executors.
 """
@@ -18,9 +19,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from burdenhouse.functions.numbers import bit
 from burdenhouse.operators.staging import evaluated_once, materialize, release
 
 _ROUNDING = 1e-9
+# The bitmap is held in plain columns, few enough for the JVM to compile the join that reads them.
+_PARITY = [f"parity{word}" for word in range(24)]
 
 
 def link_classes(
@@ -32,9 +36,9 @@ def link_classes(
 ) -> DataFrame:
     """`id` and `root`, the lowest id of its class, for every set that is not itself a root.
 
-    `signatures` is a table with the `buckets` of each distinct `id`. `fetch` adds `content` to
-    a frame of ids, and `elements` turns that into an array without repeats. A bucket with more
-    than `crowd` members is crowded, which changes the work and not the result.
+    `signatures` is a table with the `buckets` and the number of `copies` of each distinct `id`.
+    `fetch` adds `content` to a frame of ids, and `elements` turns that into an array of distinct
+    hashes. A bucket with more than `crowd` members is crowded, which changes no result.
     """
     members = _bucket_members(signatures)
     contents = materialize(fetch(per_key(members, "id", F.count("*")).select("id")))
@@ -108,10 +112,13 @@ def _downwards(pairs: DataFrame, one: str, other: str, *more: str) -> DataFrame:
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
-    """`bucket`, `id` and `centre` for buckets of two or more. The centre has the most company."""
-    entries = signatures.select("id", F.explode("buckets").alias("bucket"))
+    """`bucket`, `id` and `centre` for buckets of two or more.
+
+    The centre is the likeliest original: it has the most company, and then the most copies.
+    """
+    entries = signatures.select("id", "copies", F.explode("buckets").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    company = F.sum("count").over(Window.partitionBy("id")).alias("company")
+    company = F.struct(F.sum("count").over(Window.partitionBy("id")), "copies").alias("company")
     members = materialize(
         entries.join(shared.hint("shuffle_hash"), "bucket").select("bucket", "id", company)
     )
@@ -159,41 +166,56 @@ def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
 def _with_bounds(
     undecided: DataFrame, contents: DataFrame, elements: Callable[[Column], Column], crowd: int
 ) -> DataFrame:
-    """In crowded buckets, add each set's `size` and how many of its elements others `share`."""
+    """Add each set's `size`, its parity bitmap, and the most elements that it can `share`.
+
+    Each element flips one bit of the parity bitmap, so two sets differ in at least as many
+    elements as their bitmaps do in bits. Unshared elements are counted in crowded buckets only.
+    """
     is_crowded = F.col("members") > crowd
-    crowded = contents.join(undecided.where(is_crowded).select("id").distinct(), "id")
-    sets = crowded.select("id", evaluated_once(elements=elements(F.col("content"))))
+    wanted = undecided.groupBy("id").agg(F.bool_or(is_crowded).alias("crowded"))
+    held = (
+        contents.join(wanted, "id")
+        .select("id", "crowded", evaluated_once(elements=elements(F.col("content"))))
+        .select("id", "crowded", F.explode("elements").alias("element"))
+    )
     own = (
-        sets.select("id", F.explode("elements").alias("element"))
+        held.where("crowded")
         .groupBy("element")
         .agg(F.count("*").alias("holders"), F.min("id").alias("id"))
         .where(F.col("holders") == 1)
-        .select("id", F.lit(0).alias("size"), F.lit(-1).alias("share"))
+        .groupBy("id")
+        .agg(F.count("*").alias("own"))
     )
+    word, flip = F.expr(f"pmod(element >> 6, {len(_PARITY)})"), bit(F.expr("int(element & 63)"))
+    parity = [F.bit_xor(F.when(word == n, flip)).alias(name) for n, name in enumerate(_PARITY)]
     bounds = (
-        own.union(sets.select("id", F.size("elements"), F.size("elements")))
-        .groupBy("id")
-        .agg(F.sum("size").alias("size"), F.sum("share").alias("share"))
+        held.groupBy("id")
+        .agg(F.count("*").alias("size"), *parity)
+        .join(own, "id", "left")
+        .fillna(0)
     )
-    in_crowds = {name: F.when(is_crowded, F.col(name)) for name in ("size", "share")}
-    return materialize(undecided.join(bounds, "id", "left").withColumns(in_crowds))
+    share = F.col("size") - F.when(is_crowded, F.col("own")).otherwise(0)
+    return materialize(undecided.join(bounds, "id").withColumn("share", share))
 
 
 def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """The pairs across classes that the bounds, where there are any, do not rule out."""
+    """The pairs across classes that the bounds do not rule out."""
 
     def may_reach(common: Column, other_size: Column) -> Column:
-        return F.coalesce(_reaches(common, F.col("size"), other_size, threshold), F.lit(True))
+        return _reaches(common, F.col("size"), other_size, threshold)
 
     smallest = per_key(members, "bucket", F.min("size").alias("smallest"))
     hopeful = members.join(smallest, "bucket").where(
         may_reach(F.col("share"), F.greatest("smallest", "share"))
     )
-    partners = hopeful.select("bucket", F.struct("id", "root", "size", "share").alias("partner"))
-    once = (F.col("partner.root") == F.col("main")) | (F.col("partner.root") > F.col("root"))
+    described = ("id", "root", "size", "share", *_PARITY)
+    partners = hopeful.selectExpr("bucket", *(f"{name} AS other_{name}" for name in described))
+    differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _PARITY)
     return (
-        hopeful.where(F.col("root") != F.col("main"))
+        hopeful.where("root != main")
         .join(partners, "bucket")
-        .where(once & may_reach(F.least("share", "partner.share"), F.col("partner.size")))
-        .select("id", F.col("partner.id").alias("partner"))
+        .where("other_root = main OR other_root > root")
+        .where(may_reach(F.least("share", "other_share"), F.col("other_size")))
+        .where(may_reach(F.expr(f"(size + other_size - ({differing})) / 2"), F.col("other_size")))
+        .select("id", "other_id")
     )

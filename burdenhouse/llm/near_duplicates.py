@@ -47,10 +47,8 @@ def near_duplicate_classes(
     empty and blank texts are one class. Repeated rows each count and get the same result. Other
     columns are ignored.
     """
-    text = F.lower(whole_text())
-    texts = documents.select(
-        document_key().alias("key"), F.xxhash64(whole_text()).alias("id"), text.alias("text")
-    )
+    text_id = F.xxhash64("text").alias("id")
+    texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
 
     def buckets_of(part: pa.LargeBinaryArray) -> pa.ListArray:
         shingles = weighted_shingles(part, shingle_words)
@@ -66,13 +64,13 @@ def near_duplicate_classes(
         return as_lists(level << _SHINGLE_BITS | shingles[which].view(np.int64), bounds)
 
     def fetch(ids: DataFrame) -> DataFrame:
-        wanted = texts.select("id", "text").join(ids.hint("shuffle_hash"), "id", "left_semi")
-        content = text_function(elements_of, "array<bigint>")("text")
-        return wanted.distinct().select("id", content.alias("content"))
+        wanted = texts.select(text_id, "text").join(ids.hint("shuffle_hash"), "id", "left_semi")
+        content = text_function(elements_of, "array<bigint>")(F.lower("text"))
+        return wanted.select("text").distinct().select(text_id, content.alias("content"))
 
-    buckets = text_function(buckets_of, "array<bigint>", _SLICE_BYTES)("text")
-    signed = materialize(texts.select("key", "id", buckets.alias("buckets")))
-    distinct = materialize(signed.select("id", "buckets").distinct())
+    buckets = text_function(buckets_of, "array<bigint>", _SLICE_BYTES)(F.lower("text"))
+    signed = materialize(texts.select("key", text_id, buckets.alias("buckets")))
+    distinct = materialize(signed.groupBy("id", "buckets").agg(F.count("*").alias("copies")))
     classes = link_classes(distinct, fetch, lambda content: content, threshold)
     rooted = materialize(with_roots(signed.select("key", "id"), classes))
     release(signed, distinct)

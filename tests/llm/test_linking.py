@@ -11,7 +11,7 @@ from tests.llm.support import components
 def classes_of(spark, sets, buckets, **options):
     rows = [(n, sorted(own), buckets[n]) for n, own in enumerate(sets)]
     frame = spark.createDataFrame(rows, "id long, content array<long>, buckets array<long>")
-    table = materialize(frame.coalesce(1))
+    table = materialize(frame.coalesce(1).withColumn("copies", F.lit(1)))
 
     def fetch(ids):
         return table.select("id", "content").join(ids, "id")
