@@ -51,6 +51,8 @@ def apply_decisions(
     `decisions` has one row per `key`. Rows that share a key are one document and come once.
     """
     key, decision = spare_name(documents, "key"), spare_name(documents, "decision")
-    distinct = documents.withColumn(key, document_key(*key_columns)).dropDuplicates([key])
+    # With the very same type on both sides, the join can use the shuffle that drops the repeats.
+    own_key = document_key(*key_columns).cast(decisions.schema["key"].dataType.toNullable())
+    distinct = documents.withColumn(key, own_key).dropDuplicates([key])
     decided = decisions.select(F.col("key").alias(key), F.col("decision").alias(decision))
     return apply(distinct.join(decided, key, "left"), F.col(decision)).drop(key, decision)

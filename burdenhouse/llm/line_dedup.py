@@ -4,15 +4,22 @@ Signatures come from one-permutation MinHash: each shingle is hashed once, the h
 the signature's bins, and each bin keeps its lowest. That is a single pass in generated code.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burdenhouse.llm.corpus import apply_decisions, document_key, spare_name
-from burdenhouse.llm.linking import link_classes, with_roots
+from burdenhouse.llm.linking import link_classes
+from burdenhouse.operators.skew import Lookup
 from burdenhouse.operators.staging import evaluated_once, materialize, release
 
 _BLANKS = " \t\v\f\r"
 
+# The lowest of a bin is nearly always among this many of a line's lowest hashes per bin.
+_CONTENDERS = 3
+
 
 def dedup_lines(
     documents: DataFrame,
@@ -34,15 +41,14 @@ def dedup_lines(
     """
     lines = (
         documents.select(document_key().alias("key"), "text")
-        .select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(_has_words(F.col("line")))
-        .select("key", "number", evaluated_once(content=F.lower(F.btrim("line", F.lit(_BLANKS)))))
+        .select("key", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+        .where(_has_words(F.col("content")))
         .withColumn("id", F.xxhash64("content"))
     )
 
     def fetch(ids: DataFrame) -> DataFrame:
-        contents = lines.select("id", "content")
-        return contents.join(ids.hint("shuffle_hash"), "id", "left_semi").distinct()
+        wanted = Lookup.of(ids, "id").join_to(lines.select("id", "content"), "left_semi")
+        return wanted.select("content").distinct().withColumn("id", F.xxhash64("content"))
 
     def elements(content: Column) -> Column:
         def shingles(units: Column) -> Column:
@@ -59,12 +65,15 @@ def dedup_lines(
 
 
 def _has_words(line: Column) -> Column:
-    return line.rlike(f"[^{_BLANKS}]")
+    """Whether a line is not blank. For most, the first byte tells."""
+    return (line >= "!") | line.rlike(f"[^{_BLANKS}]")
 
 
-def _code_units(content: Column) -> Column:
-    """The text at two bytes a character, where a shingle is found without counting up to it."""
-    return F.encode(F.make_valid_utf8(content), "UTF-16LE")
+def _code_units(line: Column) -> Column:
+    """The line as compared, at two bytes a character, so that shingles lie at fixed offsets."""
+    padded = reduce(operator.or_, map(line.endswith, _BLANKS), line < "!")
+    trimmed = F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+    return F.encode(F.lower(trimmed), "UTF-16LE")
 
 
 def _starts(units: Column, length: int) -> Column:
@@ -76,39 +85,44 @@ def _shingle(units: Column, start: Column, length: int) -> Column:
 
 
 def _signatures(lines: DataFrame, shingle_chars: int, bands: int, band_size: int) -> DataFrame:
-    """The `buckets` of each distinct line. Copies fold into one row before the shuffle."""
+    """The `buckets` of each distinct line. Copies fold into one row before the shuffle.
+
+    Every shingle is hashed, but a long line's high hashes are not offered to the bins, which they
+    would hardly ever win. Its opening shingles always are, in case it only repeats them.
+    """
     size, units = bands * band_size, F.col("units")
-    lowest = [F.expr(f"min(value) FILTER (WHERE bin = {number})") for number in range(size)]
+    lowest = [F.expr(f"min(value) FILTER (WHERE bin = {n}) AS bin{n}") for n in range(size)]
+    contends = f"start < {size} OR value * length < {2 * _CONTENDERS * size << 31}"
     bins = (
         lines.select("id", _code_units(F.col("content")).alias("units"))
-        .select("id", "units", F.explode(_starts(units, shingle_chars)).alias("start"))
-        .select("id", "start", _shingle(units, F.col("start"), shingle_chars).alias("hash"))
-        .selectExpr("*", "hash >>> 32 AS value", f"(hash & 65535) % {size} AS bin")
+        .withColumn("length", F.length(units).cast("bigint"))
+        .select("*", F.explode(_starts(units, shingle_chars)).alias("start"))
+        .select("*", _shingle(units, F.col("start"), shingle_chars).alias("hash"))
+        .selectExpr("*", "int(hash >>> 33) AS value", f"(hash & 65535) * {size} >> 16 AS bin")
+        .where(contends)
         .groupBy("id")
-        .agg(F.expr("count_if(start = 1) AS copies"), F.array(*lowest).alias("bins"))
+        .agg(F.expr("count_if(start = 1) AS copies"), *lowest)
     )
     # An empty bin borrows from the next filled one, so a band takes bins that lie far apart.
-    borrowed = f"array_compact(slice(concat(bins, bins), place + 1, {size}))[0]"
-    filled = F.expr(f"transform(bins, (value, place) -> coalesce(value, {borrowed}))")
+    for step in range((size - 1).bit_length()):
+        filled = [f"coalesce(bin{n}, bin{(n + 2**step) % size}) AS bin{n}" for n in range(size)]
+        bins = bins.selectExpr("id", "copies", *filled)
     buckets = [
-        F.xxhash64(F.lit(band), *(F.col("filled")[place] for place in range(band, size, bands)))
+        F.xxhash64(F.lit(band), *(f"bin{n}" for n in range(band, size, bands)))
         for band in range(bands)
     ]
-    return (
-        bins.select("id", "copies", evaluated_once(bins=F.col("bins")))
-        .select("id", "copies", evaluated_once(filled=filled))
-        .select("id", "copies", F.array(*buckets).alias("buckets"))
-    )
+    return bins.select("id", "copies", F.array(*buckets).alias("buckets"))
 
 
 def _first_lines(lines: DataFrame, classes: DataFrame) -> DataFrame:
     """For each document, the numbers of its lines that come first in their class."""
-    place = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key", "number")
+    place = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key.*", "number")
     return (
-        with_roots(lines.groupBy("id").agg(F.min(place).alias("place")), classes)
-        .groupBy("root")
+        Lookup.of(classes, "id")
+        .join_to(lines.select("id", place.alias("place")), "left")
+        .groupBy(F.coalesce("root", "id"))
         .agg(F.min("place").alias("place"))
-        .groupBy("place.key")
+        .groupBy(F.struct("place.doc_id", "place.digest").alias("key"))
         .agg(F.collect_list("place.number").alias("decision"))
     )
 

@@ -19,16 +19,21 @@ def test_the_first_line_of_each_component_stays(spark):
     places = [range(start, start + 6) for start in range(0, len(lines), 6)]
     frame = documents(spark, ["\n".join(lines[at] for at in own) for own in places])
     kept = [[lines[at] for at in own if first[at] == at] for own in places]
-    result = dedup_lines(frame).select("doc_id", "text", "n_lines", "n_removed")
-    assert tuples_of(result) == [(n, "\n".join(own), 6, 6 - len(own)) for n, own in enumerate(kept)]
+    # So many bands miss no link, which leaves verification and union-find to be compared exactly.
+    result = dedup_lines(frame, bands=16, band_size=2)
+    expected = [(n, "\n".join(own), 6, 6 - len(own)) for n, own in enumerate(kept)]
+    assert tuples_of(result, "doc_id", "text", "n_lines", "n_removed") == expected
     assert len(set(first)) < 0.7 * len(set(lines))
     assert "Python" not in final_plan(result)
+    by_default = [line for row in dedup_lines(frame).collect() for line in row.text.splitlines()]
+    assert {line.rstrip("\r") for own in kept for line in own} <= set(by_default)
+    assert len(by_default) - len(set(first)) <= 0.02 * (len(set(lines)) - len(set(first)))
 
 
 def test_odd_rows_blank_lines_and_other_columns(spark):
     more = [(12, "word\n\nfresh\n \nsame"), (None, "Fresh")]
     result = dedup_lines(documents(spark, [*ODD_DOCUMENTS, *more], clashing=True)).collect()
-    changed = {(row.doc_id, row.text, row.n_lines, row.n_removed) for row in result if row.n_removed}
+    changed = {(row.doc_id, row.text, *row[-2:]) for row in result if row.n_removed}
     assert changed == {
         (5, "ÉCOLE\u00a0école 😀😀 \x00 #a* <b>\r\nsame\n \n", 4, 2),
         (11, "", 1, 1),
