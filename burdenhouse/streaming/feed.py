@@ -19,9 +19,10 @@ from burdenhouse.plans.feed.records import (
 from burdenhouse.sinks.store import Draft, TableStore, Version
 from burdenhouse.sources.tables import read_tables, stream_table
 from burdenhouse.streaming.batches import publish_batches
-from burdenhouse.streaming.tables import RunningTable
+from burdenhouse.streaming.tables import GrowingTable, RunningTable
 
 FACTS = RunningTable("facts", latest_per_cell)
+REJECTS = GrowingTable(REJECTS_TABLE)
 COUNTS_TABLE = "daily_counts"
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -44,7 +45,7 @@ def start_fact_upsert(
         batch.persist()
         try:
             FACTS.add(draft, current_records(batch))
-            draft.append(REJECTS_TABLE, rejected_records(batch))
+            REJECTS.add(draft, rejected_records(batch))
         finally:
             batch.unpersist()
 

@@ -56,3 +56,11 @@ class KeyedTable(RunningTable):
         values = [column for column in rows.columns if column not in self.key]
         latest = [F.max_by(column, "as_of_version").alias(column) for column in values]
         return rows.groupBy(*self.key).agg(*latest)
+
+
+class GrowingTable(RunningTable):
+    """A running table whose rows never change, so that its parts are the table itself."""
+
+    def __init__(self, name: str):
+        super().__init__(name, lambda rows: rows)
+        self.changes = name
