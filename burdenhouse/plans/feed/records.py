@@ -20,10 +20,8 @@ REJECTS_TABLE = "rejected_records"
 VERSION_ORDER = ("issued_at", "record_id")
 
 # The same order as one number. Ordering by a struct would turn an aggregation into a sort.
-_VERSION_NUMBER = (
-    "CAST(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', issued_at)"
-    f" AS decimal(18,0)) * {2**64} + record_id"
-)
+_ISSUED_SECONDS = "CAST(issued_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18,6))"
+_VERSION_NUMBER = f"CAST({_ISSUED_SECONDS} * 1000000 AS decimal(18,0)) * {2**64} + record_id"
 
 # A cell's columns for sorting: with the most varied first, that one decides most comparisons.
 CELL_BY_REGION = ("region_id", *(name for name in CELL if name != "region_id"))

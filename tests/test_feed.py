@@ -6,11 +6,11 @@ import pytest
 from burdenhouse.errors import SchemaMismatch
 from burdenhouse.plans.feed.batches import LEDGER_TABLE, RECORDS_TABLE, batch_commit
 from burdenhouse.plans.feed.load import fact_load
-from burdenhouse.plans.feed.records import REJECTS_TABLE
+from burdenhouse.plans.feed.records import REJECTS_TABLE, current_records, read_resolved
 from burdenhouse.plans.feed.upsert import fact_upsert, merge_delivery, warehouse_incremental_load
 from burdenhouse.plans.reports.countries import warehouse_verify
 from burdenhouse.sources.tables import read_table
-from tests.support import add_file, rows_of, tuples_of, write_tables
+from tests.support import add_file, rows_of, settings, tuples_of, write_tables
 
 
 def record(record_id, day=1, **changes):
@@ -53,6 +53,14 @@ def test_a_load_keeps_the_latest_valid_record_and_the_rejects_whole(spark, tmp_p
     assert warehouse_verify(spark, str(store)).collect() == [("United States", 2017, 1, 0, 0, 0)]
 
 
+def test_versions_are_ordered_as_stored_even_where_the_sessions_clock_jumps(spark, tmp_path):
+    times = [datetime(2024, 3, 10, *time) for time in ((3, 0, 0, 1), (3, 0), (2, 30))]
+    records = [record(number, issued_at=at) for number, at in zip((1, 2**63 - 1, 9), times)]
+    data = write_feed(tmp_path, *records)
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert tuples_of(current_records(read_resolved(spark, data)), "record_id") == [(1,)]
+
+
 def test_a_feed_with_other_columns_is_refused(spark, small_dir, tmp_path):
     changed = read_table(spark, small_dir, "burden_records").drop("sex_code", "year")
     changed.selectExpr("*", "2017 AS year").write.parquet(f"{tmp_path}/burden_records.parquet")
