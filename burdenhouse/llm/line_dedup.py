@@ -5,7 +5,7 @@ the signature's bins, and each bin keeps its lowest. That is a single pass in ge
 """
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ def dedup_lines(
     shingle_chars: int = 10,
     bands: int = 8,
     band_size: int = 4,
+    counts: tuple[str, str] = ("n_lines", "n_removed"),
 ) -> DataFrame:
     """Every document without the lines that an earlier one stands for, and how many went.
 
@@ -35,9 +36,10 @@ def dedup_lines(
     Of all that links connect, the first by `doc_id`, nulls last, and position stays. The default
     bands find 98.5 percent of the links at 0.8, and 99.98 percent at 0.9. Copies are always found.
 
-    `text` is rewritten, `n_lines` and `n_removed` are set, and other columns pass through. Blank
-    lines are layout: they stay and are not counted. Null and empty texts stay as they are. Rows
-    with the same `doc_id` and `text` are one document, which is returned once.
+    `text` is rewritten, the columns named by `counts` get its lines before and those removed, and
+    other columns pass through. Blank lines are layout: they stay and are not counted. Null and
+    empty texts stay as they are. Rows with the same `doc_id` and `text` are one document, which
+    is returned once.
     """
     lines = (
         documents.select(document_key().alias("key"), "text")
@@ -61,7 +63,8 @@ def dedup_lines(
     signatures = materialize(_signatures(lines, shingle_chars, bands, band_size))
     classes = link_classes(signatures, fetch, elements, threshold)
     release(signatures)
-    return apply_decisions(documents, materialize(_first_lines(lines, classes)), _rewrite)
+    first_lines = materialize(_first_lines(lines, classes))
+    return apply_decisions(documents, first_lines, partial(_rewrite, counts=counts))
 
 
 def _has_words(line: Column) -> Column:
@@ -127,7 +130,7 @@ def _first_lines(lines: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _rewrite(documents: DataFrame, first: Column) -> DataFrame:
+def _rewrite(documents: DataFrame, first: Column, counts: tuple[str, str]) -> DataFrame:
     lines, blanks = spare_name(documents, "lines"), spare_name(documents, "blanks")
     first = F.coalesce(first, F.array())
     blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~_has_words(line), at)))
@@ -135,8 +138,8 @@ def _rewrite(documents: DataFrame, first: Column) -> DataFrame:
     n_lines = F.zeroifnull(F.array_size(lines) - F.array_size(blanks)).cast("bigint")
     results = {
         "text": F.array_join(kept, "\n"),
-        "n_lines": n_lines,
-        "n_removed": n_lines - F.size(first),
+        counts[0]: n_lines,
+        counts[1]: n_lines - F.size(first),
     }
     return (
         documents.select("*", evaluated_once(**{lines: F.split("text", "\n")}))
