@@ -3,6 +3,7 @@
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
+All hand on the columns they were given, whatever their names, and leave an empty table empty.
 """
 
 import argparse
@@ -10,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burdenhouse.llm.corpus import read_corpus
+from burdenhouse.llm.corpus import read_corpus, spare_name
 from burdenhouse.llm.decontamination import drop_leaks, find_leaks
 from burdenhouse.llm.line_dedup import dedup_lines
 from burdenhouse.llm.mixing import take_mix
@@ -20,14 +21,11 @@ from burdenhouse.llm.queries import QUALITY_THRESHOLD, quality_model, weighted_m
 from burdenhouse.operators.staging import materialize, release, scratch_scope
 from burdenhouse.session import build_session
 
-# What the stages hand on. They ignore any other column, and an empty table stays empty.
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. Null and empty texts are scored like any other."""
     model = quality_model(docs, read_corpus(spark, sf_dir, "labels"))
-    return keep_good(docs.select(*COLUMNS), model, QUALITY_THRESHOLD)
+    return keep_good(docs, model, QUALITY_THRESHOLD)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,28 +33,29 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A text that had no line to lose stays, and repeated rows become one.
     """
+    lines, removed = counts = spare_name(docs, "n_lines"), spare_name(docs, "n_removed")
     return (
-        dedup_lines(docs.select(*COLUMNS))
-        .where((F.col("n_removed") < F.col("n_lines")) | (F.col("n_lines") == 0))
+        dedup_lines(docs, counts=counts)
+        .where((F.col(removed) < F.col(lines)) | (F.col(lines) == 0))
         .withColumn("n_chars", F.length("text").cast("bigint"))
-        .select(*COLUMNS)
+        .drop(*counts)
     )
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each class. Texts without words are one class."""
-    return drop_near_duplicates(docs.select(*COLUMNS), near_duplicate_classes(docs))
+    return drop_near_duplicates(docs, near_duplicate_classes(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
     leaks = find_leaks(docs, read_corpus(spark, sf_dir, "benchmark"))
-    return drop_leaks(docs.select(*COLUMNS), leaks)
+    return drop_leaks(docs, leaks)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it, numbered by `copy`. Null is a source."""
-    return take_mix(docs.select(*COLUMNS), weighted_mix(docs))
+    return take_mix(docs, weighted_mix(docs))
 
 
 STAGES = [
