@@ -24,8 +24,9 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path)
     rows = [(n, text, "ab"[n % 2]) for n, text in (clean | junk | planted).items()] + ODD_DOCUMENTS
     dropped = {}
     for name, stage in corpus_pipeline.STAGES:
-        kept = materialize(stage(spark, documents(spark, rows, clashing=True), folder))
-        assert kept.columns == [*corpus_pipeline.COLUMNS, *["copy"] * (name == "source_mix")]
+        given = documents(spark, rows, clashing=True)
+        kept = materialize(stage(spark, given, folder))
+        assert kept.columns == [*given.columns, *["copy"] * (name == "source_mix")]
         before, rows = rows, [(row.doc_id, row.text, row.source) for row in kept.collect()]
         dropped[name] = {row[0] for row in before} - {row[0] for row in rows}
     assert list(dropped.values())[:4] == [set(junk), {300, 11}, {302, 2, 3}, {303}]
