@@ -44,3 +44,9 @@ def test_odd_rows_blank_lines_and_other_columns(spark):
     expected = {row for row in ODD_DOCUMENTS if row[0] not in (5, 11)}
     assert sorted(untouched, key=str) == sorted(expected, key=str)
     assert {row[5:-2] for row in result} == {CLASHING}
+
+
+def test_a_text_of_very_many_lines(spark):
+    lines = [prose(number, 4) for number in range(1_000)] * 200
+    (row,) = dedup_lines(documents(spark, ["\n".join(lines)])).collect()
+    assert (row.text, row.n_removed) == ("\n".join(lines[:1_000]), 199_000)
