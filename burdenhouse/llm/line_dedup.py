@@ -58,7 +58,7 @@ def dedup_lines(
             return F.transform(starts, lambda start: _shingle(units, start, shingle_chars))
 
         # Going through an array of one encodes the line once, not once for each shingle.
-        return F.array_distinct(F.transform(F.array(_code_units(content)), shingles)[0])
+        return F.transform(F.array(_code_units(content)), shingles)[0]
 
     signatures = materialize(_signatures(lines, shingle_chars, bands, band_size))
     classes = link_classes(signatures, fetch, elements, threshold)
@@ -108,8 +108,9 @@ def _signatures(lines: DataFrame, shingle_chars: int, bands: int, band_size: int
     )
     # An empty bin borrows from the next filled one, so a band takes bins that lie far apart.
     for step in range((size - 1).bit_length()):
-        filled = [f"coalesce(bin{n}, bin{(n + 2**step) % size}) AS bin{n}" for n in range(size)]
-        bins = bins.selectExpr("id", "copies", *filled)
+        lenders = {f"bin{n}": f"bin{(n + 2**step) % size}" for n in range(size)}
+        filled = {own: F.coalesce(own, lender) for own, lender in lenders.items()}
+        bins = bins.select("id", "copies", evaluated_once(**filled))
     buckets = [
         F.xxhash64(F.lit(band), *(f"bin{n}" for n in range(band, size, bands)))
         for band in range(bands)

@@ -37,8 +37,8 @@ def link_classes(
     """`id` and `root`, the lowest id of its class, for every set that is not itself a root.
 
     `signatures` is a table with the `buckets` and the number of `copies` of each distinct `id`.
-    `fetch` adds `content` to a frame of ids, and `elements` turns that into an array of distinct
-    hashes. A bucket with more than `crowd` members is crowded, which changes no result.
+    `fetch` adds `content` to a frame of ids, and `elements` turns that into an array of hashes,
+    which may repeat. A bucket with more than `crowd` members is crowded, which changes no result.
     """
     members = _bucket_members(signatures)
     contents = materialize(fetch(per_key(members, "id", F.count("*")).select("id")))
@@ -129,23 +129,23 @@ def _bucket_members(signatures: DataFrame) -> DataFrame:
 
 
 def _reaches(common: Column, size: Column, other_size: Column, threshold: float) -> Column:
-    return common >= threshold * (size + other_size - common) - _ROUNDING
+    return common * (1 + threshold) >= threshold * (size + other_size) - _ROUNDING
 
 
 def _similar_pairs(
     pairs: DataFrame, contents: DataFrame, elements: Callable[[Column], Column], threshold: float
 ) -> DataFrame:
     sets = {name: elements(F.col(f"{name}_content")) for name in ("one", "other")}
-    sizes = {"one_size": F.size("one"), "other_size": F.size("other")}
-    common = F.size(F.array_intersect("one", "other"))
+    sizes = {f"{name}_size": F.size(F.array_distinct(name)) for name in sets}
+    common = F.col("one_size") + F.col("other_size") - F.col("union_size")
     return (
         _downwards(pairs, *pairs.columns)
         .distinct()
         .join(contents.select("id", F.col("content").alias("one_content")), "id")
         .join(contents.selectExpr("id AS root", "content AS other_content"), "root")
         .select("id", "root", evaluated_once(**sets))
-        .select("id", "root", evaluated_once(common=common, **sizes))
-        .where(_reaches(*map(F.col, ("common", *sizes)), threshold))
+        .select("id", "root", evaluated_once(union_size=F.size(F.array_union(*sets)), **sizes))
+        .where(_reaches(common, *map(F.col, sizes), threshold))
         .select("id", "root")
     )
 
@@ -176,7 +176,7 @@ def _with_bounds(
     held = (
         contents.join(wanted, "id")
         .select("id", "crowded", evaluated_once(elements=elements(F.col("content"))))
-        .select("id", "crowded", F.explode("elements").alias("element"))
+        .select("id", "crowded", F.explode(F.array_distinct("elements")).alias("element"))
     )
     own = (
         held.where("crowded")
