@@ -51,7 +51,7 @@ def link_classes(
     undecided = _undecided(others, stars)
     classes = stars
     if not undecided.isEmpty():
-        hopeful = _with_bounds(undecided, contents, elements, crowd)
+        hopeful = _hopeful(_with_bounds(undecided, contents, elements, crowd), threshold)
         classes = union_find(similar(_open_pairs(hopeful, threshold)).union(stars))
         release(hopeful)
     release(members, contents, undecided)
@@ -198,16 +198,21 @@ def _with_bounds(
     return materialize(undecided.join(bounds, "id").withColumn("share", share))
 
 
-def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
+def _hopeful(members: DataFrame, threshold: float) -> DataFrame:
+    """A table of the members that could be linked to a partner of the most favourable size."""
+    smallest = per_key(members, "bucket", F.min("size").alias("smallest"))
+    may_link = _reaches(F.col("share"), F.col("size"), F.greatest("smallest", "share"), threshold)
+    hopeful = materialize(members.join(smallest, "bucket").where(may_link))
+    release(members)
+    return hopeful
+
+
+def _open_pairs(hopeful: DataFrame, threshold: float) -> DataFrame:
     """The pairs across classes that the bounds do not rule out."""
 
-    def may_reach(common: Column, other_size: Column) -> Column:
-        return _reaches(common, F.col("size"), other_size, threshold)
+    def may_reach(common: Column) -> Column:
+        return _reaches(common, F.col("size"), F.col("other_size"), threshold)
 
-    smallest = per_key(members, "bucket", F.min("size").alias("smallest"))
-    hopeful = members.join(smallest, "bucket").where(
-        may_reach(F.col("share"), F.greatest("smallest", "share"))
-    )
     described = ("id", "root", "size", "share", *_PARITY)
     partners = hopeful.selectExpr("bucket", *(f"{name} AS other_{name}" for name in described))
     differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _PARITY)
@@ -215,7 +220,7 @@ def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
         hopeful.where("root != main")
         .join(partners, "bucket")
         .where("other_root = main OR other_root > root")
-        .where(may_reach(F.least("share", "other_share"), F.col("other_size")))
-        .where(may_reach(F.expr(f"(size + other_size - ({differing})) / 2"), F.col("other_size")))
+        .where(may_reach(F.least("share", "other_share")))
+        .where(may_reach(F.expr(f"(size + other_size - ({differing})) / 2")))
         .select("id", "other_id")
     )
