@@ -199,21 +199,25 @@ def _with_bounds(
 
 
 def _hopeful(members: DataFrame, threshold: float) -> DataFrame:
-    """A table of the members that could be linked to a partner of the most favourable size."""
+    """A table of the members that could be linked to a partner of the most favourable size.
+
+    Each gets the list of all `buckets` in which it is among them.
+    """
     smallest = per_key(members, "bucket", F.min("size").alias("smallest"))
     may_link = _reaches(F.col("share"), F.col("size"), F.greatest("smallest", "share"), threshold)
-    hopeful = materialize(members.join(smallest, "bucket").where(may_link))
+    buckets = F.collect_list("bucket").over(Window.partitionBy("id")).alias("buckets")
+    hopeful = materialize(members.join(smallest, "bucket").where(may_link).select("*", buckets))
     release(members)
     return hopeful
 
 
 def _open_pairs(hopeful: DataFrame, threshold: float) -> DataFrame:
-    """The pairs across classes that the bounds do not rule out."""
+    """The pairs across classes that the bounds do not rule out, each from one bucket only."""
 
     def may_reach(common: Column) -> Column:
         return _reaches(common, F.col("size"), F.col("other_size"), threshold)
 
-    described = ("id", "root", "size", "share", *_PARITY)
+    described = ("id", "root", "size", "share", "buckets", *_PARITY)
     partners = hopeful.selectExpr("bucket", *(f"{name} AS other_{name}" for name in described))
     differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _PARITY)
     return (
@@ -222,5 +226,6 @@ def _open_pairs(hopeful: DataFrame, threshold: float) -> DataFrame:
         .where("other_root = main OR other_root > root")
         .where(may_reach(F.least("share", "other_share")))
         .where(may_reach(F.expr(f"(size + other_size - ({differing})) / 2")))
+        .where("bucket = array_min(array_intersect(buckets, other_buckets))")
         .select("id", "other_id")
     )
