@@ -95,7 +95,8 @@ def learn_segmenter(texts: DataFrame, most_words: int = 100_000) -> Segmenter:
         .orderBy(F.desc("count"), "word")
         .limit(most_words)
     )
-    return Segmenter(dict(frequent.collect()), (*UNWANTED_WORDS, *HOST_WORDS))
+    # Collected directly, the best words of every partition would be fetched, not just the winners.
+    return Segmenter(dict(materialize(frequent).collect()), (*UNWANTED_WORDS, *HOST_WORDS))
 
 
 def parse_urls(pages: DataFrame, segmenter: Segmenter) -> DataFrame:
