@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burdenhouse.llm.corpus import WORD, apply_decisions, document_key, whole_text
-from burdenhouse.operators.skew import Lookup
+from burdenhouse.operators.skew import Lookup, shuffle_tasks
 from burdenhouse.operators.staging import materialize, release
 
 # So many documents of a source are left to the landing, which tries all their roundings.
@@ -38,17 +38,18 @@ def plan_mix(
     weights add up. Null and empty texts have size 0. Repeated rows each count, and other columns
     are ignored. The draw depends on the rows and the seed, not on their order or partitioning.
 
-    Flights run in groups of about `group_size` documents, however large their source is. The few
-    that each leaves open are regrouped, level by level, until one group per source can land.
+    Flights run in groups of about `group_size` documents, however large their source is and however
+    often one row repeats. The few that each leaves open are regrouped, level by level, until one
+    group per source can land.
     """
     if group_size < 2 * LANDING:
         raise ValueError(f"group_size must be at least {2 * LANDING}")
     origin = F.struct("source").alias("origin")
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
-    sized = materialize(documents.select(document_key("source").alias("key"), origin, size))
+    sized = materialize(_sized_runs(documents, group_size))
+    words = F.col("size") * F.col("repeats")
     sources = materialize(
         sized.groupBy("origin")
-        .agg(F.sum("size").alias("source_size"), F.count("*").alias("members"))
+        .agg(F.sum(words).alias("source_size"), F.sum("repeats").alias("members"))
         .join(weights.groupBy(origin).agg(F.sum("weight").alias("weight")), "origin", "left")
         .withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
         .withColumn("most", F.col("source_size") * float(most_copies))
@@ -60,9 +61,9 @@ def plan_mix(
         Lookup.of(sources.withColumn("target", target), "origin")
         .join_to(sized)
         .select(
-            *("key", "size", "source_size", "target"),
+            *("key", "size", "repeats", "source_size", "target"),
             F.ceil(F.col("members") / group_size).alias("groups"),
-            F.xxhash64("key", F.lit(seed)).alias("draw"),
+            F.xxhash64("key", F.lit(seed)).bitwiseXOR(F.col("run")).alias("draw"),
             F.floor(due).alias("whole"),
             (due - F.floor(due)).alias("chance"),
         )
@@ -75,19 +76,40 @@ def plan_mix(
     )
 
 
-def take_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
+def take_mix(documents: DataFrame, plan: DataFrame, run_length: int = 1_000) -> DataFrame:
     """Each document as often as the plan says, with a `copy` number from 1.
 
-    A column of that name is replaced. The copies of repeated rows are numbered together.
+    A column of that name is replaced. The copies of repeated rows are numbered together. Where
+    they are more than `run_length`, several tasks share the making of them.
     """
+    decisions = plan.groupBy("key").agg(F.sum("copies").alias("decision"))
+    has_hot_rows = not decisions.where(F.col("decision") > run_length).isEmpty()
 
     def repeat(rows: DataFrame, copies: Column) -> DataFrame:
-        return rows.where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        firsts = F.sequence(F.lit(1), copies, F.lit(run_length))
+        runs = rows.where(copies > 0).withColumn("copy", F.explode(firsts))
+        if has_hot_rows:
+            runs = runs.repartition(shuffle_tasks(rows.sparkSession), document_key(), "copy")
+        last = F.least(F.col("copy") + (run_length - 1), copies)
+        return runs.withColumn("copy", F.explode(F.sequence("copy", last)))
 
-    decisions = plan.groupBy("key").agg(F.sum("copies").alias("decision"))
     return apply_decisions(documents, decisions, repeat, key_columns=["source"])
 
 
+def _sized_runs(documents: DataFrame, longest: int) -> DataFrame:
+    """Each distinct row's `size`, once for every `run` of at most `longest` of its `repeats`."""
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
+    return (
+        documents.groupBy(document_key("source").alias("key"), size)
+        .count()
+        .selectExpr("*", f"explode(sequence(0, (count - 1) DIV {longest})) AS run")
+        .select(
+            *("key", F.struct("key.source").alias("origin"), "size", "run"),
+            F.expr(f"least(count - run * {longest}, {longest}) AS repeats"),
+        )
+    )
+
+
 def _words_per_weight(sources: DataFrame, budget: float) -> float:
     """The level at which sources fill the budget. Each pass finds more of them full, or ends."""
     level = 0.0
@@ -104,7 +126,8 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
 def _decide(units: DataFrame, most_groups: int, fan_in: int) -> DataFrame:
     """The units with every `chance` turned into 0 or 1."""
     grouped = units.withColumns({"source": F.col("key.source"), "group": F.pmod("draw", "groups")})
-    flown = materialize(grouped.groupBy("source", "group").applyInArrow(_sample, grouped.schema))
+    schema = grouped.schema.toNullable()
+    flown = materialize(grouped.groupBy("source", "group").applyInArrow(_sample, schema))
     if most_groups == 1:
         return flown
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
@@ -113,13 +136,16 @@ def _decide(units: DataFrame, most_groups: int, fan_in: int) -> DataFrame:
 
 
 def _sample(group: pa.Table) -> pa.Table:
-    group = group.sort_by("draw")
+    """One group's flight, and its landing if it is the last. Runs come back as single rows."""
+    group = group.sort_by([("draw", "ascending"), ("chance", "ascending")])
+    group = group.take(np.repeat(np.arange(len(group)), group["repeats"].to_numpy()))
     sizes = group["size"].to_numpy().astype(float)
     random = np.random.default_rng([group["draw"][0].as_py() % 2**64, group["groups"][0].as_py()])
     chances = fly(group["chance"].to_numpy(), sizes, random)
     if group["groups"][0].as_py() == 1:
         chances = land(chances, sizes, random)
-    return group.set_column(group.column_names.index("chance"), "chance", pa.array(chances))
+    results = {"chance": chances, "repeats": np.ones(len(group), np.int64)}
+    return pa.table({name: results.get(name, group[name]) for name in group.column_names})
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:

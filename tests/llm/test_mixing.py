@@ -3,7 +3,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from burdenhouse.llm import mixing
 from burdenhouse.llm.mixing import LANDING, fly, plan_mix, take_mix
 from burdenhouse.llm.queries import source_mix
 from tests.llm.support import CLASHING, documents
@@ -68,3 +70,32 @@ def test_a_hot_source_is_balanced_across_groups_whatever_the_row_order(spark, as
     assert Counter(row.doc_id for row in mix) == copies
     assert len({(row.doc_id, row.copy) for row in mix}) == len(mix)
     assert {row[5:-1] for row in mix} == {CLASHING}
+
+
+def test_one_row_repeated_very_often_is_shared_among_groups_and_tasks(spark, monkeypatch):
+    largest_groups, materialize = [], mixing.materialize
+
+    def watching(rows):
+        table = materialize(rows)
+        if "group" in table.columns:
+            largest_groups.append(max(Counter(table.select("group").collect()).values()))
+        return table
+
+    monkeypatch.setattr(mixing, "materialize", watching)
+    rows = [(None, "the same again", "a")] * 1_001 + [(n, "w " * n, "a") for n in range(99)]
+    weights = spark.createDataFrame([("a", 1)], "source string, weight int")
+    frame, backwards = documents(spark, rows), documents(spark, rows[::-1])
+    plan, again = (plan_mix(each, weights, 1.5, group_size=100) for each in (frame, backwards))
+    assert max(largest_groups) <= 300
+    assert Counter(plan.collect()) == Counter(again.collect())
+    planned = plan.collect()
+    assert Counter(row.doc_id for row in planned) == Counter(row[0] for row in rows)
+    words = 3 * 1_001 + sum(range(99))
+    assert {(row.source_size, row.target) for row in planned} == {(words, 1.5 * words)}
+    assert sum(row.copies * row.size for row in planned) == pytest.approx(1.5 * words, abs=49)
+
+    mix = take_mix(frame, plan, run_length=50).withColumn("task", F.spark_partition_id())
+    repeats = [row for row in mix.collect() if row.doc_id is None]
+    due = sum(row.copies for row in planned if row.doc_id is None)
+    assert sorted(row["copy"] for row in repeats) == list(range(1, due + 1))
+    assert max(Counter(row.task for row in repeats).values()) < due / 2
