@@ -5,58 +5,60 @@ from pyspark.sql import functions as F
 
 from burdenhouse.catalog import query
 from burdenhouse.functions.numbers import or_zero, sum_where
-from burdenhouse.operators.staging import materialize, open_store
+from burdenhouse.operators.staging import open_store
 from burdenhouse.plans.extraction.readability import is_unreadable
 from burdenhouse.sinks.store import TableStore
 from burdenhouse.sources import exports
-from burdenhouse.sources.dump_layouts import LAYOUTS, Layout, source_rows
-from burdenhouse.sources.dumps import all_fields, field_at, packed_dump_rows, split_fields
+from burdenhouse.sources.dump_layouts import LAYOUTS, source_rows, typed_field
+from burdenhouse.sources.dumps import all_fields, packed_dump_rows, split_fields
 from burdenhouse.sources.tables import read_table
 
 EXPORTS_TABLE = "che_exports"
+SET_ASIDE_TABLE = "set_aside_rows"
+
+_PLACE = ("file_id", "row_no")
+_SET_ASIDE_COLUMNS = (*_PLACE, "country_code", "table_name", "fate")
 
 
 def land_dumps(rows: DataFrame, store: TableStore) -> DataFrame:
-    """Publish one typed table per source table, such as `usa_fact_disease`.
+    """Publish one typed table per source table, such as `usa_fact_disease`, in a single pass.
 
-    Landed rows keep `file_id` and `row_no`, and with them the source's order. Returns an
-    account of every table's rows: parsed, short, unreadable and landed.
+    Landed rows keep `file_id` and `row_no`, and with them the source's order. Where the short and
+    the unreadable rows stand is published as `set_aside_rows`. Returns an account of every
+    table's rows: parsed, short, unreadable and landed.
     """
     lost = F.when(F.col("is_short"), "short").when(is_unreadable(), "unreadable")
-    fate = lost.otherwise("landed")
-    widest = max(len(layout.fields) for layout in LAYOUTS)
-    fields = [field_at(str(index)).alias(f"field_{index}") for index in range(widest)]
-    known = ("file_id", "row_no", "country_code", "table_name", "year", "measure")
-    parsed = materialize(
-        source_rows(rows).select(*known, fate.alias("fate"), *fields), split_by="table_name"
-    )
     is_landed = F.col("fate") == "landed"
-    landed = parsed.where(is_landed)
-    with store.publishing() as draft:
-        draft.replace_all({_landed_name(layout): _landed(landed, layout) for layout in LAYOUTS})
-
-    has_measure = F.col("table_name").isin([each.table_name for each in LAYOUTS if each.measure])
-    return parsed.groupBy("country_code", "table_name").agg(
-        F.count("*").alias("parsed_rows"),
-        *[
-            F.count_if(F.col("fate") == name).alias(f"{name}_rows")
-            for name in ("short", "unreadable", "landed")
-        ],
-        F.when(has_measure, or_zero(sum_where(is_landed, "measure"))).alias("measure_sum"),
+    own_table = F.concat_ws("_", F.lower("country_code"), "table_name")
+    destination = F.when(is_landed, own_table).otherwise(SET_ASIDE_TABLE)
+    names = dict.fromkeys(name for layout in LAYOUTS for name in layout.fields)
+    typed = (
+        source_rows(rows)
+        .withColumn("fate", lost.otherwise("landed"))
+        .select(*_SET_ASIDE_COLUMNS, *map(typed_field, names), destination.alias("destination"))
     )
-
-
-def _landed_name(layout: Layout) -> str:
-    return f"{layout.country_code.lower()}_{layout.table_name}"
-
-
-def _landed(rows: DataFrame, layout: Layout) -> DataFrame:
-    typed = {"year": "year", layout.measure: "measure"}
-    columns = [
-        f"{typed.get(name, f'field_{index}')} AS {name}" for index, name in enumerate(layout.fields)
-    ]
-    return rows.where(F.col("table_name") == layout.table_name).selectExpr(
-        "file_id", "row_no", *columns
+    tables = {
+        f"{layout.country_code.lower()}_{layout.table_name}": (*_PLACE, *layout.fields)
+        for layout in LAYOUTS
+    }
+    tables[SET_ASIDE_TABLE] = _SET_ASIDE_COLUMNS
+    with store.publishing() as draft:
+        written = draft.replace_split(typed, "destination", tables)
+
+    measured = [layout for layout in LAYOUTS if layout.measure]
+    measure = F.coalesce(*dict.fromkeys(layout.measure for layout in measured))
+    has_measure = F.col("table_name").isin([layout.table_name for layout in measured])
+    return (
+        written.withColumn("measure", measure)
+        .groupBy("country_code", "table_name")
+        .agg(
+            F.count("*").alias("parsed_rows"),
+            *[
+                F.count_if(F.col("fate") == name).alias(f"{name}_rows")
+                for name in ("short", "unreadable", "landed")
+            ],
+            F.when(has_measure, or_zero(sum_where(is_landed, "measure"))).alias("measure_sum"),
+        )
     )
 
 

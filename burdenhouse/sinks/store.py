@@ -10,7 +10,7 @@ version in force, and a reader keeps the version it opened. A store has one writ
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -46,6 +46,8 @@ class Version:
 
     def _read_parts(self, table: str, parts: list[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[table]["schema"])
+        if not parts:
+            return self.store.spark.createDataFrame([], schema).limit(0)
         paths = [f"{self.store.root.path}/{part}" for part in parts]
         return self.store.spark.read.schema(schema).parquet(*paths)
 
@@ -74,6 +76,24 @@ class Draft(Version):
         for write in writes:
             write.result()
 
+    def replace_split(
+        self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]
+    ) -> DataFrame:
+        """Replace several tables in a single pass. Returns all the rows as written.
+
+        Each row goes to the table that its column `by` names, and a table shows its `columns`.
+        """
+        folder = f"{self.folder}/split-{uuid.uuid4().hex[:8]}"
+        location = self.store.root / folder
+        rows.write.parquet(location.path, partitionBy=by)
+        written = self.store.spark.read.schema(rows.schema).parquet(location.path)
+        filled = location.matches(f"{by}=*")
+        for table, names in columns.items():
+            schema = StructType([rows.schema[name] for name in names])
+            parts = [f"{folder}/{part}" for part in filled if part == f"{by}={table}"]
+            self.tables[table] = {"schema": schema.jsonValue(), "parts": parts}
+        return written
+
     def drop(self, table: str) -> None:
         """Leave a table out of this version. Earlier versions keep it."""
         self.tables.pop(table, None)
@@ -121,7 +141,9 @@ class TableStore:
         ]
         if not kept:
             return []
-        used = {part for each in kept for table in each.tables for part in each.parts(table)}
+        parts = [part for each in kept for table in each.tables for part in each.parts(table)]
+        # Tables written in one pass share a folder, which stays while any of them is in use.
+        used = {"/".join(part.split("/")[:3]) for part in parts}
         # Names begin with their version's number. Those past the current one are being written.
         data = self.root.matches(f"data/{_ANY_NUMBER}-*/*")
         listings = self.root.matches(f"versions/{_ANY_NUMBER}.json")

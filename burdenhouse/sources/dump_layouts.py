@@ -116,6 +116,18 @@ def source_rows(rows: DataFrame, needed: int | None = None) -> DataFrame:
     return split_fields(own_rows, needed).withColumns(texts).select("*", typed)
 
 
+def typed_field(name: str) -> Column:
+    """A field of `source_rows` under its name: a number if it is a year or a measure, else text.
+
+    It is null in the rows of tables that lack it.
+    """
+    if name == "year":
+        return F.col("year")
+    if measured := [at for at, layout in enumerate(LAYOUTS) if layout.measure == name]:
+        return F.when(F.col("layout").isin(measured), F.col("measure")).alias(name)
+    return _field(name).alias(name)
+
+
 def named_rows(rows: DataFrame, countries: Collection[str] = DUMP_COUNTRIES) -> DataFrame:
     """`source_rows` with a text column for each other field that these countries require.
 

@@ -118,7 +118,9 @@ def test_landed_tables_are_named_typed_and_keep_the_source_order(spark, tmp_path
     damaged = "INSERT INTO rok VALUES (2), (3, 'soon');"
     dump_landing(spark, write_raw_files(tmp_path, SWE=damaged), output=str(store))
     landed = store.current()
-    assert len(landed.tables) == 13
+    assert len(landed.tables.keys() - {"set_aside_rows"}) == 13
+    set_aside = landed.read("set_aside_rows").where("table_name = 'rok'")
+    assert tuples_of(set_aside, "country_code", "fate") == [("SWE", "short"), ("SWE", "unreadable")]
     assert tuples_of(landed.read("swe_rok")) == [(2, 1, "1", 2071), (2, 2, "1", 2017)]
     rates = landed.read("deu_dm_lung_cancer_sdr")
     assert rates.columns == ["file_id", "row_no", "country", "sex", "year", "value"]

@@ -54,6 +54,21 @@ def test_stale_paths_spare_kept_versions_and_a_run_in_progress(spark, store):
         assert store.stale_paths(1) == [f"{store}/{path}" for path in stale]
 
 
+def test_one_pass_fills_several_tables_and_their_folder_stays_while_one_is_used(spark, store):
+    rows = spark.range(3).selectExpr("id", "-id AS minus", "if(id = 0, 'a', 'ab') AS target")
+    with store.publishing() as draft:
+        columns = {"a": ["id"], "ab": ["minus", "id"], "none": ["minus"]}
+        assert draft.replace_split(rows, "target", columns).count() == 3
+    version = store.current()
+    assert {name: version.read(name).columns for name in version.tables} == columns
+    found = [sorted(version.read(name).collect()) for name in columns]
+    assert found == [[(0,)], [(-2, 2), (-1, 1)], []]
+    publish(store, a=1)
+    assert not [path for path in store.stale_paths(1) if "/split-" in path]
+    publish(store, ab=1)
+    assert len([path for path in store.stale_paths(1) if "/split-" in path]) == 1
+
+
 def test_what_was_never_published_cannot_be_read(store):
     with pytest.raises(StoreError, match="no table"):
         store.current().read("a")
