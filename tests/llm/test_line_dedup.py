@@ -50,3 +50,22 @@ def test_a_text_of_very_many_lines(spark):
     lines = [prose(number, 4) for number in range(1_000)] * 200
     (row,) = dedup_lines(documents(spark, ["\n".join(lines)])).collect()
     assert (row.text, row.n_removed) == ("\n".join(lines[:1_000]), 199_000)
+
+
+def share_found(spark, groups):
+    """For each group of pairs of similar lines, the share that loses its second line."""
+    pairs = [pair for group in groups for pair in group]
+    sets = [(shingles(one), shingles(other)) for one, other in pairs]
+    assert all(len(one & other) / len(one | other) >= 0.8 for one, other in sets)
+    result = dedup_lines(documents(spark, ["\n".join(pair) for pair in pairs]))
+    left = {row.text for row in result.collect()}
+    return [sum(first in left for first, _ in group) / len(group) for group in groups]
+
+
+def test_near_copies_of_lines_that_repeat_themselves_are_found(spark):
+    def pair(seed, repeats):
+        line = " ".join([prose((seed, repeats), 25)] * repeats)
+        return line, f"{prose(('front', seed), 2)} {line}"
+
+    groups = [[pair(seed, repeats) for seed in range(100)] for repeats in (10, 50)]
+    assert min(share_found(spark, groups)) >= 0.99
