@@ -2,6 +2,8 @@
 
 A latent semantic search proposes passages. Each is then held against its item by the longest
 common subsequence of their words, which insertions, omissions and swapped words only shorten.
+A verbatim excerpt may be too small a part of its item for that search, so every run of words in
+the corpus is also looked up exactly among those of the items.
 """
 
 from collections import defaultdict
@@ -11,6 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -24,6 +27,8 @@ from burdenhouse.operators.staging import materialize
 # An item without an answer of its own is answered by so many of its last words.
 _CLOSING_WORDS = 4
 
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+
 _LEAKS = (
     "array<struct<item_id: bigint, near_word: bigint, cosine: double, overlap: double, "
     "has_answer: boolean>>"
@@ -35,7 +40,8 @@ class LeakRules:
     """What makes a candidate, by `cosine` and TF-IDF `share`, and what makes a leak.
 
     A leak has `copied` of an item's words in order, or `reworded` of them and the answer, or
-    `quoted` of one segment of a longer item. Fewer than `least_words` in common is chance.
+    `quoted` of one segment of a longer item, or `run_words` in a row from anywhere in an item.
+    Fewer than `least_words` in common is chance.
     """
 
     cosine: float = 0.2
@@ -44,6 +50,7 @@ class LeakRules:
     reworded: float = 0.5
     quoted: float = 0.9
     least_words: int = 6
+    run_words: int = 13
 
 
 def find_leaks(
@@ -113,8 +120,18 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
         yield block
 
 
+def _run_hashes(terms: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the run of this length that starts at each term, as far as one fits."""
+    terms = terms.astype(np.uint64)
+    hashes = np.zeros(max(len(terms) - length + 1, 0), np.uint64)
+    for at in range(length):
+        hashes *= _HASH_BASE
+        hashes += terms[at : at + len(hashes)]
+    return hashes
+
+
 class _Block:
-    """Some items as lists of terms, and their pieces as the queries of an index."""
+    """Some items as lists of terms, their pieces as the queries of an index, and their runs."""
 
     index: LatentIndex
 
@@ -136,6 +153,16 @@ class _Block:
         ]
         padded = [piece + [0] * (SEGMENT - len(piece)) for _, piece in self._pieces]
         self.queries = distinct_terms(np.array(padded, np.int32).reshape(-1, SEGMENT))
+        query_at = defaultdict(list)
+        for query, (item, piece) in enumerate(self._pieces):
+            query_at[item] += [query] * len(piece)
+        # Each run leads to the queries in which its middle word lies.
+        self._runs, length = defaultdict(set), rules.run_words
+        for item, queries in query_at.items():
+            for at in range(len(queries) - length + 1):
+                run = tuple(self._texts[item][at : at + length])
+                self._runs[run].add(queries[at + length // 2])
+        self._hashes = pa.array(_run_hashes(numbers, length))
 
     def leaks(self, texts: pa.LargeBinaryArray) -> pa.ListArray:
         passages, rules = Passages.of(texts, self.vocabulary), self._rules
@@ -143,14 +170,35 @@ class _Block:
         for text, start, query, cosine in self.index.search(passages, rules.cosine, rules.share):
             item, piece = self._pieces[query]
             candidates[text, item].append((int(start), piece, cosine))
+        verbatim = set()
+        for text, start, query in self._excerpts(passages):
+            item, piece = self._pieces[query]
+            cosine = self.index.cosine(passages, text, start, query)
+            candidates[text, item].append((start, piece, cosine))
+            verbatim.add((text, item))
         found = [[] for _ in range(len(texts))]
         for (text, item), hits in candidates.items():
             terms = passages.terms[slice(*passages.word_bounds[text : text + 2])]
-            if leak := self._confirm(terms, item, hits):
+            if leak := self._confirm(terms, item, hits, (text, item) in verbatim):
                 found[text].append(leak)
         return pa.array(found, self._kind)
 
-    def _confirm(self, terms: np.ndarray, item: int, hits: list[tuple]) -> tuple | None:
+    def _excerpts(self, passages: Passages) -> set[tuple[int, int, int]]:
+        """The text, first word and query of each passage in which a run of an item starts."""
+        terms, bounds, length = passages.terms, passages.word_bounds, self._rules.run_words
+        is_listed = pc.is_in(pa.array(_run_hashes(terms, length)), value_set=self._hashes)
+        places = np.flatnonzero(is_listed.to_numpy(zero_copy_only=False))
+        texts = np.searchsorted(bounds, places, "right") - 1
+        return {
+            (text, int(at - bounds[text]) // SEGMENT * SEGMENT, query)
+            for at, text in zip(places.tolist(), texts.tolist())
+            if at + length <= bounds[text + 1]
+            for query in self._runs.get(tuple(terms[at : at + length].tolist()), ())
+        }
+
+    def _confirm(
+        self, terms: np.ndarray, item: int, hits: list[tuple], has_run: bool
+    ) -> tuple | None:
         """Hold the item against windows of twice its length around the candidate passages."""
         rules, wanted, answer = self._rules, self._texts[item], self._answers[item]
         span, stride = 2 * len(wanted), -(-len(wanted) // 2)
@@ -170,6 +218,6 @@ class _Block:
             for at, piece, _ in hits
         )
         needed = rules.reworded if has_answer else rules.copied
-        if common < rules.least_words or not (overlap >= needed or is_quoted):
+        if common < rules.least_words or not (overlap >= needed or is_quoted or has_run):
             return None
         return self._ids[item], start, max(cosine for _, _, cosine in hits), overlap, has_answer

@@ -97,6 +97,13 @@ class LatentIndex:
             for at in np.flatnonzero((cosine >= least_cosine) & (share >= least_share)):
                 yield text[row[at]], place[row[at]] * SEGMENT, query[at], min(float(cosine[at]), 1)
 
+    def cosine(self, passages: Passages, text: int, start: int, query: int) -> float:
+        """The latent cosine of a query and the passage of a text that has this first word."""
+        own = passages.segments[slice(*passages.segment_bounds[text : text + 2])]
+        latent = self._term_vectors[own[start // SEGMENT :][:2].ravel()].sum(axis=0)
+        along = latent @ self._directions[query]
+        return float(np.clip(along / (np.linalg.norm(latent) + 1e-9), -1, 1))
+
 
 def fit_index(
     texts: DataFrame, vocabulary: pa.LargeBinaryArray, queries: np.ndarray, rank: int, sample: int

@@ -9,6 +9,7 @@ from burdenhouse.llm.batches import NOT_ALPHANUMERIC, as_bytes, split_words
 from burdenhouse.llm.corpus import read_corpus
 from burdenhouse.llm.decontamination import common_length, drop_leaks, find_leaks
 from burdenhouse.llm.latent_index import Passages, fit_index
+from burdenhouse.llm.line_dedup import dedup_lines
 from burdenhouse.llm.queries import benchmark_leaks
 from tests.llm.support import CLASHING, documents, edited, prose
 from tests.support import tuples_of
@@ -82,6 +83,41 @@ def test_rewording_needs_the_answer_and_a_long_item_may_be_quoted_in_part(spark)
     assert [(row.doc_id, row[5:]) for row in kept] == [(n, CLASHING) for n in (1, 2, 4)]
 
 
+def test_thirteen_words_in_a_row_leak_from_anywhere_in_an_item(spark):
+    items = [prose(("item", length), length) for length in (30, 59, 130)]
+    excerpts = [
+        (item_id, words[at : at + length])
+        for item_id, words in enumerate(map(str.split, items))
+        for length in (12, 13, 20, 40)
+        for at in range(len(words) - length + 1)
+    ]
+    texts = [
+        " ".join([prose(n, n % 70), *words, prose(-n, n % 3)])
+        for n, (_, words) in enumerate(excerpts)
+    ]
+    # A run does not reach from one document into the next.
+    texts += [" ".join(items[2].split()[at : at + 10]) for at in range(0, 50, 10)]
+    benchmark = spark.createDataFrame(enumerate(items), "item_id long, text string")
+    leaks = find_leaks(documents(spark, texts), benchmark, rank=2)
+    expected = [
+        (n, item_id, len(words) / len(items[item_id].split()))
+        for n, (item_id, words) in enumerate(excerpts)
+        if len(words) >= 13
+    ]
+    found = tuples_of(leaks, "doc_id", "item_id", "overlap")
+    assert len(found) == len(expected) and found == expected
+    assert all(-1 <= row.cosine <= 1 for row in leaks.collect())
+
+
+def test_what_line_dedup_leaves_of_an_item_is_still_a_leak(spark):
+    lines = [prose(("line", n), 20) for n in range(3)]
+    item = "\n".join(lines)
+    left = dedup_lines(documents(spark, [lines[0], lines[2], item, prose("clean", 60)]))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert tuples_of(left.where("doc_id = 2"), "text") == [(lines[1],)]
+    assert tuples_of(drop_leaks(left, find_leaks(left, benchmark)), "doc_id") == [(3,)]
+
+
 def test_a_query_finds_itself_at_a_cosine_of_one(spark):
     texts = [prose(n, 20) for n in range(5)]
     vocabulary = split_words(as_bytes(texts), NOT_ALPHANUMERIC).values.unique()
