@@ -1,10 +1,12 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in tasks.
 
-Signatures come from one-permutation MinHash: each shingle is hashed once, the hash picks one of
-the signature's bins, and each bin keeps its lowest. That is a single pass in generated code.
+Signatures come from MinHash: each coordinate orders all of a line's shingles by a hash of its own
+and keeps the lowest, so bands stay independent however few shingles there are. That is a single
+pass in generated code.
 """
 
 import operator
+import random
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -87,25 +89,25 @@ def _shingle(units: Column, start: Column, length: int) -> Column:
 def _signatures(lines: DataFrame, shingle_chars: int, bands: int, band_size: int) -> DataFrame:
     """The `buckets` of each distinct line. Copies fold into one row before the shuffle."""
     size, units = bands * band_size, F.col("units")
-    lowest = [F.expr(f"min(value) FILTER (WHERE bin = {n}) AS bin{n}") for n in range(size)]
-    bins = (
+    # An odd factor permutes the 32-bit numbers, and its product with 31 bits cannot overflow.
+    factors = random.Random(0).sample(range(1, 2**32, 2), size)
+    lowest = [
+        F.expr(f"min(value * {factor} & {2**32 - 1}) AS lowest{n}")
+        for n, factor in enumerate(factors)
+    ]
+    value = F.shiftrightunsigned(_shingle(units, F.col("start"), shingle_chars), 33)
+    signed = (
         lines.select("id", _code_units(F.col("content")).alias("units"))
         .select("*", F.explode(_starts(units, shingle_chars)).alias("start"))
-        .select("*", _shingle(units, F.col("start"), shingle_chars).alias("hash"))
-        .selectExpr("*", "int(hash >>> 33) AS value", f"(hash & 65535) * {size} >> 16 AS bin")
+        .select("id", "start", value.alias("value"))
         .groupBy("id")
         .agg(F.expr("count_if(start = 1) AS copies"), *lowest)
     )
-    # An empty bin borrows from the next filled one, so a band takes bins that lie far apart.
-    for step in range((size - 1).bit_length()):
-        lenders = {f"bin{n}": f"bin{(n + 2**step) % size}" for n in range(size)}
-        filled = {own: F.coalesce(own, lender) for own, lender in lenders.items()}
-        bins = bins.select("id", "copies", evaluated_once(**filled))
     buckets = [
-        F.xxhash64(F.lit(band), *(f"bin{n}" for n in range(band, size, bands)))
+        F.xxhash64(F.lit(band), *(f"lowest{n}" for n in range(band, size, bands)))
         for band in range(bands)
     ]
-    return bins.select("id", "copies", F.array(*buckets).alias("buckets"))
+    return signed.select("id", "copies", F.array(*buckets).alias("buckets"))
 
 
 def _first_lines(lines: DataFrame, classes: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from string import ascii_lowercase
 
 from burdenhouse.llm.line_dedup import dedup_lines
 from tests.llm.support import CLASHING, ODD_DOCUMENTS, components, documents, edited, prose
@@ -69,3 +70,15 @@ def test_near_copies_of_lines_that_repeat_themselves_are_found(spark):
 
     groups = [[pair(seed, repeats) for seed in range(100)] for repeats in (10, 50)]
     assert min(share_found(spark, groups)) >= 0.99
+
+
+def test_short_lines_at_the_threshold_are_found_as_often_as_long_ones(spark):
+    chance = random.Random(3)
+
+    def pair(length):
+        # Random letters, made up for the test. Cutting the end takes up to a fifth of the shingles.
+        line = "".join(chance.choices(ascii_lowercase, k=length))
+        return line, line[: -((length - 9) // 5)]
+
+    groups = [[pair(length) for _ in range(3_000)] for length in (14, 19, 24, 29, 39, 59, 209)]
+    assert min(share_found(spark, groups)) >= 0.975
