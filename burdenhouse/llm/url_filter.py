@@ -6,7 +6,7 @@ multinomial naive Bayes classifier then weighs the words of the host and the pat
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from string import ascii_lowercase, ascii_uppercase
@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burdenhouse.llm.batches import text_function
+from burdenhouse.llm.batches import as_bytes, text_function
 from burdenhouse.operators.skew import Lookup
-from burdenhouse.operators.staging import materialize
+from burdenhouse.operators.staging import materialize, release
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -37,6 +37,8 @@ HOST_WORDS = (
 
 _LONGEST_WORD = 24
 _LISTED_SHARE = 1e-4
+# A name's substrings can be 300 times its size, so few names are cut up at once.
+_SLICE_BYTES = 64 << 10
 _URL = "://([^/?#]*)([^?#]*)"
 
 
@@ -44,11 +46,12 @@ class Segmenter:
     """Splits runs of letters into their likeliest words, by Viterbi's algorithm.
 
     `listed` words count as fairly common whatever the counts say. An unknown word is as likely
-    as a rare one, times a tenth for each of its letters.
+    as a rare one, times a tenth for each of its letters. If `counts` has only some words of a
+    corpus, `total` is the sum over all of them.
     """
 
-    def __init__(self, counts: Mapping[str, int], listed: Iterable[str] = ()):
-        total = max(sum(counts.values()), 1 / _LISTED_SHARE)
+    def __init__(self, counts: Mapping[str, int], listed: Iterable[str] = (), total: int = 0):
+        total = max(total or sum(counts.values()), 1 / _LISTED_SHARE)
         self._unknown = math.log(total)
         self._costs = {word: math.log(total / count) for word, count in counts.items()}
         for word in listed:
@@ -70,11 +73,51 @@ class Segmenter:
 
     def words_of(self, names: pa.LargeBinaryArray) -> pa.ListArray:
         split = lru_cache(maxsize=None)(self.split)
-        texts = (name.decode(errors="replace").lower() for name in names.to_pylist())
-        runs = (re.findall(r"[^\W\d_]+", text) for text in texts)
-        words = [[word for run in each for word in split(run)] for each in runs]
+        words = [[word for run in _runs(name) for word in split(run)] for name in names.to_pylist()]
         return pa.array(words, pa.list_(pa.string()))
 
+    def with_words(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add `<column>_words` for each of these columns of names."""
+        words_of = text_function(self.words_of, "array<string>")
+        return rows.withColumns({f"{column}_words": words_of(column) for column in columns})
+
+
+@dataclass(frozen=True)
+class TableSegmenter:
+    """Splits as a `Segmenter` does, but by a table of any size with the `count` of each `word`."""
+
+    counts: Lookup
+    total: int
+    listed: Sequence[str]
+
+    def with_words(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add `<column>_words` for each of these columns. Each distinct name is split once."""
+        distinct = rows.select(F.explode(F.array(*columns)).alias("name")).distinct()
+        names = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
+        splits = materialize(self._split(names))
+        release(names)
+        for column in columns:
+            words = Lookup.of(splits.toDF(column, f"{column}_words"), column)
+            rows = words.join_to(rows, "left").select(*rows.columns, f"{column}_words")
+        return rows
+
+    def _split(self, names: DataFrame) -> DataFrame:
+        """A name's split depends only on the counts of its substrings, which a join finds."""
+        listed, total = self.listed, self.total
+
+        def split(texts: pa.Array, known: pa.Array) -> pa.Array:
+            words, counts = (field.to_pylist() for field in known.flatten().flatten())
+            return Segmenter(dict(zip(words, counts)), listed, total).words_of(as_bytes(texts))
+
+        substrings = text_function(_substrings, "array<string>", _SLICE_BYTES)("name")
+        known = (
+            self.counts.join_to(names.select("id", F.explode_outer(substrings).alias("word")))
+            .groupBy("id")
+            .agg(F.collect_list(F.struct("word", "count")).alias("known"))
+        )
+        words = F.arrow_udf(split, "array<string>")("name", "known").alias("words")
+        return names.join(known, "id", "left").select("name", words)
+
 
 @dataclass(frozen=True)
 class UrlModel:
@@ -84,22 +127,20 @@ class UrlModel:
     evidence: Lookup
 
 
-def learn_segmenter(texts: DataFrame, most_words: int = 100_000) -> Segmenter:
-    """A segmenter that knows the `most_words` most frequent words of all rows' `text`."""
+def learn_segmenter(texts: DataFrame) -> TableSegmenter:
+    """A segmenter that knows the words of all rows' `text`, however rare."""
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
-    frequent = (
+    counts = materialize(
         texts.select(words.alias("word"))
         .where(F.length("word").between(2, _LONGEST_WORD))
         .groupBy("word")
         .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(most_words)
     )
-    # Collected directly, the best words of every partition would be fetched, not just the winners.
-    return Segmenter(dict(materialize(frequent).collect()), (*UNWANTED_WORDS, *HOST_WORDS))
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return TableSegmenter(Lookup.of(counts, "word"), total, (*UNWANTED_WORDS, *HOST_WORDS))
 
 
-def parse_urls(pages: DataFrame, segmenter: Segmenter) -> DataFrame:
+def parse_urls(pages: DataFrame, segmenter: Segmenter | TableSegmenter) -> DataFrame:
     """A table of each row's `page_id`, `host`, `path`, `host_words` and `path_words`.
 
     The host follows the first `://` and has A to Z lower-cased; the path ends at `?` or `#`. A
@@ -107,13 +148,13 @@ def parse_urls(pages: DataFrame, segmenter: Segmenter) -> DataFrame:
     and other columns are ignored.
     """
     host, path = (F.coalesce(F.regexp_extract("url", _URL, part), F.lit("")) for part in (1, 2))
-    words_of = text_function(segmenter.words_of, "array<string>")
     parts = pages.select(
         "page_id",
         F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"),
         path.alias("path"),
-    ).withColumns({"host_words": words_of("host"), "path_words": words_of("path")})
-    return materialize(parts.withColumn("row", F.monotonically_increasing_id()))
+    )
+    parsed = segmenter.with_words(parts, "host", "path")
+    return materialize(parsed.withColumn("row", F.monotonically_increasing_id()))
 
 
 def has_unwanted_host() -> Column:
@@ -169,6 +210,22 @@ def judge_urls(urls: DataFrame, rules: DataFrame, model: UrlModel) -> DataFrame:
     )
 
 
+def _runs(name: bytes) -> list[str]:
+    return re.findall(r"[^\W\d_]+", name.decode(errors="replace").lower())
+
+
+def _substrings(names: pa.LargeBinaryArray) -> pa.ListArray:
+    """For each name, the distinct strings that Viterbi's algorithm may take for a known word."""
+
+    @lru_cache(maxsize=None)
+    def within(run: str) -> set[str]:
+        lengths = range(2, _LONGEST_WORD + 1)
+        return {run[at : at + length] for length in lengths for at in range(len(run) - length + 1)}
+
+    found = [list(set().union(*map(within, _runs(name)))) for name in names.to_pylist()]
+    return pa.array(found, pa.list_(pa.string()))
+
+
 def _words() -> Column:
     return F.concat("host_words", "path_words")
 

@@ -74,3 +74,12 @@ def test_glued_names_are_judged_by_the_company_their_words_keep(spark, as_if_lar
     assert harmless.verdict == unknown.verdict == "allow"
     odds = 4 / 10 * (3 / 13 + 1 / 41) / (9 / 28 + 1 / 41)
     assert math.isclose(unknown.block_chance, odds / (1 + odds))
+
+
+def test_a_rare_word_is_known_however_many_words_are_more_frequent(spark, tmp_path):
+    # The page and its address are made up for the test.
+    common = " ".join(map("".join, itertools.product("bdfghjk", repeat=6)))
+    html = f"{common} {common} {'casino us ' * 50} casinous"
+    pages = [dict(page_id=1, url="http://casinous.example/casinous", html=html)]
+    (row,) = url_verdicts(spark, write_corpus(tmp_path, pages=pages)).collect()
+    assert (row.host_words, row.path_words) == (["casinous", "example"], ["casinous"])
