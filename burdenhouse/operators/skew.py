@@ -53,6 +53,21 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(look_up(bucket, hot), F.lit(1)) if hot else None
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Inner, left, semi or anti join of `rows` with a table that has one row per key.
+
+    The rows of hot keys are dealt over several tasks, and only those keys' table rows are copied
+    to each. Key columns must have the same types on both sides.
+    """
+    tasks = F.lit(_TASKS_PER_STREAMED_KEY) if rows.isStreaming else tasks_per_key(rows, keys)
+    if tasks is None:
+        return rows.join(table, list(keys), how)
+    # Salting by input partition also parts identical rows, and repeats on a retry.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def _text_bytes(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, StructType):
         return sum(_text_bytes(value[field.name], field.dataType) for field in kind)
@@ -86,10 +101,4 @@ class Lookup:
         most_rows = _setting(rows.sparkSession, BROADCAST_ROWS)
         if self.size <= most_rows and self.text_bytes <= _MOST_BROADCAST_TEXT_BYTES:
             return rows.join(F.broadcast(self.table), keys, how)
-        tasks = F.lit(_TASKS_PER_STREAMED_KEY) if rows.isStreaming else tasks_per_key(rows, keys)
-        if tasks is None:
-            return rows.join(self.table, keys, how)
-        # Salting by input partition also parts identical rows, and repeats on a retry.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.table, keys, how)

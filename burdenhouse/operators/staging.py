@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -51,6 +51,11 @@ def open_store(spark: SparkSession, root: str | None, job: str) -> TableStore:
     return TableStore(spark, root or fresh_folder(spark, job))
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark frees the shuffles behind each table as soon as it is written."""
+    return session_settings(spark, _FREE_SHUFFLES)
+
+
 def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table that lasts until released or the run ends.
 
@@ -59,7 +64,7 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     scratch = Location(spark, fresh_folder(spark, "scratch"))
-    with session_settings(spark, _FREE_SHUFFLES):
+    with freeing_shuffles(spark):
         rows.write.parquet(scratch.path, partitionBy=split_by)
     scratch.remove_at_exit()
     table = spark.read.schema(rows.schema).parquet(scratch.path)

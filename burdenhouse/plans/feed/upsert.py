@@ -2,6 +2,9 @@
 
 A merged fact remembers the `issued_at` and `record_id` of the record that it holds. An older
 version, or the same one, therefore changes nothing whenever it arrives.
+
+Deliveries meet the facts in a shuffle. They are never broadcast, as run after run that would
+take the whole feed through one machine.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +17,8 @@ from burdenhouse.functions.literals import constant_table
 from burdenhouse.functions.numbers import or_zero, sum_deaths
 from burdenhouse.model import CELL, MEASURES, PAIR_NAMES, SMOKING
 from burdenhouse.operators.ordering import number_rows
-from burdenhouse.operators.skew import Lookup
-from burdenhouse.operators.staging import materialize, open_store, scratch_scope
+from burdenhouse.operators.skew import salted_join
+from burdenhouse.operators.staging import freeing_shuffles, materialize, open_store, scratch_scope
 from burdenhouse.plans.feed.records import (
     REJECTS_TABLE,
     VERSION_ORDER,
@@ -67,14 +70,16 @@ def _merge(draft: Draft, facts: DataFrame, records: DataFrame) -> None:
         raise StoreError(f"{draft.store} holds national facts, but the feed is by region")
     resolved = resolve(records, draft.read("dim_country"), draft.read("dim_region"))
     current, rejected = current_and_rejected(materialize(sift(resolved)))
-    revisions = Lookup.of(current.select(*CELL, F.struct(*_HELD).alias("revision")), *CELL)
-    matched = revisions.join_to(_with_versions(facts), "left")
+    revisions = current.select(*CELL, F.struct(*_HELD).alias("revision")).hint("shuffle_hash")
+    matched = salted_join(_with_versions(facts), revisions, CELL, "left")
     highest_id, has_others = facts.agg(F.max("fact_id"), F.bool_or(~known_pair())).first()
     revised = _revised(matched)
     others = {OTHER_FACTS: revised.where(~known_pair())} if has_others else {}
-    replace_facts(draft, revised.union(_inserted(current, matched, highest_id or 0)), others)
+    with freeing_shuffles(draft.store.spark):
+        replace_facts(draft, revised.union(_inserted(current, matched, highest_id or 0)), others)
     if REJECTS_TABLE in draft:
-        rejected = rejected.join(draft.read(REJECTS_TABLE), "record_id", "left_anti")
+        earlier = draft.read(REJECTS_TABLE).hint("shuffle_hash")
+        rejected = rejected.join(earlier, "record_id", "left_anti")
     draft.append(REJECTS_TABLE, rejected)
 
 
@@ -100,7 +105,7 @@ def _revised(matched: DataFrame) -> DataFrame:
 
 def _inserted(current: DataFrame, matched: DataFrame, highest_id: int) -> DataFrame:
     placed = matched.select("revision.record_id").where("record_id IS NOT NULL").distinct()
-    new = current.join(placed, "record_id", "left_anti")
+    new = current.join(placed.hint("shuffle_hash"), "record_id", "left_anti")
     return (
         number_rows(new, group=[], order=["record_id"], name="number")
         .withColumns({"fact_id": F.col("number") + highest_id, "action": F.lit("inserted")})

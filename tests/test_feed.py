@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ from burdenhouse.plans.feed.records import REJECTS_TABLE, current_records, read_
 from burdenhouse.plans.feed.upsert import fact_upsert, merge_delivery, warehouse_incremental_load
 from burdenhouse.plans.reports.countries import warehouse_verify
 from burdenhouse.sources.tables import read_table
-from tests.support import add_file, rows_of, settings, tuples_of, write_tables
+from tests.support import add_file, final_plan, rows_of, settings, tuples_of, write_tables
 
 
 def record(record_id, day=1, **changes):
@@ -131,6 +132,25 @@ def test_two_upserts_add_up_in_the_fact_tables(spark, tmp_path, store):
     assert warehouse_verify(spark, str(store)).collect() == [("United States", 2017, 11, 0, 0, 0)]
 
 
+def test_a_delivery_is_never_broadcast(spark, tmp_path, store, monkeypatch):
+    data = write_feed(tmp_path, record(1))
+    fact_upsert(spark, data, output=str(store))
+    add_file(data, "burden_records", [record(2, total_deaths=7.0), record(3, sex_code="F")])
+    frame_type, joins = type(spark.range(0)), []
+    writer = frame_type.write.fget
+
+    def noting_joins(rows):
+        joins.extend(re.findall(r"(\w+Join) \[(.*?)\]", final_plan(rows)))
+        return writer(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(noting_joins))
+    merge_delivery(read_table(spark, data, "burden_records"), store, "2024-01")
+    by_cell = {kind for kind, keys in joins if "year_id" in keys}
+    by_record = {kind for kind, keys in joins if "record_id" in keys}
+    assert by_cell == by_record == {"ShuffledHashJoin"}
+    assert lung_cancer_facts(store) == [(1, 1, 7), (2, 2, Decimal("1.01"))]
+
+
 def test_repeating_an_earlier_run_doubles_and_undoes_nothing(spark, tmp_path, store):
     february = datetime(2024, 2, 1)
     data = write_feed(
