@@ -2,7 +2,7 @@
 
 Signatures come from MinHash: each coordinate orders all of a line's shingles by a hash of its own
 and keeps the lowest, so bands stay independent however few shingles there are. That is a single
-pass in generated code.
+pass in generated code, which takes the shingles a block at a time.
 """
 
 import operator
@@ -16,8 +16,13 @@ from burdenhouse.llm.corpus import apply_decisions, document_key, spare_name
 from burdenhouse.llm.linking import link_classes
 from burdenhouse.operators.skew import Lookup
 from burdenhouse.operators.staging import evaluated_once, materialize, release
+from burdenhouse.session import session_settings
 
 _BLANKS = " \t\v\f\r"
+# Shingles that share one update of the aggregates; few enough for the JVM to compile the code.
+_BLOCK = 32
+# Arithmetic that is declared under this setting wraps around, whenever it runs.
+_WRAPPING = {"spark.sql.ansi.enabled": "false"}
 
 
 def dedup_lines(
@@ -78,8 +83,12 @@ def _code_units(line: Column) -> Column:
     return F.encode(F.lower(trimmed), "UTF-16LE")
 
 
-def _starts(units: Column, length: int) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(units) - (2 * length - 1), F.lit(1)), F.lit(2))
+def _last_start(units: Column, length: int) -> Column:
+    return F.greatest(F.length(units) - (2 * length - 1), F.lit(1))
+
+
+def _starts(units: Column, length: int, every: int = 1) -> Column:
+    return F.sequence(F.lit(1), _last_start(units, length), F.lit(2 * every))
 
 
 def _shingle(units: Column, start: Column, length: int) -> Column:
@@ -89,20 +98,30 @@ def _shingle(units: Column, start: Column, length: int) -> Column:
 def _signatures(lines: DataFrame, shingle_chars: int, bands: int, band_size: int) -> DataFrame:
     """The `buckets` of each distinct line. Copies fold into one row before the shuffle."""
     size, units = bands * band_size, F.col("units")
-    # An odd factor permutes the 32-bit numbers, and its product with 31 bits cannot overflow.
+    # An odd factor permutes the 32-bit numbers. Moving values down by 2**31 moves their products
+    # alike, so that signed integers compare as the unsigned products do.
     factors = random.Random(0).sample(range(1, 2**32, 2), size)
-    lowest = [
-        F.expr(f"min(value * {factor} & {2**32 - 1}) AS lowest{n}")
-        for n, factor in enumerate(factors)
-    ]
-    value = F.shiftrightunsigned(_shingle(units, F.col("start"), shingle_chars), 33)
-    signed = (
-        lines.select("id", _code_units(F.col("content")).alias("units"))
-        .select("*", F.explode(_starts(units, shingle_chars)).alias("start"))
-        .select("id", "start", value.alias("value"))
-        .groupBy("id")
-        .agg(F.expr("count_if(start = 1) AS copies"), *lowest)
-    )
+
+    def value(at: int) -> Column:
+        # The last shingle fills up the last block, which changes no minimum.
+        start = F.least(F.col("start") + 2 * at, "last")
+        unsigned = F.shiftrightunsigned(_shingle(units, start, shingle_chars), 33)
+        return (unsigned - 2**31).cast("int").alias(f"value{at}")
+
+    def lowest(n: int) -> Column:
+        factor = (factors[n] + 2**31) % 2**32 - 2**31
+        products = ", ".join(f"value{at} * {factor}" for at in range(_BLOCK))
+        return F.expr(f"min(least({products})) + {2**31} AS lowest{n}")
+
+    with session_settings(lines.sparkSession, _WRAPPING):
+        signed = (
+            lines.select("id", _code_units(F.col("content")).alias("units"))
+            .withColumn("last", _last_start(units, shingle_chars))
+            .select("*", F.explode(_starts(units, shingle_chars, _BLOCK)).alias("start"))
+            .select("id", "start", *map(value, range(_BLOCK)))
+            .groupBy("id")
+            .agg(F.expr("count_if(start = 1) AS copies"), *map(lowest, range(size)))
+        )
     buckets = [
         F.xxhash64(F.lit(band), *(f"lowest{n}" for n in range(band, size, bands)))
         for band in range(bands)

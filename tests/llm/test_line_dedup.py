@@ -1,7 +1,9 @@
 import random
 from string import ascii_lowercase
 
-from burdenhouse.llm.line_dedup import dedup_lines
+from pyspark.sql import functions as F
+
+from burdenhouse.llm.line_dedup import _signatures, dedup_lines
 from tests.llm.support import CLASHING, ODD_DOCUMENTS, components, documents, edited, prose
 from tests.support import final_plan, tuples_of
 
@@ -82,3 +84,24 @@ def test_short_lines_at_the_threshold_are_found_as_often_as_long_ones(spark):
 
     groups = [[pair(length) for _ in range(3_000)] for length in (14, 19, 24, 29, 39, 59, 209)]
     assert min(share_found(spark, groups)) >= 0.975
+
+
+def test_signing_aggregates_blocks_and_equals_minhash_of_single_shingles(spark, monkeypatch):
+    texts = [prose(size, 80).lower().replace(" ", "é")[:size] for size in range(1, 140)]
+    lines = spark.createDataFrame([*enumerate(texts)] * 2, "id bigint, content string")
+    single = [(n, own.encode("utf-16le")) for n, text in enumerate(texts) for own in shingles(text)]
+    lowest = [
+        F.expr(f"min(shiftrightunsigned(xxhash64(shingle), 33) * {factor} % {2**32})")
+        for factor in random.Random(0).sample(range(1, 2**32, 2), 32)
+    ]
+    buckets = F.array(*(F.xxhash64(F.lit(band), *lowest[band::8]) for band in range(8)))
+    by_line = spark.createDataFrame(single, "id bigint, shingle binary").groupBy("id")
+    group_by, grouped_rows = type(lines).groupBy, []
+
+    def counting(rows, *keys):
+        grouped_rows.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(lines), "groupBy", counting)
+    assert tuples_of(_signatures(lines, 10, 8, 4)) == tuples_of(by_line.agg(F.lit(2), buckets))
+    assert 0 < sum(grouped_rows) < len(single) / 8
