@@ -27,6 +27,9 @@ from burdenhouse.operators.staging import materialize
 # An item without an answer of its own is answered by so many of its last words.
 _CLOSING_WORDS = 4
 
+# So many items of a benchmark are fetched by one job.
+_PAGE_ITEMS = 1_000
+
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 _LEAKS = (
@@ -105,12 +108,11 @@ def common_length(wanted: Sequence[int], found: Sequence[int]) -> int:
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
-    items = benchmark.select(
-        "item_id", F.lower(whole_text()).alias("text"), F.lower(answer).alias("answer")
-    )
+    # Lower-casing a literal would make the planner build the Unicode case tables, a heavy job.
+    answer = F.lower(whole_text("answer")) if "answer" in benchmark.columns else F.lit("")
+    items = benchmark.select("item_id", F.lower(whole_text()).alias("text"), answer.alias("answer"))
     block, size = [], 0
-    for item in items.distinct().orderBy(*items.columns).toLocalIterator():
+    for item in _in_order(items):
         block.append(item)
         size += 1 + len(item.text) + len(item.answer)
         if size >= block_chars:
@@ -120,6 +122,21 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
         yield block
 
 
+def _in_order(items: DataFrame) -> Iterator[Row]:
+    """All distinct items in ascending order, at one job for each page and not for each partition.
+
+    Every job takes megabytes of the caller's heap for buffers, however few rows it brings.
+    """
+    left = distinct = items.select(F.struct(*items.columns).alias("item")).distinct()
+    while True:
+        page = [row.item for row in left.orderBy("item").take(_PAGE_ITEMS)]
+        yield from page
+        if len(page) < _PAGE_ITEMS:
+            return
+        last = F.struct(*map(F.lit, page[-1])).cast(items.schema.toNullable())
+        left = distinct.where(F.col("item") > last)
+
+
 def _run_hashes(terms: np.ndarray, length: int) -> np.ndarray:
     """A hash of the run of this length that starts at each term, as far as one fits."""
     terms = terms.astype(np.uint64)

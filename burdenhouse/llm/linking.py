@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from burdenhouse.functions.numbers import bit
 from burdenhouse.operators.staging import evaluated_once, materialize, release
+from burdenhouse.session import return_freed_memory
 
 _ROUNDING = 1e-9
 # The bitmap is held in plain columns, few enough for the JVM to compile the join that reads them.
@@ -85,6 +86,7 @@ def union_find(links: DataFrame) -> DataFrame:
             .agg(F.max("moved").alias("moved"))
         )
         release(links)
+        return_freed_memory(links.sparkSession)
         links = merged
         if links.where("moved").isEmpty():
             return links.select("id", "root")

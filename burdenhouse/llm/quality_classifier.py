@@ -3,7 +3,7 @@
 Case, punctuation and blanks are all part of the n-grams, since they are what gives junk away.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,15 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from burdenhouse.llm.batches import (
-    WHITE_SPACE,
-    as_lists,
-    as_structs,
-    bounds_of,
-    hash_words,
-    split_words,
-    text_function,
-)
+from burdenhouse.llm.batches import WHITE_SPACE, hash_words, slices, split_words, text_function
 from burdenhouse.llm.corpus import document_key, whole_text
 
 _BUCKET_BITS = 18
@@ -32,7 +24,7 @@ _MOST_EPOCHS = 30
 _OUTPUT_RATE = 0.01
 _FIRST_SQUARE = 0.01
 
-_BAG = "struct<buckets: array<int>, shares: array<float>>"
+_WEIGHTS = "embeddings binary, output binary, bias binary"
 
 
 @dataclass(frozen=True)
@@ -70,6 +62,9 @@ def train_quality_model(
     It learns from a repeatable sample of whole texts: `most_examples` at most, and no more once
     they have `most_bytes`. Null ids and other labels are left out. Repeated rows count once, and
     of two labels for one id the lower holds. Without examples, every text scores 0.5.
+
+    The sample's features are many times the size of its texts, so a task makes them and learns
+    from them. Only the weights reach the caller.
     """
     texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
     usable = labels.where(F.col("label").isin(0, 1))
@@ -87,10 +82,18 @@ def train_quality_model(
     sample = (
         texts.join(F.broadcast(chosen), "key")
         .distinct()
-        .select(drawn[0].alias("draw"), "label", text_function(_bags, _BAG)("text").alias("bag"))
-        .select("draw", F.col("label").cast("int"), "bag.*")
+        .select(drawn[0].alias("draw"), F.col("label").cast("int"), "text")
     )
-    return _descend(sample.toArrow(), width, steps, rate)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _descend(batches, width, steps, rate)
+        yield pa.record_batch({name: [part.tobytes()] for name, part in vars(model).items()})
+
+    fitted = sample.repartition(1).mapInArrow(fit, _WEIGHTS).collect()
+    if not fitted:
+        return _descend([], width, steps, rate)
+    embeddings, output, bias = (np.frombuffer(part, np.float32) for part in fitted[0])
+    return QualityModel(embeddings.reshape(-1, width), output.reshape(width, 2), bias)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -123,31 +126,30 @@ def _features(texts: pa.LargeBinaryArray) -> Iterator[np.ndarray]:
         yield np.concatenate([own, *pairs, *grams]) >> (32 - _BUCKET_BITS)
 
 
-def _bags(texts: pa.LargeBinaryArray) -> pa.StructArray:
-    buckets, counts = zip(*(np.unique(each, return_counts=True) for each in _features(texts)))
-    bounds = bounds_of([len(each) for each in buckets])
-    shares = np.concatenate([each / each.sum() for each in counts], dtype=np.float32)
-    return as_structs(
-        buckets=as_lists(np.concatenate(buckets), bounds), shares=as_lists(shares, bounds)
-    )
+def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct buckets, and the share of its features that falls into each."""
+    for part in slices(texts):
+        for features in _features(part):
+            buckets, counts = np.unique(features, return_counts=True)
+            yield buckets, (counts / len(features)).astype(np.float32)
 
 
-def _descend(sample: pa.Table, width: int, steps: int, rate: float) -> QualityModel:
+def _descend(sample: Iterable[pa.RecordBatch], width: int, steps: int, rate: float) -> QualityModel:
     random = np.random.default_rng(0)
     embeddings = np.zeros((1 << _BUCKET_BITS, width), np.float32)
     output = random.normal(0, width**-0.5, (width, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     squares = np.full(len(embeddings), _FIRST_SQUARE, np.float32)
-    examples = [
-        (label.as_py(), buckets.values.to_numpy(), shares.values.to_numpy())
-        for label, buckets, shares in zip(sample["label"], sample["buckets"], sample["shares"])
-    ]
-    order = np.argsort(sample["draw"].to_numpy())
+    draws, examples = [], []
+    for batch in sample:
+        draws += batch["draw"].to_pylist()
+        examples += zip(batch["label"].to_pylist(), _bags(batch["text"]), strict=True)
+    order = np.argsort(draws)
     steps = min(steps, _MOST_EPOCHS * len(examples))
     for step in range(steps):
         if step % len(order) == 0:
             random.shuffle(order)
-        label, buckets, shares = examples[order[step % len(order)]]
+        label, (buckets, shares) = examples[order[step % len(order)]]
         vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors
         logits = mean @ output + bias

@@ -1,8 +1,9 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -26,6 +27,24 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def return_freed_memory(spark: SparkSession) -> None:
+    """Have the session's JVM hand the native memory that it has freed back to the system.
+
+    Planning many different queries keeps the JVM's compiler busy, and glibc holds on to hundreds
+    of megabytes that it is done with. A JVM without `System.trim_native_heap` is left alone.
+    """
+    gateway = spark.sparkContext._gateway
+    java, management = gateway.jvm.java, gateway.jvm.javax.management
+    arguments = gateway.new_array(java.lang.Object, 4)
+    arguments[0] = management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # The registry's own class is closed to reflection, so the method comes from its interface.
+    methods = java.lang.Class.forName("javax.management.MBeanServer").getDeclaredMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        invoke.invoke(java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Run a block under other settings, and put the session's own back afterwards."""

@@ -4,6 +4,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
 All hand on the columns they were given, whatever their names, and leave an empty table empty.
+Each first returns the memory that earlier work has freed, which would else add up over a session.
 """
 
 import argparse
@@ -19,11 +20,12 @@ from burdenhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate
 from burdenhouse.llm.quality_classifier import keep_good
 from burdenhouse.llm.queries import QUALITY_THRESHOLD, quality_model, weighted_mix
 from burdenhouse.operators.staging import materialize, release, scratch_scope
-from burdenhouse.session import build_session
+from burdenhouse.session import build_session, return_freed_memory
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. Null and empty texts are scored like any other."""
+    return_freed_memory(spark)
     model = quality_model(docs, read_corpus(spark, sf_dir, "labels"))
     return keep_good(docs, model, QUALITY_THRESHOLD)
 
@@ -33,6 +35,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A text that had no line to lose stays, and repeated rows become one.
     """
+    return_freed_memory(spark)
     lines, removed = counts = spare_name(docs, "n_lines"), spare_name(docs, "n_removed")
     return (
         dedup_lines(docs, counts=counts)
@@ -44,17 +47,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each class. Texts without words are one class."""
+    return_freed_memory(spark)
     return drop_near_duplicates(docs, near_duplicate_classes(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    return_freed_memory(spark)
     leaks = find_leaks(docs, read_corpus(spark, sf_dir, "benchmark"))
     return drop_leaks(docs, leaks)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it, numbered by `copy`. Null is a source."""
+    return_freed_memory(spark)
     return take_mix(docs, weighted_mix(docs))
 
 

@@ -1,5 +1,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
 import corpus_pipeline
 from burdenhouse.llm import queries
 from burdenhouse.operators.staging import materialize
@@ -34,6 +36,16 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path)
     assert set(rows) <= set(before) and len(set(rows)) < len(rows)
 
 
+def test_each_stage_first_returns_freed_memory(spark, monkeypatch):
+    def interrupt(session):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "return_freed_memory", interrupt)
+    for _, stage in corpus_pipeline.STAGES:
+        with pytest.raises(InterruptedError):
+            stage(spark, None, None)
+
+
 def test_the_whole_run_copes_with_odd_rows(spark, odd_corpus):
     mix = corpus_pipeline.run(spark, odd_corpus).collect()
     assert mix and all(row.n_chars == len(row.text) for row in mix if row.text)

@@ -5,12 +5,14 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from burdenhouse.llm import decontamination
 from burdenhouse.llm.batches import NOT_ALPHANUMERIC, as_bytes, split_words
 from burdenhouse.llm.corpus import read_corpus
 from burdenhouse.llm.decontamination import common_length, drop_leaks, find_leaks
 from burdenhouse.llm.latent_index import Passages, fit_index
 from burdenhouse.llm.line_dedup import dedup_lines
 from burdenhouse.llm.queries import benchmark_leaks
+from burdenhouse.session import session_settings
 from tests.llm.support import CLASHING, documents, edited, prose
 from tests.support import tuples_of
 
@@ -125,3 +127,22 @@ def test_a_query_finds_itself_at_a_cosine_of_one(spark):
     index = fit_index(documents(spark, texts).select("text"), vocabulary, passages.segments, 5, 99)
     found = list(index.search(passages, least_cosine=0.1, least_share=0.1))
     assert np.allclose(found, [(n, 0, n, 1) for n in range(5)])
+
+
+def test_the_jobs_that_read_a_benchmark_do_not_grow_with_its_partitions(spark, as_if_large):
+    items = spark.range(200).selectExpr("id AS item_id", "concat('item ', id) AS text")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "reading items")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 50}):
+        (block,) = decontamination._blocks(items, 150_000)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert [item.item_id for item in block] == list(range(200))
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("reading items")) < 5
+
+
+def test_pages_of_a_benchmark_give_every_distinct_item_once_and_in_order(spark, monkeypatch):
+    rows = [(None, "a"), (None, "b"), (None, "é"), (-1, ""), (1, "a"), (1, "b"), (1, "c"), (2, "a")]
+    items = spark.createDataFrame(rows[::-1] * 3, "item_id bigint, text string")
+    monkeypatch.setattr(decontamination, "_PAGE_ITEMS", 2)
+    blocks = [[item[:2] for item in block] for block in decontamination._blocks(items, 5)]
+    assert blocks == [rows[:3], rows[3:6], rows[6:]]

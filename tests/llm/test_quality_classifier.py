@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -43,6 +45,25 @@ def test_either_bound_limits_the_sample(spark):
     assert 0 < by_rows.embeddings.any(axis=1).sum() < 1_000
 
 
+def test_training_fetches_no_more_than_the_weights(spark, monkeypatch):
+    frame = documents(spark, [prose(n, 1_000) for n in range(100)])
+    labels = spark.range(100).selectExpr("id AS doc_id", "id % 2 AS label")
+    fetched = []
+
+    def recording(fetch):
+        def recorded(rows):
+            fetched.append(fetch(rows))
+            return fetched[-1]
+
+        return recorded
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(frame), name, recording(getattr(type(frame), name)))
+    model = train_quality_model(frame, labels, width=1, steps=100)
+    assert model.embeddings.any()
+    assert model.embeddings.nbytes < len(pickle.dumps(fetched)) < model.embeddings.nbytes + 1_000
+
+
 def test_odd_rows_each_get_a_score(spark, odd_corpus):
     scores = [row.score for row in quality_scores(spark, odd_corpus).collect()]
     assert len(scores) == len(ODD_DOCUMENTS) and all(0 <= score <= 1 for score in scores)
