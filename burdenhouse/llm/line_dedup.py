@@ -23,6 +23,8 @@ _BLANKS = " \t\v\f\r"
 _BLOCK = 32
 # Arithmetic that is declared under this setting wraps around, whenever it runs.
 _WRAPPING = {"spark.sql.ansi.enabled": "false"}
+# The scratch tables hold hashes and distinct lines, for which a dictionary is wasted work.
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 
 
 def dedup_lines(
@@ -64,10 +66,11 @@ def dedup_lines(
         # Going through an array of one encodes the line once, not once for each shingle.
         return F.transform(F.array(_code_units(content)), shingles)[0]
 
-    signatures = materialize(_signatures(lines, shingle_chars, bands, band_size))
-    classes = link_classes(signatures, fetch, elements, threshold)
-    release(signatures)
-    first_lines = materialize(_first_lines(lines, classes))
+    with session_settings(documents.sparkSession, _NO_DICTIONARY):
+        signatures = materialize(_signatures(lines, shingle_chars, bands, band_size))
+        classes = link_classes(signatures, fetch, elements, threshold)
+        release(signatures)
+        first_lines = materialize(_first_lines(lines, classes))
     return apply_decisions(documents, first_lines, partial(_rewrite, counts=counts))
 
 
@@ -95,6 +98,20 @@ def _shingle(units: Column, start: Column, length: int) -> Column:
     return F.xxhash64(F.substring(units, start, F.lit(2 * length)))
 
 
+def _knockout(terms: list[str], pick: str = "least") -> str:
+    """SQL for the lowest of the integer terms, or with `greatest` for its complement.
+
+    Terms meet in pairs, and each winner goes on as its complement. The JVM then picks without
+    branching, whereas one long `least` compiles to branches that random hashes make unpredictable.
+    """
+    if pick == "least" and len(terms) == 2:
+        return f"least({terms[0]}, {terms[1]})"
+    if len(terms) == 1:
+        return f"({terms[0]})" if pick == "least" else f"(~({terms[0]}))"
+    opposite = "greatest" if pick == "least" else "least"
+    return f"{pick}(~{_knockout(terms[::2], opposite)}, ~{_knockout(terms[1::2], opposite)})"
+
+
 def _signatures(lines: DataFrame, shingle_chars: int, bands: int, band_size: int) -> DataFrame:
     """The `buckets` of each distinct line. Copies fold into one row before the shuffle."""
     size, units = bands * band_size, F.col("units")
@@ -110,8 +127,9 @@ def _signatures(lines: DataFrame, shingle_chars: int, bands: int, band_size: int
 
     def lowest(n: int) -> Column:
         factor = (factors[n] + 2**31) % 2**32 - 2**31
-        products = ", ".join(f"value{at} * {factor}" for at in range(_BLOCK))
-        return F.expr(f"min(least({products})) + {2**31} AS lowest{n}")
+        products = [f"value{at} * {factor}" for at in range(_BLOCK)]
+        # The last winner goes on as its complement too.
+        return F.expr(f"~max(~{_knockout(products)}) + {2**31} AS lowest{n}")
 
     with session_settings(lines.sparkSession, _WRAPPING):
         signed = (
@@ -137,8 +155,10 @@ def _first_lines(lines: DataFrame, classes: DataFrame) -> DataFrame:
         .join_to(lines.select("id", place.alias("place")), "left")
         .groupBy(F.coalesce("root", "id"))
         .agg(F.min("place").alias("place"))
-        .groupBy(F.struct("place.doc_id", "place.digest").alias("key"))
+        # Plain columns sort much faster than a struct of them.
+        .groupBy("place.digest", "place.doc_id")
         .agg(F.collect_list("place.number").alias("decision"))
+        .select(F.struct("doc_id", "digest").alias("key"), "decision")
     )
 
 

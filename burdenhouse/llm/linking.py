@@ -139,15 +139,21 @@ def _similar_pairs(
 ) -> DataFrame:
     sets = {name: elements(F.col(f"{name}_content")) for name in ("one", "other")}
     sizes = {f"{name}_size": F.size(F.array_distinct(name)) for name in sets}
-    common = F.col("one_size") + F.col("other_size") - F.col("union_size")
+
+    def reaches(size: Column, other_size: Column) -> Column:
+        return _reaches(size + other_size - F.col("union_size"), size, other_size, threshold)
+
     return (
         _downwards(pairs, *pairs.columns)
         .distinct()
         .join(contents.select("id", F.col("content").alias("one_content")), "id")
         .join(contents.selectExpr("id AS root", "content AS other_content"), "root")
         .select("id", "root", evaluated_once(**sets))
-        .select("id", "root", evaluated_once(union_size=F.size(F.array_union(*sets)), **sizes))
-        .where(_reaches(common, *map(F.col, sizes), threshold))
+        .select("*", evaluated_once(union_size=F.size(F.array_union(*sets))))
+        # Counting repeats can only flatter a pair, so one that fails even then needs no more work.
+        .where(reaches(*map(F.size, sets)))
+        .select("id", "root", "union_size", evaluated_once(**sizes))
+        .where(reaches(*map(F.col, sizes)))
         .select("id", "root")
     )
 
@@ -189,10 +195,13 @@ def _with_bounds(
         .agg(F.count("*").alias("own"))
     )
     word, flip = F.expr(f"pmod(element >> 6, {len(_PARITY)})"), bit(F.expr("int(element & 63)"))
-    parity = [F.bit_xor(F.when(word == n, flip)).alias(name) for n, name in enumerate(_PARITY)]
+    parity = [F.expr(f"bit_xor(if(word = {n}, bits, 0)) {name}") for n, name in enumerate(_PARITY)]
     bounds = (
-        held.groupBy("id")
-        .agg(F.count("*").alias("size"), *parity)
+        # An element updates its own word only; the words are set side by side afterwards.
+        held.groupBy("id", word.alias("word"))
+        .agg(F.count("*").alias("size"), F.bit_xor(flip).alias("bits"))
+        .groupBy("id")
+        .agg(F.sum("size").alias("size"), *parity)
         .join(own, "id", "left")
         .fillna(0)
     )

@@ -1,11 +1,12 @@
 import random
+import re
 from string import ascii_lowercase
 
 from pyspark.sql import functions as F
 
 from burdenhouse.llm.line_dedup import _signatures, dedup_lines
 from tests.llm.support import CLASHING, ODD_DOCUMENTS, components, documents, edited, prose
-from tests.support import final_plan, tuples_of
+from tests.support import final_plan, settings, tuples_of
 
 
 def shingles(line):
@@ -105,3 +106,12 @@ def test_signing_aggregates_blocks_and_equals_minhash_of_single_shingles(spark,
     monkeypatch.setattr(type(lines), "groupBy", counting)
     assert tuples_of(_signatures(lines, 10, 8, 4)) == tuples_of(by_line.agg(F.lit(2), buckets))
     assert 0 < sum(grouped_rows) < len(single) / 8
+
+
+def test_signing_compares_all_hashes_in_pairs_and_never_in_a_chain(spark):
+    lines = spark.createDataFrame([(1, prose("line", 20))], "id bigint, content string")
+    with settings(spark, {"spark.sql.debug.maxToStringFields": 100}):
+        plan = final_plan(_signatures(lines, 10, 8, 4))
+    (aggregates,) = (line for line in plan.splitlines() if "partial_count" in line)
+    product = r"\(value\d+#\d+ \* -?\d+\)"
+    assert len(set(re.findall(rf"~least\({product}, {product}\)", aggregates))) == 32 * 32 // 2
