stream_attribution_match: hand fewer keys and columns to Python

Symptom: Matching the two streams took 2511 CPU seconds a GB, 2309 of them in Python, for a few additions per row.
Evidence: The stateful stage took 121 of 125 task seconds on 0.05 GB. PySpark builds a pandas Series for every key and column, and there were 43,573 keys of 8 columns with about 30 rows each.
Fix: Keep state per location and year, and pass cause, sex, age and risk as one column. Only the causes that a batch touches are written again, as before. The state's key changes, so a stream with an older checkpoint must start again with a new output.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1754 -> 898 s, shuffle 0.25 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 36 -> 38 MB; at 6 GB of input CPU 10193 -> 3646 s, shuffle 1.76 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.13 GB, longest task 57 -> 27 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1595 -> 638 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -2,8 +2,8 @@
 
 A slice is one location, cause, year, sex and age. A join of the two streams would keep every
 row as state and pair each repeat on one side with each on the other. Here Spark's state holds
-each side's sums per slice instead, for one location, cause and year at a time. A batch looks up
-only the scopes that it touches, so its work does not grow with what came before.
+each side's sums per slice instead, for one location and year at a time. A batch looks up only
+those that it touches, so its work does not grow with what came before.
 """
 
 import sys
@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -39,11 +39,15 @@ MATCHES = KeyedTable("matches", ("location_id", "cause_id", "risk_id", "year"))
 
 # What tells the sums of one scope apart.
 _SIDE = ["sex_id", "age_id", "is_total", "risk_id"]
+# PySpark makes a pandas Series for each key and column, which costs far more than adding up the
+# rows. So all causes share a key, and the codes under it travel as one column. The code lists
+# bound a key's state, and the year spreads a pooled location over several tasks.
+_STATE_KEY = ["location_id", "year"]
 _STATE = "sides array<array<int>>, sums array<double>"
 _MATCH = {
     "location_id": "bigint",
-    "cause_id": "int",
     "year": "int",
+    "cause_id": "int",
     "risk_id": "int",
     "slices": "bigint",
     "total_deaths": "double",
@@ -62,7 +66,8 @@ def start_attribution_match(
     schema = ", ".join(map(" ".join, _MATCH.items()))
     matches = (
         rows.mapInArrow(_sum_repeats, rows.schema)
-        .groupBy(*SCOPE)
+        .select(*_STATE_KEY, _side_codes().alias("side"), "value")
+        .groupBy(*_STATE_KEY)
         .applyInPandasWithState(_match, schema, _STATE, "update", GroupStateTimeout.NoTimeout)
         .select(*MATCHES.key, "slices", "total_deaths", "attributable_deaths", fraction)
     )
@@ -88,22 +93,31 @@ def _sum_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from summed(held) if held else ()
 
 
+def _side_codes() -> Column:
+    """A total's cause, sex and age. An attributable estimate has its risk after them."""
+    codes = ["cause_id", "sex_id", "age_id"]
+    return F.when(F.col("is_total") == 1, F.array(*codes)).otherwise(F.array(*codes, "risk_id"))
+
+
 def _match(
-    scope: tuple, arrived: Iterable[pd.DataFrame], state: GroupState
+    key: tuple, arrived: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Add a batch's rows to the sums of one scope, and give all its matches afresh."""
+    """Add a batch's rows to the sums of one location and year, and match their causes afresh."""
     sides, values = state.get if state.exists else ([], [])
     sums = defaultdict(float, zip(map(tuple, sides), values, strict=True))
+    causes = set()
     for rows in arrived:
-        for *side, value in zip(*(rows[name].tolist() for name in (*_SIDE, "value")), strict=True):
-            sums[tuple(side)] += value
-    state.update(([*map(list, sums)], [*sums.values()]))
+        for codes, value in zip(rows["side"].tolist(), rows["value"].tolist(), strict=True):
+            side = tuple(codes.tolist())
+            sums[side] += value
+            causes.add(side[0])
+    state.update(([*sums], [*sums.values()]))
     matched = defaultdict(list)
-    for (sex, age, is_total, risk), value in sums.items():
-        if not is_total and (total := sums.get((sex, age, 1, 0))) is not None:
-            matched[risk].append((1, total, value))
+    for (cause, sex, age, *risk), value in sums.items():
+        if risk and cause in causes and (total := sums.get((cause, sex, age))) is not None:
+            matched[(cause, *risk)].append((1, total, value))
     if matched:
-        lines = [(*scope, risk, *map(sum, zip(*own))) for risk, own in matched.items()]
+        lines = [(*key, *ids, *map(sum, zip(*own))) for ids, own in matched.items()]
         yield pd.DataFrame(lines, columns=list(_MATCH))
 
 

@@ -7,7 +7,8 @@ from burdenhouse.catalog import all_queries
 from burdenhouse.errors import StoreError
 from burdenhouse.plans.feed.records import REJECTS_TABLE
 from burdenhouse.sinks.locations import Location
-from burdenhouse.sources.tables import SCHEMAS, read_tables
+from burdenhouse.sources.tables import SCHEMAS, read_tables, stream_table
+from burdenhouse.streaming.attribution import MATCHES, start_attribution_match
 from burdenhouse.streaming.feed import FACTS, country_report, start_fact_upsert
 from burdenhouse.streaming.tables import KeyedTable
 from tests.odd_tables import odd_tables
@@ -52,6 +53,48 @@ def test_stops_before_and_after_publishing(spark, tmp_path, store, monkeypatch,
     assert store.current().number == published == 1 + 2 * len(streamed)
 
 
+def estimate(cause_id, value, **changes):
+    counted = dict(id=1, measure_id=1, metric_id=1, location_id=7, year=2017, sex_id=1, age_id=8)
+    return {**counted, "cause_id": cause_id, "value": value, **changes}
+
+
+def match_delivery(spark, data, store, totals, attributable):
+    """Add estimates to both streams and catch up. Returns how many keys the state then has."""
+    tables = {"usa_fact_disease": totals, "usa_fact_disease_risk": attributable}
+    for table, rows in tables.items():
+        add_file(data, table, rows)
+    running = start_attribution_match(*(stream_table(spark, data, name) for name in tables), store)
+    running.awaitTermination()
+    return running.lastProgress.stateOperators[0].numRowsTotal
+
+
+def test_causes_share_a_state_and_only_those_that_arrive_are_rewritten(spark, tmp_path, store):
+    data, causes = str(tmp_path / "data"), (426, 493, 521)
+    totals = [estimate(cause, 8.0, year=year) for cause in causes for year in (2017, 2018)]
+    shares = [estimate(cause, 2.0, risk_id=99) for cause in causes]
+    assert match_delivery(spark, data, store, totals, shares) == 2
+    assert match_delivery(spark, data, store, [estimate(493, 8.0)], []) == 2
+    changes = store.current().read(MATCHES.changes).where("as_of_version = 2")
+    assert tuples_of(changes, "cause_id", "fraction") == [(493, 0.125)]
+    matches = MATCHES.read(store.current())
+    assert tuples_of(matches, "cause_id", "fraction") == [(426, 0.25), (493, 0.125), (521, 0.25)]
+
+
+def test_matching_counts_repeats_and_null_values_but_no_null_codes(spark, tmp_path, store):
+    data = str(tmp_path / "data")
+    assert match_delivery(spark, data, store, [], []) == 0
+    uncoded = [estimate(None, 5.0, risk_id=0), estimate(0, 5.0, risk_id=0, location_id=None)]
+    shares = [estimate(0, value, risk_id=0) for value in (1.0, 1.0, None)]
+    odd = [estimate(0, 5.0), estimate(0, 5.0, risk_id=0, age_id=9), estimate(1, 3.0, risk_id=-1)]
+    match_delivery(spark, data, store, uncoded, shares + odd + uncoded)
+    assert MATCHES.read(store.current()).isEmpty()
+    match_delivery(spark, data, store, [estimate(0, 4.0), estimate(0, 4.0), estimate(1, None)], [])
+    assert tuples_of(MATCHES.read(store.current())) == [
+        (7, 0, 0, 2017, 1, 8.0, 2.0, 0.25),
+        (7, 1, -1, 2017, 1, 0.0, 3.0, None),
+    ]
+
+
 def test_a_query_that_keeps_running_merges_its_parts(spark, tmp_path, store):
     tables, data = odd_tables(seed=4), str(tmp_path / "data")
     records = tables.pop("burden_records")
