@@ -19,6 +19,8 @@ from burdenhouse.sinks.store import TableStore
 
 # Once a table is written, nothing can need the shuffle files behind it again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Beyond so many open files, a task goes back to sorting its rows by folder.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 16}
 
 _SCRATCH: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 _SCOPE: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
@@ -56,6 +58,11 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, _FREE_SHUFFLES)
 
 
+def splitting_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task fills a few folders at once instead of sorting its rows first."""
+    return session_settings(spark, _OPEN_FILES)
+
+
 def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table that lasts until released or the run ends.
 

@@ -7,7 +7,9 @@ Deliveries meet the facts in a shuffle. They are never broadcast, as run after r
 take the whole feed through one machine.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from burdenhouse.catalog import query
@@ -15,10 +17,16 @@ from burdenhouse.errors import StoreError
 from burdenhouse.functions.dimensions import known_pair
 from burdenhouse.functions.literals import constant_table
 from burdenhouse.functions.numbers import or_zero, sum_deaths
-from burdenhouse.model import CELL, MEASURES, PAIR_NAMES, SMOKING
+from burdenhouse.model import CELL, MEASURES, PAIR_NAMES, SMOKING, SUM_TYPE
 from burdenhouse.operators.ordering import number_rows
 from burdenhouse.operators.skew import salted_join
-from burdenhouse.operators.staging import freeing_shuffles, materialize, open_store, scratch_scope
+from burdenhouse.operators.staging import (
+    freeing_shuffles,
+    materialize,
+    open_store,
+    scratch_scope,
+    splitting_unsorted,
+)
 from burdenhouse.plans.feed.records import (
     REJECTS_TABLE,
     VERSION_ORDER,
@@ -26,7 +34,12 @@ from burdenhouse.plans.feed.records import (
     resolve,
     sift,
 )
-from burdenhouse.plans.warehouse.star import dimension_tables, replace_facts
+from burdenhouse.plans.warehouse.star import (
+    FILE_ORDER,
+    append_facts,
+    dimension_tables,
+    replace_facts,
+)
 from burdenhouse.sinks.store import Draft, TableStore, Version
 from burdenhouse.sources.tables import OTHER_FACTS, read_checked_table, read_tables, stacked_facts
 
@@ -35,6 +48,8 @@ FIRST_RUN = "initial"
 
 _HELD = (*MEASURES, *VERSION_ORDER)
 _COLUMNS = ("fact_id", *CELL, *_HELD, "action")
+_CHANGES = ("inserted", "updated")
+_LOGGED = {**dict.fromkeys(("facts", *_CHANGES), "bigint"), **dict.fromkeys(MEASURES, SUM_TYPE)}
 
 
 def has_facts(warehouse: Version) -> bool:
@@ -49,7 +64,7 @@ def start_warehouse(
         taken = _with_versions(facts).withColumn("action", F.lit("inserted")).select(*_COLUMNS)
         with store.publishing() as draft:
             replace_facts(draft, taken, dimension_tables(countries, regions))
-            _log_run(draft, FIRST_RUN)
+            _log_run(draft, FIRST_RUN, _tally(stacked_facts(draft)))
 
 
 def merge_delivery(records: DataFrame, store: TableStore, run: str) -> Version:
@@ -58,29 +73,40 @@ def merge_delivery(records: DataFrame, store: TableStore, run: str) -> Version:
     The table `load_runs` gains what the run did, unless a run of that name is listed already.
     """
     with store.publishing() as draft:
-        _merge(draft, stacked_facts(draft), records)
-        _log_run(draft, run)
+        tallies = _merge(draft, stacked_facts(draft), records)
+        _log_run(draft, run, tallies)
     return draft
 
 
 @scratch_scope()
-def _merge(draft: Draft, facts: DataFrame, records: DataFrame) -> None:
-    """Write the merged facts, each with the `action` of this merge, and the new rejects."""
+def _merge(draft: Draft, facts: DataFrame, records: DataFrame) -> list[Row]:
+    """Write the merged facts, each with the `action` of this merge, and the new rejects.
+
+    The existing facts are written first. That one join also shows which records found a fact,
+    and the rest are then added. Returns the tallies of both writes.
+    """
     if "region_id" not in facts.columns:
         raise StoreError(f"{draft.store} holds national facts, but the feed is by region")
     resolved = resolve(records, draft.read("dim_country"), draft.read("dim_region"))
     current, rejected = current_and_rejected(materialize(sift(resolved)))
     revisions = current.select(*CELL, F.struct(*_HELD).alias("revision")).hint("shuffle_hash")
     matched = salted_join(_with_versions(facts), revisions, CELL, "left")
-    highest_id, has_others = facts.agg(F.max("fact_id"), F.bool_or(~known_pair())).first()
+    # Of a warehouse, this reads none of the four fact tables.
+    unpaired = facts.where(~known_pair() | F.isnull("pair"))
+    unpaired_id, has_others = unpaired.agg(F.max("fact_id"), F.bool_or(~known_pair())).first()
     revised = _revised(matched)
-    others = {OTHER_FACTS: revised.where(~known_pair())} if has_others else {}
-    with freeing_shuffles(draft.store.spark):
-        replace_facts(draft, revised.union(_inserted(current, matched, highest_id or 0)), others)
+    others = {OTHER_FACTS: revised.where(~known_pair()).drop("offered_id")} if has_others else {}
+    with freeing_shuffles(draft.store.spark), splitting_unsorted(draft.store.spark):
+        offered = replace_facts(draft, revised, others, mark="offered_id", in_file_order=True)
+    existing = _tally(stacked_facts(draft))
+    ids = [unpaired_id, *(tally.highest_id for tally in existing)]
+    highest_id = max((fact_id for fact_id in ids if fact_id is not None), default=0)
+    added = append_facts(draft, _inserted(current, reduce(DataFrame.union, offered), highest_id))
     if REJECTS_TABLE in draft:
         earlier = draft.read(REJECTS_TABLE).hint("shuffle_hash")
         rejected = rejected.join(earlier, "record_id", "left_anti")
     draft.append(REJECTS_TABLE, rejected)
+    return existing + _tally(added)
 
 
 def _with_versions(facts: DataFrame) -> DataFrame:
@@ -91,20 +117,27 @@ def _with_versions(facts: DataFrame) -> DataFrame:
 
 
 def _revised(matched: DataFrame) -> DataFrame:
+    """The facts after the merge. `offered_id` names the record that met each, newer or not."""
+
     def offered(names: tuple[str, ...]) -> Column:
         return F.struct(*(f"revision.{name}" for name in names))
 
     is_newer = F.isnotnull("revision") & (offered(VERSION_ORDER) > F.struct(*VERSION_ORDER))
     differs = offered(MEASURES) != F.struct(*MEASURES)
     held = F.when(is_newer, F.col("revision")).otherwise(F.struct(*_HELD))
-    action = F.when(is_newer & differs, "updated").otherwise("unchanged")
-    return matched.withColumns({"held": held, "action": action}).select(
-        "fact_id", *CELL, "held.*", "action"
+    offered_id = F.col("revision.record_id").alias("offered_id")
+    # The sort for the files holds every fact, so the action is spelled out only after it.
+    return (
+        matched.withColumns({"held": held, "is_updated": is_newer & differs})
+        .select("fact_id", *CELL, "held.*", "is_updated", offered_id)
+        .sortWithinPartitions(*FILE_ORDER)
+        .withColumn("action", F.when(F.col("is_updated"), "updated").otherwise("unchanged"))
+        .drop("is_updated")
     )
 
 
-def _inserted(current: DataFrame, matched: DataFrame, highest_id: int) -> DataFrame:
-    placed = matched.select("revision.record_id").where("record_id IS NOT NULL").distinct()
+def _inserted(current: DataFrame, offered: DataFrame, highest_id: int) -> DataFrame:
+    placed = offered.selectExpr("offered_id AS record_id").distinct()
     new = current.join(placed.hint("shuffle_hash"), "record_id", "left_anti")
     return (
         number_rows(new, group=[], order=["record_id"], name="number")
@@ -113,20 +146,27 @@ def _inserted(current: DataFrame, matched: DataFrame, highest_id: int) -> DataFr
     )
 
 
-def _log_run(draft: Draft, run: str) -> None:
-    pairs = constant_table(
-        draft.store.spark, [(run, name) for name in PAIR_NAMES], run="string", pair="string"
-    )
-    if RUNS_TABLE in draft:
-        pairs = pairs.join(draft.read(RUNS_TABLE), "run", "left_anti")
+def _tally(facts: DataFrame) -> list[Row]:
+    """For each of the four pairs, the figures of the run log and the highest id, in one scan."""
     figures = {
         "facts": F.count("*"),
-        **{action: F.count_if(F.col("action") == action) for action in ("inserted", "updated")},
-        **{name: sum_deaths(name) for name in MEASURES},
+        **{action: F.count_if(F.col("action") == action) for action in _CHANGES},
+        **{name: or_zero(sum_deaths(name)) for name in MEASURES},
+        "highest_id": F.max("fact_id"),
     }
-    sums = stacked_facts(draft).groupBy("pair").agg(*(v.alias(n) for n, v in figures.items()))
-    filled = [or_zero(name).alias(name) for name in figures]
-    draft.append(RUNS_TABLE, pairs.join(sums, "pair", "left").select("run", "pair", *filled))
+    by_pair = facts.where(known_pair()).groupBy("pair")
+    return by_pair.agg(*(value.alias(name) for name, value in figures.items())).collect()
+
+
+def _log_run(draft: Draft, run: str, tallies: list[Row]) -> None:
+    lines = [
+        (run, pair, *(sum(row[name] for row in tallies if row.pair == pair) for name in _LOGGED))
+        for pair in PAIR_NAMES
+    ]
+    log = constant_table(draft.store.spark, lines, run="string", pair="string", **_LOGGED)
+    if RUNS_TABLE in draft:
+        log = log.join(draft.read(RUNS_TABLE), "run", "left_anti")
+    draft.append(RUNS_TABLE, log)
 
 
 @query
@@ -152,8 +192,12 @@ def warehouse_incremental_load(
     store = open_store(spark, output, "warehouse")
     tables = read_tables(spark, data_dir, "fact_burden", "dim_country", "dim_region")
     start_warehouse(*tables, store)
-    for (month,) in sorted(records.select(F.trunc("received_at", "month")).distinct().collect()):
-        start, received = F.lit(month).cast("timestamp_ntz"), F.col("received_at")
-        own = (received >= start) & (received < start + F.expr("INTERVAL 1 MONTH"))
-        merge_delivery(records.where(own), store, month.isoformat()[:7])
+    with scratch_scope():
+        # Parquet scans cannot skip by a timestamp without zone, so each run would read all months.
+        dated = records.withColumn("month", F.trunc("received_at", "month"))
+        with splitting_unsorted(spark):
+            by_month = materialize(dated, split_by="month")
+        for (month,) in sorted(by_month.select("month").distinct().collect()):
+            own = by_month.where(F.col("month") == month).drop("month")
+            merge_delivery(own, store, month.isoformat()[:7])
     return store.current().read(RUNS_TABLE)

@@ -31,6 +31,7 @@ FACT_COLUMNS = {
     "total_deaths": MEASURE_TYPE,
     "attributable_deaths": MEASURE_TYPE,
 }
+FILE_ORDER = ("year_id", "country_id")
 
 
 def source_countries(spark: SparkSession) -> DataFrame:
@@ -94,14 +95,35 @@ def fact_tables(facts: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def replace_facts(draft: Draft, facts: DataFrame, beside: dict[str, DataFrame]) -> None:
+def replace_facts(
+    draft: Draft,
+    facts: DataFrame,
+    beside: dict[str, DataFrame],
+    *,
+    mark: str | None = None,
+    in_file_order: bool = False,
+) -> list[DataFrame]:
     """Write stacked facts in place of all earlier ones, side by side with some other tables.
 
     Each file is ordered by year and country, so that filters on them skip most of it.
+    Returns the four fact tables as written; with a `mark`, only their marked rows.
     """
-    ordered = facts.sortWithinPartitions("year_id", "country_id")
+    ordered = facts if in_file_order else facts.sortWithinPartitions(*FILE_ORDER)
     draft.drop(OTHER_FACTS)
-    draft.replace_all({**fact_tables(ordered), **beside})
+    written = draft.replace_all({**fact_tables(ordered), **beside}, mark)
+    return [written[pair.fact_table] for pair in PAIRS]
+
+
+def append_facts(draft: Draft, facts: DataFrame) -> DataFrame:
+    """Add stacked facts to the four fact tables. Returns them as written, stacked again."""
+    written = draft.append_all(fact_tables(facts.sortWithinPartitions(*FILE_ORDER)))
+    added = [
+        written[pair.fact_table]
+        .withColumnRenamed(pair.deaths_column, "total_deaths")
+        .withColumn("pair", F.lit(pair.name))
+        for pair in PAIRS
+    ]
+    return reduce(DataFrame.union, added)
 
 
 def create_warehouse(store: TableStore, countries: DataFrame) -> Version:

@@ -68,13 +68,39 @@ class Draft(Version):
         """Add the rows to the table, creating it if need be. Returns them as written."""
         return self._write(table, rows, kept=self.parts(table))
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables, running their Spark jobs side by side."""
-        in_session = inheritable_thread_target(self.store.spark)
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [pool.submit(in_session(self.replace), *entry) for entry in tables.items()]
-        for write in writes:
-            write.result()
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], mark: str | None = None
+    ) -> dict[str, DataFrame]:
+        """Replace several tables, running their Spark jobs side by side.
+
+        A table whose rows have the column `mark` is written by `replace_marked`. Returns what
+        each table's write returns.
+        """
+
+        def replace(table: str, rows: DataFrame) -> DataFrame:
+            if mark in rows.columns:
+                return self.replace_marked(table, rows, mark)
+            return self.replace(table, rows)
+
+        return self._side_by_side(replace, tables)
+
+    def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Add to several tables side by side. Returns each one's new rows as written."""
+        return self._side_by_side(self.append, tables)
+
+    def replace_marked(self, table: str, rows: DataFrame, mark: str) -> DataFrame:
+        """Make the rows, without `mark`, the whole table. Returns those whose mark is not null.
+
+        Marked rows get files of their own, so reading them back skips all the others.
+        """
+        part = self._new_part(table)
+        location = self.store.root / part
+        flagged = rows.withColumn("is_marked", rows[mark].isNotNull())
+        flagged.write.parquet(location.path, partitionBy="is_marked")
+        parts = [f"{part}/{folder}" for folder in location.matches("is_marked=*")]
+        self.tables[table] = {"schema": rows.drop(mark).schema.jsonValue(), "parts": parts}
+        written = self.store.spark.read.schema(flagged.schema).parquet(location.path)
+        return written.where("is_marked").drop("is_marked")
 
     def replace_split(
         self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]
@@ -103,8 +129,19 @@ class Draft(Version):
         parts = self.parts(table)
         self._write(table, merge(self._read_parts(table, parts[-count:])), kept=parts[:-count])
 
+    def _side_by_side(
+        self, write: Callable[[str, DataFrame], DataFrame], tables: Mapping[str, DataFrame]
+    ) -> dict[str, DataFrame]:
+        in_session = inheritable_thread_target(self.store.spark)
+        with ThreadPoolExecutor(len(tables)) as pool:
+            jobs = [pool.submit(in_session(write), *entry) for entry in tables.items()]
+        return {table: job.result() for table, job in zip(tables, jobs, strict=True)}
+
+    def _new_part(self, table: str) -> str:
+        return f"{self.folder}/{table}-{uuid.uuid4().hex[:8]}"
+
     def _write(self, table: str, rows: DataFrame, kept: list[str]) -> DataFrame:
-        part = f"{self.folder}/{table}-{uuid.uuid4().hex[:8]}"
+        part = self._new_part(table)
         rows.write.parquet(f"{self.store.root.path}/{part}")
         self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": [*kept, part]}
         return self._read_parts(table, [part])

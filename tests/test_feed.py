@@ -2,6 +2,7 @@ import re
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from burdenhouse.errors import SchemaMismatch
@@ -10,8 +11,16 @@ from burdenhouse.plans.feed.load import fact_load
 from burdenhouse.plans.feed.records import REJECTS_TABLE, current_records, read_resolved
 from burdenhouse.plans.feed.upsert import fact_upsert, merge_delivery, warehouse_incremental_load
 from burdenhouse.plans.reports.countries import warehouse_verify
-from burdenhouse.sources.tables import read_table
-from tests.support import add_file, final_plan, rows_of, settings, tuples_of, write_tables
+from burdenhouse.sources.tables import read_table, stacked_facts
+from tests.support import (
+    add_file,
+    assert_matches_definition,
+    final_plan,
+    rows_of,
+    settings,
+    tuples_of,
+    write_tables,
+)
 
 
 def record(record_id, day=1, **changes):
@@ -151,6 +160,80 @@ def test_a_delivery_is_never_broadcast(spark, tmp_path, store, monkeypatch):
     assert lung_cancer_facts(store) == [(1, 1, 7), (2, 2, Decimal("1.01"))]
 
 
+def fact(fact_id, **changes):
+    cell = dict(country_id=4, region_id=1, sex_id=1, age_group_id=5, year_id=5)
+    return {"fact_id": fact_id, "pair": "smoking_lung_cancer", **cell, **changes}
+
+
+def test_a_run_joins_the_facts_once_and_the_feed_is_read_once(spark, tmp_path, store, monkeypatch):
+    later = record(2, received_at=datetime(2024, 2, 1), sex_code="F")
+    data = write_feed(tmp_path, record(1), later)
+    add_file(data, "fact_burden", [fact(1), fact(2, year_id=6)])
+    frame_type, inputs = type(spark.range(0)), []
+
+    def noting_inputs(action):
+        def noted(rows):
+            inputs.extend(rows.inputFiles())
+            return action(rows)
+
+        return noted
+
+    with monkeypatch.context() as patch:
+        patch.setattr(frame_type, "write", property(noting_inputs(frame_type.write.fget)))
+        patch.setattr(frame_type, "collect", noting_inputs(frame_type.collect))
+        warehouse_incremental_load(spark, data, output=str(store))
+    assert set(map(inputs.count, read_table(spark, data, "burden_records").inputFiles())) == {1}
+    # For their own run's log, and in the next run for the count of hot cells and for the join.
+    first_facts = store.version(1).read("fact_smoking_lung_cancer")
+    assert set(map(inputs.count, first_facts.inputFiles())) == {3}
+
+
+def test_runs_keep_odd_facts_and_revise_repeated_ones(spark, tmp_path, store, as_if_large):
+    february = datetime(2024, 2, 1)
+    data = write_feed(
+        tmp_path,
+        *[record(1, day=9)] * 2,
+        record(2, received_at=february, total_deaths=99.0),
+        record(3, received_at=february, pair="alcohol_cirrhosis"),
+        record(4, received_at=february, sex_code="F", total_deaths=None),
+        record(5, received_at=datetime(2024, 3, 1), region_id=None),
+    )
+    add_file(data, "fact_burden", [fact(-7), fact(-7), fact(None), fact(-5, sex_id=None)])
+    warehouse_incremental_load(spark, data, output=str(store))
+    deaths = Decimal("1.01")
+    assert tuples_of(stacked_facts(store.current()), "fact_id", "record_id", "total_deaths") == [
+        *[(-7, 1, deaths)] * 2,
+        (-5, None, None),
+        (-4, 3, deaths),
+        (-3, 4, None),
+        (None, 1, deaths),
+    ]
+    runs = store.current().read("load_runs").where("pair = 'smoking_lung_cancer'")
+    assert tuples_of(runs.drop("pair")) == [
+        ("2024-01", 4, 0, 3, 3 * deaths, 0),
+        ("2024-02", 5, 1, 0, 3 * deaths, 0),
+        ("2024-03", 5, 0, 0, 3 * deaths, 0),
+        ("initial", 4, 4, 0, 0, 0),
+    ]
+
+
+@pytest.mark.parametrize(("pair", "kept"), [("unlisted", [(8, "unchanged")]), (None, [])])
+def test_new_ids_pass_those_of_facts_outside_the_pairs(spark, tmp_path, pair, kept):
+    data = write_feed(tmp_path, record(1, sex_code="F"))
+    add_file(data, "fact_burden", [fact(1), fact(8, pair=pair)])
+    merged = tuples_of(fact_upsert(spark, data), "fact_id", "action")
+    assert merged == [(1, "unchanged"), *kept, (9, "inserted")]
+
+
+def test_merged_files_are_ordered_by_year_and_country(spark, small_dir, store):
+    merged = fact_upsert(spark, small_dir, output=str(store))
+    assert assert_matches_definition(merged, "fact_upsert", small_dir) > 0
+    for file in store.current().read("fact_smoking_lung_cancer").inputFiles():
+        rows = pq.read_table(file, columns=["year_id", "country_id"]).to_pylist()
+        keys = [[(value is not None, value) for value in row.values()] for row in rows]
+        assert keys == sorted(keys)
+
+
 def test_repeating_an_earlier_run_doubles_and_undoes_nothing(spark, tmp_path, store):
     february = datetime(2024, 2, 1)
     data = write_feed(

@@ -69,6 +69,14 @@ def test_one_pass_fills_several_tables_and_their_folder_stays_while_one_is_used(
     assert len([path for path in store.stale_paths(1) if "/split-" in path]) == 1
 
 
+@pytest.mark.parametrize(("size", "marked"), [(0, []), (1, []), (3, [(1, -1), (2, -2)])])
+def test_marked_rows_come_back_and_the_table_shows_no_mark(spark, store, size, marked):
+    rows = spark.range(size).selectExpr("id", "nullif(-id, 0) AS minus")
+    with store.publishing() as draft:
+        assert sorted(draft.replace_marked("a", rows, "minus").collect()) == marked
+    assert sorted(store.current().read("a").collect()) == [(number,) for number in range(size)]
+
+
 def test_what_was_never_published_cannot_be_read(store):
     with pytest.raises(StoreError, match="no table"):
         store.current().read("a")
