@@ -1,10 +1,12 @@
 """The warehouse's declared rules, checked over tables that do not enforce them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenhouse.catalog import query
-from burdenhouse.model import CELL
+from burdenhouse.model import CELL, MEASURES
 from burdenhouse.operators.constraints import (
     any_true,
     broken_references,
@@ -16,21 +18,28 @@ from burdenhouse.operators.hierarchy import cycle_members
 from burdenhouse.operators.skew import Lookup
 from burdenhouse.sources.tables import read_table, read_tables
 
+# Stands for null when measures are compared. It lies just beyond what their type can hold.
+_NO_MEASURE = Decimal(10**13)
+
 
 def duplicate_cells(facts: DataFrame) -> DataFrame:
     """Cells with several facts, and whether those facts disagree on a measure."""
-
-    def differs(measure: str) -> Column:
-        partly_null = (F.count(measure) > 0) & (F.count(measure) < F.count("*"))
-        return partly_null | ~F.min(measure).eqNullSafe(F.max(measure))
-
-    return repeated_keys(
+    measures = [F.coalesce(name, F.lit(_NO_MEASURE)) for name in MEASURES]
+    # A sound cell has one fact, so its maxima repeat its minima. Listed after them and in the
+    # same order, they add next to nothing to the compressed shuffle.
+    cells = repeated_keys(
         facts,
         CELL,
         F.min("fact_id").alias("first_fact_id"),
+        F.array(*map(F.min, measures)).alias("minima"),
         F.max("fact_id").alias("last_fact_id"),
-        (differs("total_deaths") | differs("attributable_deaths")).alias("conflicting"),
-    ).withColumnRenamed("holders", "facts")
+        F.array(*map(F.max, measures)).alias("maxima"),
+    )
+    return (
+        cells.withColumn("conflicting", F.col("minima") != F.col("maxima"))
+        .withColumnRenamed("holders", "facts")
+        .drop("minima", "maxima")
+    )
 
 
 def measure_problems(facts: DataFrame, countries: DataFrame) -> DataFrame:

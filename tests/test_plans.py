@@ -40,6 +40,11 @@ def test_one_shuffle_of_partial_aggregates_and_no_join(spark, small_dir, name):
     assert "Join" not in plan and "Python" not in plan
 
 
+def test_a_cell_is_shuffled_as_one_count_its_minima_and_then_its_maxima(spark, small_dir):
+    plan = final_plan(QUERIES["fact_duplicate_cells"](spark, small_dir))
+    assert re.findall(r"partial_(\w+)", plan) == ["count", *["min"] * 3, *["max"] * 3]
+
+
 @pytest.mark.parametrize(
     "name",
     [
